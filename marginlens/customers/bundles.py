@@ -8,6 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marginlens.operators.joins import restrict
 from marginlens.operators.staging import materialize
 
 
@@ -28,7 +29,7 @@ def frequent_bundles(orders: DataFrame, support: Fraction = Fraction(1, 1000), m
     )
     # Frequent items number at most the mean basket size over the support, and so bound every basket here.
     rests = (
-        bought.join(items, "sub_category", "left_semi")
+        restrict(bought, items.select("sub_category"))
         .groupBy("customer_key")
         .agg(F.sort_array(F.collect_list("sub_category")).alias("rest"))
         .select("rest", F.lit(1).alias("baskets"))
@@ -36,7 +37,7 @@ def frequent_bundles(orders: DataFrame, support: Fraction = Fraction(1, 1000), m
     singles = _extend(rests, [], "item_1", min_rest=1)
     with_rests = materialize(_extend(singles, ["item_1"], "item_2", min_rest=0))
     pairs = materialize(_frequent(with_rests, ["item_1", "item_2"], needed))
-    thirds = with_rests.join(pairs, ["item_1", "item_2"], "left_semi").withColumn("item_3", F.explode("rest"))
+    thirds = restrict(with_rests, pairs.select("item_1", "item_2")).withColumn("item_3", F.explode("rest"))
     bundles = pairs.unionByName(_frequent(thirds, ["item_1", "item_2", "item_3"], needed), allowMissingColumns=True)
 
     lift = F.col("total_customers") / baskets

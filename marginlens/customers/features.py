@@ -3,7 +3,7 @@ guest account with a third of all orders costs its task only one row per combina
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marginlens.functions.money import PERCENT, money, percent, ratio
@@ -103,42 +103,36 @@ def profiles(orders: DataFrame) -> DataFrame:
     A null label can be a favourite, but does not add to variety. Ties go to the least label, null last;
     for categories, higher sales come before that.
     """
-    of_category = Window.partitionBy("customer_key", "category")
-    of_mode = Window.partitionBy("customer_key", "payment_mode")
 
-    def opens(label: str) -> Column:
-        first_row = F.row_number().over(Window.partitionBy("customer_key", label).orderBy(label)) == 1
-        return first_row & F.col(label).isNotNull()
+    def by_label(label: str) -> WindowSpec:
+        return Window.partitionBy("customer_key").orderBy(F.asc_nulls_last(label))
 
-    def standing(label: str, *sums: Column) -> Column:
-        descending = [(-value).alias(f"minus_{index}") for index, value in enumerate(sums)]
+    def standing(label: str, *sums: str) -> Column:
+        same_label = by_label(label).rangeBetween(Window.currentRow, Window.currentRow)
+        descending = [(-F.sum(name).over(same_label)).alias(f"minus_{name}") for name in sums]
         return F.struct(*descending, F.isnull(label).alias("missing"), F.col(label).alias("label"))
 
     labels = ("category", "sub_category", "payment_mode")
+    numbers = {f"{label}_count": F.when(F.isnotnull(label), F.dense_rank().over(by_label(label))) for label in labels}
+    standings = {
+        "by_category": standing("category", "total_orders", "total_spending"),
+        "by_mode": standing("payment_mode", "total_orders"),
+    }
     cells = (
         orders.groupBy("customer_key", "customer_name", *labels)
         .agg(*order_totals(tuple(TOTALS)))
-        .repartition("customer_key")
-        .withColumns(
-            {
-                "by_category": standing(
-                    "category", F.sum("total_orders").over(of_category), F.sum("total_spending").over(of_category)
-                ),
-                "by_mode": standing("payment_mode", F.sum("total_orders").over(of_mode)),
-                **{f"opens_{label}": opens(label) for label in labels},
-            }
-        )
+        .withColumns(numbers | standings)
     )
     category, mode = F.min("by_category"), F.min("by_mode")
     customers = cells.groupBy("customer_key").agg(
         F.min("customer_name").alias("customer_name"),
         *[combine(name).alias(name) for name, (combine, _) in TOTALS.items()],
-        *[F.count_if(f"opens_{label}").alias(f"{label}_count") for label in labels],
+        *[F.coalesce(F.max(name), F.lit(0)).cast("long").alias(name) for name in numbers],
         category["label"].alias("favorite_category"),
-        (-category["minus_0"]).alias("category_orders"),
-        money(-category["minus_1"]).alias("category_sales"),
+        (-category["minus_total_orders"]).alias("category_orders"),
+        money(-category["minus_total_spending"]).alias("category_sales"),
         mode["label"].alias("favorite_payment_mode"),
-        (-mode["minus_0"]).alias("payment_orders"),
+        (-mode["minus_total_orders"]).alias("payment_orders"),
     )
     return with_ratios(customers)
 

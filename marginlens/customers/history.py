@@ -40,8 +40,8 @@ def segments_by_snapshot(orders: DataFrame, snapshot: Column) -> DataFrame:
     dates = F.lit(standings.agg(F.sort_array(F.collect_set("period"))).first()[0]).cast("array<date>")
     start = F.array_position(dates, F.col("period"))
     stop = F.coalesce(F.array_position(dates, F.col("next_period")), F.size(dates) + 1)
-    snapshots = standings.withColumn("snapshot", F.explode(F.slice(dates, start.cast("int"), (stop - start).cast("int"))))
-    return with_segments(snapshots, within=["snapshot"])
+    held = F.slice(dates, start.cast("int"), (stop - start).cast("int"))
+    return with_segments(standings.withColumn("snapshot", F.explode(held)), within=["snapshot"])
 
 
 def quarterly_runs(orders: DataFrame) -> DataFrame:
@@ -53,9 +53,8 @@ def quarterly_runs(orders: DataFrame) -> DataFrame:
         .withColumn("changed", ~segment.eqNullSafe(F.lag(segment).over(timeline)))
         .where("changed")
     )
-    return changes.select(
-        "customer_key", F.col("snapshot").alias("valid_from"), F.lead("snapshot").over(timeline).alias("valid_to"), segment
-    )
+    valid_to = F.lead("snapshot").over(timeline)
+    return changes.select("customer_key", F.col("snapshot").alias("valid_from"), valid_to.alias("valid_to"), segment)
 
 
 def migration(orders: DataFrame, days: int = 365) -> DataFrame:

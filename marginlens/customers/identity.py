@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginlens.functions.money import total
 from marginlens.functions.names import folded
 from marginlens.operators.components import connected_components
-from marginlens.operators.joins import broadcast_if_small
+from marginlens.operators.joins import look_up, restrict
 from marginlens.operators.staging import materialize
 
 
@@ -18,7 +18,7 @@ def shared_names(orders: DataFrame) -> DataFrame:
     # The costly distinct counts run only on the few customers with more than one city.
     cities = visits.select("customer_key", "city").dropna().distinct()
     spread = materialize(cities.groupBy("customer_key").agg(F.count("*").alias("city_count")).where("city_count > 1"))
-    theirs = visits.join(broadcast_if_small(spread), "customer_key")
+    theirs = look_up(visits, spread, ["customer_key"])
 
     customers = theirs.groupBy("customer_key", "city_count").agg(
         F.min("customer_name").alias("customer_name"),
@@ -53,23 +53,17 @@ def resolve_identities(orders: DataFrame) -> DataFrame:
     residents = materialize(
         orders.groupBy("customer_key", folded("customer_name").alias("name"), "city").agg(F.count("*").alias("orders"))
     )
-    roots = connected_components(one_edit_links(residents.where("city IS NOT NULL")))
-    members = materialize(
-        residents.groupBy("customer_key")
-        .agg(F.sum("orders").alias("orders"))
-        .join(roots.withColumnRenamed("node", "customer_key"), "customer_key", "left")
+    attached = connected_components(one_edit_links(residents.where("city IS NOT NULL")))
+    members = attached.select(F.explode(F.array("node", "root")).alias("customer_key"), "root").distinct()
+    keyed = materialize(
+        residents.groupBy("customer_key").agg(F.sum("orders").alias("orders")).join(members, "customer_key", "left")
     )
-    # Most customers are alone, so only the members attached to a root are added up and joined back.
-    attached = members.where("root IS NOT NULL").select("root").distinct()
-    keyed = members.withColumn("identity_key", F.coalesce("root", "customer_key"))
-    sizes = materialize(
-        keyed.join(attached.withColumnRenamed("root", "identity_key"), "identity_key", "left_semi")
-        .groupBy("identity_key")
-        .agg(F.count("*").alias("size"), F.sum("orders").alias("joint_orders"))
-    )
-    return keyed.join(broadcast_if_small(sizes), "identity_key", "left").select(
+    # Most customers are alone, so only those with a root are added up and looked up again.
+    linked = keyed.where("root IS NOT NULL")
+    sizes = materialize(linked.groupBy("root").agg(F.count("*").alias("size"), F.sum("orders").alias("joint_orders")))
+    return look_up(keyed, sizes, ["root"], "left").select(
         "customer_key",
-        "identity_key",
+        F.coalesce("root", "customer_key").alias("identity_key"),
         F.coalesce("size", F.lit(1)).alias("identity_size"),
         F.coalesce("joint_orders", "orders").alias("identity_orders"),
     )
@@ -78,18 +72,23 @@ def resolve_identities(orders: DataFrame) -> DataFrame:
 def one_edit_links(residents: DataFrame) -> DataFrame:
     """Links ``a``-``b`` that connect all customers of a ``city`` whose ``name`` differs by one code point.
 
-    No two names are compared. Every name is written once per position with a wildcard in place of that
-    character, and once per gap with a wildcard inserted; names one edit apart are exactly those that share
-    such a pattern. All names of a pattern are connected, so each is linked to the least of them only.
+    No two names are compared. Each is written whole (position 0) and once without each of its characters. Names
+    are one edit apart if one is such a ``rest`` of the other, or if they leave the same rest at the same position.
+    The alphabet bounds how many names can share a rest, and each is linked to just one of them.
     """
-    length = F.length("name")
-    slot = F.col("slot")
-    # Even slots are the gaps, odd slots the characters.
-    before = F.shiftright(slot, 1)
-    without = F.concat(F.left("name", before), F.substr("name", before + slot % 2 + 1))
-    patterns = residents.select("*", F.explode(F.sequence(F.lit(0), length * 2)).alias("slot")).select(
-        "customer_key", "city", before.alias("position"), without.alias("rest")
+    position = F.col("position")
+    rest = F.concat(F.left("name", position - 1), F.substr("name", position + 1))
+    variants = residents.select(
+        "customer_key", "city", "name", F.explode(F.sequence(F.lit(0), F.length("name"))).alias("position")
+    ).withColumn("fingerprint", F.xxhash64("city", rest))
+
+    # Nearly all rests occur once. Counting their hashes rules those out without shuffling any text.
+    doubled_letter = (position > 1) & (F.substring("name", position, 1) == F.substring("name", position - 1, 1))
+    counts = variants.where(~doubled_letter).groupBy("fingerprint").count()
+    candidates = restrict(variants, materialize(counts.where("count > 1").select("fingerprint")))
+
+    whole_name = F.min(F.when(position == 0, F.col("customer_key"))).over(Window.partitionBy("city", "rest"))
+    least_peer = F.min("customer_key").over(Window.partitionBy("city", "rest", "position"))
+    return candidates.withColumn("rest", rest).select(
+        F.col("customer_key").alias("a"), F.coalesce(whole_name, least_peer).alias("b")
     )
-    key = ["city", "position", "rest"]
-    shared = patterns.groupBy(*key).agg(F.min("customer_key").alias("b"), F.count("*").alias("names")).where("names > 1")
-    return patterns.join(shared, key).select(F.col("customer_key").alias("a"), "b")

@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginlens.functions.calendar import floor_div
 from marginlens.operators.selection import keys_at_positions, sortable_date, sortable_number
 
 SCORES = ("recency_score", "frequency_score", "monetary_score")
@@ -23,6 +22,10 @@ GRADES = 5
 LAST_KEY = "~"
 KEY_LENGTH = 32
 
+# The last position of each grade but the best, in a ranking of ``size`` customers.
+EVEN_CUTS = [f"size div {GRADES} * {grade} + least(size % {GRADES}, {grade})" for grade in range(1, GRADES)]
+SHARE_CUTS = [f"(size * {grade} + {GRADES - 1}) div {GRADES}" for grade in range(1, GRADES)]
+
 
 def with_scores(customers: DataFrame, within: Sequence[str] = (), tie_safe: bool = False) -> DataFrame:
     """Add the :data:`SCORES`: five groups as equal as possible, the lower ones taking the remainder.
@@ -34,39 +37,33 @@ def with_scores(customers: DataFrame, within: Sequence[str] = (), tie_safe: bool
     values, such as a snapshot date, whose groups are scored separately.
     """
     sort_keys = _sort_keys()
-    stacked = customers.select(*within, F.posexplode(F.array(*sort_keys)).alias("measure", "sort_key"))
-
-    def positions(size: Column) -> list[Column]:
-        grades = range(1, GRADES)
-        even = [floor_div(size, GRADES) * grade + F.least(size % GRADES, F.lit(grade)) for grade in grades]
-        return even + [floor_div(size * grade + GRADES - 1, GRADES) for grade in grades if tie_safe]
-
+    keyed = customers.withColumns(sort_keys)
+    stacked = keyed.select(*within, F.posexplode(F.array(*sort_keys)).alias("measure", "sort_key"))
+    positions = EVEN_CUTS + SHARE_CUTS if tie_safe else EVEN_CUTS
     cut_points = keys_at_positions(stacked, [*within, "measure"], positions)
-    cuts_per_measure = (GRADES - 1) * (2 if tie_safe else 1)
 
-    def score(measure: int, first_cut: int, whole_tie: bool) -> Column:
-        result = F.lit(1)
-        for cut in range(first_cut, first_cut + GRADES - 1):
-            limit = F.get("_cuts", measure * cuts_per_measure + cut)
-            if whole_tie:
-                limit = F.concat(F.left(limit, F.length(limit) - KEY_LENGTH), F.lit(LAST_KEY))
-            result += (sort_keys[measure] > limit).cast("int")
-        return result
+    scores = {}
+    for measure, (score, sort_key) in enumerate(zip(SCORES, sort_keys)):
+        cuts = [f"get(_cuts, {measure * len(positions) + cut})" for cut in range(len(positions))]
+        scores[score] = _grade(sort_key, cuts[: len(EVEN_CUTS)])
+        if tie_safe:
+            tie_ends = [f"left({cut}, length({cut}) - {KEY_LENGTH}) || '{LAST_KEY}'" for cut in cuts[len(EVEN_CUTS) :]]
+            scores[f"tie_safe_{score}"] = _grade(sort_key, tie_ends)
+    return _with_cuts(keyed, cut_points, within).withColumns(scores).drop("_cuts", *sort_keys)
+
 
-    scores = {name: score(measure, 0, False) for measure, name in enumerate(SCORES)}
-    if tie_safe:
-        scores |= {f"tie_safe_{name}": score(measure, GRADES - 1, True) for measure, name in enumerate(SCORES)}
-    return _with_cuts(customers, cut_points, within).withColumns(scores).drop("_cuts")
+def _grade(sort_key: str, limits: Sequence[str]) -> Column:
+    return F.expr(" + ".join(["1", *[f"int({sort_key} > {limit})" for limit in limits]]))
 
 
-def _sort_keys() -> list[Column]:
+def _sort_keys() -> dict[str, Column]:
     """Per score, text that sorts customers from worst to best."""
     values = (
         sortable_date(F.col("last_order_date")),
         sortable_number(F.col("total_orders")),
         sortable_number(F.col("total_spending")),
     )
-    return [F.concat(value, "customer_key") for value in values]
+    return {f"_{score}_key": F.concat(value, "customer_key") for score, value in zip(SCORES, values)}
 
 
 def _with_cuts(customers: DataFrame, cut_points: pa.Table, within: Sequence[str]) -> DataFrame:

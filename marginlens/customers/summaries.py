@@ -1,8 +1,4 @@
-"""Reports by kind of customer.
-
-Where orders meet segments, the orders are added up per customer first. That keeps a hot customer out of the
-join, and turns the distinct count of customers into a plain count.
-"""
+"""Reports by kind of customer."""
 
 from __future__ import annotations
 
@@ -14,7 +10,7 @@ from pyspark.sql import functions as F
 from marginlens.customers import features
 from marginlens.customers.segments import AT_RISK, OWN_LABELS, segment_customers
 from marginlens.functions.money import PERCENT, mean, money, or_zero, percent, points_of, ratio, total
-from marginlens.operators.joins import restrict
+from marginlens.operators.joins import look_up, restrict
 from marginlens.operators.ranking import first_per_group, leaders
 from marginlens.operators.staging import materialize
 from marginlens.orders.cleaning import PRODUCT
@@ -49,10 +45,20 @@ def top_segment(summary: DataFrame) -> DataFrame:
 
 
 def levels_by_segment(orders: DataFrame, segments: DataFrame) -> DataFrame:
-    """How each discount level performs for each combination of customer labels."""
+    """How each discount level performs for each combination of customer labels.
+
+    Orders are added up per customer and level first. That keeps a hot customer out of the join, and turns the
+    distinct count of customers into a plain count.
+    """
     labels = ("customer_segment", "rfm_segment", *OWN_LABELS)
     figures = (*metrics.VOLUME, *metrics.AMOUNTS, "profit_margin_pct", "avg_discount_pct")
-    tallies = _tally_by_segment(orders, segments, ["discount_pct"], labels)
+    tallies = (
+        orders.groupBy("customer_key", "discount_pct")
+        .agg(*metrics.order_sums())
+        .join(segments.select("customer_key", *labels), "customer_key")
+        .groupBy(*labels, "discount_pct")
+        .agg(*metrics.tally_sums(), F.count("*").alias("total_customers"))
+    )
     return metrics.with_ratios(tallies).select(*labels, "discount_pct", *figures)
 
 
@@ -106,7 +112,11 @@ def cap_savings(orders: DataFrame, caps: Sequence[int] = DISCOUNT_CAPS) -> DataF
     return (
         segment_customers(orders, *per_customer)
         .groupBy("customer_segment")
-        .agg(total("total_spending").alias("sales"), total("total_profit").alias("profit"), F.array(*outcomes).alias("caps"))
+        .agg(
+            total("total_spending").alias("sales"),
+            total("total_profit").alias("profit"),
+            F.array(*outcomes).alias("caps"),
+        )
         .select("*", F.inline("caps"))
         .withColumn("capped_profit", money(F.col("profit") + recovered))
         .withColumn("capped_margin_pct", percent("capped_profit", F.col("sales") + recovered))
@@ -119,11 +129,9 @@ def retention_targets(orders: DataFrame, segments: DataFrame, per_region: int =
 
     ``orders`` is read twice: names and favourites are worked out for the chosen customers only.
     """
-    candidates = (
-        features.with_recency(segments)
-        .where((F.col("rfm_segment") == AT_RISK) & (F.col("total_profit") > 0))
-        .select("customer_key", "total_profit", "recency_days", "discount_behavior_segment")
-    )
+    shown = ("customer_key", "total_profit", "recency_days", "rfm_segment", "discount_behavior_segment")
+    profitable = materialize(features.with_recency(segments).where("total_profit > 0").select(*shown))
+    candidates = profitable.where(F.col("rfm_segment") == AT_RISK)
     visits = orders.select("customer_key", "order_date", "order_id", "region")
     latest = first_per_group(visits, ["customer_key"], [F.desc("order_date"), F.desc("order_id")])
     rank = F.row_number().over(Window.partitionBy("region").orderBy(F.desc("total_profit"), "customer_key"))
@@ -158,9 +166,6 @@ def _customer_figures(customers: DataFrame, key: str, *extra: Column) -> DataFra
     )
 
 
-def _tally_by_segment(
-    orders: DataFrame, segments: DataFrame, keys: Sequence[str], labels: Sequence[str] = ("customer_segment",)
-) -> DataFrame:
-    per_customer = orders.groupBy("customer_key", *keys).agg(*metrics.order_sums())
-    labelled = per_customer.join(segments.select("customer_key", *labels), "customer_key")
-    return labelled.groupBy(*labels, *keys).agg(*metrics.tally_sums(), F.count("*").alias("total_customers"))
+def _tally_by_segment(orders: DataFrame, segments: DataFrame, keys: Sequence[str]) -> DataFrame:
+    labels = materialize(segments.select("customer_key", "customer_segment"))
+    return look_up(orders, labels, ["customer_key"]).groupBy("customer_segment", *keys).agg(*metrics.order_sums())

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginlens.functions.calendar import floor_div
 from marginlens.functions.money import percent
-from marginlens.operators.joins import broadcast_if_small, join_labels
+from marginlens.operators.joins import look_up
 from marginlens.operators.staging import materialize
 
 STRATUM = ("region", "discount_pct")
@@ -41,7 +41,7 @@ def stratified_sample(orders: DataFrame, one_in: int = 100, at_least: int = 30,
     )
     place = F.row_number().over(Window.partitionBy(*STRATUM, "bucket").orderBy(draw, "order_id"))
     return (
-        join_labels(hashed, broadcast_if_small(buckets), [*STRATUM, "bucket"])
+        look_up(hashed, buckets, [*STRATUM, "bucket"])
         .withColumn("place", place)
         .where("place <= places")
         .select(*shown, "sample_weight")
@@ -76,7 +76,7 @@ def margin_intervals(orders: DataFrame, confidence: float = 0.95, min_orders: in
         F.sum("net_sales").alias("net_sales"),
     )
 
-    def of_level(column: str):
+    def of_level(column: str) -> Column:
         return F.sum(column).over(Window.partitionBy("discount_pct"))
 
     levels = buckets.select(

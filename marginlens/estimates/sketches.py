@@ -50,12 +50,12 @@ def reach_by_period(monthly: DataFrame) -> DataFrame:
 def rfm_scores(orders: DataFrame) -> DataFrame:
     """Scores from estimated quintiles. They depend on the value alone, so ties are never split."""
     measures = (F.unix_date(F.max("order_date")), F.count("*"), F.sum("net_sales"))
-    customers = materialize(
-        orders.groupBy("customer_key").agg(*[value.cast("double").alias(score) for score, value in zip(SCORES, measures)])
-    )
-    quintiles = customers.approxQuantile(list(SCORES), [grade / GRADES for grade in range(1, GRADES)], 1 / RANK_ACCURACY)
+    values = [value.cast("double").alias(score) for score, value in zip(SCORES, measures)]
+    customers = materialize(orders.groupBy("customer_key").agg(*values))
+    shares = [grade / GRADES for grade in range(1, GRADES)]
     scores = {
-        score: sum(((F.col(score) > cut).cast("int") for cut in cuts), F.lit(1)) for score, cuts in zip(SCORES, quintiles)
+        score: sum(((F.col(score) > cut).cast("int") for cut in cuts), F.lit(1))
+        for score, cuts in zip(SCORES, customers.approxQuantile(list(SCORES), shares, 1 / RANK_ACCURACY))
     }
     return customers.withColumns(scores).withColumn("rfm_segment", rfm_segment())
 
@@ -75,10 +75,10 @@ def heavy_hitters(orders: DataFrame) -> DataFrame:
     """Customers and products with about 0.1 percent of all orders or more, without a count per label."""
     dimensions = {"customer": "customer_key", "product": "product_name"}
     tracked, most = F.lit(TRACKED_LABELS), F.lit(int(1 / HEAVY_SHARE) * 2)
-    partial = orders.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
-        F.count("*").alias("orders"),
-        *[F.call_function("approx_top_k_accumulate", column, tracked).alias(name) for name, column in dimensions.items()],
-    )
+    sketches = [
+        F.call_function("approx_top_k_accumulate", column, tracked).alias(name) for name, column in dimensions.items()
+    ]
+    partial = orders.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(F.count("*").alias("orders"), *sketches)
     merged = partial.agg(
         F.sum("orders").alias("orders"),
         *[F.call_function("approx_top_k_combine", name, tracked).alias(name) for name in dimensions],

@@ -27,19 +27,13 @@ def or_zero(value: Column | str) -> Column:
 
 
 def ratio(numerator: Column | str, denominator: Column | str, dtype: str = MONEY) -> Column:
-    """``numerator / denominator`` to two places; null for a zero denominator.
-
-    Spark rounds a wide decimal quotient to six places, so rounding it again would turn 0.0049997 into
-    0.01. Taking off the remainder first leaves a quotient of three places, which decide the rounding.
-    """
-    dividend = money(numerator)
-    divisor = F.nullif(money(denominator), F.lit(0))
-    return ((dividend - dividend % (divisor * Decimal("0.001"))) / divisor).cast(dtype)
+    """``numerator / denominator`` to two places; null for a zero denominator."""
+    return _quotient(numerator, denominator, 1).cast(dtype)
 
 
 def percent(part: Column | str, whole: Column | str, dtype: str = MONEY) -> Column:
     """``100 * part / whole`` to two places; null for a zero whole."""
-    return ratio(money(part) * 100, whole, dtype)
+    return _quotient(part, whole, 100).cast(dtype)
 
 
 def mean(value: Column | str, dtype: str = MONEY) -> Column:
@@ -50,3 +44,12 @@ def mean(value: Column | str, dtype: str = MONEY) -> Column:
 def points_of(amount: Column | str, points: Column) -> Column:
     """So many percentage points of an amount, to the cent."""
     return money(money(amount) * points * Decimal("0.01"))
+
+
+def _quotient(numerator: Column | str, denominator: Column | str, factor: int) -> Column:
+    """``factor * numerator / denominator``, rounded once.
+
+    Spark rounds a quotient of :data:`MONEY` to six places, so rounding it again would turn 0.0049997 into 0.01.
+    Dividing by ten thousand times too much makes the sixth place the one that is wanted.
+    """
+    return F.try_divide(money(numerator), money(denominator) * (10_000 // factor)) * 10_000

@@ -55,7 +55,7 @@ def _importance_sample(points: DataFrame, seed: int) -> tuple[np.ndarray, np.nda
     """Distinct points by priority sampling, favouring the crowded and the far out, with unbiased weights."""
     importance = F.col("count") * (1 + sum(F.col(axis) ** 2 for axis in AXES) / len(AXES))
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *[F.round(axis, 9) for axis in AXES]), 11) + 1) / 2.0**53
-    ranked = points.groupBy(*AXES).count().select("*", importance.alias("importance"), (importance / uniform).alias("priority"))
+    ranked = points.groupBy(*AXES).count().withColumns({"importance": importance, "priority": importance / uniform})
     drawn = ranked.orderBy(F.desc("priority")).limit(SAMPLE_POINTS + 1).toArrow().to_pandas()
     threshold = drawn["priority"].iloc[SAMPLE_POINTS] if len(drawn) > SAMPLE_POINTS else 0.0
     drawn = drawn.head(SAMPLE_POINTS)
@@ -94,11 +94,12 @@ def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:
     previous = centres
     for step in range(MAX_STEPS):
         assigned = points.withColumns({"cluster": _nearest(centres), "was": _nearest(previous)})
-        groups = assigned.groupBy("cluster").agg(
+        summary = assigned.groupBy("cluster").agg(
             F.count("*").alias("size"),
             F.count_if(F.col("cluster") != F.col("was")).alias("moved"),
             F.array(*map(F.avg, AXES)).alias("mean"),
-        ).collect()
+        )
+        groups = summary.collect()
         moved_share = sum(group.moved for group in groups) / sum(group.size for group in groups)
         if len(groups) < len(centres) or (step > 0 and moved_share <= SETTLED_SHARE):
             break
@@ -107,6 +108,8 @@ def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:
 
 
 def _nearest(centres: np.ndarray) -> Column:
-    squares = [" + ".join(f"pow({axis} - ({at!r}D), 2)" for axis, at in zip(AXES, centre)) for centre in centres.tolist()]
+    squares = [
+        " + ".join(f"pow({axis} - ({at!r}D), 2)" for axis, at in zip(AXES, centre)) for centre in centres.tolist()
+    ]
     distances = F.expr(f"array({', '.join(squares)})")
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

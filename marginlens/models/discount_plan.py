@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marginlens.functions.money import PERCENT, money, or_zero
 from marginlens.models.effects import ITEM
-from marginlens.operators.joins import broadcast_if_small, join_labels
+from marginlens.operators.joins import look_up
 from marginlens.operators.running import running_totals
 from marginlens.operators.staging import materialize
 from marginlens.orders.cleaning import latest_order_date
@@ -31,9 +31,8 @@ def plan_discounts(orders: DataFrame, budget: Decimal | None = None, levels: Seq
 
     Most customers get none: a discount pays only where it raises the quantity by more than it takes off the margin.
     """
-    orders = materialize(
-        orders.select("customer_key", "order_date", *ITEM, "quantity", "discount_pct", "gross_sales", "discount_amount", "net_sales", "profit")
-    )
+    amounts = ("gross_sales", "discount_amount", "net_sales", "profit")
+    orders = materialize(orders.select("customer_key", "order_date", *ITEM, "quantity", "discount_pct", *amounts))
     aged = orders.withColumn("age", F.datediff(latest_order_date(orders), "order_date"))
     if budget is None:
         given = aged.where(F.col("age") < HORIZON_DAYS).agg(or_zero(F.sum("discount_amount"))).first()[0]
@@ -67,7 +66,7 @@ def discount_options(orders: DataFrame, levels: Sequence[int]) -> DataFrame:
         return volume(level) * (1 - level / 100 - F.col("cost_share"))
 
     return (
-        join_labels(orders, broadcast_if_small(items), ITEM)
+        look_up(orders, items, ITEM)
         .groupBy("customer_key")
         .agg(
             money(F.sum(profit(0))).alias("baseline_profit"),
@@ -92,19 +91,21 @@ def spend_budget(options: DataFrame, budget: Decimal, levels: Sequence[int]) ->
 
     # The tiny addend gives a step that costs nothing a finite yield of the right sign.
     yields = {pair: between("gain", *pair) / (between("cost", *pair) + 1e-9) for pair in combinations(ladder, 2)}
-    rungs = [
-        F.struct(
+
+    def rung(level: int) -> Column:
+        arriving = [value for (_, high), value in yields.items() if high == level]
+        leaving = [value for (low, _), value in yields.items() if low == level]
+        return F.struct(
             F.lit(level).alias("level"),
             F.col(f"cost_{level}").alias("cost"),
             F.col(f"gain_{level}").alias("gain"),
-            F.array_min(F.array(*[value for (_, high), value in yields.items() if high == level])).alias("yield_in"),
-            F.array_max(F.array(F.lit(0.0), *[value for (low, _), value in yields.items() if low == level])).alias("yield_on"),
+            F.array_min(F.array(*arriving)).alias("yield_in"),
+            F.array_max(F.array(F.lit(0.0), *leaving)).alias("yield_on"),
         )
-        for level in ladder[1:]
-    ]
+
     below = F.lag("cost", default=0).over(Window.partitionBy("customer_key").orderBy("level"))
     steps = (
-        options.select("customer_key", F.inline(F.array(*rungs)))
+        options.select("customer_key", F.inline(F.array(*map(rung, ladder[1:]))))
         .where("yield_in > yield_on")
         .withColumn("step_cost", F.col("cost") - below)
     )

@@ -6,11 +6,11 @@ from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginlens.operators import matrices
-from marginlens.operators.joins import join_labels
+from marginlens.operators.joins import join_labels, look_up
 from marginlens.operators.staging import materialize
 
 OUTCOMES = ("quantity", "net_sales", "profit")
@@ -31,11 +31,12 @@ def quantity_response(orders: DataFrame, min_orders: int = 30) -> DataFrame:
     log_quantity, discount = F.log("quantity"), F.col("discount_pct").cast("double")
     # Comparing extremes is exact where a variance of doubles need not be 0.
     flat = F.min("quantity") == F.max("quantity")
+    intercept = F.when(flat, F.log(F.min("quantity"))).otherwise(F.regr_intercept(log_quantity, discount))
     return (
         orders.groupBy(*ITEM)
         .agg(
             F.count("*").alias("total_orders"),
-            F.when(flat, F.log(F.min("quantity"))).otherwise(F.regr_intercept(log_quantity, discount)).alias("intercept"),
+            intercept.alias("intercept"),
             F.when(flat, 0.0).otherwise(F.regr_slope(log_quantity, discount)).alias("slope"),
             F.when(~flat, F.regr_r2(log_quantity, discount)).alias("r_squared"),
             (F.min("discount_pct") < F.max("discount_pct")).alias("varies"),
@@ -130,16 +131,16 @@ def _swept_products(rows: DataFrame) -> np.ndarray:
 
     def without_means(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
         means = rows.groupBy(*key).agg(F.avg("rest").alias("mean"))
-        moved: Column = F.greatest("moved", F.abs("mean"))
-        swept = join_labels(rows, materialize(means), key).withColumns({"rest": F.col("rest") - F.col("mean"), "moved": moved})
-        return materialize(swept.drop("mean"))
+        swept = {"rest": F.col("rest") - F.col("mean"), "moved": F.greatest("moved", F.abs("mean"))}
+        return materialize(look_up(rows, materialize(means), key).withColumns(swept).drop("mean"))
 
     rows = rows.withColumn("rest", F.col("discount_pct"))
+    sums = [F.sum(F.col("rest") * F.col(column)) for column in ("rest", *OUTCOMES)]
     for _ in range(MAX_SWEEPS):
         rows = rows.withColumn("moved", F.lit(0.0))
         for key in (ITEM, MONTH, ("customer_key",)):
             rows = without_means(rows, key)
-        moved, *products = rows.agg(F.max("moved"), *[F.sum(F.col("rest") * F.col(c)) for c in ("rest", *OUTCOMES)]).first()
+        moved, *products = rows.agg(F.max("moved"), *sums).first()
         if moved < SWEEP_TOLERANCE:
             return np.array(products)
     raise RuntimeError(f"The adjusted discount effect did not settle within {MAX_SWEEPS} sweeps")

@@ -61,6 +61,5 @@ def _seasonal_factors(totals: Mapping[int, float], months_ahead: int) -> tuple[i
     year_before = revenue(-YEAR, compared)
     growth = revenue(0, compared) / year_before if year_before else 1.0
     growth = min(max(growth, GROWTH_LIMITS[0]), GROWTH_LIMITS[1])
-    return YEAR, [
-        totals[ahead % YEAR + 1 - YEAR] * growth ** (ahead // YEAR + 1) / revenue(0, YEAR) for ahead in range(months_ahead)
-    ]
+    expected = [totals[ahead % YEAR + 1 - YEAR] * growth ** (ahead // YEAR + 1) for ahead in range(months_ahead)]
+    return YEAR, [amount / revenue(0, YEAR) for amount in expected]

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginlens.operators.joins import broadcast_if_small, join_labels
+from marginlens.operators.joins import look_up
 from marginlens.operators.staging import materialize
 from marginlens.orders.cleaning import PRODUCT, latest_order_date
 
@@ -33,20 +33,18 @@ def predict_margins(planned: DataFrame, history: DataFrame) -> DataFrame:
     if not quantiles:
         return planned.withColumn("predicted_margin_pct", F.lit(None).cast("double"))
     low, typical, high = map(F.lit, quantiles)
-    products = materialize(
-        observed.groupBy(*PRODUCT).agg(F.count("*").alias("orders"), F.sum(F.least(F.greatest("share", low), high)).alias("shares"))
-    )
+    trimmed = F.least(F.greatest("share", low), high)
+    products = materialize(observed.groupBy(*PRODUCT).agg(F.count("*").alias("orders"), F.sum(trimmed).alias("shares")))
 
     rows = planned.withColumn("cost_share", typical)
+    shrunk = (F.col("shares") + PRIOR_ORDERS * F.col("cost_share")) / (F.col("orders") + PRIOR_ORDERS)
     for depth in range(1, len(PRODUCT) + 1):
         labels = PRODUCT[:depth]
-        groups = products if labels == PRODUCT else materialize(
-            products.groupBy(*labels).agg(F.sum("orders").alias("orders"), F.sum("shares").alias("shares"))
-        )
-        shrunk = (F.col("shares") + PRIOR_ORDERS * F.col("cost_share")) / (F.col("orders") + PRIOR_ORDERS)
-        rows = join_labels(rows, broadcast_if_small(groups), labels, "left")
+        groups = products.groupBy(*labels).agg(F.sum("orders").alias("orders"), F.sum("shares").alias("shares"))
+        rows = look_up(rows, products if labels == PRODUCT else materialize(groups), labels, "left")
         rows = rows.withColumn("cost_share", F.coalesce(shrunk, "cost_share")).drop("orders", "shares")
-    return rows.select(*planned.columns, (100 * (1 - F.col("cost_share") / _price_share())).alias("predicted_margin_pct"))
+    margin = 100 * (1 - F.col("cost_share") / _price_share())
+    return rows.select(*planned.columns, margin.alias("predicted_margin_pct"))
 
 
 def backtest_margins(orders: DataFrame, held_out_days: int = 180) -> DataFrame:

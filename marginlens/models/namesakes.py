@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginlens.functions.names import folded
-from marginlens.operators.joins import broadcast_if_small, restrict
+from marginlens.operators.joins import look_up, restrict
 from marginlens.operators.staging import materialize
 
 # Each habit, and the number of orders after which a person's own record outweighs that of everyone.
@@ -34,21 +34,18 @@ def split_names(orders: DataFrame) -> DataFrame:
 
     Person 1 has the name's busiest city and the orders without a city.
     """
-    orders = materialize(
-        orders.select(
-            "order_id", "customer_key", "order_date", "region", F.nullif(folded("city"), F.lit("")).alias("city"), *HABITS
-        )
-    )
+    city = F.nullif(folded("city"), F.lit("")).alias("city")
+    orders = materialize(orders.select("order_id", "customer_key", "order_date", "region", city, *HABITS))
     cities = orders.select("customer_key", "city").dropna().distinct()
     spread = materialize(cities.groupBy("customer_key").count().where("count > 1").select("customer_key"))
     places = materialize(_people_of_places(_places(restrict(orders, spread).where("city IS NOT NULL"), orders)))
 
     shared = places.where("people > 1")
-    people = broadcast_if_small(shared.where("home").where("person_number = 1").select("customer_key", "people"))
-    others = broadcast_if_small(shared.where("person_number > 1").select("customer_key", "city", "person_number"))
+    people = shared.where("home AND person_number = 1").select("customer_key", "people")
+    others = shared.where("person_number > 1").select("customer_key", "city", "person_number")
+    counted = look_up(orders, people, ["customer_key"], "left")
     return (
-        orders.join(people, "customer_key", "left")
-        .join(others, ["customer_key", "city"], "left")
+        look_up(counted, others, ["customer_key", "city"], "left")
         .fillna({"people": 1, "person_number": 1})
         .select(
             "order_id",
@@ -73,9 +70,14 @@ def _places(orders: DataFrame, everyone: DataFrame) -> DataFrame:
     counted = (
         habit_values(orders)
         .groupBy("customer_key", "city", "habit", "value")
-        .agg(F.count("*").alias("orders"), F.min("order_date").alias("first"), F.max("order_date").alias("last"), F.min("region").alias("region"))
-        .join(broadcast_if_small(shares), ["habit", "value"])
+        .agg(
+            F.count("*").alias("orders"),
+            F.min("order_date").alias("first"),
+            F.max("order_date").alias("last"),
+            F.min("region").alias("region"),
+        )
     )
+    counted = look_up(counted, shares, ["habit", "value"])
 
     def counts(habit: str) -> Column:
         entry = F.when(F.col("habit") == habit, F.struct("value", F.struct("orders", "share")))
@@ -94,7 +96,7 @@ def _people_of_places(places: DataFrame) -> DataFrame:
     """Number the people of each name. The windows hold one row per city of a name, never its orders."""
     of_name = Window.partitionBy("customer_key")
     busiest_first = of_name.orderBy(F.desc("orders"), "first", "city")
-    places = places.withColumn("place", F.row_number().over(busiest_first)).withColumn("home_place", F.lit(None).cast("int"))
+    places = places.withColumns({"place": F.row_number().over(busiest_first), "home_place": F.lit(None).cast("int")})
     for _ in range(GATHERING_PEOPLE):
         unclaimed = F.col("home_place").isNull()
         profile = F.when(unclaimed, F.struct("place", "orders", "first", "last", "region", *HABITS))

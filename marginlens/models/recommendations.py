@@ -23,9 +23,8 @@ def recommend(orders: DataFrame, offers: int = 3, held_out_days: int = 180) -> D
     one per item, so resellers and guest accounts, who buy everything, do not drown the rest. The votes cover the
     most bought items that a dense matrix can hold; any others follow them by popularity.
     """
-    firsts = materialize(
-        orders.groupBy("customer_key", "sub_category").agg(F.min("order_date").alias("since"), F.max("order_date").alias("order_date"))
-    )
+    period = [F.min("order_date").alias("since"), F.max("order_date").alias("order_date")]
+    firsts = materialize(orders.groupBy("customer_key", "sub_category").agg(*period))
     known = F.datediff(latest_order_date(firsts), "since") >= held_out_days
     bought = firsts.where(known & F.isnotnull("sub_category")).select("customer_key", "sub_category")
     popularity = bought.groupBy("sub_category").agg(F.count("*").alias("buyers"))
@@ -43,11 +42,10 @@ def recommend(orders: DataFrame, offers: int = 3, held_out_days: int = 180) -> D
 def _offers_by_votes(bought: DataFrame, items: pa.Table, offers: int) -> DataFrame:
     spark, size = bought.sparkSession, len(items)
     names = items["sub_category"].combine_chunks()
-    numbers = F.broadcast(spark.createDataFrame(pa.table({"sub_category": names, "item": np.arange(size, dtype=np.int32)})))
-    # A basket holds numbered items only, so it has at most ``size`` of them.
-    baskets = materialize(
-        bought.join(numbers, "sub_category", "left").groupBy("customer_key").agg(F.collect_list("item").alias("indices"))
-    )
+    numbers = spark.createDataFrame(pa.table({"sub_category": names, "item": np.arange(size, dtype=np.int32)}))
+    # The dense limit bounds the numbered items, and with them the broadcasts and every basket.
+    numbered = bought.join(F.broadcast(numbers), "sub_category", "left")
+    baskets = materialize(numbered.groupBy("customer_key").agg(F.collect_list("item").alias("indices")))
     length = F.size("indices")
     weighted = baskets.where(length > 1).withColumn("values", F.array_repeat(1 / F.sqrt(length - 1), length))
     together = matrices.gram_matrix(weighted, size)
@@ -64,7 +62,8 @@ def _offers_by_votes(bought: DataFrame, items: pa.Table, offers: int) -> DataFra
             for start in range(0, batch.num_rows, block_rows):
                 keys, indices = batch.slice(start, block_rows).columns
                 has = np.zeros((len(keys), size))
-                has[np.repeat(np.arange(len(keys)), indices.value_lengths().to_numpy()), indices.flatten().to_numpy()] = 1
+                owners = np.repeat(np.arange(len(keys)), indices.value_lengths().to_numpy())
+                has[owners, indices.flatten().to_numpy()] = 1
                 scores = np.where(has > 0, -1.0, has @ votes)
                 for rank in range(1, offers + 1):
                     # Of equal scores the first, and so the more popular, wins.
@@ -77,7 +76,9 @@ def _offers_by_votes(bought: DataFrame, items: pa.Table, offers: int) -> DataFra
     return baskets.mapInArrow(choose, "customer_key string, offer_rank int, sub_category string")
 
 
-def _filled_by_popularity(chosen: DataFrame, bought: DataFrame, ranked: DataFrame, covered: int, offers: int) -> DataFrame:
+def _filled_by_popularity(
+    chosen: DataFrame, bought: DataFrame, ranked: DataFrame, covered: int, offers: int
+) -> DataFrame:
     """Top up customers who have nearly all ``covered`` items. They need look only as far as they have bought."""
     counts = bought.groupBy("customer_key").agg(F.count("*").alias("items"))
     given = chosen.groupBy("customer_key").agg(F.count("*").alias("given"))

@@ -29,7 +29,8 @@ class Features:
     def assemble(self, rows: DataFrame) -> DataFrame:
         columns = list(self.numbers)
         if self.labels:
-            rows = FeatureHasher(inputCols=list(self.labels), outputCol="hashed", numFeatures=LABEL_SLOTS).transform(rows)
+            hasher = FeatureHasher(inputCols=list(self.labels), outputCol="hashed", numFeatures=LABEL_SLOTS)
+            rows = hasher.transform(rows)
             columns.append("hashed")
         return VectorAssembler(inputCols=columns, outputCol="features").transform(rows)
 

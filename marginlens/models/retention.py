@@ -12,6 +12,7 @@ from marginlens.orders.cleaning import latest_order_date
 
 HORIZON_DAYS = 180
 
+PURCHASE = ("customer_key", "order_date", "discount_pct", "net_sales")
 FIRST_ORDER = Features(numbers=("discount_tens", "log_sales"), labels=("category", "payment_mode"))
 
 # A customer's habits up to some day, from the totals of :func:`_history`.
@@ -35,7 +36,7 @@ def repeat_purchase(orders: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame
     The model learns from customers at least two horizons old and scores those between one and two, whose
     outcome is known but was not learned from.
     """
-    orders = materialize(orders.select("customer_key", "order_date", "order_id", "discount_pct", "net_sales", *FIRST_ORDER.labels))
+    orders = materialize(orders.select(*PURCHASE, "order_id", *FIRST_ORDER.labels))
     own_orders = Window.partitionBy("customer_key").orderBy("order_date", "order_id")
     # Spark keeps only two orders per customer and task before the shuffle.
     opening = materialize(
@@ -83,10 +84,11 @@ def future_spending(orders: DataFrame, held_out_days: int = HORIZON_DAYS, horizo
 
 def _shifted_examples(orders: DataFrame, held_out_days: int, horizon: int) -> tuple[DataFrame, DataFrame]:
     """Habits and outcomes at the cut-off, and one horizon earlier, where the outcomes end at the cut-off."""
-    orders = materialize(orders.select("customer_key", "order_date", "discount_pct", "net_sales"))
+    orders = materialize(orders.select(*PURCHASE))
     cut_off = F.date_sub(latest_order_date(orders), held_out_days)
     views = {"scored": cut_off, "training": F.date_sub(cut_off, horizon)}
-    customers = materialize(orders.groupBy("customer_key").agg(*[_history(day, horizon).alias(v) for v, day in views.items()]))
+    histories = [_history(day, horizon).alias(view) for view, day in views.items()]
+    customers = materialize(orders.groupBy("customer_key").agg(*histories))
     habits = {name: F.expr(formula).cast("double") for name, formula in HABITS.items()}
     scored, training = (
         customers.select("customer_key", f"{view}.*").where("orders > 0").withColumns(habits) for view in views

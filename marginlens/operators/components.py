@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marginlens.operators.joins import look_up
 from marginlens.operators.staging import materialize
 
 
@@ -19,15 +20,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
     edges = materialize(edges.distinct())
-    while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+    while not (junctions := materialize(_junctions(edges))).isEmpty():
+        edges = materialize(_small_star(_large_star(edges, junctions)))
     return edges
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _junctions(edges: DataFrame) -> DataFrame:
+    """The nodes that have a lesser neighbour and some other edge, with the ``least`` neighbour. Stars have none."""
+    ends = edges.select(F.explode(F.array("node", "root")).alias("end"), "root")
+    degrees = ends.groupBy("end").agg(F.min("root").alias("least"), F.count("*").alias("edges"))
+    return degrees.where("least < end AND edges > 1").select(F.col("end").alias("root"), "least")
+
+
+def _large_star(edges: DataFrame, junctions: DataFrame) -> DataFrame:
     """Attach the greater neighbours of every node to the least of its neighbourhood."""
-    least = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    return edges.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    return look_up(edges, junctions, ["root"], "left").select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -35,10 +42,3 @@ def _small_star(edges: DataFrame) -> DataFrame:
     least = edges.groupBy("node").agg(F.min("root").alias("least"))
     members = edges.join(least, "node").select(F.explode(F.array("node", "root")).alias("node"), "least")
     return members.where("node <> least").select("node", F.col("least").alias("root")).distinct()
-
-
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a root appears in no other edge."""
-    ends = edges.select(F.posexplode(F.array("root", "node")).alias("attached", "end"))
-    degrees = ends.groupBy("end").agg(F.max("attached").alias("attached"), F.count("*").alias("edges"))
-    return degrees.where("attached = 1 AND edges > 1").count() == 0

@@ -1,10 +1,10 @@
-"""Joins on labels that may be null, and joins whose small side is checked before it is broadcast."""
+"""Joins on labels that may be null, and lookups that a hot key cannot unbalance."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,28 +13,62 @@ BROADCAST_BYTES = 128 * 2**20
 ROW_BYTES = 32
 FIELD_BYTES = 16
 
+# Keys are salted if a sample shows them to have this many rows and to be among this many most frequent ones.
+# What remains holds at most about one percent of the rows per key, and is left to adaptive execution.
+HOT_ROWS = 10_000
+HOT_KEYS = 100
+SAMPLED_SHARE = 0.01
+
 
 def join_labels(left: DataFrame, right: DataFrame, labels: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join in which null matches null. The labels appear once, taken from ``left``."""
     renamed = {label: f"_right_{label}" for label in labels}
-    same = [F.col(label).eqNullSafe(F.col(other)) for label, other in renamed.items()]
+    same = [F.expr(f"`{label}` <=> `{other}`") for label, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Measure stored or materialized rows of plain columns, and mark them for broadcast if they are small.
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` with a stored or materialized ``table``: inner, or any kind of left join. Null matches null.
 
-    Otherwise the join shuffles, and adaptive execution splits its hot keys. Deciding up front spares
-    the large side a shuffle that adaptive execution would only call off after starting it.
+    The table is measured first. While it is small it is broadcast, and ``rows`` stay where they are. Otherwise both
+    sides are shuffled, and each hot key is spread over many tasks that all get a copy of its part of the table.
     """
-    size = F.lit(ROW_BYTES + FIELD_BYTES * len(rows.columns))
-    for column in rows.schema:
-        if isinstance(column.dataType, T.StringType):
-            size += F.coalesce(F.octet_length(column.name), F.lit(0))
-    total = rows.agg(F.sum(size)).first()[0] or 0
-    return F.broadcast(rows) if total <= BROADCAST_BYTES else rows
+    if _size_in_memory(table) <= BROADCAST_BYTES:
+        return join_labels(rows, F.broadcast(table), keys, how)
+
+    key_hash = F.xxhash64(*keys)
+    hot = _hot_values(rows, key_hash)
+    if not hot:
+        return join_labels(rows, table, keys, how)
+
+    salts = F.when(key_hash.isin(hot), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).otherwise(1)
+    # Unlike a hash of the row, this salt also spreads exact copies; unlike a random one, a retried task repeats it.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_labels(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that have one of the materialized ``keys``. While those are small, ``rows`` is not shuffled."""
-    return join_labels(rows, broadcast_if_small(keys), keys.columns, "left_semi")
+    """The rows that have one of the stored or materialized ``keys``."""
+    return look_up(rows, keys, keys.columns, "left_semi")
+
+
+def _hot_values(rows: DataFrame, value: Column) -> list:
+    counts = rows.select(value.alias("value")).sample(SAMPLED_SHARE, seed=0).groupBy("value").count()
+    hottest = counts.where(F.col("count") >= HOT_ROWS * SAMPLED_SHARE).orderBy(F.desc("count")).take(HOT_KEYS)
+    return [row.value for row in hottest]
+
+
+def _size_in_memory(table: DataFrame) -> int:
+    row_bytes = sum((_field_bytes(F.col(field.name), field.dataType) for field in table.schema), F.lit(ROW_BYTES))
+    return table.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def _field_bytes(value: Column, kind: T.DataType) -> Column | int:
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return FIELD_BYTES + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, T.StructType):
+        return sum((_field_bytes(value[field.name], field.dataType) for field in kind), FIELD_BYTES)
+    if isinstance(kind, (T.ArrayType, T.MapType)):
+        raise TypeError(f"A lookup table cannot hold {kind.simpleString()}, whose size is not measured")
+    return FIELD_BYTES

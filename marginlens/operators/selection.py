@@ -8,7 +8,7 @@ narrows the search about ten-thousandfold.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -36,20 +36,18 @@ def sortable_date(day: Column) -> Column:
     )
 
 
-def keys_at_positions(
-    rows: DataFrame, rankings: Sequence[str], positions: Callable[[Column], Sequence[Column]]
-) -> pa.Table:
+def keys_at_positions(rows: DataFrame, rankings: Sequence[str], positions: Sequence[str]) -> pa.Table:
     """Find the ``sort_key`` at given positions of each ranking.
 
     ``rows`` is read once per pass, so it should be materialized. Its ``sort_key`` is unique within a
-    ranking, and the ``rankings`` columns are non-null with few distinct values. ``positions`` maps the
-    size of a ranking to the wanted positions, counted from 1. The result has one row per ranking and
+    ranking, and the ``rankings`` columns are non-null with few distinct values. ``positions`` are SQL
+    expressions of a ranking's ``size``, and count from 1. The result has one row per ranking and
     position: the ``rankings`` columns, ``cut`` (the index of the position) and ``sort_key``.
     """
     depth = 1 + STEP
     cells = _histogram(rows, rankings, depth)
     sized = cells.withColumn("size", F.sum("rows").over(Window.partitionBy(*rankings)))
-    wanted = F.posexplode(F.array(*positions(F.col("size")))).alias("cut", "position")
+    wanted = F.posexplode(F.array(*map(F.expr, positions))).alias("cut", "position")
     found = _holding_cells(sized.select("*", wanted), rankings)
 
     while found.num_rows and depth < WHOLE_KEY:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marginlens.functions.money import mean, money, percent, total
 from marginlens.functions.names import folded
-from marginlens.operators.joins import broadcast_if_small, join_labels, restrict
+from marginlens.operators.joins import look_up, restrict
 from marginlens.operators.running import exact_percentiles
 from marginlens.operators.staging import materialize
 from marginlens.orders.cleaning import (
@@ -60,14 +60,10 @@ def invalid_records(records: DataFrame) -> DataFrame:
         .drop("flawless")
     )
     failures = [F.when(F.expr(rule), None).otherwise(column) for column, rule in FIELD_RULES.items()]
-    return (
-        records.where(~is_valid())
-        .join(broadcast_if_small(rescued), "order_id", "left")
-        .select(
-            *RECORD_COLUMNS,
-            F.array_compact(F.array(*failures)).alias("failed_columns"),
-            F.col("order_survives").isNotNull().alias("order_survives"),
-        )
+    return look_up(records.where(~is_valid()), rescued, ["order_id"], "left").select(
+        *RECORD_COLUMNS,
+        F.array_compact(F.array(*failures)).alias("failed_columns"),
+        F.col("order_survives").isNotNull().alias("order_survives"),
     )
 
 
@@ -131,7 +127,7 @@ def price_outliers(orders: DataFrame, factor: int = 3, min_orders: int = 5) -> D
     # Only products that have an outlier are joined back, so most orders find no partner.
     suspects = materialize(medians.where((F.col("row_count") >= min_orders) & far_off("highest", "lowest")))
     return (
-        join_labels(prices, suspects, PRODUCT)
+        look_up(prices, suspects, PRODUCT)
         .where(far_off("unit_price", "unit_price"))
         .select("order_id", *PRODUCT, "unit_price", "median_price", F.col("row_count").alias("product_orders"))
     )

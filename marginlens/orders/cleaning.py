@@ -7,14 +7,11 @@ a customer key and derived amounts.
 from __future__ import annotations
 
 from decimal import Decimal
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginlens.functions.calendar import month_label, month_number
-from marginlens.functions.money import money, points_of
+from marginlens.functions.money import MONEY, points_of
 from marginlens.functions.names import customer_key
 from marginlens.operators.ranking import first_per_group
 from marginlens.sources.schemas import RECORD_COLUMNS
@@ -30,6 +27,7 @@ FIELD_RULES = {
     "sales": "sales >= 0",
     "profit": "profit IS NOT NULL",
 }
+ALL_RULES = " AND ".join(FIELD_RULES.values())
 
 # Among the valid records of an order the least by these untrimmed columns is kept, nulls last. Every column
 # takes part, so the choice depends neither on row order nor on partitioning.
@@ -38,24 +36,26 @@ PRECEDENCE = tuple(column for column in RECORD_COLUMNS if column != "order_id")
 LABELS = ("region", "city", "category", "sub_category", "product_name", "payment_mode")
 PRODUCT = ("category", "sub_category", "product_name")
 
-ORDER_COLUMNS = (
-    "order_id",
-    "order_date",
-    "customer_key",
-    "customer_name",
-    *LABELS,
-    "quantity",
-    "unit_price",
-    "discount_pct",
-    "gross_sales",
-    "discount_amount",
-    "net_sales",
-    "profit",
-    "profit_margin_pct",
-    "order_year",
-    "order_month",
-    "order_month_year",
-)
+# The columns of a clean order, and how each follows from the kept record and its customer key.
+ORDER_FIELDS = {
+    "order_id": "order_id",
+    "order_date": "order_date",
+    "customer_key": "customer_key",
+    **{text: f"trim({text})" for text in ("customer_name", *LABELS)},
+    "quantity": "quantity",
+    "unit_price": "unit_price",
+    "discount_pct": "discount",
+    "gross_sales": f"cast(quantity * unit_price AS {MONEY})",
+    "discount_amount": f"cast(quantity * unit_price - sales AS {MONEY})",
+    "net_sales": "sales",
+    "profit": "profit",
+    # These narrow types divide to 18 places, enough for the rounding to be exact.
+    "profit_margin_pct": f"cast(try_divide(profit * 100, sales) AS {MONEY})",
+    "order_year": "year(order_date)",
+    "order_month": "month(order_date)",
+    "order_month_year": "date_format(order_date, 'yyyy-MM')",
+}
+ORDER_COLUMNS = tuple(ORDER_FIELDS)
 
 # Recorded sales may miss the price formula by this much before they count as wrong.
 SALES_TOLERANCE = Decimal("0.01")
@@ -63,12 +63,12 @@ SALES_TOLERANCE = Decimal("0.01")
 
 def is_valid() -> Column:
     """Whether a record passes every rule; never null."""
-    return F.coalesce(_meets_rules(), F.lit(False))
+    return F.expr(f"coalesce({ALL_RULES}, false)")
 
 
 def valid_records(records: DataFrame) -> DataFrame:
     """The records that pass every rule. The rules reach the file scan."""
-    return records.where(_meets_rules())
+    return records.where(ALL_RULES)
 
 
 def kept_records(records: DataFrame) -> DataFrame:
@@ -86,28 +86,10 @@ def precedence() -> Column:
     return F.struct(*fields)
 
 
-def derive_orders(kept: DataFrame, *extra: Column | str) -> DataFrame:
-    """Trim the text of kept records and add the derived columns, followed by ``extra``."""
-    gross = F.col("quantity") * F.col("unit_price")
-    return kept.select(
-        "order_id",
-        "order_date",
-        customer_key("customer_name").alias("customer_key"),
-        *[F.trim(column).alias(column) for column in ("customer_name", *LABELS)],
-        "quantity",
-        "unit_price",
-        F.col("discount").alias("discount_pct"),
-        money(gross).alias("gross_sales"),
-        money(gross - F.col("sales")).alias("discount_amount"),
-        F.col("sales").alias("net_sales"),
-        "profit",
-        # These narrow types divide to 18 places, enough for the rounding to be exact.
-        money(F.try_divide(F.col("profit") * 100, "sales")).alias("profit_margin_pct"),
-        F.year("order_date").alias("order_year"),
-        F.month("order_date").alias("order_month"),
-        month_label(month_number("order_date")).alias("order_month_year"),
-        *extra,
-    )
+def derive_orders(kept: DataFrame, *extra: str) -> DataFrame:
+    """Turn kept records into :data:`ORDER_FIELDS`, followed by their ``extra`` columns."""
+    fields = [f"{source} AS {name}" for name, source in ORDER_FIELDS.items()]
+    return kept.withColumn("customer_key", customer_key("customer_name")).selectExpr(*fields, *extra)
 
 
 def clean(records: DataFrame) -> DataFrame:
@@ -124,7 +106,3 @@ def latest_order_date(orders: DataFrame) -> Column:
 def expected_sales(gross: Column | str = "gross_sales", discount: str = "discount_pct") -> Column:
     """What the price formula gives: the gross value less the discount, to the cent."""
     return points_of(gross, 100 - F.col(discount))
-
-
-def _meets_rules() -> Column:
-    return reduce(and_, map(F.expr, FIELD_RULES.values()))

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marginlens.operators.joins import look_up
 from marginlens.sources.schemas import RECORD_COLUMNS
 from marginlens.sources.warehouse import Layout, Warehouse
 
@@ -66,7 +67,7 @@ def _probe(records: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     values = [row[0] for row in wanted.select(value).take(PUSHED_VALUES + 1)]
     if len(values) <= PUSHED_VALUES:
         records = records.where(_any_of(column, sorted(set(values))))
-    return records.join(wanted, F.col(column) == value)
+    return look_up(records, wanted.withColumn(column, value), [column])
 
 
 def _any_of(column: str, values: list) -> Column:

@@ -13,22 +13,22 @@ from marginlens.sources import csv_lines
 from marginlens.sources.warehouse import Warehouse
 
 
-def discount_report(warehouse: Warehouse, csv_dir: str) -> DataFrame:
+def discount_report(warehouse: Warehouse, exports: csv_lines.CsvFolder) -> DataFrame:
     """Store raw and clean orders and the report by discount level; log the totals and the formula check."""
     checks = [datasets.OVERALL, "sales_formula_check"]
-    _analyse(warehouse, csv_dir, [*checks, "discount_by_level"])
+    _analyse(warehouse, exports, [*checks, "discount_by_level"])
     datasets.log_checks(warehouse, checks)
     return datasets.read_sorted(warehouse, "discount_by_level")
 
 
-def segment_report(warehouse: Warehouse, csv_dir: str) -> DataFrame:
+def segment_report(warehouse: Warehouse, exports: csv_lines.CsvFolder) -> DataFrame:
     """Store raw and clean orders, customer features, segments and their summary."""
-    _analyse(warehouse, csv_dir, ["customer_segment_summary"])
+    _analyse(warehouse, exports, ["customer_segment_summary"])
     return datasets.read_sorted(warehouse, "customer_segment_summary")
 
 
-def _analyse(warehouse: Warehouse, csv_dir: str, names: Sequence[str]) -> None:
-    parsed = parse_once(csv_lines.read_text(warehouse.spark, csv_dir))
+def _analyse(warehouse: Warehouse, exports: csv_lines.CsvFolder, names: Sequence[str]) -> None:
+    parsed = parse_once(exports.read())
     records = csv_lines.loaded_records(parsed)
     with warehouse.transaction():
         run_together(

@@ -7,7 +7,7 @@ computed once however many reports follow.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +22,8 @@ from marginlens.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+Builder = Callable[..., DataFrame]
+
 ORDERS = "clean_orders"
 FEATURES = "customer_features"
 SEGMENTS = "customer_segments"
@@ -67,18 +69,19 @@ def build(warehouse: Warehouse, records: DataFrame, names: Iterable[str] = DATAS
     if unknown:
         raise ValueError(f"Unknown datasets: {sorted(unknown)}")
 
-    def store(name: str, make, *inputs: DataFrame) -> DataFrame:
+    def store(name: str, make: Builder, *inputs: DataFrame) -> DataFrame:
         return warehouse.replace(name, make(*inputs))
 
+    def steps_for(builders: Mapping[str, Builder], *inputs: DataFrame) -> list[Callable[[], object]]:
+        return [partial(store, name, make, *inputs) for name, make in builders.items() if name in wanted]
+
     def customer_datasets(orders: DataFrame) -> None:
         customers = store(SEGMENTS, segments.segment_table, store(FEATURES, features.feature_table, orders))
-        chosen = [name for name in SEGMENT_REPORTS if name in wanted]
-        run_together(warehouse.spark, [partial(store, name, SEGMENT_REPORTS[name], orders, customers) for name in chosen])
+        run_together(warehouse.spark, steps_for(SEGMENT_REPORTS, orders, customers))
 
     with warehouse.transaction():
         orders = store(ORDERS, cleaning.clean, records)
-        order_reports = {**ORDER_REPORTS, OVERALL: reports.overall}
-        steps = [partial(store, name, make, orders) for name, make in order_reports.items() if name in wanted]
+        steps = steps_for({**ORDER_REPORTS, OVERALL: reports.overall}, orders)
         if wanted & {FEATURES, SEGMENTS, *SEGMENT_REPORTS}:
             steps.insert(0, partial(customer_datasets, orders))
         run_together(warehouse.spark, steps)

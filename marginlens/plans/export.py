@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginlens.operators.concurrency import run_together
+from marginlens.operators.joins import look_up
 from marginlens.orders.cleaning import LABELS
 from marginlens.plans import datasets
 from marginlens.sources.warehouse import Layout, Warehouse
@@ -33,9 +34,9 @@ LOSSLESS_CSV = Layout(
 
 
 def order_extract(orders: DataFrame, segments: DataFrame) -> DataFrame:
-    """Every order with its customer's repeat status and segment. Adaptive execution splits a hot customer."""
+    """Every order with its customer's repeat status and segment, from stored orders and segments."""
     labels = ("repeat_status", "customer_segment")
-    return orders.join(segments.select("customer_key", *labels), "customer_key").select(
+    return look_up(orders, segments.select("customer_key", *labels), ["customer_key"]).select(
         "order_id",
         "order_date",
         "customer_key",

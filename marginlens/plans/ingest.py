@@ -18,15 +18,15 @@ REJECTED = "rejected_lines"
 LEDGER = "csv_ledger"
 
 
-def parse_once(text: DataFrame) -> DataFrame:
+def parse_once(lines: DataFrame) -> DataFrame:
     """Parsed lines for several readers. Only rejected lines keep their text."""
-    parsed = csv_lines.parse_lines(csv_lines.number_lines(text))
+    parsed = csv_lines.parse_lines(lines)
     return materialize(parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))))
 
 
-def load_text(warehouse: Warehouse, text: DataFrame) -> None:
-    """Add the files of :func:`~marginlens.sources.csv_lines.read_text` to all three tables, creating missing ones."""
-    parsed = parse_once(text)
+def load_lines(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Add numbered lines to all three tables in one commit, creating the tables that are missing."""
+    parsed = parse_once(lines)
     with warehouse.transaction():
         run_together(
             warehouse.spark,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginlens.customers import features, segments
-from marginlens.operators.joins import broadcast_if_small, restrict
+from marginlens.operators.joins import look_up, restrict
 from marginlens.operators.staging import materialize
 from marginlens.plans.increments import accumulate
 from marginlens.plans.order_store import OrderChanges, OrderStore
@@ -44,10 +44,9 @@ def customer_features(store: OrderStore, changes: OrderChanges) -> None:
     if table not in warehouse:
         warehouse.replace(table, features.feature_table(store.orders()))
         return
-    touched = broadcast_if_small(materialize(changes.touched("customer_key")))
-    their_orders = store.orders().join(touched, "customer_key", "left_semi")
-    fresh = materialize(features.without_recency(features.profiles(their_orders)))
-    others = features.without_recency(warehouse.read(table).join(touched, "customer_key", "left_anti"))
+    touched = materialize(changes.touched("customer_key"))
+    fresh = materialize(features.without_recency(features.profiles(restrict(store.orders(), touched))))
+    others = features.without_recency(look_up(warehouse.read(table), touched, ["customer_key"], "left_anti"))
     warehouse.replace(table, features.with_recency(others.union(fresh)).select(*features.FEATURE_COLUMNS))
 
 
@@ -100,7 +99,8 @@ def segment_sales(store: OrderStore, changes: OrderChanges) -> None:
         )
     )
     known = restrict(store.warehouse.read(FIXED_SEGMENTS), per_customer.select("customer_key"))
-    _count_customers(store, table, ["customer_segment", "discount_pct"], per_customer.join(known, "customer_key", "left"))
+    labelled = per_customer.join(known, "customer_key", "left")
+    _count_customers(store, table, ["customer_segment", "discount_pct"], labelled)
 
 
 def _rewrite(store: OrderStore, table: str, touched: DataFrame, fresh: DataFrame) -> None:

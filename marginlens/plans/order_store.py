@@ -76,7 +76,7 @@ class OrderStore:
     def correct(self, corrections: DataFrame) -> OrderChanges:
         """Apply the latest usable ``replace`` or ``cancel`` of each order, unless a later one is in force."""
         kind = F.col("change_type")
-        usable = corrections.where(((kind == "cancel") & F.col("order_id").isNotNull()) | ((kind == "replace") & is_valid()))
+        usable = corrections.where(((kind == "cancel") & F.isnotnull("order_id")) | ((kind == "replace") & is_valid()))
         latest = first_per_group(usable, ["order_id"], [F.desc("changed_at"), F.desc("change_id")])
         moment = F.struct("changed_at", "change_id")
         with self.warehouse.transaction():
@@ -104,7 +104,7 @@ class OrderStore:
 
     def _apply(self, winners: DataFrame, cancelled: Column | None = None) -> OrderChanges:
         cancelled = F.lit(False) if cancelled is None else cancelled
-        changed = materialize(_as_stored(winners, "before", cancelled.alias("cancelled")))
+        changed = materialize(_as_stored(winners.withColumn("cancelled", cancelled), "before", "cancelled"))
         self.warehouse.merge(ORDERS, ["order_id"], changed, deleted=F.col("cancelled"))
         return self._finish(changed, F.col("cancelled"))
 
@@ -116,7 +116,7 @@ class OrderStore:
         return changes
 
 
-def _as_stored(records: DataFrame, *extra: Column | str) -> DataFrame:
+def _as_stored(records: DataFrame, *extra: str) -> DataFrame:
     """Clean rows that also keep any text which trimming changed, because later records compete with that text."""
     padded = [F.when(F.trim(column) != F.col(column), F.col(column)).alias(column) for column in TEXT_COLUMNS]
-    return derive_orders(records, "change_id", F.struct(*padded).alias("untrimmed"), *extra)
+    return derive_orders(records.withColumn("untrimmed", F.struct(*padded)), "change_id", "untrimmed", *extra)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import permutations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginlens.functions.money import or_zero, percent, total
 from marginlens.functions.names import customer_key
-from marginlens.operators.joins import join_labels
+from marginlens.operators.joins import look_up
 from marginlens.orders.lookup import within_dates
 
 DRILL_DOWNS = ("region", "category", "discount_pct", "order_month_year")
@@ -21,29 +22,32 @@ PINNED = ("order_id", "customer_key", "region", "category", "discount_pct")
 def cube(orders: DataFrame, dimensions: Sequence[str] = DRILL_DOWNS) -> DataFrame:
     """Orders, exact customers, revenue and profit for every subset of ``dimensions``.
 
-    ``DataFrame.cube`` would shuffle every customer once per subset. Here each customer's cells are shuffled
-    once; fanning them out and removing repeats then happens in place, and only totals move on.
+    A distinct count under ``DataFrame.cube`` would shuffle every customer once per subset. Here a customer is
+    credited to just one of their cells in each group. That makes customers additive, so only totals are cubed.
     """
-    subsets = range(2 ** len(dimensions))
+    # In the order of ``grouping_id``, which sets a bit for each dimension that is left out.
+    subsets = [
+        tuple(name for name, bit in zip(dimensions, f"{number:0{len(dimensions)}b}") if bit == "0")
+        for number in range(2 ** len(dimensions))
+    ]
+    firsts = _first_cells(dimensions)
+    credits = {f"customers_{number}": firsts[frozenset(subset)].cast("int") for number, subset in enumerate(subsets)}
     cells = (
         orders.groupBy("customer_key", *dimensions)
         .agg(F.count("*").alias("orders"), F.sum("net_sales").alias("net_sales"), F.sum("profit").alias("profit"))
-        .repartition("customer_key")
+        .withColumns(credits)
+        .groupBy(*dimensions)
+        .agg(*[F.sum(name).alias(name) for name in ("orders", "net_sales", "profit", *credits)])
     )
-    totals = (
-        _once_per_subset(cells, dimensions, subsets)
-        .groupBy("subset", *[F.col(f"_{name}").alias(name) for name in dimensions], "customer_key")
-        .agg(*[F.sum(name).alias(name) for name in ("orders", "net_sales", "profit")])
-        .groupBy("subset", *dimensions)
-        .agg(
-            F.sum("orders").alias("total_orders"),
-            F.count("*").alias("total_customers"),
-            total("net_sales").alias("net_revenue_after_discount"),
-            total("profit").alias("total_profit"),
-        )
+    number = F.grouping_id().cast("int")
+    totals = cells.cube(*dimensions).agg(
+        F.get(F.lit([",".join(subset) or "all" for subset in subsets]), number).alias("grouped_by"),
+        F.sum("orders").alias("total_orders"),
+        F.get(F.array(*map(F.sum, credits)), number).alias("total_customers"),
+        total("net_sales").alias("net_revenue_after_discount"),
+        total("profit").alias("total_profit"),
     )
-    names = [",".join(name for bit, name in enumerate(dimensions) if subset >> bit & 1) or "all" for subset in subsets]
-    return _with_margin(totals.select(F.get(F.lit(names), "subset").alias("grouped_by"), "*").drop("subset"))
+    return _with_margin(totals.select("grouped_by", *[name for name in totals.columns if name != "grouped_by"]))
 
 
 def filter_figures(orders: DataFrame, filters: DataFrame) -> DataFrame:
@@ -60,7 +64,7 @@ def filter_figures(orders: DataFrame, filters: DataFrame) -> DataFrame:
     in_use = sorted(row.subset for row in keyed.select("subset").distinct().collect())
 
     offered = _once_per_subset(orders, PINNED, in_use)
-    matches = join_labels(offered, keyed, ["subset", *[f"_{name}" for name in PINNED]])
+    matches = look_up(offered, keyed, ["subset", *[f"_{name}" for name in PINNED]])
     figures = (
         matches.where(within_dates(F.col("date_from"), F.col("date_to")))
         .groupBy("filter_id")
@@ -82,6 +86,27 @@ def filter_figures(orders: DataFrame, filters: DataFrame) -> DataFrame:
     )
 
 
+def _first_cells(dimensions: Sequence[str]) -> dict[frozenset[str], Column]:
+    """Per subset of ``dimensions``: whether a cell is its customer's first with those values.
+
+    One sort answers this for every prefix of its order, so six sorts serve the sixteen subsets of four dimensions.
+    """
+    firsts: dict[frozenset[str], Column] = {}
+
+    def unanswered(order: Sequence[str]) -> list[Sequence[str]]:
+        return [order[:length] for length in range(len(order) + 1) if frozenset(order[:length]) not in firsts]
+
+    while len(firsts) < 2 ** len(dimensions):
+        order = max(permutations(dimensions), key=lambda order: len(unanswered(order)))
+        own_cells = Window.partitionBy("customer_key").orderBy(*order)
+        for prefix in unanswered(order):
+            first = F.row_number().over(own_cells) == 1
+            for name in prefix:
+                first |= ~F.lag(name).over(own_cells).eqNullSafe(F.col(name))
+            firsts[frozenset(prefix)] = first
+    return firsts
+
+
 def _once_per_subset(rows: DataFrame, columns: Sequence[str], subsets: Sequence[int]) -> DataFrame:
     """Repeat each row per ``subset`` (a bit per column), adding ``_<column>`` copies that are null outside it."""
 

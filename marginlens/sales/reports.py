@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginlens.functions.money import PERCENT, percent
@@ -46,7 +46,7 @@ def level_report(tallies: DataFrame) -> DataFrame:
     """:func:`by_level` from tallies per level. Valid discounts allow 10,001 levels, so one window holds them."""
     everything = Window.partitionBy()
 
-    def share(amount: str):
+    def share(amount: str) -> Column:
         return percent(amount, F.sum(amount).over(everything))
 
     return (

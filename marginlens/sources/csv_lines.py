@@ -8,18 +8,21 @@ lines, and each line is held against RFC 4180 and the declared schema with built
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marginlens.functions.rules import first_match
+from marginlens.operators.joins import look_up
+from marginlens.operators.staging import materialize
 from marginlens.sources.filesystem import Folder
 from marginlens.sources.schemas import ORDER_RECORD, RECORD_COLUMNS
 from marginlens.sources.tables import EVERY_FILE
 
 # A quoted or a bare cell and its comma. Possessive, so that long cells do not exhaust the stack.
-CELL = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
+CELL = r'("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
 
 # How a value of each type has to be written.
 SPELLINGS = {
@@ -30,55 +33,49 @@ SPELLINGS = {
 }
 
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
-
-# Maps the path of a file, relative to the folder, to the name under which it is reported.
-FileNaming = Callable[[Column], Column]
-
-
-def read_text(spark: SparkSession, folder: str, naming: FileNaming | None = None) -> DataFrame:
-    """The lines of all files below a folder, for :func:`number_lines`."""
-    return _with_origin(spark.read.options(**TEXT_OPTIONS).text(folder), folder, naming)
-
-
-def stream_text(spark: SparkSession, folder: str, naming: FileNaming | None = None, **options: str | int) -> DataFrame:
-    """Like :func:`read_text`, following the folder as files land. ``options`` go to the file source."""
-    reader = spark.readStream.options(**TEXT_OPTIONS, **EVERY_FILE, **options)
-    return _with_origin(reader.text(folder), folder, naming)
-
-
-def _with_origin(text: DataFrame, folder: str, naming: FileNaming | None) -> DataFrame:
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    root = Folder(text.sparkSession, folder).uri_path()
-    relative = F.substr(path, F.locate(root, path) + len(root))
-    return text.select(
-        (naming(relative) if naming else relative).alias("file_name"),
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line"),
-    )
-
-
-def number_lines(text: DataFrame) -> DataFrame:
-    """Give each line its ``line_no`` within its file, without shuffling the lines.
-
-    A large file is read in blocks by many tasks. A first pass counts the lines of each block, which tells
-    every block the number of its first line.
-    """
-    counted = text.withColumn("serial", F.monotonically_increasing_id())
-    blocks = counted.groupBy("path", "block").agg(
-        F.first("file_name").alias("file_name"), F.min("serial").alias("first"), F.count("*").alias("lines")
-    )
-    before = F.sum("lines").over(Window.partitionBy("path").orderBy("block")) - F.col("lines")
-    shifts = blocks.select("path", "block", "file_name", (before + 1 - F.col("first")).alias("shift"))
-    return (
-        counted.drop("file_name")
-        .join(shifts, ["path", "block"])
-        .select(
+TEXT_WITH_ORIGIN = ("_metadata.file_path AS path", "_metadata.file_block_start AS block", "value AS line")
+
+
+@dataclass(frozen=True)
+class CsvFolder:
+    """The exports below ``path``. A file is reported by its relative path, or by what ``naming`` makes of that."""
+
+    spark: SparkSession
+    path: str
+    naming: Callable[[Column], Column] | None = None
+
+    def read(self) -> DataFrame:
+        """The ``file_name``, ``line_no`` and ``line`` of every line."""
+        text = self.spark.read.options(**TEXT_OPTIONS).text(self.path)
+        return self.number_lines(text.selectExpr(*TEXT_WITH_ORIGIN))
+
+    def stream(self, **options: str | int) -> DataFrame:
+        """The text of files as they land, for :meth:`number_lines`. ``options`` go to the file source."""
+        text = self.spark.readStream.options(**TEXT_OPTIONS, **EVERY_FILE, **options).text(self.path)
+        return text.selectExpr(*TEXT_WITH_ORIGIN)
+
+    def number_lines(self, text: DataFrame) -> DataFrame:
+        """Give each line of whole files its ``file_name`` and ``line_no``, without bringing a file together.
+
+        A large file is read in blocks by many tasks. A first pass counts the lines of each block, which tells
+        every block the number of its first line.
+        """
+        counted = text.withColumn("serial", F.monotonically_increasing_id())
+        blocks = counted.groupBy("path", "block").agg(F.min("serial").alias("first"), F.count("*").alias("lines"))
+        before = F.sum("lines").over(Window.partitionBy("path").orderBy("block")) - F.col("lines")
+        shifts = blocks.select("path", "block", self._file_name(), (before + 1 - F.col("first")).alias("shift"))
+        line = F.col("line")
+        return look_up(counted, materialize(shifts), ["path", "block"]).select(
             "file_name",
             (F.col("serial") + F.col("shift")).alias("line_no"),
-            F.regexp_replace("line", r"\r\z", "").alias("line"),
+            F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
         )
-    )
+
+    def _file_name(self) -> Column:
+        path = F.url_decode(F.replace(F.col("path"), F.lit("+"), F.lit("%2B")))
+        root = Folder(self.spark, self.path).uri_path()
+        relative = F.substr(path, F.locate(root, path) + len(root))
+        return (self.naming(relative) if self.naming else relative).alias("file_name")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -87,21 +84,19 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Returns ``file_name``, ``line_no``, ``line``, the record columns and ``reason``. The reason is null if the
     line loads, ``shape`` if it is not 14 well-formed cells, else the first column whose cell does not fit.
     """
-    data = lines.where((F.col("line_no") != 1) & (F.col("line") != ""))
-    cells = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(CELL))
     # A generator keeps the optimizer from copying the split into every later filter.
-    split = data.select("*", F.explode(F.array(cells)).alias("cells"))
-    well_formed = (F.size("cells") == len(RECORD_COLUMNS)) & (F.concat_ws(",", "cells") == F.col("line"))
-    texts = split.select(
-        *data.columns,
-        well_formed.alias("well_formed"),
-        *[_unquoted(F.get("cells", index)).alias(name) for index, name in enumerate(RECORD_COLUMNS)],
-    )
+    cells = F.explode(F.array(_cells(F.col("line"))))
+    split = lines.where("line_no <> 1 AND line <> ''").withColumn("cells", cells)
 
-    values = {column.name: _typed(column) for column in ORDER_RECORD if type(column.dataType) in SPELLINGS}
-    misfits = {name: F.col(name).isNotNull() & value.isNull() for name, value in values.items()}
-    reason = first_match({"shape": ~F.col("well_formed"), **misfits})
-    return texts.withColumns({**values, "reason": reason}).drop("well_formed")
+    values, faults = {}, {"shape": ~F.array_size("cells").eqNullSafe(len(RECORD_COLUMNS))}
+    for index, column in enumerate(ORDER_RECORD):
+        text, spelling = F.get("cells", index), SPELLINGS.get(type(column.dataType))
+        if spelling is None:
+            values[column.name] = F.when(text != "", text)
+        else:
+            values[column.name] = F.when(text.rlike(spelling), text.try_cast(column.dataType))
+            faults[column.name] = F.isnull(column.name) & (text != "")
+    return split.withColumns(values).select(*lines.columns, *RECORD_COLUMNS, first_match(faults).alias("reason"))
 
 
 def loaded_records(parsed: DataFrame) -> DataFrame:
@@ -114,11 +109,13 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
 
 
-def _unquoted(cell: Column) -> Column:
-    inner = F.replace(F.substring(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.isin("", '""'), None).when(cell.startswith('"'), inner).otherwise(cell)
+def _cells(line: Column) -> Column:
+    """The texts of a line's cells; null if a quote is out of place."""
+    closed = F.concat(line, F.lit(","))
+    unquoted = F.transform(F.regexp_extract_all(closed, F.lit(CELL)), _unquoted)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(closed.rlike(rf"^(?:{CELL})++\z"), unquoted)
 
 
-def _typed(column: T.StructField) -> Column:
-    text = F.col(column.name)
-    return F.when(text.rlike(SPELLINGS[type(column.dataType)]), text.try_cast(column.dataType))
+def _unquoted(cell: Column) -> Column:
+    inner = F.replace(F.substring(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(cell.startswith('"'), inner).otherwise(cell)

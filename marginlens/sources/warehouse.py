@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marginlens.operators.joins import join_labels
+from marginlens.operators.joins import look_up
 from marginlens.operators.ranking import first_per_group
 from marginlens.operators.staging import run_folder
 from marginlens.sources.filesystem import Folder
@@ -107,7 +107,7 @@ class Warehouse:
         marked = T.StructType(list(schema)).add("_deleted", T.BooleanType()).add("_change", T.IntegerType())
         changes = self._scan(table["changes"], marked, PARQUET)
         latest = first_per_group(changes, table["key"], [F.desc("_change")]) if len(table["changes"]) > 1 else changes
-        untouched = join_labels(base, changes.select(*table["key"]), table["key"], "left_anti")
+        untouched = look_up(base, changes.select(*table["key"]), table["key"], "left_anti")
         return untouched.unionByName(latest.where("NOT _deleted").select(*schema.names))
 
     def register_views(self) -> None:

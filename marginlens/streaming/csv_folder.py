@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from functools import partial
+from pyspark.sql import DataFrame
 
-from marginlens.plans.ingest import load_text
-from marginlens.sources.csv_lines import FileNaming, stream_text
+from marginlens.plans.ingest import load_lines
+from marginlens.sources.csv_lines import CsvFolder
 from marginlens.sources.warehouse import Warehouse
 from marginlens.streaming.job import StreamJob
 
 
-def csv_loader(warehouse: Warehouse, csv_dir: str, naming: FileNaming | None = None, **options: str | int) -> StreamJob:
-    """Load each file below ``csv_dir`` once into the raw table, the quarantine and the ledger.
+def csv_loader(warehouse: Warehouse, exports: CsvFolder, **options: str | int) -> StreamJob:
+    """Load each file of ``exports`` once into the raw table, the quarantine and the ledger.
 
     Call ``catch_up()`` on a schedule for a batch load, or ``follow()`` to load continuously; the two can take
     turns on one warehouse. Files must appear whole, by a move or an upload. ``options`` go to the file source.
     """
-    text = stream_text(warehouse.spark, csv_dir, naming, **options)
-    return StreamJob("csv-folder", warehouse, text, partial(load_text, warehouse))
+
+    def write(batch: DataFrame) -> None:
+        load_lines(warehouse, exports.number_lines(batch))
+
+    return StreamJob("csv-folder", warehouse, exports.stream(**options), write)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marginlens.functions.calendar import MICROS_PER_HOUR, MICROS_PER_SECOND, floor_div, utc_hour
 from marginlens.functions.money import PERCENT, money, percent
-from marginlens.operators.joins import broadcast_if_small
+from marginlens.operators.joins import look_up
 from marginlens.orders.cleaning import SALES_TOLERANCE, expected_sales, is_valid, valid_records
 from marginlens.plans.increments import accumulate, append_unseen
 from marginlens.sources.warehouse import Warehouse
@@ -72,9 +72,9 @@ def corrected_orders(warehouse: Warehouse, feed: DataFrame, corrections: DataFra
             append_unseen(warehouse, table, key, batch.where(F.isnotnull(key)).select(*side.columns).distinct())
             for table, key, side in ((VALID_MESSAGES, "message_id", messages), (CHANGES, "change_id", changes))
         )
-        pairs = _pairs(broadcast_if_small(new_messages), warehouse.read(CHANGES), hours)
+        pairs = _pairs(new_messages, warehouse.read(CHANGES), hours)
         if earlier is not None:
-            pairs = pairs.union(_pairs(earlier, broadcast_if_small(new_changes), hours))
+            pairs = pairs.union(_pairs(earlier, new_changes, hours))
         warehouse.append(CORRECTED_ORDERS, pairs)
 
     return StreamJob("corrected-orders", warehouse, messages.unionByName(changes, allowMissingColumns=True), write)
@@ -91,8 +91,7 @@ def _pairs(messages: DataFrame, changes: DataFrame, hours: int) -> DataFrame:
     remaining = F.when(F.col("change_type") == "cancel", F.lit(0)).otherwise(F.col("new_sales"))
     reaching_back = changes.withColumn("period", F.explode(F.array(period("changed_at"), period("changed_at") - 1)))
     return (
-        messages.withColumn("period", period("received_at"))
-        .join(reaching_back, ["order_id", "period"])
+        look_up(messages.withColumn("period", period("received_at")), reaching_back, ["order_id", "period"])
         .where(delay.between(0, reach))
         .select(
             "message_id",

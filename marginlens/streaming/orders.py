@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,9 +32,8 @@ def clean_orders(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
         .agg(F.min(precedence()).alias("record"), F.min("received_at").alias("first_received_at"))
     )
     orders = derive_orders(best.select("order_id", "record.*", "first_received_at"), "first_received_at")
-    return StreamJob(
-        "clean-orders", warehouse, orders, lambda batch: warehouse.merge(LIVE_ORDERS, ["order_id"], batch), stateful=True
-    )
+    upsert = partial(warehouse.merge, LIVE_ORDERS, ["order_id"])
+    return StreamJob("clean-orders", warehouse, orders, upsert, stateful=True)
 
 
 def live_reports(warehouse: Warehouse, feed: DataFrame, reports: Sequence[Report]) -> StreamJob:
@@ -45,11 +45,11 @@ def live_reports(warehouse: Warehouse, feed: DataFrame, reports: Sequence[Report
     return StreamJob("live-reports", warehouse, feed, OrderStore(warehouse, reports).merge)
 
 
-def segment_sales(warehouse: Warehouse, feed: DataFrame, segments: DataFrame) -> StreamJob:
-    """Keep sales by segment and discount level live. ``segments`` is stored on the first run and then stays fixed."""
+def segment_sales(warehouse: Warehouse, feed: DataFrame, segments: Callable[[], DataFrame]) -> StreamJob:
+    """Keep sales by segment and discount level live. The first run stores the ``segments``, which then stay fixed."""
     if maintained.FIXED_SEGMENTS not in warehouse:
         with warehouse.transaction():
-            warehouse.replace(maintained.FIXED_SEGMENTS, segments.select("customer_key", "customer_segment"))
+            warehouse.replace(maintained.FIXED_SEGMENTS, segments().select("customer_key", "customer_segment"))
     return live_reports(warehouse, feed, [maintained.segment_sales])
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marginlens.customers.segments import segment_customers
@@ -40,7 +42,7 @@ def stream_customer_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_segment_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """How customers of each segment of the raw table take up each discount level in the feed."""
-    segments = segment_customers(read_orders(spark, data_dir))
+    segments = partial(segment_customers, read_orders(spark, data_dir))
     job = orders.segment_sales(Warehouse.for_run(spark, "live-segments"), _feed(spark, data_dir), segments)
     return job.catch_up().read("segment_sales")
 

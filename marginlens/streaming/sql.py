@@ -40,7 +40,8 @@ _EXPECTED_SALES = points_of(f"{money('unit_price')} * quantity", "100 - discount
 
 HOURLY_QUALITY = f"""
 SELECT timezone('UTC', date_trunc('hour', timezone('UTC', received_at))) AS hour_start,
-       CAST(sum(copies) AS BIGINT) AS deliveries, count(*) AS messages, {count_if(f"NOT {IS_VALID}")} AS invalid_messages,
+       CAST(sum(copies) AS BIGINT) AS deliveries, count(*) AS messages,
+       {count_if(f"NOT {IS_VALID}")} AS invalid_messages,
        {count_if(f"{IS_VALID} AND abs(sales - {_EXPECTED_SALES}) > 0.01")} AS mismatch_messages,
        {percent("invalid_messages", "messages", 5)} AS invalid_pct
 FROM (SELECT *, count(*) AS copies FROM order_feed GROUP BY ALL) GROUP BY 1
