@@ -79,13 +79,13 @@ def heavy_hitters(orders: DataFrame) -> DataFrame:
         F.call_function("approx_top_k_accumulate", column, tracked).alias(name) for name, column in dimensions.items()
     ]
     partial = orders.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(F.count("*").alias("orders"), *sketches)
-    merged = partial.agg(
+    # Spark cannot combine zero sketches, as an ungrouped aggregate would ask of every empty partition.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("orders").alias("orders"),
         *[F.call_function("approx_top_k_combine", name, tracked).alias(name) for name in dimensions],
     )
     return (
-        merged.where("orders > 0")
-        .select("orders", *[F.call_function("approx_top_k_estimate", name, most).alias(name) for name in dimensions])
+        merged.select("orders", *[F.call_function("approx_top_k_estimate", name, most).alias(name) for name in dimensions])
         .unpivot("orders", list(dimensions), "dimension", "top")
         .select("orders", "dimension", F.inline("top"))
         .where(F.col("item").isNotNull() & (F.col("count") >= F.col("orders") * HEAVY_SHARE))

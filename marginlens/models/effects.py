@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marginlens.operators import matrices
 from marginlens.operators.joins import join_labels, look_up
-from marginlens.operators.staging import materialize
+from marginlens.operators.staging import materialize, stage
 
 OUTCOMES = ("quantity", "net_sales", "profit")
 MEASURES = ("discount_pct", *OUTCOMES)
@@ -132,7 +132,7 @@ def _swept_products(rows: DataFrame) -> np.ndarray:
     def without_means(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
         means = rows.groupBy(*key).agg(F.avg("rest").alias("mean"))
         swept = {"rest": F.col("rest") - F.col("mean"), "moved": F.greatest("moved", F.abs("mean"))}
-        return materialize(look_up(rows, materialize(means), key).withColumns(swept).drop("mean"))
+        return materialize(look_up(rows, stage(means), key).withColumns(swept).drop("mean"))
 
     rows = rows.withColumn("rest", F.col("discount_pct"))
     sums = [F.sum(F.col("rest") * F.col(column)) for column in ("rest", *OUTCOMES)]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginlens.operators.joins import look_up
-from marginlens.operators.staging import materialize
+from marginlens.operators.staging import materialize, stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,9 +19,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     The least node of a component, its ``root``, has no row of its own.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    edges = materialize(edges.distinct())
+    edges = stage(edges.distinct())
     while not (junctions := materialize(_junctions(edges))).isEmpty():
-        edges = materialize(_small_star(_large_star(edges, junctions)))
+        edges = stage(_small_star(_large_star(edges, junctions)))
     return edges
 
 

@@ -32,3 +32,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage. Select the needed columns first: all are written."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, through a Parquet table, for loops that join a result with itself.
+
+    A checkpoint inherits Spark's estimate of its size. Each such join squares the estimate, and after some twenty
+    of them planning stalls on the arithmetic. A table has its true size.
+    """
+    folder = run_folder(rows.sparkSession, "staged")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -9,6 +9,7 @@ from marginlens.sales.sql import BY_LEVEL, grouped
 
 _FEED = "FROM order_feed"
 _HOUR = 3_600_000_000
+_DELAY_DAYS = "CAST(timezone('UTC', received_at) AS DATE) - order_date"
 
 LIVE_ORDERS = f"""
 FROM ({over(CLEAN_ORDERS, _FEED)})
@@ -20,9 +21,11 @@ LIVE_LEVELS = over(BY_LEVEL, _FEED)
 
 DAILY_SALES = over(
     grouped("order_date, region", "total_orders net_revenue_after_discount total_discount_amount total_profit"),
-    f"{_FEED} WHERE CAST(timezone('UTC', received_at) AS DATE) - order_date <= 7",
+    f"{_FEED} WHERE {_DELAY_DAYS} <= 7",
 )
 
+LATE_MESSAGES = f"SELECT DISTINCT * {_FEED} WHERE {_DELAY_DAYS} > 7"
+
 CUSTOMER_LABELS = f"""
 SELECT customer_key, total_orders, total_spending, total_profit, avg_discount_pct, last_order_date, repeat_status,
        discount_behavior_segment, profitability_segment

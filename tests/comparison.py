@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -39,6 +42,19 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
     _assert_same(_rows(actual.toArrow(), actual.columns), _rows(expected.toArrow(), actual.columns))
 
 
+def groups_of(rows: pd.DataFrame, *keys: str) -> dict[tuple, pd.DataFrame]:
+    """The rows per combination of ``keys``, with None for a missing label."""
+    groups = rows.groupby(list(keys), dropna=False)
+    return {tuple(None if pd.isna(label) else label for label in key): group for key, group in groups}
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text, last step first."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def _types(table: pa.Table) -> dict[str, str]:
     def name(kind: pa.DataType) -> str:
         if pa.types.is_list(kind):
