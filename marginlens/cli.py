@@ -23,7 +23,7 @@ from marginlens.sales import queries as sales_queries
 from marginlens.session import build_session, local_session
 from marginlens.sources.csv_lines import CsvFolder
 from marginlens.sources.tables import read_table, stream_table
-from marginlens.sources.warehouse import Warehouse
+from marginlens.sources.warehouse import HOME_SETTING, Warehouse
 from marginlens.streaming import monitors
 from marginlens.streaming import orders as live
 from marginlens.streaming import queries as stream_queries
@@ -186,6 +186,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     """The arguments, with the chosen subcommand as ``run``."""
     parser = ArgumentParser(prog="marginlens", description=__doc__)
     parser.add_argument("--local", action="store_true", help="run on this machine, with settings for small data")
+    parser.add_argument("--home", help="the folder in which queries keep their stored tables between runs")
     subcommands = parser.add_subparsers(required=True, metavar="command")
     for function, arguments in COMMANDS.items():
         purpose = inspect.getdoc(function)
@@ -200,7 +201,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parse_arguments(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("marginlens").setLevel(logging.INFO)
-    with local_session() if args.local else build_session() as spark:
+    start_session = local_session if args.local else build_session
+    with start_session(settings={HOME_SETTING: args.home} if args.home else None) as spark:
         args.run(spark, args)
 
 

@@ -43,7 +43,6 @@ TOTALS = {
     "total_orders": (F.sum, "1L"),
     "total_quantity": (F.sum, "quantity"),
     "gross_revenue_before_discount": (F.sum, "gross_sales"),
-    "total_discount_amount": (F.sum, "discount_amount"),
     "total_spending": (F.sum, "net_sales"),
     "total_profit": (F.sum, "profit"),
     "discount_points": (F.sum, "discount_pct"),
@@ -74,6 +73,10 @@ def totals(orders: DataFrame, *extra: Column) -> DataFrame:
     return orders.groupBy("customer_key").agg(*order_totals(), *extra)
 
 
+def repeat_status(order_count: Column) -> Column:
+    return F.when(order_count > 1, REPEAT).otherwise(ONE_TIME)
+
+
 def with_ratios(customers: DataFrame) -> DataFrame:
     """Add the features that follow from a customer's own totals. Labels test these rounded values."""
     orders = F.col("total_orders")
@@ -86,7 +89,7 @@ def with_ratios(customers: DataFrame) -> DataFrame:
             "avg_discount_pct": ratio("discount_points", orders, PERCENT),
             "non_discounted_order_count": orders - F.col("discounted_order_count"),
             "discount_order_pct": percent("discounted_order_count", orders, PERCENT),
-            "repeat_status": F.when(orders > 1, REPEAT).otherwise(ONE_TIME),
+            "repeat_status": repeat_status(orders),
         }
     )
 
@@ -127,6 +130,7 @@ def profiles(orders: DataFrame) -> DataFrame:
     customers = cells.groupBy("customer_key").agg(
         F.min("customer_name").alias("customer_name"),
         *[combine(name).alias(name) for name, (combine, _) in TOTALS.items()],
+        money(F.sum("gross_revenue_before_discount") - F.sum("total_spending")).alias("total_discount_amount"),
         *[F.coalesce(F.max(name), F.lit(0)).cast("long").alias(name) for name in numbers],
         category["label"].alias("favorite_category"),
         (-category["minus_total_orders"]).alias("category_orders"),

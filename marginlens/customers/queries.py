@@ -51,6 +51,11 @@ def repeat_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.by_repeat_status(features.with_ratios(features.totals(read_orders(spark, data_dir))))
 
 
+def discount_by_repeat_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each discount level goes to customers who come back, and what it earns with either kind."""
+    return summaries.levels_by_repeat_status(read_orders(spark, data_dir))
+
+
 def customer_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, spending, profit, discount use and repeat buying of each segment."""
     return summaries.by_segment(segments.segment_customers(read_orders(spark, data_dir)))
@@ -89,7 +94,7 @@ def discount_cap_savings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store which segment each customer was in at each quarter's end, and return that history."""
-    warehouse = Warehouse.for_run(spark, "segment-history")
+    warehouse = Warehouse.for_job(spark, "segment-history")
     with warehouse.transaction():
         return warehouse.replace("segment_history", history.quarterly_runs(read_orders(spark, data_dir)))
 
@@ -136,6 +141,6 @@ def resolve_customer_identities(spark: SparkSession, data_dir: str) -> DataFrame
 
 def _orders_and_segments(spark: SparkSession, data_dir: str, *columns: str) -> tuple[DataFrame, DataFrame]:
     """The orders' amounts and further ``columns``, cleaned once for both uses, and the customers' segments."""
-    amounts = ("quantity", "gross_sales", "discount_amount")
-    orders = materialize(read_orders(spark, data_dir).select(*features.SCORED_INPUTS, *amounts, *columns))
+    needed = (*features.SCORED_INPUTS, "quantity", "gross_sales", *columns)
+    orders = materialize(read_orders(spark, data_dir).select(*needed))
     return orders, segments.segment_customers(orders)

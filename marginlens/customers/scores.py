@@ -67,7 +67,7 @@ def _sort_keys() -> dict[str, Column]:
 
 
 def _with_cuts(customers: DataFrame, cut_points: pa.Table, within: Sequence[str]) -> DataFrame:
-    """Add ``_cuts``, the cut points of the customer's group by measure and cut."""
+    """Add ``_cuts``, the cut points of the customer's group by measure and cut. One row per group is broadcast."""
     ordered = cut_points.sort_by([("measure", "ascending"), ("cut", "ascending")])
     if not within or not ordered.num_rows:
         return customers.withColumn("_cuts", F.lit(ordered["sort_key"].to_pylist()).cast("array<string>"))

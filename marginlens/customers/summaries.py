@@ -45,21 +45,17 @@ def top_segment(summary: DataFrame) -> DataFrame:
 
 
 def levels_by_segment(orders: DataFrame, segments: DataFrame) -> DataFrame:
-    """How each discount level performs for each combination of customer labels.
-
-    Orders are added up per customer and level first. That keeps a hot customer out of the join, and turns the
-    distinct count of customers into a plain count.
-    """
+    """How each discount level performs for each combination of customer labels."""
     labels = ("customer_segment", "rfm_segment", *OWN_LABELS)
-    figures = (*metrics.VOLUME, *metrics.AMOUNTS, "profit_margin_pct", "avg_discount_pct")
-    tallies = (
-        orders.groupBy("customer_key", "discount_pct")
-        .agg(*metrics.order_sums())
-        .join(segments.select("customer_key", *labels), "customer_key")
-        .groupBy(*labels, "discount_pct")
-        .agg(*metrics.tally_sums(), F.count("*").alias("total_customers"))
-    )
-    return metrics.with_ratios(tallies).select(*labels, "discount_pct", *figures)
+    per_customer = _customer_levels(orders).join(segments.select("customer_key", *labels), "customer_key")
+    return _level_figures(per_customer, labels, "avg_discount_pct")
+
+
+def levels_by_repeat_status(orders: DataFrame) -> DataFrame:
+    """How each discount level performs with repeat and with one-time customers."""
+    own_orders = F.sum("total_orders").over(Window.partitionBy("customer_key"))
+    per_customer = _customer_levels(orders).withColumn("repeat_status", features.repeat_status(own_orders))
+    return _level_figures(per_customer, ["repeat_status"], "avg_order_value")
 
 
 def best_levels(orders: DataFrame, segments: DataFrame, min_orders: int = 10) -> DataFrame:
@@ -166,6 +162,17 @@ def _customer_figures(customers: DataFrame, key: str, *extra: Column) -> DataFra
     )
 
 
+def _customer_levels(orders: DataFrame) -> DataFrame:
+    """Sums per customer and discount level. No customer is hot in these, and counting them counts customers."""
+    return orders.groupBy("customer_key", "discount_pct").agg(*metrics.order_sums())
+
+
+def _level_figures(per_customer: DataFrame, labels: Sequence[str], *extra: str) -> DataFrame:
+    keys = (*labels, "discount_pct")
+    tallies = per_customer.groupBy(*keys).agg(*metrics.tally_sums(), F.count("*").alias("total_customers"))
+    return metrics.with_ratios(tallies).select(*keys, *metrics.VOLUME, *metrics.AMOUNTS, "profit_margin_pct", *extra)
+
+
 def _tally_by_segment(orders: DataFrame, segments: DataFrame, keys: Sequence[str]) -> DataFrame:
     labels = materialize(segments.select("customer_key", "customer_segment"))
     return look_up(orders, labels, ["customer_key"]).groupBy("customer_segment", *keys).agg(*metrics.order_sums())

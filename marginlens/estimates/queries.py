@@ -11,7 +11,7 @@ from marginlens.sources.warehouse import Warehouse
 
 def approx_customer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a small summary per category and month, and estimate the customers of longer periods from those."""
-    warehouse = Warehouse.for_run(spark, "reach")
+    warehouse = Warehouse.for_job(spark, "reach")
     with warehouse.transaction():
         monthly = warehouse.replace("monthly_reach", sketches.monthly_reach(read_orders(spark, data_dir)))
     return sketches.reach_by_period(monthly)

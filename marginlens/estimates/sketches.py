@@ -84,8 +84,9 @@ def heavy_hitters(orders: DataFrame) -> DataFrame:
         F.sum("orders").alias("orders"),
         *[F.call_function("approx_top_k_combine", name, tracked).alias(name) for name in dimensions],
     )
+    tops = [F.call_function("approx_top_k_estimate", name, most).alias(name) for name in dimensions]
     return (
-        merged.select("orders", *[F.call_function("approx_top_k_estimate", name, most).alias(name) for name in dimensions])
+        merged.select("orders", *tops)
         .unpivot("orders", list(dimensions), "dimension", "top")
         .select("orders", "dimension", F.inline("top"))
         .where(F.col("item").isNotNull() & (F.col("count") >= F.col("orders") * HEAVY_SHARE))

@@ -95,25 +95,30 @@ def _solved_products(rows: DataFrame, terms: Mapping[tuple[str, ...], pa.Table])
     each customer's mean vector off is the same as subtracting one outer product per customer.
     """
     size = len(MEASURES) + sum(map(len, terms.values()))
+    # The terms are within the dense limit, and so small enough to broadcast.
     for key, numbers in terms.items():
         rows = join_labels(rows, F.broadcast(rows.sparkSession.createDataFrame(numbers)), key)
-    measure_indices = [F.lit(index) for index in range(len(MEASURES))]
+    measure_indices = F.lit(list(range(len(MEASURES))))
+    term_indices = F.array(*[f"{key[0]}_term" for key in terms])
     orders = rows.select(
-        "customer_key",
-        F.array(*measure_indices, *[f"{key[0]}_term" for key in terms]).alias("indices"),
+        F.concat(measure_indices, term_indices).alias("indices"),
         F.array(*MEASURES, *[F.lit(1.0) for _ in terms]).alias("values"),
     )
-    # Summed per index first, a customer's vector has at most ``size`` entries.
+    # Counted per term first, a customer's vector has at most ``size`` entries. Each order is in one term per kind.
     sums = (
-        orders.select("customer_key", F.inline(F.arrays_zip("indices", "values")))
-        .groupBy("customer_key", "indices")
-        .agg(F.sum("values").alias("values"), F.count("*").alias("orders"))
+        rows.withColumn("term", F.explode(term_indices))
+        .groupBy("customer_key", "term")
+        .agg(F.count("*").cast("double").alias("orders"), *[F.sum(name).alias(name) for name in MEASURES])
         .groupBy("customer_key")
-        .agg(F.collect_list(F.struct("indices", "values")).alias("entries"), F.max("orders").alias("orders"))
+        .agg(
+            F.collect_list(F.struct("term", "orders")).alias("terms"),
+            *[(F.sum(name) / len(terms)).alias(name) for name in ("orders", *MEASURES)],
+        )
     )
+    summed_values = F.concat(F.array(*MEASURES), "terms.orders")
     customers = sums.select(
-        F.col("entries.indices").alias("indices"),
-        F.transform("entries.values", lambda value: value / F.sqrt("orders")).alias("values"),
+        F.concat(measure_indices, "terms.term").alias("indices"),
+        F.transform(summed_values, lambda value: value / F.sqrt("orders")).alias("values"),
     )
     raw = matrices.gram_matrix(orders, size)
     within = raw - matrices.gram_matrix(customers, size)

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BROADCAST_BYTES = 128 * 2**20
+BROADCAST_SETTING = "spark.marginlens.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 128 * 2**20
 # What a hash table spends on a row, and on each field apart from its text.
 ROW_BYTES = 32
 FIELD_BYTES = 16
@@ -33,7 +34,8 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     The table is measured first. While it is small it is broadcast, and ``rows`` stay where they are. Otherwise both
     sides are shuffled, and each hot key is spread over many tasks that all get a copy of its part of the table.
     """
-    if _size_in_memory(table) <= BROADCAST_BYTES:
+    settings = rows.sparkSession.conf
+    if _size_in_memory(table) <= int(settings.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))):
         return join_labels(rows, F.broadcast(table), keys, how)
 
     key_hash = F.xxhash64(*keys)
@@ -41,7 +43,7 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     if not hot:
         return join_labels(rows, table, keys, how)
 
-    salts = F.when(key_hash.isin(hot), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).otherwise(1)
+    salts = F.when(key_hash.isin(hot), int(settings.get("spark.sql.shuffle.partitions"))).otherwise(1)
     # Unlike a hash of the row, this salt also spreads exact copies; unlike a random one, a retried task repeats it.
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

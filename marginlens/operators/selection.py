@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +18,6 @@ from pyspark.sql import functions as F
 STEP = 4
 # A prefix with no more rows than this is ordered outright.
 SORTABLE_ROWS = 200_000
-WHOLE_KEY = 1_000
 
 
 def sortable_number(value: Column) -> Column:
@@ -50,13 +48,20 @@ def keys_at_positions(rows: DataFrame, rankings: Sequence[str], positions: Seque
     wanted = F.posexplode(F.array(*map(F.expr, positions))).alias("cut", "position")
     found = _holding_cells(sized.select("*", wanted), rankings)
 
-    while found.num_rows and depth < WHOLE_KEY:
-        # One row per ranking and cut.
-        open_cells = F.broadcast(rows.sparkSession.createDataFrame(found.drop_columns("rows")))
-        inside = rows.withColumn("prefix", F.substring("sort_key", 1, depth)).join(open_cells, [*rankings, "prefix"])
-        depth = depth + STEP if pc.max(found["rows"]).as_py() > SORTABLE_ROWS else WHOLE_KEY
+    while any(count > SORTABLE_ROWS for count in found["rows"].to_pylist()):
+        inside = _rows_inside(rows, found, rankings, depth)
+        depth += STEP
         found = _holding_cells(_histogram(inside, [*rankings, "cut", "position"], depth), rankings)
-    return found.select([*rankings, "cut", "prefix"]).rename_columns({"prefix": "sort_key"})
+
+    place = F.row_number().over(Window.partitionBy(*rankings, "cut").orderBy("sort_key"))
+    ordered = _rows_inside(rows, found, rankings, depth).withColumn("place", place)
+    return ordered.where("place = position").select(*rankings, "cut", "sort_key").toArrow()
+
+
+def _rows_inside(rows: DataFrame, found: pa.Table, rankings: Sequence[str], depth: int) -> DataFrame:
+    """The rows of the ``found`` cells, of which there is one per ranking and cut."""
+    cells = F.broadcast(rows.sparkSession.createDataFrame(found.drop_columns("rows")))
+    return rows.withColumn("prefix", F.substring("sort_key", 1, depth)).join(cells, [*rankings, "prefix"])
 
 
 def _histogram(rows: DataFrame, groups: Sequence[str], depth: int) -> DataFrame:

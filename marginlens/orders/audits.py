@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginlens.functions.money import mean, money, percent, total
+from marginlens.functions.money import PERCENT, mean, money, or_zero, percent, total
 from marginlens.functions.names import folded
 from marginlens.operators.joins import look_up, restrict
 from marginlens.operators.running import exact_percentiles
@@ -50,6 +50,33 @@ def column_profile(records: DataFrame) -> DataFrame:
     )
 
 
+def cleaning_funnel(records: DataFrame) -> DataFrame:
+    """How many records are ``kept``, dropped as ``repeated`` or ``invalid``, and the sales that they carry."""
+    valid_sales, invalid_sales = F.when(is_valid(), F.col("sales")), F.when(~is_valid(), F.col("sales"))
+    per_order = records.groupBy("order_id").agg(
+        F.count("*").alias("records"),
+        F.count(valid_sales).alias("valid"),
+        F.sum(valid_sales).alias("valid_sales"),
+        F.sum(invalid_sales).alias("invalid_sales"),
+        F.min(F.when(is_valid(), precedence()))["sales"].alias("kept_sales"),
+    )
+    outcomes = {
+        "kept": (F.count("kept_sales"), F.sum("kept_sales")),
+        "repeated": (F.sum("valid") - F.count("kept_sales"), F.sum("valid_sales") - F.sum("kept_sales")),
+        "invalid": (F.sum("records") - F.sum("valid"), F.sum("invalid_sales")),
+    }
+    rows = [
+        F.struct(
+            F.lit(outcome).alias("outcome"),
+            F.coalesce(count, F.lit(0)).alias("total_records"),
+            percent(count, F.sum("records"), PERCENT).alias("record_share_pct"),
+            or_zero(sales).alias("total_sales"),
+        )
+        for outcome, (count, sales) in outcomes.items()
+    ]
+    return per_order.agg(F.array(*rows).alias("outcomes")).select(F.inline("outcomes"))
+
+
 def invalid_records(records: DataFrame) -> DataFrame:
     """Each invalid record, the columns that fail, and whether another record saves its order."""
     rescued = materialize(

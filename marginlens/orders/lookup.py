@@ -11,7 +11,7 @@ from marginlens.operators.joins import look_up
 from marginlens.sources.schemas import RECORD_COLUMNS
 from marginlens.sources.warehouse import Layout, Warehouse
 
-BY_MONTH = Layout(partition_by=("order_year", "order_month"))
+BY_MONTH = Layout(partition_by=("order_year", "order_month"), rebalance=True)
 
 # Folders narrow a date, the sort order narrows category and discount to a few row groups, and Bloom filters
 # rule out the row groups that lack an order id or a name.

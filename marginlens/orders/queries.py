@@ -36,14 +36,14 @@ def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean order table and return it."""
-    warehouse = Warehouse.for_run(spark, "clean-orders")
+    warehouse = Warehouse.for_job(spark, "clean-orders")
     with warehouse.transaction():
         return warehouse.replace("clean_orders", read_orders(spark, data_dir))
 
 
 def clean_date_slice(spark: SparkSession, data_dir: str, period: tuple[date, date] = AUTUMN_SEASON) -> DataFrame:
     """Store the clean orders by month, then read one period from the months that it touches."""
-    warehouse = Warehouse.for_run(spark, "orders-by-month")
+    warehouse = Warehouse.for_job(spark, "orders-by-month")
     with warehouse.transaction():
         stored = warehouse.replace("clean_orders", read_orders(spark, data_dir), lookup.BY_MONTH)
     return lookup.between_dates(stored, *period)
@@ -51,7 +51,7 @@ def clean_date_slice(spark: SparkSession, data_dir: str, period: tuple[date, dat
 
 def raw_record_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records behind each saved filter that names an order or a customer."""
-    stored = lookup.store_for_lookup(Warehouse.for_run(spark, "record-lookup"), raw_orders(spark, data_dir))
+    stored = lookup.store_for_lookup(Warehouse.for_job(spark, "record-lookup"), raw_orders(spark, data_dir))
     return lookup.find_records(stored, read_table(spark, data_dir, "saved_filters"))
 
 
@@ -60,9 +60,14 @@ def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_lines.rejected_lines(csv_lines.parse_lines(read_table(spark, data_dir, "order_csv_lines")))
 
 
+def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw record and its sales accounted for as kept, repeated or invalid, to reconcile the reports."""
+    return audits.cleaning_funnel(raw_orders(spark, data_dir))
+
+
 def invalid_order_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the records that fail validation and return the quarantine table."""
-    warehouse = Warehouse.for_run(spark, "quarantine")
+    warehouse = Warehouse.for_job(spark, "quarantine")
     with warehouse.transaction():
         return warehouse.replace("invalid_records", audits.invalid_records(raw_orders(spark, data_dir)))
 

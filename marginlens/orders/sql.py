@@ -50,6 +50,18 @@ FROM saved_filters f JOIN order_records r
 WHERE f.order_id IS NOT NULL OR f.customer_name IS NOT NULL
 """
 
+CLEANING_FUNNEL = f"""
+WITH fates AS (
+    SELECT 'kept' AS fate, sales FROM ({KEPT_RECORDS})
+    UNION ALL SELECT 'repeated', sales FROM ({VALID_ORDERS} EXCEPT ALL ({KEPT_RECORDS}))
+    UNION ALL SELECT 'invalid', sales FROM order_records WHERE NOT {IS_VALID}
+)
+SELECT outcome, count(fate) AS total_records,
+       {percent("count(fate)", "sum(count(fate)) OVER ()", 5)} AS record_share_pct,
+       {money("coalesce(sum(sales), 0)")} AS total_sales
+FROM (SELECT unnest(['kept', 'repeated', 'invalid']) AS outcome) LEFT JOIN fates ON fate = outcome GROUP BY outcome
+"""
+
 INVALID_RECORDS = f"""
 SELECT *,
        list_filter([

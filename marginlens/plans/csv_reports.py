@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from marginlens.operators.concurrency import run_together
 from marginlens.plans import datasets
-from marginlens.plans.ingest import RAW, REJECTED, parse_once
+from marginlens.plans.ingest import RAW, REJECTED
 from marginlens.sources import csv_lines
 from marginlens.sources.warehouse import Warehouse
 
@@ -28,7 +28,7 @@ def segment_report(warehouse: Warehouse, exports: csv_lines.CsvFolder) -> DataFr
 
 
 def _analyse(warehouse: Warehouse, exports: csv_lines.CsvFolder, names: Sequence[str]) -> None:
-    parsed = parse_once(exports.read())
+    parsed = exports.read()
     records = csv_lines.loaded_records(parsed)
     with warehouse.transaction():
         run_together(

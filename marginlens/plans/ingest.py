@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from marginlens.functions.money import or_zero
 from marginlens.operators.concurrency import run_together
-from marginlens.operators.staging import materialize
 from marginlens.orders.cleaning import is_valid
 from marginlens.plans.increments import accumulate
 from marginlens.sources import csv_lines
@@ -18,15 +17,8 @@ REJECTED = "rejected_lines"
 LEDGER = "csv_ledger"
 
 
-def parse_once(lines: DataFrame) -> DataFrame:
-    """Parsed lines for several readers. Only rejected lines keep their text."""
-    parsed = csv_lines.parse_lines(lines)
-    return materialize(parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))))
-
-
-def load_lines(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Add numbered lines to all three tables in one commit, creating the tables that are missing."""
-    parsed = parse_once(lines)
+def load_lines(warehouse: Warehouse, parsed: DataFrame) -> None:
+    """Add the parsed lines of whole files to all three tables in one commit, creating the tables that are missing."""
     with warehouse.transaction():
         run_together(
             warehouse.spark,

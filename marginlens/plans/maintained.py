@@ -76,7 +76,7 @@ def customer_labels(store: OrderStore, changes: OrderChanges) -> None:
 def daily_sales(store: OrderStore, changes: OrderChanges) -> None:
     """Orders, revenue, discount and profit by day and region."""
     table, key = "daily_sales", ["order_date", "region"]
-    deltas = _signed_tally(_moved(store, changes, table), key).select(
+    deltas = metrics.with_ratios(_signed_tally(_moved(store, changes, table), key)).select(
         *key, "total_orders", "net_revenue_after_discount", "total_discount_amount", "total_profit"
     )
     accumulate(store.warehouse, table, key, deltas, count="total_orders")

@@ -1,4 +1,4 @@
-"""The storing jobs over a data folder. Each runs in a new warehouse on shared storage and returns what it stored."""
+"""The storing jobs over a data folder. Each runs in a warehouse of its own and returns what it stored."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginlens.functions.rules import first_match
+from marginlens.operators.joins import look_up
 from marginlens.orders.lookup import BY_MONTH
 from marginlens.orders.queries import raw_orders
 from marginlens.plans import datasets, export, maintained
@@ -17,28 +18,28 @@ from marginlens.sources.warehouse import Warehouse
 
 def rebuild_all_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store all analysis datasets, and report the rows and totals of each."""
-    return datasets.rebuild_all(Warehouse.for_run(spark, "datasets"), raw_orders(spark, data_dir))
+    return datasets.rebuild_all(Warehouse.for_job(spark, "datasets"), raw_orders(spark, data_dir))
 
 
 def export_dashboard_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all datasets and the segment-labelled orders as CSV, and return those orders as read back."""
-    source = Warehouse.for_run(spark, "datasets")
+    source = Warehouse.for_job(spark, "datasets")
     datasets.build(source, raw_orders(spark, data_dir))
-    return export.export_extracts(source, Warehouse.for_run(spark, "extracts"))
+    return export.export_extracts(source, Warehouse.for_job(spark, "extracts"))
 
 
 def merge_feed_into_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean orders, merge the feed into them, and tell what the merge did to each order."""
-    store = OrderStore(Warehouse.for_run(spark, "merge"))
+    store = OrderStore(Warehouse.for_job(spark, "merge"))
     store.merge(raw_orders(spark, data_dir))
     changes = store.merge(_feed_records(spark, data_dir))
     actions = changes.rows.select("order_id", _action(F.col("before"), F.col("after")).alias("merge_action"))
-    return store.orders().join(actions, "order_id", "left").fillna({"merge_action": "unchanged"})
+    return look_up(store.orders(), actions, ["order_id"], "left").fillna({"merge_action": "unchanged"})
 
 
 def apply_order_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean orders, then apply the back office's replacements and cancellations."""
-    store = OrderStore(Warehouse.for_run(spark, "corrections"))
+    store = OrderStore(Warehouse.for_job(spark, "corrections"))
     store.merge(raw_orders(spark, data_dir))
     store.correct(read_table(spark, data_dir, "order_corrections"))
     return store.orders("change_id")
@@ -46,7 +47,7 @@ def apply_order_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the monthly trend, then rewrite the months that the feed affects."""
-    store = OrderStore(Warehouse.for_run(spark, "trend"), [maintained.monthly_sales_trend], BY_MONTH)
+    store = OrderStore(Warehouse.for_job(spark, "trend"), [maintained.monthly_sales_trend], BY_MONTH)
     before, after = _around_feed(store, "monthly_sales_trend", data_dir)
     row = F.struct(*after.columns)
     paired = after.join(before.select("order_month_year", row.alias("before")), "order_month_year", "left")
@@ -55,10 +56,10 @@ def refresh_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the customer features, then recompute the customers whom the feed affects."""
-    store = OrderStore(Warehouse.for_run(spark, "features"), [maintained.customer_features])
+    store = OrderStore(Warehouse.for_job(spark, "features"), [maintained.customer_features])
     before, after = _around_feed(store, "customer_features", data_dir)
     previous = before.select("customer_key", F.col("total_orders").alias("previous_orders"))
-    return after.join(previous, "customer_key", "left").fillna({"previous_orders": 0})
+    return look_up(after, previous, ["customer_key"], "left").fillna({"previous_orders": 0})
 
 
 def _feed_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,13 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginlens.functions.money import PERCENT, percent, ratio, total
+from marginlens.functions.money import PERCENT, money, percent, ratio, total
 
 # Each sum and the order column that it adds up.
 SUMMED = {
     "total_quantity": "quantity",
     "gross_revenue_before_discount": "gross_sales",
-    "total_discount_amount": "discount_amount",
     "net_revenue_after_discount": "net_sales",
     "total_profit": "profit",
     "discount_points": "discount_pct",
@@ -46,9 +45,10 @@ def tally(orders: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
 
 
 def with_ratios(tallies: DataFrame) -> DataFrame:
-    """Add margin and per-order means. Every order weighs the same in the mean discount."""
+    """Add the discount given, the margin and per-order means. Every order weighs the same in the mean discount."""
     return tallies.withColumns(
         {
+            "total_discount_amount": money(F.expr("gross_revenue_before_discount - net_revenue_after_discount")),
             "profit_margin_pct": percent("total_profit", "net_revenue_after_discount"),
             "avg_discount_pct": ratio("discount_points", "total_orders", PERCENT),
             "avg_order_value": ratio("net_revenue_after_discount", "total_orders"),

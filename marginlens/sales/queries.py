@@ -94,6 +94,11 @@ def monthly_category_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.category_growth(read_orders(spark, data_dir))
 
 
+def yearly_profit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each category's yearly change in profit came from volume, from discounts and from costs."""
+    return trends.profit_bridge(read_orders(spark, data_dir))
+
+
 def rolling_region_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's active customers, revenue, margin and discount over the trailing 30 days."""
     return trends.rolling_regions(read_orders(spark, data_dir))

@@ -144,6 +144,20 @@ SELECT category, strftime(month, '%Y-%m') AS order_month_year, revenue AS net_re
 FROM compared
 """
 
+PROFIT_BRIDGE = f"""
+WITH years AS (
+    SELECT category, order_year, CAST(sum(gross_sales) * 100 AS DECIMAL(38, 0)) AS cents,
+           sum(discount_amount) AS given, sum(profit) AS profit
+    FROM {ORDERS} GROUP BY ALL
+)
+SELECT y.category, y.order_year, y.profit AS total_profit, y.profit - e.profit AS profit_change,
+       {ratio("e.profit * y.cents", "e.cents")} - e.profit AS volume_effect,
+       {ratio("e.given * y.cents", "e.cents")} - y.given AS discount_effect,
+       profit_change - volume_effect - discount_effect AS cost_effect
+FROM years y JOIN years e ON e.category IS NOT DISTINCT FROM y.category AND e.order_year = y.order_year - 1
+WHERE e.cents > 0
+"""
+
 ROLLING_REGIONS = f"""
 WITH orders AS {ORDERS}
 SELECT d.region, d.order_date,

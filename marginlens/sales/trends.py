@@ -1,4 +1,4 @@
-"""Figures along time. Orders are reduced to days or months first, so the calendar bounds every window."""
+"""Figures along time. Orders are reduced to days, months or years first, so the calendar bounds every window."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginlens.functions.calendar import floor_div, month_label, month_number
-from marginlens.functions.money import money, or_zero, percent, total
+from marginlens.functions.money import money, or_zero, percent, ratio, total
 from marginlens.operators.joins import join_labels
 from marginlens.operators.staging import materialize
 from marginlens.sales.metrics import ADDITIVE, order_sums, tally_sums, with_ratios
@@ -48,6 +48,37 @@ def category_growth(orders: DataFrame) -> DataFrame:
     )
 
 
+def profit_bridge(orders: DataFrame) -> DataFrame:
+    """Each category's change in profit from the year before, split into three effects that add up to it.
+
+    The volume effect is what the change in gross revenue would have earned on the earlier year's terms. The
+    discount effect is what was saved, or given away on top, against the earlier year's rate of discount. The rest
+    is the cost of the goods. A year needs gross revenue in the one before it.
+    """
+    years = orders.groupBy("category", "order_year").agg(
+        total("gross_sales").alias("gross"), total("discount_amount").alias("given"), total("profit").alias("profit")
+    )
+    earlier = F.lag(F.struct("order_year", "gross", "given", "profit"))
+    paired = years.withColumn("earlier", earlier.over(Window.partitionBy("category").orderBy("order_year")))
+
+    def at_new_volume(amount: str) -> Column:
+        # Gross revenue in cents keeps the product at two places.
+        return ratio(F.col("gross") * 100 * F.col("earlier")[amount], F.col("earlier.gross") * 100)
+
+    return (
+        paired.where("earlier.order_year = order_year - 1 AND earlier.gross > 0")
+        .select(
+            "category",
+            "order_year",
+            F.col("profit").alias("total_profit"),
+            money(F.col("profit") - F.col("earlier.profit")).alias("profit_change"),
+            money(at_new_volume("profit") - F.col("earlier.profit")).alias("volume_effect"),
+            money(at_new_volume("given") - F.col("given")).alias("discount_effect"),
+        )
+        .withColumn("cost_effect", money(F.expr("profit_change - volume_effect - discount_effect")))
+    )
+
+
 def rolling_regions(orders: DataFrame, days: int = 30) -> DataFrame:
     """Each region's figures over the trailing ``days``, with exact counts of active customers.
 

@@ -33,7 +33,14 @@ SPELLINGS = {
 }
 
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
-TEXT_WITH_ORIGIN = ("_metadata.file_path AS path", "_metadata.file_block_start AS block", "value AS line")
+TEXT_WITH_ORIGIN = (
+    "_metadata.file_path AS path",
+    "_metadata.file_block_start AS block",
+    r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
+)
+
+# Headers and empty lines are skipped, not rejected.
+HOLDS_DATA = "line_no <> 1 AND line IS DISTINCT FROM ''"
 
 
 @dataclass(frozen=True)
@@ -45,31 +52,32 @@ class CsvFolder:
     naming: Callable[[Column], Column] | None = None
 
     def read(self) -> DataFrame:
-        """The ``file_name``, ``line_no`` and ``line`` of every line."""
+        """The parsed lines of all files."""
         text = self.spark.read.options(**TEXT_OPTIONS).text(self.path)
-        return self.number_lines(text.selectExpr(*TEXT_WITH_ORIGIN))
+        return self.parse(text.selectExpr(*TEXT_WITH_ORIGIN))
 
     def stream(self, **options: str | int) -> DataFrame:
-        """The text of files as they land, for :meth:`number_lines`. ``options`` go to the file source."""
+        """The text of files as they land, for :meth:`parse`. ``options`` go to the file source."""
         text = self.spark.readStream.options(**TEXT_OPTIONS, **EVERY_FILE, **options).text(self.path)
         return text.selectExpr(*TEXT_WITH_ORIGIN)
 
-    def number_lines(self, text: DataFrame) -> DataFrame:
-        """Give each line of whole files its ``file_name`` and ``line_no``, without bringing a file together.
+    def parse(self, text: DataFrame) -> DataFrame:
+        """:func:`parse_lines` for the text of whole files, materialized. Only rejected lines keep their text.
 
-        A large file is read in blocks by many tasks. A first pass counts the lines of each block, which tells
-        every block the number of its first line.
+        A large file is read in blocks by many tasks and is never brought together: the sizes of the blocks tell
+        each of them the number of its first line. The files must be read just once for this, because Spark cuts
+        them differently when the number of executors changes.
         """
-        counted = text.withColumn("serial", F.monotonically_increasing_id())
-        blocks = counted.groupBy("path", "block").agg(F.min("serial").alias("first"), F.count("*").alias("lines"))
+        typed = _with_record(text.withColumn("serial", F.monotonically_increasing_id()))
+        typed = materialize(typed.withColumn("line", F.when(F.isnotnull("reason"), F.col("line"))))
+
+        blocks = typed.groupBy("path", "block").agg(F.min("serial").alias("first"), F.count("*").alias("lines"))
         before = F.sum("lines").over(Window.partitionBy("path").orderBy("block")) - F.col("lines")
         shifts = blocks.select("path", "block", self._file_name(), (before + 1 - F.col("first")).alias("shift"))
-        line = F.col("line")
-        return look_up(counted, materialize(shifts), ["path", "block"]).select(
-            "file_name",
-            (F.col("serial") + F.col("shift")).alias("line_no"),
-            F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
+        numbered = look_up(typed, materialize(shifts), ["path", "block"]).selectExpr(
+            "file_name", "serial + shift AS line_no", "line", *RECORD_COLUMNS, "reason"
         )
+        return numbered.where(HOLDS_DATA)
 
     def _file_name(self) -> Column:
         path = F.url_decode(F.replace(F.col("path"), F.lit("+"), F.lit("%2B")))
@@ -84,9 +92,22 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Returns ``file_name``, ``line_no``, ``line``, the record columns and ``reason``. The reason is null if the
     line loads, ``shape`` if it is not 14 well-formed cells, else the first column whose cell does not fit.
     """
+    return _with_record(lines.where(HOLDS_DATA))
+
+
+def loaded_records(parsed: DataFrame) -> DataFrame:
+    """The order records of the lines that load."""
+    return parsed.where(F.col("reason").isNull()).select(*RECORD_COLUMNS)
+
+
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The lines that do not load, with their place and reason."""
+    return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+
+
+def _with_record(lines: DataFrame) -> DataFrame:
     # A generator keeps the optimizer from copying the split into every later filter.
-    cells = F.explode(F.array(_cells(F.col("line"))))
-    split = lines.where("line_no <> 1 AND line <> ''").withColumn("cells", cells)
+    split = lines.withColumn("cells", F.explode(F.array(_cells(F.col("line")))))
 
     values, faults = {}, {"shape": ~F.array_size("cells").eqNullSafe(len(RECORD_COLUMNS))}
     for index, column in enumerate(ORDER_RECORD):
@@ -99,16 +120,6 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return split.withColumns(values).select(*lines.columns, *RECORD_COLUMNS, first_match(faults).alias("reason"))
 
 
-def loaded_records(parsed: DataFrame) -> DataFrame:
-    """The order records of the lines that load."""
-    return parsed.where(F.col("reason").isNull()).select(*RECORD_COLUMNS)
-
-
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The lines that do not load, with their place and reason."""
-    return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-
-
 def _cells(line: Column) -> Column:
     """The texts of a line's cells; null if a quote is out of place."""
     closed = F.concat(line, F.lit(","))

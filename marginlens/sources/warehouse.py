@@ -23,16 +23,23 @@ from marginlens.operators.ranking import first_per_group
 from marginlens.operators.staging import run_folder
 from marginlens.sources.filesystem import Folder
 
+# The folder in which named queries keep their tables from one run to the next.
+HOME_SETTING = "spark.marginlens.home"
+
 # Reading lays the changes over the table's base, so they are folded into it once there are this many.
 CHANGES_BEFORE_COMPACTION = 16
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How the files of a table are written and read."""
+    """How the files of a table are written and read.
+
+    ``rebalance`` spends a shuffle on having few files per partition; a partition that outgrows one task is split.
+    """
 
     format: str = "parquet"
     partition_by: Sequence[str] = ()
+    rebalance: bool = False
     sort_by: Sequence[str] = ()
     write_options: Mapping[str, str] = field(default_factory=dict)
     read_options: Mapping[str, str] = field(default_factory=dict)
@@ -51,9 +58,10 @@ class Warehouse:
         self._pending: dict | None = None
 
     @classmethod
-    def for_run(cls, spark: SparkSession, purpose: str) -> Warehouse:
-        """An empty warehouse on the cluster's shared storage."""
-        return cls(spark, run_folder(spark, purpose))
+    def for_job(cls, spark: SparkSession, job: str) -> Warehouse:
+        """The job's own warehouse below :data:`HOME_SETTING`; without that setting, a new one on shared storage."""
+        home = spark.conf.get(HOME_SETTING, None)
+        return cls(spark, f"{home.rstrip('/')}/{job}" if home else run_folder(spark, job))
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -180,8 +188,7 @@ class Warehouse:
 
     def _write(self, name: str, rows: DataFrame, layout: Layout) -> str:
         folder = f"{name}/v{self._open_catalog()['version']}-{uuid.uuid4().hex[:12]}"
-        if layout.partition_by:
-            # Few files per partition, while a partition that outgrows one task is split.
+        if layout.rebalance:
             rows = rows.hint("rebalance", *[F.col(column) for column in layout.partition_by])
         if layout.sort_by:
             rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)

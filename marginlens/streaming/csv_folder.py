@@ -18,6 +18,6 @@ def csv_loader(warehouse: Warehouse, exports: CsvFolder, **options: str | int) -
     """
 
     def write(batch: DataFrame) -> None:
-        load_lines(warehouse, exports.number_lines(batch))
+        load_lines(warehouse, exports.parse(batch))
 
     return StreamJob("csv-folder", warehouse, exports.stream(**options), write)

@@ -10,8 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marginlens.sources.warehouse import Warehouse
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State never expires, so it belongs on disk, and a batch should upload only what it changed.
+STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -50,14 +55,15 @@ class StreamJob:
             .trigger(**trigger)
         )
         settings = self.stream.sparkSession.conf
-        if not self.stateful or settings.get(STATE_STORE_SETTING, None):
-            return writer.start()
-        # State never expires, so it belongs on disk. The query copies the setting as it starts.
-        settings.set(STATE_STORE_SETTING, ROCKSDB)
+        # The query copies the settings as it starts, so the caller's session can be left as it was.
+        lent = [name for name in STATE_STORE_DEFAULTS if self.stateful and settings.get(name, None) is None]
+        for name in lent:
+            settings.set(name, STATE_STORE_DEFAULTS[name])
         try:
             return writer.start()
         finally:
-            settings.unset(STATE_STORE_SETTING)
+            for name in lent:
+                settings.unset(name)
 
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
         with self.warehouse.transaction():

@@ -24,7 +24,7 @@ def clean_orders(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
     """Keep :data:`LIVE_ORDERS` equal to the clean orders of all messages so far.
 
     The best record of each order lives in Spark's state store, so a batch costs only what it brings: it is
-    pre-aggregated, looked up by key, and the stored table is never read.
+    pre-aggregated, looked up by key, and written without reading the stored table.
     """
     best = (
         valid_records(feed)

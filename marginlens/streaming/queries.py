@@ -1,4 +1,4 @@
-"""The streaming jobs over a data folder. Each catches up with its input in a new warehouse and returns its table."""
+"""The streaming jobs over a data folder. Each catches up with its input in its own warehouse and returns its table."""
 
 from __future__ import annotations
 
@@ -16,26 +16,26 @@ from marginlens.streaming import monitors, orders
 
 def stream_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean order table, maintained from the live feed."""
-    job = orders.clean_orders(Warehouse.for_run(spark, "live-orders"), _feed(spark, data_dir))
+    job = orders.clean_orders(Warehouse.for_job(spark, "live-orders"), _feed(spark, data_dir))
     return job.catch_up().read(orders.LIVE_ORDERS)
 
 
 def stream_discount_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report by discount level, kept live while orders arrive."""
-    warehouse = Warehouse.for_run(spark, "live-levels")
+    warehouse = Warehouse.for_job(spark, "live-levels")
     job = orders.live_reports(warehouse, _feed(spark, data_dir), [maintained.discount_levels])
     return job.catch_up().read("discount_levels").orderBy("discount_pct")
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales by region from the feed, without the messages that came over a week late."""
-    job = orders.daily_sales(Warehouse.for_run(spark, "live-days"), _feed(spark, data_dir))
+    job = orders.daily_sales(Warehouse.for_job(spark, "live-days"), _feed(spark, data_dir))
     return job.catch_up().read("daily_sales")
 
 
 def stream_customer_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's running totals, repeat status, discount behaviour and profitability, kept live."""
-    warehouse = Warehouse.for_run(spark, "live-customers")
+    warehouse = Warehouse.for_job(spark, "live-customers")
     job = orders.live_reports(warehouse, _feed(spark, data_dir), [maintained.customer_labels])
     return job.catch_up().read("customer_labels")
 
@@ -43,20 +43,20 @@ def stream_customer_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_segment_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """How customers of each segment of the raw table take up each discount level in the feed."""
     segments = partial(segment_customers, read_orders(spark, data_dir))
-    job = orders.segment_sales(Warehouse.for_run(spark, "live-segments"), _feed(spark, data_dir), segments)
+    job = orders.segment_sales(Warehouse.for_job(spark, "live-segments"), _feed(spark, data_dir), segments)
     return job.catch_up().read("segment_sales")
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redeliveries, invalid records and formula mismatches in the feed, hour by hour."""
-    job = monitors.quality_monitor(Warehouse.for_run(spark, "feed-quality"), _feed(spark, data_dir))
+    job = monitors.quality_monitor(Warehouse.for_job(spark, "feed-quality"), _feed(spark, data_dir))
     return monitors.hourly_quality(job.catch_up())
 
 
 def stream_corrected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fresh orders that are replaced or cancelled within a week, and how their sales change."""
     corrections = stream_table(spark, data_dir, "order_corrections")
-    job = monitors.corrected_orders(Warehouse.for_run(spark, "live-corrections"), _feed(spark, data_dir), corrections)
+    job = monitors.corrected_orders(Warehouse.for_job(spark, "live-corrections"), _feed(spark, data_dir), corrections)
     return job.catch_up().read(monitors.CORRECTED_ORDERS)
 
 

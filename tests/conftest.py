@@ -90,18 +90,21 @@ def configure(spark):
 
     def change(settings: dict[str, object]) -> None:
         for name, value in settings.items():
-            earlier.setdefault(name, spark.conf.get(name))
+            earlier.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
     for name, value in earlier.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
 def as_if_large(configure, monkeypatch):
     """Plan as for large data: partitions are not merged, lookups are not broadcast, and a few rows make a key hot."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": -1, joins.BROADCAST_SETTING: -1}
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False, **no_broadcasts})
     monkeypatch.setattr(joins, "SAMPLED_SHARE", 1.0)
     monkeypatch.setattr(joins, "HOT_ROWS", 20)

@@ -1,6 +1,7 @@
 """The command line, from arguments to stored tables."""
 
 import shlex
+from pathlib import Path
 
 import pytest
 
@@ -29,6 +30,11 @@ def test_a_listed_query_can_be_shown_or_written(spark, run, small_dir, tmp_path)
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), OVERALL, small_dir)
 
 
+def test_every_query_is_documented():
+    documented = (Path(__file__).parents[1] / "QUERIES.md").read_text()
+    assert [name for name in cli.QUERIES if f"| `{name}` |" not in documented] == []
+
+
 def test_from_exports_to_extracts(run, warehouse, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "shop.csv").write_text("\n".join([CSV_HEADER, csv_line(1, sales="12.34"), "broken"]))

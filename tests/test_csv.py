@@ -50,12 +50,16 @@ def test_lines_keep_their_numbers_when_a_file_is_split_among_tasks(inbox, export
     (inbox / "shop+1").mkdir()
     (inbox / "shop+1" / "long 100%.csv").write_bytes(export_text(*lines, line_end="\r\n"))
     (inbox / "short.csv.gz").write_bytes(gzip.compress(export_text(*lines[:3])))
+    parsed = exports.read()
+    # A cluster that gains or loses executors would now cut the files elsewhere.
+    configure({"spark.sql.files.maxPartitionBytes": "3k"})
     expected = [
-        (name, number, line)
-        for name, content in (("shop+1/long 100%.csv", lines), ("short.csv.gz", lines[:3]))
-        for number, line in enumerate([CSV_HEADER, *content], start=1)
+        (name, number, number, "Card")
+        for name, end in (("shop+1/long 100%.csv", 400), ("short.csv.gz", 5))
+        for number in range(2, end)
+        if number % 50
     ]
-    assert sorted(exports.read().collect()) == expected
+    assert sorted(parsed.select("file_name", "line_no", "order_id", "payment_mode").collect()) == expected
 
 
 def test_each_file_is_loaded_once_across_runs(warehouse, inbox, exports):

@@ -60,9 +60,8 @@ def test_a_salted_lookup_spreads_exact_copies(skewed, labels, as_if_large, confi
     assert per_task.agg(F.max("count") / F.sum("count")).first()[0] <= 0.25
 
 
-def test_a_table_is_broadcast_only_while_its_text_fits(spark, skewed, configure, monkeypatch):
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1_000)
+def test_a_table_is_broadcast_only_while_its_text_fits(spark, skewed, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, joins.BROADCAST_SETTING: 1_000})
 
     def plan(text_length: int) -> str:
         table = spark.range(1).selectExpr("string(id) AS key", f"struct(repeat('x', {text_length}) AS text) AS nested")

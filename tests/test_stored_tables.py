@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from marginlens.customers import features
 from marginlens.orders.cleaning import clean
 from marginlens.orders.lookup import BY_MONTH
+from marginlens.orders.queries import clean_orders
 from marginlens.plans import datasets, export, maintained
 from marginlens.plans.order_store import OrderStore
 from marginlens.sales import reports
 from marginlens.sources import warehouse as warehouse_module
 from marginlens.sources.schemas import CORRECTION
 from marginlens.sources.warehouse import Warehouse
+from marginlens.streaming.queries import stream_daily_sales
 from tests.builders import correction, frame, record
 from tests.comparison import assert_same_rows
 
@@ -40,6 +42,14 @@ def test_a_stopped_transaction_leaves_the_tables_as_they_were(spark, warehouse):
     assert len(warehouse.unused_folders()) == 2
 
 
+def test_with_a_home_a_query_replaces_or_continues_its_earlier_run(spark, small_dir, tmp_path, configure):
+    configure({warehouse_module.HOME_SETTING: str(tmp_path)})
+    for query in (clean_orders, stream_daily_sales):
+        assert_same_rows(query(spark, small_dir), query(spark, small_dir))
+    assert len(Warehouse(spark, f"{tmp_path}/clean-orders").unused_folders()) == 1
+    assert Warehouse(spark, f"{tmp_path}/live-days").unused_folders() == []
+
+
 def test_of_two_writers_the_later_one_fails(spark, warehouse):
     rival = Warehouse(spark, warehouse.root)
     with pytest.raises(FileExistsError), warehouse.transaction():
