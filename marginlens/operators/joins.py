@@ -34,8 +34,7 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     The table is measured first. While it is small it is broadcast, and ``rows`` stay where they are. Otherwise both
     sides are shuffled, and each hot key is spread over many tasks that all get a copy of its part of the table.
     """
-    settings = rows.sparkSession.conf
-    if _size_in_memory(table) <= int(settings.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))):
+    if fits_broadcast(table):
         return join_labels(rows, F.broadcast(table), keys, how)
 
     key_hash = F.xxhash64(*keys)
@@ -43,7 +42,7 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     if not hot:
         return join_labels(rows, table, keys, how)
 
-    salts = F.when(key_hash.isin(hot), int(settings.get("spark.sql.shuffle.partitions"))).otherwise(1)
+    salts = F.when(key_hash.isin(hot), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).otherwise(1)
     # Unlike a hash of the row, this salt also spreads exact copies; unlike a random one, a retried task repeats it.
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -55,17 +54,19 @@ def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return look_up(rows, keys, keys.columns, "left_semi")
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table, held in memory, stays within :data:`BROADCAST_SETTING`. Runs a job over it."""
+    row_bytes = sum((_field_bytes(F.col(field.name), field.dataType) for field in table.schema), F.lit(ROW_BYTES))
+    size = table.agg(F.sum(row_bytes)).first()[0] or 0
+    return size <= int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def _hot_values(rows: DataFrame, value: Column) -> list:
     counts = rows.select(value.alias("value")).sample(SAMPLED_SHARE, seed=0).groupBy("value").count()
     hottest = counts.where(F.col("count") >= HOT_ROWS * SAMPLED_SHARE).orderBy(F.desc("count")).take(HOT_KEYS)
     return [row.value for row in hottest]
 
 
-def _size_in_memory(table: DataFrame) -> int:
-    row_bytes = sum((_field_bytes(F.col(field.name), field.dataType) for field in table.schema), F.lit(ROW_BYTES))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
-
-
 def _field_bytes(value: Column, kind: T.DataType) -> Column | int:
     if isinstance(kind, (T.StringType, T.BinaryType)):
         return FIELD_BYTES + F.coalesce(F.octet_length(value), F.lit(0))

@@ -42,6 +42,7 @@ def accumulate(
 
     updated = {column: F.col(column) + F.coalesce(F.col("held")[column], F.lit(0)) for column in sums}
     gone = updated[count] == 0 if count else F.lit(False)
-    warehouse.merge(table, key, paired.withColumns({**updated, "gone": gone}), deleted=F.col("gone"))
+    rows = paired.withColumns({**updated, "gone": gone})
+    warehouse.merge(table, key, rows, deleted=F.col("gone"), new=F.isnull("held"))
     presence = (~gone).cast("int") - F.col("held").isNotNull().cast("int")
     return paired.select(*deltas.columns, presence.alias("presence"))

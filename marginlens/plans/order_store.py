@@ -1,7 +1,7 @@
 """A stored clean order table that takes in new records and corrections without being rebuilt.
 
-A delivery costs one scan of the table, which is not shuffled while the delivery is small, and a write of the
-orders that change. Taking in the same delivery twice changes nothing, and neither does the order of deliveries.
+A delivery costs a scan of the table, whose rows are not shuffled while few of them are contested, and a write of
+the orders that change. Taking in the same delivery twice changes nothing, and neither does the order of deliveries.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginlens.operators.concurrency import run_together
-from marginlens.operators.joins import restrict
+from marginlens.operators.joins import fits_broadcast, restrict
 from marginlens.operators.ranking import first_per_group
 from marginlens.operators.staging import materialize
 from marginlens.orders.cleaning import ORDER_COLUMNS, derive_orders, is_valid, kept_records, precedence
@@ -66,12 +66,12 @@ class OrderStore:
         arrivals = kept_records(records).withColumn("change_id", F.lit(None).cast("long"))
         with self.warehouse.transaction():
             if ORDERS not in self.warehouse:
-                stored = self.warehouse.replace(ORDERS, _as_stored(arrivals), self._layout)
-                return self._finish(stored.withColumn("before", F.when(F.lit(False), F.struct(*ORDER_COLUMNS))))
+                return self._start_with(arrivals)
             if CORRECTIONS in self.warehouse:
                 arrivals = arrivals.join(self.warehouse.read(CORRECTIONS), "order_id", "left_anti")
             contests = self._beside_stored(materialize(arrivals))
-            return self._apply(contests.where(F.col("before").isNull() | (precedence() < F.col("held"))))
+            winners = contests.where(F.isnull("before") | (precedence() < F.col("held")))
+            return self._apply(winners, cancelled=F.lit(False))
 
     def correct(self, corrections: DataFrame) -> OrderChanges:
         """Apply the latest usable ``replace`` or ``cancel`` of each order, unless a later one is in force."""
@@ -81,7 +81,7 @@ class OrderStore:
         moment = F.struct("changed_at", "change_id")
         with self.warehouse.transaction():
             if ORDERS not in self.warehouse:
-                self.merge(corrections.limit(0))
+                self._start_with(corrections.limit(0))
             if CORRECTIONS in self.warehouse:
                 in_force = self.warehouse.read(CORRECTIONS).select("order_id", moment.alias("in_force"))
                 latest = latest.join(in_force, "order_id", "left").where(
@@ -93,25 +93,32 @@ class OrderStore:
 
     def _beside_stored(self, records: DataFrame) -> DataFrame:
         """Add the stored order as ``before``, and the precedence of the record that it came from as ``held``."""
-        stored = restrict(self.warehouse.read(ORDERS), records.select("order_id"))
+        stored, ids = self.warehouse.read(ORDERS), records.select("order_id")
+        if not fits_broadcast(ids):
+            # Most of a delivery is new. Shuffling the ids alone finds the few that are not.
+            ids = materialize(ids.join(stored, "order_id", "left_semi"))
         as_sent = {column: F.coalesce(F.col("untrimmed")[column], column) for column in TEXT_COLUMNS}
         rivals = (
-            stored.withColumn("before", F.struct(*ORDER_COLUMNS))
+            restrict(stored, ids)
+            .withColumn("before", F.struct(*ORDER_COLUMNS))
             .withColumns({**as_sent, "discount": F.col("discount_pct"), "sales": F.col("net_sales")})
             .select("order_id", "before", precedence().alias("held"))
         )
         return records.join(rivals, "order_id", "left")
 
-    def _apply(self, winners: DataFrame, cancelled: Column | None = None) -> OrderChanges:
-        cancelled = F.lit(False) if cancelled is None else cancelled
+    def _apply(self, winners: DataFrame, cancelled: Column) -> OrderChanges:
         changed = materialize(_as_stored(winners.withColumn("cancelled", cancelled), "before", "cancelled"))
-        self.warehouse.merge(ORDERS, ["order_id"], changed, deleted=F.col("cancelled"))
-        return self._finish(changed, F.col("cancelled"))
+        self.warehouse.merge(ORDERS, ["order_id"], changed, deleted=F.col("cancelled"), new=F.isnull("before"))
+        after = F.when(~F.col("cancelled"), F.struct(*ORDER_COLUMNS))
+        return self._update_reports(changed.withColumn("after", after))
 
-    def _finish(self, changed: DataFrame, cancelled: Column | None = None) -> OrderChanges:
-        after = F.struct(*ORDER_COLUMNS)
-        after = after if cancelled is None else F.when(~cancelled, after)
-        changes = OrderChanges(changed.select("order_id", "before", after.alias("after")))
+    def _start_with(self, arrivals: DataFrame) -> OrderChanges:
+        stored = self.warehouse.replace(ORDERS, _as_stored(arrivals), self._layout)
+        order = F.struct(*ORDER_COLUMNS)
+        return self._update_reports(stored.withColumns({"before": F.when(F.lit(False), order), "after": order}))
+
+    def _update_reports(self, changed: DataFrame) -> OrderChanges:
+        changes = OrderChanges(changed.select("order_id", "before", "after"))
         run_together(self.warehouse.spark, [partial(report, self, changes) for report in self._reports])
         return changes
 

@@ -28,6 +28,11 @@ HOME_SETTING = "spark.marginlens.home"
 
 # Reading lays the changes over the table's base, so they are folded into it once there are this many.
 CHANGES_BEFORE_COMPACTION = 16
+CHANGE_MARKS = (
+    T.StructField("_change", T.IntegerType()),
+    T.StructField("_deleted", T.BooleanType()),
+    T.StructField("_new", T.BooleanType()),
+)
 
 
 @dataclass(frozen=True)
@@ -80,10 +85,11 @@ class Warehouse:
     def claim_batch(self, stream: str, batch_id: int) -> bool:
         """Record a micro-batch in the open transaction. False if an earlier commit already holds it."""
         batches = self._open_catalog()["batches"]
-        if batches.get(stream, -1) >= batch_id:
-            return False
+        last = batches.get(stream, -1)
+        if batch_id < last:
+            raise RuntimeError(f"{stream} is at batch {batch_id}, but the tables hold {last}: its checkpoint was lost.")
         batches[stream] = batch_id
-        return True
+        return batch_id > last
 
     def last_batch(self, stream: str) -> int | None:
         """The latest micro-batch of a stream that the tables hold."""
@@ -112,10 +118,9 @@ class Warehouse:
         base = self._scan(table["base"], schema, Layout(**table["layout"]))
         if not table["changes"]:
             return base
-        marked = T.StructType(list(schema)).add("_deleted", T.BooleanType()).add("_change", T.IntegerType())
-        changes = self._scan(table["changes"], marked, PARQUET)
+        changes = self._scan(table["changes"], T.StructType([*schema, *CHANGE_MARKS]), PARQUET)
         latest = first_per_group(changes, table["key"], [F.desc("_change")]) if len(table["changes"]) > 1 else changes
-        untouched = look_up(base, changes.select(*table["key"]), table["key"], "left_anti")
+        untouched = look_up(base, changes.where("NOT _new").select(*table["key"]), table["key"], "left_anti")
         return untouched.unionByName(latest.where("NOT _deleted").select(*schema.names))
 
     def register_views(self) -> None:
@@ -144,19 +149,22 @@ class Warehouse:
         table["base"].append(folder)
         return self._scan([folder], rows.schema, layout)
 
-    def merge(self, name: str, key: Sequence[str], rows: DataFrame, deleted: Column | None = None) -> None:
+    def merge(
+        self, name: str, key: Sequence[str], rows: DataFrame, deleted: Column | bool = False, new: Column | bool = False
+    ) -> None:
         """Insert or update ``rows``, one per key; where ``deleted`` holds, remove the key instead.
 
-        Only these rows are written, whatever the size of the table.
+        Only these rows are written, whatever the size of the table. Marking the keys that are known to be ``new``
+        spares readers the search for their earlier rows.
         """
         self.create(name, rows.schema)
         table = self._table(name)
-        deleted = F.lit(False) if deleted is None else deleted
         columns = [F.col(column.name).cast(column.dataType) for column in T.StructType.fromJson(table["schema"])]
         if not table["base"]:
-            self.replace(name, rows.where(~deleted).select(*columns), Layout(**table["layout"]))
+            self.replace(name, rows.where(~F.lit(deleted)).select(*columns), Layout(**table["layout"]))
             return
-        changes = rows.select(*columns, deleted.alias("_deleted"), F.lit(len(table["changes"])).alias("_change"))
+        marks = zip(CHANGE_MARKS, (len(table["changes"]), deleted, new))
+        changes = rows.select(*columns, *[F.lit(value).alias(mark.name) for mark, value in marks])
         table["key"] = list(key)
         table["changes"].append(self._write(name, changes, PARQUET))
         if len(table["changes"]) >= CHANGES_BEFORE_COMPACTION:

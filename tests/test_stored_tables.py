@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marginlens.customers import features
+from marginlens.operators.joins import BROADCAST_SETTING
 from marginlens.orders.cleaning import clean
 from marginlens.orders.lookup import BY_MONTH
 from marginlens.orders.queries import clean_orders
@@ -17,7 +18,7 @@ from marginlens.sources.schemas import CORRECTION
 from marginlens.sources.warehouse import Warehouse
 from marginlens.streaming.queries import stream_daily_sales
 from tests.builders import correction, frame, record
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, plan_of
 
 
 class Stopped(Exception):
@@ -59,6 +60,24 @@ def test_of_two_writers_the_later_one_fails(spark, warehouse):
     assert warehouse.read("numbers").count() == 2
 
 
+def test_a_replayed_batch_is_skipped_but_a_stream_that_starts_over_is_refused(warehouse):
+    with warehouse.transaction():
+        assert [warehouse.claim_batch("feed", batch) for batch in (0, 1, 1)] == [True, True, False]
+    with pytest.raises(RuntimeError, match="checkpoint"), warehouse.transaction():
+        warehouse.claim_batch("feed", 0)
+
+
+def test_a_large_delivery_of_mostly_new_orders_leaves_the_stored_ones_unshuffled(spark, warehouse, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, BROADCAST_SETTING: 500})
+    first = [record(number) for number in range(50)]
+    second = [record(number, order_date="2023-01-01") for number in range(48, 150)]
+    store = OrderStore(warehouse)
+    for delivery in (first, second):
+        store.merge(frame(spark, delivery))
+    assert_same_rows(store.orders(), clean(frame(spark, first + second)))
+    assert "hashpartitioning" not in plan_of(store.orders())
+
+
 def test_merges_update_insert_and_delete_through_compaction(spark, warehouse, monkeypatch):
     monkeypatch.setattr(warehouse_module, "CHANGES_BEFORE_COMPACTION", 3)
     expected = {}
