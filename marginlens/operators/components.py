@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginlens.operators.joins import look_up
-from marginlens.operators.staging import materialize, stage
+from marginlens.operators.staging import Scratch, stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,10 +19,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     The least node of a component, its ``root``, has no row of its own.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    edges = stage(edges.distinct())
-    while not (junctions := materialize(_junctions(edges))).isEmpty():
-        edges = stage(_small_star(_large_star(edges, junctions)))
-    return edges
+    with Scratch(links.sparkSession, "components") as scratch:
+        edges = scratch.stage(edges.distinct())
+        while not (junctions := scratch.stage(_junctions(edges))).isEmpty():
+            edges = scratch.stage(_small_star(_large_star(edges, junctions), scratch))
+        return stage(edges)
 
 
 def _junctions(edges: DataFrame) -> DataFrame:
@@ -37,8 +38,11 @@ def _large_star(edges: DataFrame, junctions: DataFrame) -> DataFrame:
     return look_up(edges, junctions, ["root"], "left").select("node", F.coalesce("least", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Attach every node and its lesser neighbours to the least of them."""
-    least = edges.groupBy("node").agg(F.min("root").alias("least"))
-    members = edges.join(least, "node").select(F.explode(F.array("node", "root")).alias("node"), "least")
+    spans = edges.groupBy("node").agg(F.min("root").alias("least"), F.max("root").alias("greatest"))
+    forks = scratch.stage(spans.where("least < greatest").drop("greatest"))
+    members = look_up(edges, forks, ["node"], "left").select(
+        F.explode(F.array("node", "root")).alias("node"), F.coalesce("least", "root").alias("least")
+    )
     return members.where("node <> least").select("node", F.col("least").alias("root")).distinct()

@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marginlens.sources.filesystem import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -35,11 +37,30 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, through a Parquet table, for loops that join a result with itself.
+    """Like :func:`materialize`, through a Parquet table, of which each reader takes only the columns it needs.
 
-    A checkpoint inherits Spark's estimate of its size. Each such join squares the estimate, and after some twenty
-    of them planning stalls on the arithmetic. A table has its true size.
+    Loops that join a result with itself need this form. A checkpoint inherits Spark's estimate of its size, each such
+    join squares the estimate, and after some twenty of them planning stalls on the arithmetic.
     """
-    folder = run_folder(rows.sparkSession, "staged")
+    return _through_table(rows, run_folder(rows.sparkSession, "staged"))
+
+
+class Scratch:
+    """Staged tables that last only for a ``with`` block, in a new folder that is removed at its end."""
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._folder = Folder(spark, run_folder(spark, purpose))
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._folder.remove()
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        return _through_table(rows, f"{self._folder}/{uuid.uuid4().hex}")
+
+
+def _through_table(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -50,6 +50,10 @@ class Folder:
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(f"{self}/{name} was written by another run")
 
+    def remove(self) -> None:
+        """Delete the folder with all it holds. Only for a folder that the caller has just made itself."""
+        self._system.delete(self._path, True)
+
     def _child(self, name: str):
         return self._path_type(self._path, name)
 
