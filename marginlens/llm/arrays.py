@@ -99,3 +99,14 @@ def lower_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     words, counts = split.flatten(), split.value_lengths().to_numpy()
     blank = pc.equal(pc.list_element(split, 0), "").to_numpy(zero_copy_only=False)
     return (words.filter(pc.not_equal(words, "")) if blank.any() else words), counts - blank
+
+
+def least_connected(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """For each of ``size`` items, the least item that the links between ``first`` and ``second`` connect it to."""
+    least = np.arange(size)
+    while (apart := least[first] != least[second]).any():
+        ends = least[first[apart]], least[second[apart]]
+        np.minimum.at(least, np.maximum(*ends), np.minimum(*ends))
+        while (least != least[least]).any():
+            least = least[least]
+    return least

@@ -9,13 +9,38 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginlens.llm import bpe, exact_dedup, language_id, packing, secret_scan
+from marginlens.llm import (
+    bpe,
+    exact_dedup,
+    language_id,
+    lm_scoring,
+    near_dedup,
+    neighbours,
+    packing,
+    passage_dedup,
+    secret_scan,
+    url_filter,
+)
+from marginlens.llm.chosen_path import Forest
 from marginlens.llm.documents import in_fold
 from marginlens.llm.vocabularies import tokenizer_file
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+URL_RULES = (
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the least one that it reaches through texts sharing 85 percent of their word triples."""
+    found = near_dedup.near_duplicates(_read(spark, data_dir, "documents"), width=3, forest=Forest(threshold=0.85))
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +61,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log probability of each document under a context-mixing model and under word counts; a tenth is held out."""
+    docs, held_out = _read(spark, data_dir, "documents"), in_fold(0, 10)
+    scored = lm_scoring.score(docs, docs.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by the longest fitting rule or else by its aliases."""
+    return url_filter.judge(_read(spark, data_dir, "pages"), url_filter.rule_table(spark, URL_RULES))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, how many have the same text and which of them stays."""
     groups = exact_dedup.exact_duplicates(_read(spark, data_dir, "documents"))
@@ -49,6 +86,17 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 200-byte strings that occur more than once, and a digest of the rest."""
+    return passage_dedup.remove_repeats(_read(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in each document: counts and a digest of those that patterns find, and the spans of all."""
 
@@ -67,5 +115,11 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one, by Euclidean distance."""
+    found = neighbours.nearest_neighbours(_read(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+    return found.orderBy("query_id", "rank")
+
+
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
