@@ -8,9 +8,8 @@ from marginlens.sources.schemas import RECORD_COLUMNS, TEXT_COLUMNS
 RECORD = ", ".join(RECORD_COLUMNS)
 
 IS_VALID = """coalesce(
-    order_id IS NOT NULL AND order_date IS NOT NULL AND customer_name IS NOT NULL AND profit IS NOT NULL
-    AND quantity > 0 AND least(unit_price, sales) >= 0 AND unit_price + sales IS NOT NULL
-    AND discount >= 0 AND discount <= 100, false)"""
+    order_id IS NOT NULL AND order_date IS NOT NULL AND customer_name IS NOT NULL AND quantity > 0
+    AND unit_price >= 0 AND discount BETWEEN 0 AND 100 AND sales >= 0 AND profit IS NOT NULL, false)"""
 
 RAW_ORDERS = f"SELECT {RECORD} FROM order_records"
 
