@@ -149,13 +149,21 @@ WITH years AS (
     SELECT category, order_year, CAST(sum(gross_sales) * 100 AS DECIMAL(38, 0)) AS cents,
            sum(discount_amount) AS given, sum(profit) AS profit
     FROM {ORDERS} GROUP BY ALL
+), grid AS (
+    SELECT category, unnest((SELECT range(min(order_year), max(order_year) + 1) FROM years)) AS order_year
+    FROM (SELECT DISTINCT category FROM years)
+), filled AS (
+    SELECT g.*, cents IS NOT NULL AS sold, coalesce(cents, 0) AS cents, coalesce(given, 0) AS given,
+           coalesce(profit, 0) AS profit
+    FROM grid g LEFT JOIN years y ON g.category IS NOT DISTINCT FROM y.category AND g.order_year = y.order_year
 )
-SELECT y.category, y.order_year, y.profit AS total_profit, y.profit - e.profit AS profit_change,
-       {ratio("e.profit * y.cents", "e.cents")} - e.profit AS volume_effect,
-       {ratio("e.given * y.cents", "e.cents")} - y.given AS discount_effect,
+SELECT y.category, CAST(y.order_year AS INT) AS order_year, y.profit AS total_profit,
+       y.profit - e.profit AS profit_change,
+       if(e.cents = 0, profit_change, {ratio("e.profit * y.cents", "e.cents")} - e.profit) AS volume_effect,
+       if(e.cents = 0, 0, {ratio("e.given * y.cents", "e.cents")} - y.given) AS discount_effect,
        profit_change - volume_effect - discount_effect AS cost_effect
-FROM years y JOIN years e ON e.category IS NOT DISTINCT FROM y.category AND e.order_year = y.order_year - 1
-WHERE e.cents > 0
+FROM filled y JOIN filled e ON e.category IS NOT DISTINCT FROM y.category AND e.order_year = y.order_year - 1
+WHERE y.sold OR e.sold
 """
 
 ROLLING_REGIONS = f"""

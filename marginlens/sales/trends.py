@@ -53,26 +53,36 @@ def profit_bridge(orders: DataFrame) -> DataFrame:
 
     The volume effect is what the change in gross revenue would have earned on the earlier year's terms. The
     discount effect is what was saved, or given away on top, against the earlier year's rate of discount. The rest
-    is the cost of the goods. A year needs gross revenue in the one before it.
+    is the cost of the goods. Where a category starts or stops selling, the whole change is one of volume, so the
+    changes of each year after the first add up to the change in total profit.
     """
-    years = orders.groupBy("category", "order_year").agg(
-        total("gross_sales").alias("gross"), total("discount_amount").alias("given"), total("profit").alias("profit")
+    years = materialize(
+        orders.groupBy("category", "order_year").agg(
+            total("gross_sales").alias("gross"), total("discount_amount").alias("given"), total("profit").alias("profit")
+        )
+    )
+    first, last = years.agg(F.min("order_year"), F.max("order_year")).first()
+    amounts = ("gross", "given", "profit")
+    earlier = years.selectExpr("category", "order_year + 1 AS order_year", *[f"{a} AS earlier_{a}" for a in amounts])
+    paired = (
+        years.unionByName(earlier, allowMissingColumns=True)
+        .groupBy("category", "order_year")
+        .agg(*[or_zero(F.sum(name)).alias(name) for amount in amounts for name in (amount, f"earlier_{amount}")])
     )
-    earlier = F.lag(F.struct("order_year", "gross", "given", "profit"))
-    paired = years.withColumn("earlier", earlier.over(Window.partitionBy("category").orderBy("order_year")))
 
     def at_new_volume(amount: str) -> Column:
         # Gross revenue in cents keeps the product at two places.
-        return ratio(F.col("gross") * 100 * F.col("earlier")[amount], F.col("earlier.gross") * 100)
+        scaled = ratio(F.col("gross") * 100 * F.col(f"earlier_{amount}"), F.col("earlier_gross") * 100)
+        return F.coalesce(scaled, amount)
 
     return (
-        paired.where("earlier.order_year = order_year - 1 AND earlier.gross > 0")
+        paired.where((F.col("order_year") > first) & (F.col("order_year") <= last))
         .select(
             "category",
             "order_year",
             F.col("profit").alias("total_profit"),
-            money(F.col("profit") - F.col("earlier.profit")).alias("profit_change"),
-            money(at_new_volume("profit") - F.col("earlier.profit")).alias("volume_effect"),
+            money(F.col("profit") - F.col("earlier_profit")).alias("profit_change"),
+            money(at_new_volume("profit") - F.col("earlier_profit")).alias("volume_effect"),
             money(at_new_volume("given") - F.col("given")).alias("discount_effect"),
         )
         .withColumn("cost_effect", money(F.expr("profit_change - volume_effect - discount_effect")))

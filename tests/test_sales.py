@@ -42,7 +42,23 @@ def test_the_bridge_separates_volume_discount_and_cost(spark):
         {"order_date": "2023-06-01", "quantity": 1, "discount": "10", "sales": "90", "profit": "30"},
         {"order_date": "2024-06-01", "quantity": 2, "discount": "20", "sales": "160", "profit": "45"},
     ]
-    assert trends.profit_bridge(orders_of(spark, rows)).collect() == [("Books", 2024, 45, 15, 30, -20, 5)]
+    assert sorted(trends.profit_bridge(orders_of(spark, rows)).collect()) == [
+        ("Books", 2021, 0, -15, -15, 0, 0),
+        ("Books", 2023, 30, 30, 30, 0, 0),
+        ("Books", 2024, 45, 15, 30, -20, 5),
+    ]
+
+
+def test_the_bridge_adds_up_to_the_total_as_categories_start_stop_and_pause(spark):
+    profits = {"Stays": (10, 20, 25), "Stops": (500, None, None), "Starts": (None, 70, 60), None: (3, None, 8)}
+    rows = [
+        {"category": category, "order_date": f"{year}-06-01", "profit": profit}
+        for category, by_year in profits.items()
+        for year, profit in zip((2022, 2023, 2024), by_year)
+        if profit
+    ]
+    changes = trends.profit_bridge(orders_of(spark, rows)).groupBy("order_year").sum("profit_change")
+    assert dict(changes.collect()) == {2023: 90 - 513, 2024: 93 - 90}
 
 
 def test_a_difference_without_any_spread_is_not_called_significant(spark):
