@@ -97,7 +97,7 @@ def order_timeline(orders: DataFrame) -> DataFrame:
 def value_concentration(orders: DataFrame) -> DataFrame:
     """All customers by falling spending, with cumulative shares and an A, B or C class."""
     customers = orders.groupBy("customer_key").agg(F.sum("net_sales").alias("spending"))
-    walked = running_totals(customers, [], [F.desc("spending"), "customer_key"], ["spending"])
+    walked = running_totals(customers, [], [-F.col("spending"), "customer_key"], ["spending"])
     ahead = money("running_spending") - F.col("spending")
     classes = {name: ahead * 100 < money("overall_spending") * share for name, share in VALUE_CLASSES.items()}
     return walked.select(

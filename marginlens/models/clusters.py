@@ -1,16 +1,21 @@
 """Customer groups learned by k-means, to compare with the rule-based segments.
 
-A single k-means run can stall far from the best grouping, and restarts over all customers are costly. So the
-restarts run on a small importance sample (Bachem et al., 2018), and Lloyd's steps over all customers finish the job.
+A single k-means run can stall far from the best grouping, so several runs over all customers compete.
 """
 
 from __future__ import annotations
 
+from functools import partial
+from itertools import count
+
 import numpy as np
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginlens.customers.features import with_recency
+from marginlens.operators.concurrency import run_together
 from marginlens.operators.staging import materialize
 
 # The coordinates of a customer, before each is scaled to mean 0 and variance 1.
@@ -21,21 +26,22 @@ AXES = {
     "discount": "CAST(avg_discount_pct AS DOUBLE)",
 }
 
-SAMPLE_POINTS = 2_000
-RESTARTS = 12
-MAX_STEPS = 30
-# Stop once no more than this share of customers has a nearer centre than their own.
-SETTLED_SHARE = 0.01
+RESTARTS = 8
+# A run ends when no centre moves by more than this many standard deviations, however many steps that takes.
+SETTLED = 0.005
+UNLIMITED_STEPS = 2**31 - 1
 
 
 def cluster_customers(segments: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:
     """Each customer's ``cluster_id`` beside their segment. With few distinct points, each gets its own cluster."""
     coordinates = [F.expr(formula).alias(axis) for axis, formula in AXES.items()]
     points = _standardized(materialize(with_recency(segments).select("customer_key", "customer_segment", *coordinates)))
-    sample, weights = _importance_sample(points, seed)
-    if not len(sample):
+    distinct = materialize(points.groupBy(*AXES).count())
+    centres = np.array(sorted(distinct.drop("count").take(clusters + 1)))
+    if not len(centres):
         return points.select("customer_key", "customer_segment", F.lit(0).alias("cluster_id"))
-    centres = _refine(points, _best_start(sample, weights, min(clusters, len(sample)), seed))
+    if len(centres) > clusters:
+        centres = _best_centres(distinct, clusters, seed)
     return points.select("customer_key", "customer_segment", _nearest(centres).alias("cluster_id"))
 
 
@@ -51,60 +57,18 @@ def _standardized(points: DataFrame) -> DataFrame:
     )
 
 
-def _importance_sample(points: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct points by priority sampling, favouring the crowded and the far out, with unbiased weights."""
-    importance = F.col("count") * (1 + sum(F.col(axis) ** 2 for axis in AXES) / len(AXES))
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *[F.round(axis, 9) for axis in AXES]), 11) + 1) / 2.0**53
-    ranked = points.groupBy(*AXES).count().withColumns({"importance": importance, "priority": importance / uniform})
-    drawn = ranked.orderBy(F.desc("priority")).limit(SAMPLE_POINTS + 1).toArrow().to_pandas()
-    threshold = drawn["priority"].iloc[SAMPLE_POINTS] if len(drawn) > SAMPLE_POINTS else 0.0
-    drawn = drawn.head(SAMPLE_POINTS)
-    return drawn[list(AXES)].to_numpy(), (drawn["count"] * np.maximum(1, threshold / drawn["importance"])).to_numpy()
-
-
-def _best_start(sample: np.ndarray, weights: np.ndarray, clusters: int, seed: int) -> np.ndarray:
-    """The best of several weighted k-means++ runs. Every centre is the nearest one for some sampled point."""
-    random = np.random.default_rng(seed)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-    def run() -> np.ndarray:
-        centres = sample[[random.choice(len(sample), p=weights / weights.sum())]]
-        while len(centres) < clusters:
-            odds = weights * distances(centres).min(axis=1)
-            centres = np.vstack([centres, sample[random.choice(len(sample), p=odds / odds.sum())]])
-        nearest = distances(centres).argmin(axis=1)
-        for _ in range(MAX_STEPS):
-            shares = np.eye(clusters)[nearest] * weights[:, None]
-            means = shares.T @ sample / shares.sum(axis=0)[:, None]
-            following = distances(means).argmin(axis=1)
-            if len(np.unique(following)) < clusters:
-                break
-            centres, settled, nearest = means, (following == nearest).all(), following
-            if settled:
-                break
-        return centres
-
-    return min((run() for _ in range(RESTARTS)), key=lambda centres: weights @ distances(centres).min(axis=1))
-
-
-def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Lloyd's steps, one aggregation each, until the clusters of the returned centres have settled."""
-    previous = centres
-    for step in range(MAX_STEPS):
-        assigned = points.withColumns({"cluster": _nearest(centres), "was": _nearest(previous)})
-        summary = assigned.groupBy("cluster").agg(
-            F.count("*").alias("size"),
-            F.count_if(F.col("cluster") != F.col("was")).alias("moved"),
-            F.array(*map(F.avg, AXES)).alias("mean"),
-        )
-        groups = summary.collect()
-        moved_share = sum(group.moved for group in groups) / sum(group.size for group in groups)
-        if len(groups) < len(centres) or (step > 0 and moved_share <= SETTLED_SHARE):
-            break
-        previous, centres = centres, np.array([group.mean for group in sorted(groups)])
-    return previous
+def _best_centres(points: DataFrame, clusters: int, seed: int) -> np.ndarray:
+    """The centres of the best run over the counted points. A run that leaves a cluster empty does not count."""
+    features = VectorAssembler(inputCols=list(AXES), outputCol="features").transform(points).select("features", "count")
+
+    def run(run_seed: int) -> KMeansModel:
+        return KMeans(k=clusters, weightCol="count", tol=SETTLED, maxIter=UNLIMITED_STEPS, seed=run_seed).fit(features)
+
+    for first in count(seed, RESTARTS):
+        models = run_together(points.sparkSession, [partial(run, first + number) for number in range(RESTARTS)])
+        for model in sorted(models, key=lambda model: model.summary.trainingCost):
+            if np.count_nonzero(model.summary.clusterSizes) == clusters:
+                return np.array(sorted(map(tuple, model.clusterCenters())))
 
 
 def _nearest(centres: np.ndarray) -> Column:

@@ -109,7 +109,7 @@ def spend_budget(options: DataFrame, budget: Decimal, levels: Sequence[int]) ->
         .where("yield_in > yield_on")
         .withColumn("step_cost", F.col("cost") - below)
     )
-    taken = running_totals(steps, [], [F.desc("yield_in"), "customer_key", "level"], ["step_cost"])
+    taken = running_totals(steps, [], [-F.col("yield_in"), "customer_key", "level"], ["step_cost"])
     chosen = (
         taken.where(F.col("running_step_cost") <= budget)
         .groupBy("customer_key")

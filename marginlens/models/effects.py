@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginlens.operators import matrices
-from marginlens.operators.joins import join_labels, look_up
-from marginlens.operators.staging import materialize, stage
+from marginlens.operators.joins import look_up
+from marginlens.operators.matrices import conjugate_gradients, gram_times
+from marginlens.operators.running import running_totals
+from marginlens.operators.staging import Scratch
 
 OUTCOMES = ("quantity", "net_sales", "profit")
 MEASURES = ("discount_pct", *OUTCOMES)
@@ -22,8 +23,8 @@ MONTH = ("order_month_year",)
 
 # A variance below this share of what it started as is rounding noise.
 NEGLIGIBLE = 1e-11
-SWEEP_TOLERANCE = 1e-9
-MAX_SWEEPS = 1_000
+# The terms are fitted until they could explain no more than this share of the discount's variance.
+TOLERANCE = 1e-20
 
 
 def quantity_response(orders: DataFrame, min_orders: int = 30) -> DataFrame:
@@ -52,23 +53,24 @@ def adjusted_effect(orders: DataFrame) -> DataFrame:
     By the Frisch-Waugh-Lovell theorem, the adjusted slope is that on the part of the discount which those terms
     leave unexplained. A slope is null if nothing is left.
     """
-    rows = materialize(orders.select("customer_key", *ITEM, *MONTH, *[F.col(c).cast("double") for c in MEASURES]))
-    overall = rows.agg(
-        F.count("*").alias("orders"),
-        (F.min("discount_pct") < F.max("discount_pct")).alias("varies"),
-        F.var_pop("discount_pct").alias("variance"),
-        F.struct(*[F.avg(column).alias(column) for column in MEASURES]).alias("means"),
-        F.array(*[F.covar_pop("discount_pct", outcome) for outcome in OUTCOMES]).alias("covariances"),
-    ).first()
-
-    raw = adjusted = [None] * len(OUTCOMES)
-    if overall.varies:
-        raw = [covariance / overall.variance for covariance in overall.covariances]
-        centred = rows.withColumns({column: F.col(column) - overall.means[column] for column in MEASURES})
-        terms = _numbered_terms(rows)
-        products = _swept_products(centred) if terms is None else _solved_products(centred, terms)
-        if products[0] > NEGLIGIBLE * overall.variance * overall.orders:
-            adjusted = list(products[1:] / products[0])
+    with Scratch(orders.sparkSession, "effects") as scratch:
+        rows = scratch.stage(orders.select("customer_key", *ITEM, *MONTH, *[F.col(c).cast("double") for c in MEASURES]))
+        overall = rows.agg(
+            F.count("*").alias("orders"),
+            (F.min("discount_pct") < F.max("discount_pct")).alias("varies"),
+            F.var_pop("discount_pct").alias("variance"),
+            F.struct(*[F.avg(column).alias(column) for column in MEASURES]).alias("means"),
+            F.array(*[F.covar_pop("discount_pct", outcome) for outcome in OUTCOMES]).alias("covariances"),
+        ).first()
+
+        raw = adjusted = [None] * len(OUTCOMES)
+        if overall.varies:
+            raw = [covariance / overall.variance for covariance in overall.covariances]
+            centred = rows.withColumns({column: F.col(column) - overall.means[column] for column in MEASURES})
+            spread = overall.variance * overall.orders
+            products = _unexplained_products(_cells(centred, scratch), TOLERANCE * spread, scratch)
+            if products[0] > NEGLIGIBLE * spread:
+                adjusted = list(products[1:] / products[0])
     result = {
         "outcome": list(OUTCOMES),
         "total_orders": [overall.orders] * len(OUTCOMES),
@@ -78,74 +80,54 @@ def adjusted_effect(orders: DataFrame) -> DataFrame:
     return orders.sparkSession.createDataFrame(pa.table(result))
 
 
-def _numbered_terms(rows: DataFrame) -> Mapping[tuple[str, ...], pa.Table] | None:
-    """The sub-categories and months with consecutive numbers, or None if a dense matrix cannot hold them."""
-    terms, taken = {}, len(MEASURES)
-    for key in (ITEM, MONTH):
-        values = rows.select(*key).distinct().limit(matrices.DENSE_LIMIT).toArrow()
-        terms[key] = values.append_column(f"{key[0]}_term", pa.array(range(taken, taken + len(values)), pa.int32()))
-        taken += len(values)
-    return terms if taken <= matrices.DENSE_LIMIT else None
+def _cells(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """Per customer, item and month: ``orders``, and sums of each measure's deviation from the customer's mean.
+
+    ``times_<measure>`` sums the products of those deviations with the discount. A customer's own term explains a
+    single order completely, so such customers have no cell.
+    """
+    sums = rows.groupBy("customer_key", *ITEM, *MONTH).agg(
+        F.count("*").cast("double").alias("orders"),
+        *[F.sum(name).alias(f"sum_{name}") for name in MEASURES],
+        *[F.sum(F.col(name) * F.col("discount_pct")).alias(f"times_{name}") for name in MEASURES],
+    )
+    own = Window.partitionBy("customer_key")
+    deviations = {"own_orders": F.sum("orders").over(own)}
+    for name in MEASURES:
+        mean = F.sum(f"sum_{name}").over(own) / deviations["own_orders"]
+        deviations[name] = F.col(f"sum_{name}") - mean * F.col("orders")
+        deviations[f"times_{name}"] = F.col(f"times_{name}") - mean * F.col("sum_discount_pct")
+    return scratch.stage(sums.withColumns(deviations).where("own_orders > 1").drop(*[f"sum_{m}" for m in MEASURES]))
 
 
-def _solved_products(rows: DataFrame, terms: Mapping[tuple[str, ...], pa.Table]) -> np.ndarray:
-    """The products of the unexplained discount with each of :data:`MEASURES`, from the normal equations.
+def _unexplained_products(cells: DataFrame, tolerance: float, scratch: Scratch) -> np.ndarray:
+    """The products of the unexplained discount with each of :data:`MEASURES`.
 
-    An order is a vector of its measures and two indicators. Customer terms never enter the equations: taking
-    each customer's mean vector off is the same as subtracting one outer product per customer.
+    The customers' terms are gone with their means. Those of items and months solve normal equations whose matrix is
+    one outer product per item and month, less one per customer. Each step of the solver is one pass over those rows.
     """
-    size = len(MEASURES) + sum(map(len, terms.values()))
-    # The terms are within the dense limit, and so small enough to broadcast.
-    for key, numbers in terms.items():
-        rows = join_labels(rows, F.broadcast(rows.sparkSession.createDataFrame(numbers)), key)
-    measure_indices = F.lit(list(range(len(MEASURES))))
-    term_indices = F.array(*[f"{key[0]}_term" for key in terms])
-    orders = rows.select(
-        F.concat(measure_indices, term_indices).alias("indices"),
-        F.array(*MEASURES, *[F.lit(1.0) for _ in terms]).alias("values"),
+    terms = F.array(F.to_json(F.struct(*ITEM)), F.to_json(F.struct(*MONTH)))
+    by_term = cells.withColumn("term", F.explode(terms))
+    sums = by_term.groupBy("term").agg(*[F.sum(name).alias(name) for name in ("orders", *MEASURES)])
+    numbered = scratch.stage(running_totals(sums, [], ["term"], []).withColumn("index", F.col("position") - 1))
+    indexed = look_up(by_term, numbered.select("term", "index"), ["term"])
+
+    item_months = (
+        indexed.groupBy(*ITEM, *MONTH)
+        .agg(F.collect_set("index").alias("indices"), (F.sum("orders") / 2).alias("weight"))
+        .select("indices", F.lit([1.0, 1.0]).alias("values"), "weight")
     )
-    # Counted per term first, a customer's vector has at most ``size`` entries. Each order is in one term per kind.
-    sums = (
-        rows.withColumn("term", F.explode(term_indices))
-        .groupBy("customer_key", "term")
-        .agg(F.count("*").cast("double").alias("orders"), *[F.sum(name).alias(name) for name in MEASURES])
-        .groupBy("customer_key")
-        .agg(
-            F.collect_list(F.struct("term", "orders")).alias("terms"),
-            *[(F.sum(name) / len(terms)).alias(name) for name in ("orders", *MEASURES)],
-        )
+    customers = (
+        indexed.groupBy("customer_key", "own_orders", "index")
+        .agg(F.sum("orders").alias("orders"))
+        .groupBy("customer_key", "own_orders")
+        .agg(F.collect_list(F.struct("index", "orders")).alias("terms"))
+        .selectExpr("terms.index AS indices", "terms.orders AS values", "-1 / own_orders AS weight")
     )
-    summed_values = F.concat(F.array(*MEASURES), "terms.orders")
-    customers = sums.select(
-        F.concat(measure_indices, "terms.term").alias("indices"),
-        F.transform(summed_values, lambda value: value / F.sqrt("orders")).alias("values"),
-    )
-    raw = matrices.gram_matrix(orders, size)
-    within = raw - matrices.gram_matrix(customers, size)
-
-    split = len(MEASURES)
-    scale = 1 / np.sqrt(np.diag(raw)[split:])
-    strengths, directions = np.linalg.eigh(within[split:, split:] * np.outer(scale, scale))
-    determined = strengths > NEGLIGIBLE
-    along = directions[:, determined].T @ (within[split:, :split] * scale[:, None])
-    return within[0, :split] - (along[:, 0] / strengths[determined]) @ along
-
-
-def _swept_products(rows: DataFrame) -> np.ndarray:
-    """The same products for any number of terms: take group means off the discount in turn, until none is left."""
-
-    def without_means(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
-        means = rows.groupBy(*key).agg(F.avg("rest").alias("mean"))
-        swept = {"rest": F.col("rest") - F.col("mean"), "moved": F.greatest("moved", F.abs("mean"))}
-        return materialize(look_up(rows, stage(means), key).withColumns(swept).drop("mean"))
-
-    rows = rows.withColumn("rest", F.col("discount_pct"))
-    sums = [F.sum(F.col("rest") * F.col(column)) for column in ("rest", *OUTCOMES)]
-    for _ in range(MAX_SWEEPS):
-        rows = rows.withColumn("moved", F.lit(0.0))
-        for key in (ITEM, MONTH, ("customer_key",)):
-            rows = without_means(rows, key)
-        moved, *products = rows.agg(F.max("moved"), *sums).first()
-        if moved < SWEEP_TOLERANCE:
-            return np.array(products)
-    raise RuntimeError(f"The adjusted discount effect did not settle within {MAX_SWEEPS} sweeps")
+    vectors = scratch.stage(item_months.unionByName(customers))
+
+    totals = numbered.select("index", "orders", *MEASURES).toArrow().sort_by("index")
+    orders, *targets = (totals[name].to_numpy() for name in ("orders", *MEASURES))
+    coefficients = conjugate_gradients(partial(gram_times, vectors), targets[0], orders, tolerance)
+    within_customers = cells.agg(*[F.coalesce(F.sum(f"times_{name}"), F.lit(0.0)) for name in MEASURES]).first()
+    return np.array(within_customers) - np.array(targets) @ coefficients

@@ -1,16 +1,20 @@
 """Telling apart the people who share a name.
 
 People mostly order from home, pay in one way and stay with some categories, but they also travel and move. So the
-orders of a name are grouped by city, and each city is weighed against the name's busiest one: the same person, or
-another? What is left is weighed again against the busiest of the rest.
+orders of a name are grouped by city, and each city is weighed against the busiest cities that resemble it: the same
+person, or another? It joins the likeliest of them, and a person is all cities joined in that way. The work is linear
+in the cities, however many people share a name.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginlens.functions.names import folded
+from marginlens.operators.components import connected_components
 from marginlens.operators.joins import look_up, restrict
 from marginlens.operators.staging import materialize
 
@@ -25,8 +29,8 @@ SAME_REGION = 0.5
 # Against it, for each order beyond the first from a city whose period overlaps the other's: nobody has two homes.
 PARALLEL_ORDER = -1.5
 
-# So many people per name gather further cities. Beyond that, as under a guest account, each city is a person.
-GATHERING_PEOPLE = 3
+# A city meets the name's busiest city for every combination of these traits that it has.
+TRAITS = ("region", *(f"usual_{habit}" for habit in HABITS))
 
 
 def split_names(orders: DataFrame) -> DataFrame:
@@ -95,16 +99,30 @@ def _places(orders: DataFrame, everyone: DataFrame) -> DataFrame:
 def _people_of_places(places: DataFrame) -> DataFrame:
     """Number the people of each name. The windows hold one row per city of a name, never its orders."""
     of_name = Window.partitionBy("customer_key")
-    busiest_first = of_name.orderBy(F.desc("orders"), "first", "city")
-    places = places.withColumns({"place": F.row_number().over(busiest_first), "home_place": F.lit(None).cast("int")})
-    for _ in range(GATHERING_PEOPLE):
-        unclaimed = F.col("home_place").isNull()
-        profile = F.when(unclaimed, F.struct("place", "orders", "first", "last", "region", *HABITS))
-        places = places.withColumn("home", F.first(profile, ignorenulls=True).over(busiest_first))
-        belongs = (F.col("place") == F.col("home.place")) | (_log_odds_of_same_person() > 0)
-        places = places.withColumn("home_place", F.coalesce("home_place", F.when(belongs, F.col("home.place"))))
+    place = F.row_number().over(of_name.orderBy(F.desc("orders"), "first", "city"))
+    places = materialize(places.withColumns({"place": place, **{f"usual_{habit}": _usual(habit) for habit in HABITS}}))
+
+    profile = F.struct("place", "orders", "first", "last", "region", *HABITS)
+    busiest_alike = [
+        F.first(profile).over(Window.partitionBy("customer_key", *traits).orderBy("place"))
+        for size in range(len(TRAITS) + 1)
+        for traits in combinations(TRAITS, size)
+    ]
+    likeliest = F.max_by("home.place", F.struct("odds", -F.col("home.place")))
+    links = (
+        places.repartition("customer_key")
+        .withColumn("homes", F.array(*busiest_alike))
+        .withColumn("home", F.explode("homes"))
+        .withColumn("odds", _log_odds_of_same_person())
+        .where("home.place < place AND odds > 0")
+        .groupBy("customer_key", "place")
+        .agg(F.struct("customer_key", likeliest.alias("place")).alias("a"))
+        .select("a", F.struct("customer_key", "place").alias("b"))
+    )
+    homes = connected_components(links).select("node.*", F.col("root.place").alias("home_place"))
     return (
-        places.withColumn("home_place", F.coalesce("home_place", "place"))
+        places.join(homes, ["customer_key", "place"], "left")
+        .withColumn("home_place", F.coalesce("home_place", "place"))
         .withColumn("person_number", F.dense_rank().over(of_name.orderBy("home_place")))
         .select(
             "customer_key",
@@ -116,6 +134,12 @@ def _people_of_places(places: DataFrame) -> DataFrame:
     )
 
 
+def _usual(habit: str) -> Column:
+    """The value of a habit with the most orders in a city."""
+    counted = F.arrays_zip(F.map_values(habit)["orders"].alias("orders"), F.map_keys(habit).alias("value"))
+    return F.array_max(counted)["value"]
+
+
 def _log_odds_of_same_person() -> Column:
     """How much better the person of ``home`` explains a city's orders than a stranger would."""
     orders = F.col("orders")

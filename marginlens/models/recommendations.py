@@ -1,95 +1,73 @@
-"""Sub-categories to offer each customer, from what customers with the same purchases also bought."""
+"""Sub-categories to offer each customer, from what customers with the same purchases also bought.
+
+The model is a sparse table: for each item, the companions that occur with it in some basket, best first. An offer's
+score is its highest affinity to an item that the customer has. So a customer with ``n`` items can find their best
+three new ones among the first ``n + 3`` companions of each, however many items there are.
+"""
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginlens.operators import matrices
+from marginlens.operators.joins import look_up
 from marginlens.operators.running import running_totals
-from marginlens.operators.staging import materialize
+from marginlens.operators.staging import stage
 from marginlens.orders.cleaning import latest_order_date
 
 # An item with fewer buyers than this mostly points to what is popular.
 PRIOR_BUYERS = 20
+# A large basket, such as a guest account's, is worked through in parts of this many items, by different tasks.
+ITEMS_PER_PART = 32
 
 
 def recommend(orders: DataFrame, offers: int = 3, held_out_days: int = 180) -> DataFrame:
     """The best ``offers`` among the sub-categories that a customer has not bought, from all but the last days.
 
-    Every item that a customer has votes for the items that its other buyers have. A basket's votes add up to
-    one per item, so resellers and guest accounts, who buy everything, do not drown the rest. The votes cover the
-    most bought items that a dense matrix can hold; any others follow them by popularity.
+    Items that no basket shares with the customer's have no affinity. Of equal scores the more popular item wins.
     """
     period = [F.min("order_date").alias("since"), F.max("order_date").alias("order_date")]
-    firsts = materialize(orders.groupBy("customer_key", "sub_category").agg(*period))
-    known = F.datediff(latest_order_date(firsts), "since") >= held_out_days
-    bought = firsts.where(known & F.isnotnull("sub_category")).select("customer_key", "sub_category")
-    popularity = bought.groupBy("sub_category").agg(F.count("*").alias("buyers"))
-    by_popularity = [F.desc("buyers"), "sub_category"]
-    popular = popularity.orderBy(*by_popularity).limit(matrices.DENSE_LIMIT + 1).toArrow()
-
-    items = popular.slice(0, matrices.DENSE_LIMIT)
-    chosen = _offers_by_votes(bought, items, offers)
-    if len(popular) > len(items):
-        ranked = running_totals(popularity, [], by_popularity, [])
-        chosen = _filled_by_popularity(materialize(chosen), bought, ranked, len(items), offers)
-    return chosen
-
-
-def _offers_by_votes(bought: DataFrame, items: pa.Table, offers: int) -> DataFrame:
-    spark, size = bought.sparkSession, len(items)
-    names = items["sub_category"].combine_chunks()
-    numbers = spark.createDataFrame(pa.table({"sub_category": names, "item": np.arange(size, dtype=np.int32)}))
-    # The dense limit bounds the numbered items, and with them the broadcasts and every basket.
-    numbered = bought.join(F.broadcast(numbers), "sub_category", "left")
-    baskets = materialize(numbered.groupBy("customer_key").agg(F.collect_list("item").alias("indices")))
-    length = F.size("indices")
-    weighted = baskets.where(length > 1).withColumn("values", F.array_repeat(1 / F.sqrt(length - 1), length))
-    together = matrices.gram_matrix(weighted, size)
-    np.fill_diagonal(together, 0)
-    buyers = items["buyers"].to_numpy()
-    prior = buyers / max(buyers.sum(), 1)
-    votes = (together + PRIOR_BUYERS * prior) / (together.sum(axis=1, keepdims=True) + PRIOR_BUYERS)
-    model = spark.sparkContext.broadcast((votes, names))
-    block_rows = matrices.ROWS_PER_BLOCK
-
-    def choose(batches):
-        votes, names = model.value
-        for batch in batches:
-            for start in range(0, batch.num_rows, block_rows):
-                keys, indices = batch.slice(start, block_rows).columns
-                has = np.zeros((len(keys), size))
-                owners = np.repeat(np.arange(len(keys)), indices.value_lengths().to_numpy())
-                has[owners, indices.flatten().to_numpy()] = 1
-                scores = np.where(has > 0, -1.0, has @ votes)
-                for rank in range(1, offers + 1):
-                    # Of equal scores the first, and so the more popular, wins.
-                    best = scores.argmax(axis=1)
-                    left = scores[np.arange(len(keys)), best] >= 0
-                    scores[np.arange(len(keys)), best] = -1
-                    columns = [keys, np.full(len(keys), rank, dtype=np.int32), names.take(best)]
-                    yield pa.record_batch(columns, ["customer_key", "offer_rank", "sub_category"]).filter(left)
-
-    return baskets.mapInArrow(choose, "customer_key string, offer_rank int, sub_category string")
-
-
-def _filled_by_popularity(
-    chosen: DataFrame, bought: DataFrame, ranked: DataFrame, covered: int, offers: int
-) -> DataFrame:
-    """Top up customers who have nearly all ``covered`` items. They need look only as far as they have bought."""
-    counts = bought.groupBy("customer_key").agg(F.count("*").alias("items"))
-    given = chosen.groupBy("customer_key").agg(F.count("*").alias("given"))
-    short = counts.join(given, "customer_key", "left").fillna({"given": 0}).where(F.col("given") < offers)
-    candidates = short.withColumn("position", F.explode(F.sequence(F.lit(covered + 1), F.col("items") + offers)))
-    place = F.row_number().over(Window.partitionBy("customer_key").orderBy("position"))
-    further = (
-        candidates.join(ranked, "position")
-        .join(bought, ["customer_key", "sub_category"], "left_anti")
-        .withColumn("place", place)
-        .where(F.col("place") <= offers)
-        .select("customer_key", (F.col("given") + F.col("place")).cast("int").alias("offer_rank"), "sub_category")
-    )
-    return chosen.union(further.where(F.col("offer_rank") <= offers))
+    firsts = stage(orders.groupBy("customer_key", F.col("sub_category").alias("item")).agg(*period))
+    bought = firsts.where((F.datediff(latest_order_date(firsts), "since") >= held_out_days) & F.isnotnull("item"))
+    buyers = bought.groupBy(F.col("item").alias("offer")).agg(F.count("*").alias("buyers"))
+    popular = stage(running_totals(buyers, [], [-F.col("buyers"), "offer"], ["buyers"]))
+    holdings = _holdings(stage(bought.groupBy("customer_key").agg(F.collect_list("item").alias("basket"))))
+
+    # The best sellers are the companions of the null item, which every customer has.
+    best_sellers = popular.select("offer", "position", F.col("position").alias("place"), F.lit(0.0).alias("affinity"))
+    companions = stage(_companions(holdings, popular).unionByName(best_sellers, allowMissingColumns=True))
+    sources = F.when(F.col("item") == F.col("basket")[0], F.array("item", F.lit(None))).otherwise(F.array("item"))
+    wanted = holdings.select("customer_key", F.size("basket").alias("size"), F.explode(sources).alias("item"))
+    wanted = wanted.withColumn("place", F.explode(F.sequence(F.lit(1).cast("long"), F.col("size") + offers)))
+    candidates = look_up(wanted, companions, ["item", "place"]).select("customer_key", "offer", "position", "affinity")
+
+    owned = bought.select("customer_key", F.col("item").alias("offer"), F.lit(math.inf).alias("affinity"))
+    scored = candidates.unionByName(owned, allowMissingColumns=True).groupBy("customer_key", "offer")
+    scored = scored.agg(F.max("affinity").alias("score"), F.max("position").alias("position"))
+    rank = F.row_number().over(Window.partitionBy("customer_key").orderBy(F.desc("score"), "position"))
+    ranked = scored.where(F.col("score") < math.inf).withColumn("offer_rank", rank)
+    return ranked.where(F.col("offer_rank") <= offers).selectExpr("customer_key", "offer_rank", "offer AS sub_category")
+
+
+def _holdings(baskets: DataFrame) -> DataFrame:
+    """A row for each ``item`` of each ``basket``."""
+    first = F.explode(F.sequence(F.lit(1), F.size("basket"), F.lit(ITEMS_PER_PART)))
+    parts = baskets.withColumn("first", first).repartition("customer_key", "first")
+    return parts.withColumn("item", F.explode(F.slice("basket", F.col("first"), ITEMS_PER_PART))).drop("first")
+
+
+def _companions(holdings: DataFrame, popular: DataFrame) -> DataFrame:
+    """Each ``offer`` bought with an ``item``: its smoothed share of that item's company, and its ``place`` by that.
+
+    A basket weighs one for each of its items, so resellers and guest accounts, who buy everything, do not drown
+    the rest.
+    """
+    company = holdings.withColumn("offer", F.explode("basket")).where("offer <> item")
+    together = company.groupBy("item", "offer").agg(F.sum(1 / (F.size("basket") - 1)).alias("together"))
+    of_item = Window.partitionBy("item")
+    prior = PRIOR_BUYERS * F.col("buyers") / F.col("overall_buyers")
+    affinity = (F.col("together") + prior) / (F.sum("together").over(of_item) + PRIOR_BUYERS)
+    weighed = look_up(together, popular, ["offer"]).select("item", "offer", "position", affinity.alias("affinity"))
+    return weighed.withColumn("place", F.row_number().over(of_item.orderBy(F.desc("affinity"), "position")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,7 +58,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table, held in memory, stays within :data:`BROADCAST_SETTING`. Runs a job over it."""
     row_bytes = sum((_field_bytes(F.col(field.name), field.dataType) for field in table.schema), F.lit(ROW_BYTES))
     size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return size <= int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return size <= broadcast_limit(table.sparkSession)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def _hot_values(rows: DataFrame, value: Column) -> list:

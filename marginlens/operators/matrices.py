@@ -1,40 +1,58 @@
-"""Sums of outer products over many sparse rows, for models with few dimensions."""
+"""Linear systems whose matrix exists only as a table of sparse rows."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The largest side of a dense matrix that a task, or the application, is asked to hold: 32 MB of doubles.
-DENSE_LIMIT = 2_048
-ROWS_PER_BLOCK = 1_024
+from marginlens.operators.joins import BROADCAST_SETTING, broadcast_limit
 
 
-def gram_matrix(vectors: DataFrame, size: int) -> np.ndarray:
-    """The sum of ``v v^T`` over rows of ``indices`` and ``values``; repeated indices add up.
+def gram_times(vectors: DataFrame, factors: np.ndarray) -> np.ndarray:
+    """The sum of ``weight * v * (v . factors)`` over rows of ``indices`` and ``values``; repeated indices add up.
 
-    Each task multiplies its rows block by block, and only matrices are shuffled. No pairs are formed.
+    That is the product of their Gram matrix with a vector, in one pass and without forming the matrix.
     """
-    if size > DENSE_LIMIT:
-        raise ValueError(f"A dense matrix of side {size} exceeds the limit of {DENSE_LIMIT}")
+    spark = vectors.sparkSession
+    if factors.nbytes > broadcast_limit(spark):
+        raise ValueError(f"{len(factors)} coefficients do not fit a broadcast; raise {BROADCAST_SETTING}")
+    shared = spark.sparkContext.broadcast(factors)
 
     def multiply(batches):
-        gram = np.zeros((size, size))
+        product = np.zeros(len(shared.value))
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_PER_BLOCK):
-                indices, values = batch.slice(start, ROWS_PER_BLOCK).columns
-                used, columns = np.unique(indices.flatten().to_numpy(), return_inverse=True)
-                rows = np.repeat(np.arange(len(indices)), indices.value_lengths().to_numpy())
-                block = np.zeros((len(indices), len(used)))
-                np.add.at(block, (rows, columns), values.flatten().to_numpy())
-                gram[np.ix_(used, used)] += block.T @ block
-        cells = np.flatnonzero(gram)
-        yield pa.record_batch({"cell": cells, "value": gram.ravel()[cells]})
-
-    partial = vectors.select("indices", "values").mapInArrow(multiply, "cell long, value double")
-    summed = partial.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    gram = np.zeros(size * size)
-    gram[summed["cell"].to_numpy()] = summed["value"].to_numpy()
-    return gram.reshape(size, size)
+            indices, values = (batch[name].flatten().to_numpy() for name in ("indices", "values"))
+            rows = np.repeat(np.arange(batch.num_rows), batch["indices"].value_lengths().to_numpy())
+            along = np.bincount(rows, values * shared.value[indices], batch.num_rows) * batch["weight"].to_numpy()
+            np.add.at(product, indices, values * along[rows])
+        used = np.flatnonzero(product)
+        yield pa.record_batch({"index": used, "value": product[used]})
+
+    partial = vectors.select("indices", "values", "weight").mapInArrow(multiply, "index long, value double")
+    summed = partial.groupBy("index").agg(F.sum("value").alias("value")).toArrow()
+    shared.unpersist()
+    return np.bincount(summed["index"].to_numpy(), summed["value"].to_numpy(), len(factors)).astype(float)
+
+
+def conjugate_gradients(
+    times: Callable[[np.ndarray], np.ndarray], target: np.ndarray, scales: np.ndarray, tolerance: float
+) -> np.ndarray:
+    """A solution of ``times(x) = target`` for a positive semi-definite matrix with a diagonal of about ``scales``.
+
+    Runs until the squared residual, divided by those scales, is within ``tolerance``.
+    """
+    solution, residual, direction = np.zeros(len(target)), target, target / scales
+    error = residual @ direction
+    while error > tolerance:
+        product = times(direction)
+        if (curvature := direction @ product) <= 0:
+            # What is left is rounding noise, in directions that the matrix does not determine.
+            break
+        solution, residual = solution + error / curvature * direction, residual - error / curvature * product
+        earlier, error = error, residual @ (residual / scales)
+        direction = residual / scales + error / earlier * direction
+    return solution

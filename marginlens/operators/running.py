@@ -6,10 +6,14 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marginlens.functions.money import money
 from marginlens.operators.joins import join_labels
-from marginlens.operators.staging import materialize
+from marginlens.operators.staging import stage
+
+# The cuts between slices are taken from a sample of about this many rows per slice.
+SAMPLED_ROWS = 40
 
 
 def running_totals(
@@ -19,65 +23,91 @@ def running_totals(
     sums: Sequence[str],
     previous: Sequence[str] = (),
 ) -> DataFrame:
-    """Walk through each group in ``order_by`` order, which must be total within a group.
+    """Walk through each group in rising order of ``order_by``, which must be total within a group.
 
     Adds ``position`` (from 1), ``running_<c>`` and ``overall_<c>`` for each non-null column in ``sums``,
-    and ``previous_<c>`` for each column in ``previous``.
+    and ``previous_<c>`` for each column in ``previous``. Negate a number to have it fall.
 
-    A plain window would send a whole group to one task. Here the rows are cut into even ranges, each
-    range is walked on its own, and the groups that cross a cut receive what the other ranges hold.
+    A plain window would send a whole group to one task. Here one shuffle deals the rows into even slices of the
+    order, each slice is walked on its own, and the groups that cross a cut receive what the other slices hold.
     """
+    rows = stage(rows)
+    key = F.struct(_numbered(F.lit(0), *group_by).alias("group"), _numbered(*order_by).alias("order"))
+    cuts, slices = _cut_points(rows, key)
+    sliced = rows.withColumn("_key", key).withColumn("_slice", _cuts_reached(cuts, slices - 1, F.col("_key")))
+
     in_slice = Window.partitionBy("_slice", *group_by).orderBy(*order_by)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     throughout = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    walked = materialize(
-        rows.repartitionByRange(*group_by, *order_by)
-        .withColumn("_slice", F.spark_partition_id())
-        .select(
-            "*",
-            F.row_number().over(in_slice).cast("long").alias("position"),
-            F.lead(F.lit(False), default=True).over(in_slice).alias("_closes_group"),
-            *[F.sum(c).over(so_far).alias(f"running_{c}") for c in sums],
-            *[F.sum(c).over(throughout).alias(f"overall_{c}") for c in sums],
-            *[F.lag(c).over(in_slice).alias(f"previous_{c}") for c in previous],
-        )
+    dealt = sliced.drop("_key").repartitionById(slices, "_slice")
+    walked = dealt.select(
+        "*",
+        F.row_number().over(in_slice).cast("long").alias("position"),
+        *[F.sum(c).over(so_far).alias(f"running_{c}") for c in sums],
+        *[F.sum(c).over(throughout).alias(f"overall_{c}") for c in sums],
+        *[F.lag(c).over(in_slice).alias(f"previous_{c}") for c in previous],
     )
 
-    # At most two rows per partition, whatever the size of the data.
-    carried = F.broadcast(_carried_across_slices(walked, group_by, sums, previous))
+    # At most two rows per slice, whatever the size of the data.
+    carried = F.broadcast(_carried_across_slices(sliced, cuts, group_by, sums, previous))
     updates = {"position": F.col("position") + F.coalesce("_carry.position", F.lit(0))}
     for c in sums:
         updates[f"running_{c}"] = F.col(f"running_{c}") + F.coalesce(f"_carry.running_{c}", F.lit(0))
         updates[f"overall_{c}"] = F.coalesce(f"_carry.overall_{c}", f"overall_{c}")
     for c in previous:
-        updates[f"previous_{c}"] = F.when(F.col("position") == 1, F.col(f"_carry.{c}")).otherwise(
+        updates[f"previous_{c}"] = F.when(F.col("position") == 1, F.col(f"_carry.previous_{c}")).otherwise(
             F.col(f"previous_{c}")
         )
     joined = join_labels(walked, carried, ["_slice", *group_by], "left")
-    return joined.withColumns(updates).drop("_slice", "_closes_group", "_carry")
+    return joined.withColumns(updates).drop("_slice", "_carry")
+
+
+def _numbered(*values: Column | str) -> Column:
+    return F.struct(*[(F.col(v) if isinstance(v, str) else v).alias(f"_{n}") for n, v in enumerate(values)])
+
+
+def _cut_points(rows: DataFrame, key: Column) -> tuple[Column, int]:
+    """A constant, sorted array of keys that cut the rows into even slices, at most one per shuffle partition."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = min(1.0, partitions * SAMPLED_ROWS / max(rows.count(), 1))
+    in_order = F.transform(F.sort_array(F.collect_list(key)), lambda sampled: F.to_json(sampled))
+    sample = rows.sample(share, seed=0).agg(in_order).first()[0]
+    slices = max(1, min(partitions, len(sample) * 2 // SAMPLED_ROWS))
+    cuts = ",".join(sample[len(sample) * cut // slices] for cut in range(1, slices))
+    kind = T.ArrayType(rows.select(key).schema[0].dataType)
+    return F.sort_array(F.from_json(F.lit(f"[{cuts}]"), kind)), slices
+
+
+def _cuts_reached(cuts: Column, count: int, key: Column) -> Column:
+    """How many of the sorted cuts are at most the key, by binary search."""
+    steps = F.lit([2**bit for bit in reversed(range(count.bit_length()))]).cast("array<int>")
+    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(cuts, n + step - 1) <= key, n + step).otherwise(n))
 
 
 def _carried_across_slices(
-    walked: DataFrame, group_by: Sequence[str], sums: Sequence[str], previous: Sequence[str]
+    sliced: DataFrame, cuts: Column, group_by: Sequence[str], sums: Sequence[str], previous: Sequence[str]
 ) -> DataFrame:
-    """What other slices add to the first and the last group of each slice; no other group crosses a cut."""
-    closing = F.struct(*group_by, "position", *[f"running_{c}" for c in sums], *previous)
-    edges = (
-        walked.where("_closes_group")
-        .groupBy("_slice")
-        .agg(F.array_distinct(F.array(F.min(closing), F.max(closing))).alias("edges"))
-        .select("_slice", F.inline("edges"))
+    """What other slices add to the groups of the two cuts around each slice; no other group crosses a cut."""
+    below, above = (F.get(cuts, F.col("_slice") + side)["group"] == F.col("_key.group") for side in (-1, 0))
+    parts = (
+        sliced.where(below | above)
+        .groupBy("_slice", *group_by)
+        .agg(
+            F.count("*").alias("_rows"),
+            *[F.sum(c).alias(f"_sum_{c}") for c in sums],
+            *[F.max_by(c, "_key").alias(f"_last_{c}") for c in previous],
+        )
     )
     slices = Window.partitionBy(*group_by).orderBy("_slice")
     earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
     everywhere = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carry = F.struct(
-        F.sum("position").over(earlier).alias("position"),
-        *[F.sum(f"running_{c}").over(earlier).alias(f"running_{c}") for c in sums],
-        *[F.sum(f"running_{c}").over(everywhere).alias(f"overall_{c}") for c in sums],
-        *[F.lag(c).over(slices).alias(c) for c in previous],
+        F.sum("_rows").over(earlier).alias("position"),
+        *[F.sum(f"_sum_{c}").over(earlier).alias(f"running_{c}") for c in sums],
+        *[F.sum(f"_sum_{c}").over(everywhere).alias(f"overall_{c}") for c in sums],
+        *[F.lag(f"_last_{c}").over(slices).alias(f"previous_{c}") for c in previous],
     )
-    return edges.select("_slice", *group_by, carry.alias("_carry"))
+    return parts.select("_slice", *group_by, carry.alias("_carry"))
 
 
 def exact_percentiles(

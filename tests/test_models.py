@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from marginlens.customers.segments import segment_customers
 from marginlens.models import clusters, discount_plan, effects, forecast, namesakes, queries, recommendations, retention
 from marginlens.models.margins import backtest_margins
-from marginlens.operators import matrices
 from marginlens.orders.queries import read_orders
 from marginlens.sales.sql import CATEGORY_GROWTH
 from tests.builders import orders_of
@@ -33,30 +32,30 @@ def by_customer(rows) -> pd.DataFrame:
     return rows.toPandas().set_index("customer_key").sort_index()
 
 
-@pytest.mark.parametrize("dense_limit", [matrices.DENSE_LIMIT, 5], ids=["solved", "swept"])
-def test_the_adjusted_effect_equals_a_fit_with_every_term_spelled_out(spark, monkeypatch, dense_limit):
-    monkeypatch.setattr(matrices, "DENSE_LIMIT", dense_limit)
+@pytest.mark.parametrize(("size", "items"), [(400, 1), (7_000, 2_400)], ids=["few terms", "thousands of terms"])
+def test_the_adjusted_effect_equals_a_fit_with_every_term_spelled_out(spark, size, items):
     draw = random.Random(2)
     rows = [
         {
-            "customer_name": draw.choice(["Guest", f"c{draw.randrange(8)}", f"alone{number}"]),
-            "sub_category": draw.choice([None, "", "Novels"]),
+            "customer_name": draw.choice(["Guest", f"c{draw.randrange(8)}", f"alone{number % 400}"]),
+            "sub_category": draw.choice([None, "", *map(str, range(items))]),
             "order_date": f"2024-0{draw.randint(1, 3)}-15",
             "discount": draw.choice([0, 5, 20]),
             "quantity": draw.randint(1, 9),
             "sales": draw.randint(0, 500),
             "profit": draw.randint(-50, 90),
         }
-        for number in range(400)
+        for number in range(size)
     ]
     orders = orders_of(spark, rows)
     table = orders.toPandas()
     terms = pd.get_dummies(table[["customer_key", "sub_category", "order_month_year"]], dummy_na=True)
     discount = table.discount_pct.astype(float)
-    for row in effects.adjusted_effect(orders).collect():
-        outcome = table[row.outcome].astype(float)
-        assert row.raw_slope == pytest.approx(np.polyfit(discount, outcome, 1)[0])
-        assert row.adjusted_slope == pytest.approx(np.linalg.lstsq(np.column_stack([discount, terms]), outcome)[0][0])
+    outcomes = table[list(effects.OUTCOMES)].astype(float)
+    found = effects.adjusted_effect(orders).toPandas()
+    assert list(found.outcome) == list(outcomes)
+    assert list(found.raw_slope) == pytest.approx(np.polyfit(discount, outcomes, 1)[0])
+    assert list(found.adjusted_slope) == pytest.approx(np.linalg.lstsq(np.c_[discount, terms], outcomes)[0][0])
 
 
 def test_a_discount_that_the_customer_explains_has_no_adjusted_effect(spark):
@@ -189,9 +188,18 @@ def test_offers_are_taken_up_more_often_than_the_best_sellers(spark, medium_dir,
     assert ours > theirs
 
 
-@pytest.mark.parametrize("dense_limit", [matrices.DENSE_LIMIT, 2], ids=["all items vote", "some items vote"])
-def test_offers_run_short_only_when_the_items_do(spark, monkeypatch, dense_limit):
-    monkeypatch.setattr(matrices, "DENSE_LIMIT", dense_limit)
+def test_a_rare_companion_comes_first_among_thousands_of_better_sellers(spark):
+    others = spark.range(2_100 * 35).selectExpr("string(id) AS customer_key", "string(id % 2100) AS sub_category")
+    campers = [(f"camper {number}", item) for number in range(30) for item in ("tent", "peg")]
+    bought = others.union(spark.createDataFrame([*campers, ("novice", "tent")]))
+    offers = recommendations.recommend(bought.withColumn("order_date", F.lit(date(2024, 1, 1))), held_out_days=0)
+    offered = sorted(offers.where("customer_key = 'novice'").collect())
+    assert [row.sub_category for row in offered] == ["peg", "0", "1"]
+
+
+@pytest.mark.parametrize("items_per_part", [recommendations.ITEMS_PER_PART, 2], ids=["whole baskets", "in parts"])
+def test_offers_run_short_only_when_the_items_do(spark, monkeypatch, items_per_part):
+    monkeypatch.setattr(recommendations, "ITEMS_PER_PART", items_per_part)
     baskets = {"p": "abcde", "q": "abc", "r": "ae", "s": "b", "t": [None]}
     rows = [{"customer_name": name, "sub_category": item} for name, items in baskets.items() for item in items]
     orders = orders_of(spark, rows).withColumn("customer_key", F.col("customer_name"))
@@ -218,6 +226,21 @@ def test_the_plan_keeps_its_budget_and_nothing_as_cheap_gains_more(spark, budget
     assert gain > best_gain(budget) - max(gained for levels in choices for _, gained in levels)
 
 
+def test_a_budget_that_binds_buys_the_most_rewarding_discounts(spark, large_dir):
+    orders = read_orders(spark, large_dir)
+
+    def offers(budget: Decimal) -> pd.DataFrame:
+        return discount_plan.plan_discounts(orders, budget).where("discount_pct > 0").toPandas()
+
+    free = offers(Decimal(10**9))
+    budget = free.expected_discount_amount.sum() / 2
+    bound = offers(budget)
+    assert budget - free.expected_discount_amount.max() <= bound.expected_discount_amount.sum() <= budget
+    assert set(bound.customer_key) < set(free.customer_key)
+    yields = [plan.expected_added_profit.sum() / plan.expected_discount_amount.sum() for plan in (bound, free)]
+    assert yields[0] > yields[1] > 0
+
+
 def test_discounts_go_to_customers_of_goods_that_respond(spark):
     def sale(name: str, discount: int, quantity: int) -> dict:
         amounts = {"sales": quantity * (100 - discount), "profit": quantity * (50 - discount)}
@@ -229,6 +252,24 @@ def test_discounts_go_to_customers_of_goods_that_respond(spark):
     assert dict(plan.select("customer_key", "discount_pct").collect()) == {"keen": 20, "unmoved": 0}
 
 
+def test_five_namesakes_with_a_trip_each_are_five_people(spark):
+    # The people are made up. Each orders from home all year, and once from another city.
+    visits = [*[("home", month) for month in range(1, 13, 2)], ("away", 6)]
+    rows = [
+        {
+            "city": f"{place} {person}",
+            "order_date": date(2024, month, 1),
+            "payment_mode": f"mode {person}",
+            "category": f"category {person}",
+        }
+        for person in range(5)
+        for place, month in visits
+    ]
+    found = namesakes.split_names(orders_of(spark, rows)).collect()
+    assert {row.people for row in found} == {5}
+    assert len({(row.order_id // len(visits), row.person_key) for row in found}) == 5
+
+
 def test_namesakes_are_told_apart_and_travellers_are_not(spark):
     # The people are made up, so that the truth is known: every other name is shared by two of them.
     draw, rows, truth = random.Random(6), [], []

@@ -39,6 +39,7 @@ def test_running_totals_equal_a_window_over_whole_groups(skewed, as_if_large):
     )
     walked = running_totals(skewed, ["key"], ["id"], ["amount"], previous=["amount"])
     assert_same_rows(walked, expected)
+    assert plan_of(walked).split("BroadcastExchange")[0].count("Exchange") == 1
     assert walked.withColumn("task", F.spark_partition_id()).where("key = 'hot'").select("task").distinct().count() > 1
 
 
@@ -91,11 +92,11 @@ def test_leaders_include_ties_but_no_nulls(spark):
     assert leaders(rows.where("value IS NULL"), "value").isEmpty()
 
 
-def test_gram_matrix_adds_up_repeated_indices(spark):
-    vectors = [([0, 2, 2], [1.0, 2.0, 0.5]), ([1], [3.0]), ([], [])]
-    dense = np.array([[1, 0, 2.5], [0, 3, 0]])
-    gram = matrices.gram_matrix(spark.createDataFrame(vectors, "indices array<int>, values array<double>"), 3)
-    np.testing.assert_allclose(gram, dense.T @ dense)
+def test_a_gram_product_adds_up_repeated_indices(spark):
+    vectors = [([0, 2, 2], [1.0, 2.0, 0.5], 1.0), ([1], [3.0], -0.5), ([], [], 1.0)]
+    table = spark.createDataFrame(vectors, "indices array<int>, values array<double>, weight double")
+    dense, factors = np.array([[1, 0, 2.5], [0, 3, 0]]), np.array([2.0, -1.0, 4.0])
+    np.testing.assert_allclose(matrices.gram_times(table, factors), dense.T * [1, -0.5] @ dense @ factors)
 
 
 def test_a_failing_action_is_reported_after_the_others_have_ended(spark):
@@ -113,6 +114,15 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert rows.count() == 5
 
 
+def test_scratch_tables_last_as_long_as_their_block(spark):
+    folder = Path(spark.conf.get(staging.SHARED_FOLDER_SETTING))
+    with staging.Scratch(spark, "trial") as scratch:
+        kept = staging.stage(scratch.stage(spark.range(5)))
+        assert list(folder.glob("trial-*/*/*.parquet"))
+    assert not list(folder.glob("trial-*"))
+    assert kept.count() == 5
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
