@@ -34,10 +34,9 @@ def frequent_bundles(orders: DataFrame, support: Fraction = Fraction(1, 1000), m
         .agg(F.sort_array(F.collect_list("sub_category")).alias("rest"))
         .select("rest", F.lit(1).alias("baskets"))
     )
-    singles = _extend(rests, [], "item_1", min_rest=1)
-    with_rests = materialize(_extend(singles, ["item_1"], "item_2", min_rest=0))
-    pairs = materialize(_frequent(with_rests, ["item_1", "item_2"], needed))
-    thirds = restrict(with_rests, pairs.select("item_1", "item_2")).withColumn("item_3", F.explode("rest"))
+    singles = materialize(_extend(rests, [], "item_1"))
+    pairs = materialize(_frequent(singles.withColumn("item_2", F.explode("rest")), ["item_1", "item_2"], needed))
+    thirds = _extend(singles, ["item_1"], "item_2", pairs).withColumn("item_3", F.explode("rest"))
     bundles = pairs.unionByName(_frequent(thirds, ["item_1", "item_2", "item_3"], needed), allowMissingColumns=True)
 
     lift = F.col("total_customers") / baskets
@@ -48,11 +47,15 @@ def frequent_bundles(orders: DataFrame, support: Fraction = Fraction(1, 1000), m
     return bundles.select("item_1", "item_2", "item_3", "total_customers", lift.alias("lift"))
 
 
-def _extend(sets: DataFrame, chosen: list[str], item: str, min_rest: int) -> DataFrame:
-    """Choose each item of the sorted ``rest`` in turn, keeping the items after it as the new rest."""
-    picks = sets.select("*", F.posexplode("rest").alias("index", item))
-    after = F.slice("rest", F.col("index") + 2, F.size("rest"))
-    longer = picks.select(*chosen, item, after.alias("rest"), "baskets").where(F.size("rest") >= min_rest)
+def _extend(sets: DataFrame, chosen: list[str], item: str, frequent: DataFrame | None = None) -> DataFrame:
+    """Choose each item of the sorted ``rest`` but the last, keeping the items after it as the new rest.
+
+    Choices that are not among the ``frequent`` sets are dropped before their rests are cut.
+    """
+    picks = sets.select("*", F.posexplode("rest").alias("index", item)).where("index + 1 < size(rest)")
+    if frequent is not None:
+        picks = restrict(picks, frequent.select(*chosen, item))
+    longer = picks.select(*chosen, item, F.slice("rest", F.col("index") + 2, F.size("rest")).alias("rest"), "baskets")
     return longer.groupBy(*chosen, item, "rest").agg(F.sum("baskets").alias("baskets"))
 
 

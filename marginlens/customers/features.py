@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marginlens.functions.money import PERCENT, money, percent, ratio
-from marginlens.operators.staging import materialize
+from marginlens.operators.staging import stage
 
 FEATURE_COLUMNS = (
     "customer_key",
@@ -68,6 +68,11 @@ def order_totals(names: tuple[str, ...] = SCORED_TOTALS) -> list[Column]:
     return [TOTALS[name][0](F.expr(TOTALS[name][1])).alias(name) for name in names]
 
 
+def combined_totals(names: tuple[str, ...] = SCORED_TOTALS) -> list[Column]:
+    """Aggregates that combine partial :data:`TOTALS`."""
+    return [TOTALS[name][0](name).alias(name) for name in names]
+
+
 def totals(orders: DataFrame, *extra: Column) -> DataFrame:
     """The :data:`SCORED_TOTALS` and any ``extra`` aggregates of each customer: all that segmentation needs."""
     return orders.groupBy("customer_key").agg(*order_totals(), *extra)
@@ -94,9 +99,12 @@ def with_ratios(customers: DataFrame) -> DataFrame:
     )
 
 
-def with_recency(customers: DataFrame) -> DataFrame:
-    """Add the days from a customer's last order to the day after anyone's. Reads ``customers`` twice."""
-    latest = customers.agg(F.max("last_order_date")).scalar()
+def with_recency(customers: DataFrame, latest: Column | None = None) -> DataFrame:
+    """Add the days from a customer's last order to the day after the ``latest`` one of anyone.
+
+    Without that date, ``customers`` is read twice.
+    """
+    latest = customers.agg(F.max("last_order_date")).scalar() if latest is None else latest
     return customers.withColumn("recency_days", F.datediff(latest, "last_order_date") + 1)
 
 
@@ -129,7 +137,7 @@ def profiles(orders: DataFrame) -> DataFrame:
     category, mode = F.min("by_category"), F.min("by_mode")
     customers = cells.groupBy("customer_key").agg(
         F.min("customer_name").alias("customer_name"),
-        *[combine(name).alias(name) for name, (combine, _) in TOTALS.items()],
+        *combined_totals(tuple(TOTALS)),
         money(F.sum("gross_revenue_before_discount") - F.sum("total_spending")).alias("total_discount_amount"),
         *[F.coalesce(F.max(name), F.lit(0)).cast("long").alias(name) for name in numbers],
         category["label"].alias("favorite_category"),
@@ -142,8 +150,13 @@ def profiles(orders: DataFrame) -> DataFrame:
 
 
 def feature_table(orders: DataFrame) -> DataFrame:
-    """One row of :data:`FEATURE_COLUMNS` per customer, materialized."""
-    return with_recency(materialize(without_recency(profiles(orders)))).select(*FEATURE_COLUMNS)
+    """One row of :data:`FEATURE_COLUMNS` per customer, staged. The orders are computed once."""
+    return with_recency(stage(without_recency(profiles(orders)))).select(*FEATURE_COLUMNS)
+
+
+def features_of_stored(orders: DataFrame) -> DataFrame:
+    """The same rows without staging them: stored orders give their latest date from one column."""
+    return with_recency(profiles(orders), orders.agg(F.max("order_date")).scalar()).select(*FEATURE_COLUMNS)
 
 
 def without_recency(customers: DataFrame) -> DataFrame:

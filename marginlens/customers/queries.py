@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marginlens.customers import bundles, features, history, identity, lifecycle, segments, summaries
 from marginlens.customers.scores import SCORES
-from marginlens.operators.staging import materialize
+from marginlens.operators.staging import stage
 from marginlens.orders.cleaning import PRODUCT
 from marginlens.orders.queries import read_orders
 from marginlens.sources.warehouse import Warehouse
@@ -68,7 +68,7 @@ def top_spending_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discount_by_customer_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each discount level performs within each kind of customer."""
-    return summaries.levels_by_segment(*_orders_and_segments(spark, data_dir))
+    return summaries.levels_by_segment(read_orders(spark, data_dir))
 
 
 def best_discount_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,5 +142,5 @@ def resolve_customer_identities(spark: SparkSession, data_dir: str) -> DataFrame
 def _orders_and_segments(spark: SparkSession, data_dir: str, *columns: str) -> tuple[DataFrame, DataFrame]:
     """The orders' amounts and further ``columns``, cleaned once for both uses, and the customers' segments."""
     needed = (*features.SCORED_INPUTS, "quantity", "gross_sales", *columns)
-    orders = materialize(read_orders(spark, data_dir).select(*needed))
+    orders = stage(read_orders(spark, data_dir).select(*needed))
     return orders, segments.segment_customers(orders)

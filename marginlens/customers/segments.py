@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marginlens.customers import features
 from marginlens.customers.scores import SCORES, with_scores
 from marginlens.functions.rules import first_match
-from marginlens.operators.staging import materialize
+from marginlens.operators.staging import stage
 
 # Labels of the RFM segment.
 CHAMPION = "Champion"
@@ -101,8 +101,12 @@ def segment_customers(orders: DataFrame, *extra: Column, tie_safe: bool = False)
 
     The segments are those of :func:`segment_table`, without the cost of favourites and variety.
     """
-    customers = features.with_ratios(materialize(features.totals(orders, *extra)))
-    return with_segments(with_own_labels(customers), tie_safe=tie_safe)
+    return segment_totals(features.totals(orders, *extra), tie_safe)
+
+
+def segment_totals(totals: DataFrame, tie_safe: bool = False) -> DataFrame:
+    """Add scores and labels to customers' totals, staged so that each pass of the scoring reads four columns."""
+    return with_segments(with_own_labels(features.with_ratios(stage(totals))), tie_safe=tie_safe)
 
 
 def tie_safe_scores(orders: DataFrame) -> DataFrame:

@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginlens.customers import features
-from marginlens.customers.segments import AT_RISK, OWN_LABELS, segment_customers
+from marginlens.customers.segments import AT_RISK, OWN_LABELS, segment_customers, segment_totals
 from marginlens.functions.money import PERCENT, mean, money, or_zero, percent, points_of, ratio, total
 from marginlens.operators.joins import look_up, restrict
 from marginlens.operators.ranking import first_per_group, leaders
-from marginlens.operators.staging import materialize
+from marginlens.operators.staging import materialize, stage
 from marginlens.orders.cleaning import PRODUCT
 from marginlens.sales import metrics
 
@@ -44,10 +44,19 @@ def top_segment(summary: DataFrame) -> DataFrame:
     return leaders(shown, "total_spending")
 
 
-def levels_by_segment(orders: DataFrame, segments: DataFrame) -> DataFrame:
-    """How each discount level performs for each combination of customer labels."""
+def levels_by_segment(orders: DataFrame, segments: DataFrame | None = None) -> DataFrame:
+    """How each discount level performs for each combination of customer labels.
+
+    Without stored ``segments``, they are derived from the sums per customer and level, so the orders are read once.
+    """
     labels = ("customer_segment", "rfm_segment", *OWN_LABELS)
-    per_customer = _customer_levels(orders).join(segments.select("customer_key", *labels), "customer_key")
+    levels = _customer_levels(orders)
+    if segments is None:
+        levels = stage(levels)
+        discounted = F.when(F.col("discount_pct") > 0, F.col("total_orders")).otherwise(0)
+        parts = {"total_spending": F.col("net_revenue_after_discount"), "discounted_order_count": discounted}
+        segments = segment_totals(levels.withColumns(parts).groupBy("customer_key").agg(*features.combined_totals()))
+    per_customer = levels.join(segments.select("customer_key", *labels), "customer_key")
     return _level_figures(per_customer, labels, "avg_discount_pct")
 
 
@@ -164,7 +173,8 @@ def _customer_figures(customers: DataFrame, key: str, *extra: Column) -> DataFra
 
 def _customer_levels(orders: DataFrame) -> DataFrame:
     """Sums per customer and discount level. No customer is hot in these, and counting them counts customers."""
-    return orders.groupBy("customer_key", "discount_pct").agg(*metrics.order_sums())
+    latest = F.max("order_date").alias("last_order_date")
+    return orders.groupBy("customer_key", "discount_pct").agg(*metrics.order_sums(), latest)
 
 
 def _level_figures(per_customer: DataFrame, labels: Sequence[str], *extra: str) -> DataFrame:

@@ -11,6 +11,9 @@ from marginlens.sources import csv_lines
 from marginlens.sources.tables import read_table
 from marginlens.sources.warehouse import Warehouse
 
+# Names a warehouse whose clean orders the queries read, instead of cleaning the raw table each time.
+STORED_ORDERS_SETTING = "spark.marginlens.storedOrders"
+
 AUTUMN_SEASON = (date(2024, 10, 15), date(2024, 12, 15))
 
 
@@ -30,7 +33,9 @@ def dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean orders as a plan over the raw table: where the other queries start."""
+    """The clean orders, where the other queries start: a plan over the raw table, or on request the stored ones."""
+    if stored := spark.conf.get(STORED_ORDERS_SETTING, None):
+        return Warehouse(spark, stored).read("clean_orders")
     return cleaning.clean(raw_orders(spark, data_dir))
 
 
@@ -38,7 +43,7 @@ def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean order table and return it."""
     warehouse = Warehouse.for_job(spark, "clean-orders")
     with warehouse.transaction():
-        return warehouse.replace("clean_orders", read_orders(spark, data_dir))
+        return warehouse.replace("clean_orders", cleaning.clean(raw_orders(spark, data_dir)))
 
 
 def clean_date_slice(spark: SparkSession, data_dir: str, period: tuple[date, date] = AUTUMN_SEASON) -> DataFrame:

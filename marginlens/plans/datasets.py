@@ -64,6 +64,11 @@ PROFIT_COLUMNS = ("profit", "total_profit")
 
 def build(warehouse: Warehouse, records: DataFrame, names: Iterable[str] = DATASETS) -> None:
     """Replace the named datasets, and those they rest on, in one commit. The records are read once."""
+    build_from_orders(warehouse, cleaning.clean(records), names)
+
+
+def build_from_orders(warehouse: Warehouse, clean_orders: DataFrame, names: Iterable[str] = DATASETS) -> None:
+    """:func:`build` for orders that are clean already."""
     wanted = set(names)
     unknown = wanted - {*DATASETS, OVERALL}
     if unknown:
@@ -76,11 +81,11 @@ def build(warehouse: Warehouse, records: DataFrame, names: Iterable[str] = DATAS
         return [partial(store, name, make, *inputs) for name, make in builders.items() if name in wanted]
 
     def customer_datasets(orders: DataFrame) -> None:
-        customers = store(SEGMENTS, segments.segment_table, store(FEATURES, features.feature_table, orders))
+        customers = store(SEGMENTS, segments.segment_table, store(FEATURES, features.features_of_stored, orders))
         run_together(warehouse.spark, steps_for(SEGMENT_REPORTS, orders, customers))
 
     with warehouse.transaction():
-        orders = store(ORDERS, cleaning.clean, records)
+        orders = warehouse.replace(ORDERS, clean_orders)
         steps = steps_for({**ORDER_REPORTS, OVERALL: reports.overall}, orders)
         if wanted & {FEATURES, SEGMENTS, *SEGMENT_REPORTS}:
             steps.insert(0, partial(customer_datasets, orders))

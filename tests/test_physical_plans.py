@@ -5,7 +5,9 @@ import re
 import pytest
 
 from marginlens.customers import queries as customers
+from marginlens.operators import staging
 from marginlens.orders import queries as orders
+from marginlens.plans import queries as plans
 from marginlens.sales import queries as sales
 from tests.comparison import plan_of
 
@@ -28,6 +30,36 @@ def test_shuffles_are_few_and_keyed(spark, small_dir, query):
     assert not re.search("Expand|Join|Python", plan)
 
 
+@pytest.fixture
+def staged_plans(monkeypatch, spark):
+    """The plans of all tables that are staged during a test. A checkpoint, whose plan cannot be seen, is an error."""
+    seen, through_table = [], staging._through_table
+
+    def record(rows, folder):
+        seen.append(plan_of(rows))
+        return through_table(rows, folder)
+
+    monkeypatch.setattr(staging, "_through_table", record)
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", None)
+    return seen
+
+
+@pytest.mark.parametrize(
+    ("query", "shuffles"),
+    [
+        (customers.customer_features, [3]),
+        (customers.customer_segments, [3]),
+        (customers.rfm_scores, [2]),
+        (customers.discount_by_customer_segment, [2, 1]),
+        (plans.rebuild_all_datasets, []),
+    ],
+)
+def test_the_work_before_each_staged_table(spark, small_dir, staged_plans, query, shuffles):
+    query(spark, small_dir)
+    assert [plan.count("Exchange hashpartitioning") for plan in staged_plans] == shuffles
+    assert not re.search("Expand|Join|Python|SinglePartition", "".join(staged_plans))
+
+
 def test_validation_reaches_the_scan_and_copies_are_dropped_before_the_shuffle(spark, small_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": 10_000})
     before_shuffle = plan_of(orders.read_orders(spark, small_dir)).split("Exchange")[1]
