@@ -17,7 +17,7 @@ from marginlens.orders import queries as order_queries
 from marginlens.orders.lookup import BY_MONTH
 from marginlens.plans import csv_reports, datasets, ingest, maintained
 from marginlens.plans import queries as plan_queries
-from marginlens.plans.export import export_extracts
+from marginlens.plans.export import EXTRACTS, export_extracts
 from marginlens.plans.order_store import OrderStore
 from marginlens.sales import queries as sales_queries
 from marginlens.session import build_session, local_session
@@ -28,7 +28,7 @@ from marginlens.streaming import monitors
 from marginlens.streaming import orders as live
 from marginlens.streaming import queries as stream_queries
 from marginlens.streaming.csv_folder import csv_loader
-from marginlens.streaming.job import StreamJob
+from marginlens.streaming.job import JobChain, StreamJob
 
 QUERY_MODULES = (
     order_queries,
@@ -108,10 +108,10 @@ def rebuild_loaded(spark: SparkSession, args: Namespace) -> None:
 
 @command("--warehouse", "--target")
 def export(spark: SparkSession, args: Namespace) -> None:
-    """Export the rebuilt datasets as CSV for a dashboard, and print where the files are."""
-    target = Warehouse(spark, args.target)
-    export_extracts(Warehouse(spark, args.warehouse), target)
-    _print_folders(target)
+    """Export the rebuilt datasets as CSV for a dashboard, in place of the last export, and print their folders."""
+    export_extracts(Warehouse(spark, args.warehouse), args.target)
+    for name in EXTRACTS:
+        print(f"{name}\t{args.target}/{name}")
 
 
 @command("--csv", "--warehouse", "--follow", "--batch-files")
@@ -129,7 +129,7 @@ def csv_report(spark: SparkSession, args: Namespace) -> None:
 
 @command("records", "--data", "--warehouse")
 def merge(spark: SparkSession, args: Namespace) -> None:
-    """Merge records into the stored orders, and refresh the monthly trend and the customer features."""
+    """Merge records into the stored orders, and refresh the reports and customer features kept with them."""
     _order_store(spark, args).merge(read_table(spark, args.data, args.records))
 
 
@@ -152,7 +152,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     warehouse, feed = Warehouse(spark, args.warehouse), arriving("order_feed")
     jobs = {
         "clean-orders": lambda: live.clean_orders(warehouse, feed),
-        "reports": lambda: live.live_reports(warehouse, feed, [maintained.discount_levels, maintained.customer_labels]),
+        "reports": lambda: live.live_reports(warehouse, feed, [live.discount_levels, live.customer_labels]),
         "daily-sales": lambda: live.daily_sales(warehouse, feed),
         "segment-sales": lambda: live.segment_sales(warehouse, feed, segments),
         "quality": lambda: monitors.quality_monitor(warehouse, feed),
@@ -187,6 +187,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     parser = ArgumentParser(prog="marginlens", description=__doc__)
     parser.add_argument("--local", action="store_true", help="run on this machine, with settings for small data")
     parser.add_argument("--home", help="the folder in which queries keep their stored tables between runs")
+    parser.add_argument("--stored-orders", help="a rebuilt warehouse from whose clean orders the queries start")
     subcommands = parser.add_subparsers(required=True, metavar="command")
     for function, arguments in COMMANDS.items():
         purpose = inspect.getdoc(function)
@@ -202,7 +203,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("marginlens").setLevel(logging.INFO)
     start_session = local_session if args.local else build_session
-    with start_session(settings={HOME_SETTING: args.home} if args.home else None) as spark:
+    settings = {HOME_SETTING: args.home, order_queries.STORED_ORDERS_SETTING: args.stored_orders}
+    with start_session(settings={name: value for name, value in settings.items() if value}) as spark:
         args.run(spark, args)
 
 
@@ -213,7 +215,7 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
         result.show(args.rows, truncate=False)
 
 
-def _run(job: StreamJob, args: Namespace) -> None:
+def _run(job: StreamJob | JobChain, args: Namespace) -> None:
     if args.follow:
         job.follow(args.follow).awaitTermination()
     else:
@@ -221,7 +223,12 @@ def _run(job: StreamJob, args: Namespace) -> None:
 
 
 def _order_store(spark: SparkSession, args: Namespace) -> OrderStore:
-    reports = [maintained.monthly_sales_trend, maintained.customer_features]
+    reports = [
+        maintained.monthly_sales_trend,
+        maintained.daily_sales,
+        maintained.discount_levels,
+        maintained.customer_features,
+    ]
     return OrderStore(Warehouse(spark, args.warehouse), reports, BY_MONTH)
 
 

@@ -71,6 +71,12 @@ def valid_records(records: DataFrame) -> DataFrame:
     return records.where(ALL_RULES)
 
 
+def usable_corrections(corrections: DataFrame) -> DataFrame:
+    """The cancellations that name an order, and the replacements whose new record is valid."""
+    kind = F.col("change_type")
+    return corrections.where(((kind == "cancel") & F.isnotnull("order_id")) | ((kind == "replace") & is_valid()))
+
+
 def kept_records(records: DataFrame) -> DataFrame:
     """One untrimmed record per order. Invalid records go first, so they cannot push out a valid one."""
     return first_per_group(valid_records(records), ["order_id"], [F.asc_nulls_last(c) for c in PRECEDENCE])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import ExitStack
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -12,25 +13,24 @@ from marginlens.operators.concurrency import run_together
 from marginlens.operators.joins import look_up
 from marginlens.orders.cleaning import LABELS
 from marginlens.plans import datasets
-from marginlens.sources.warehouse import Layout, Warehouse
+from marginlens.sources.filesystem import Folder
+from marginlens.sources.warehouse import Warehouse
 
 ORDER_EXTRACT = "order_extract"
+EXTRACTS = (ORDER_EXTRACT, *datasets.DATASETS)
 
 RFC_4180 = {"header": "true", "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 
 # A null is an empty cell and an empty string is "". Spark would read both as null unless null has another
 # spelling, so the reader is given one that no text contains. Texts with line breaks make a file unsplittable;
 # the limit on its rows keeps it the size of one task.
-LOSSLESS_CSV = Layout(
-    format="csv",
-    write_options={
-        **RFC_4180,
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        "maxRecordsPerFile": "1000000",
-    },
-    read_options={**RFC_4180, "multiLine": "true", "mode": "FAILFAST", "nullValue": uuid.uuid4().hex},
-)
+WRITE_OPTIONS = {
+    **RFC_4180,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "maxRecordsPerFile": "1000000",
+}
+READ_OPTIONS = {**RFC_4180, "multiLine": "true", "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
 
 
 def order_extract(orders: DataFrame, segments: DataFrame) -> DataFrame:
@@ -50,24 +50,45 @@ def order_extract(orders: DataFrame, segments: DataFrame) -> DataFrame:
     )
 
 
-def export_extracts(source: Warehouse, target: Warehouse) -> DataFrame:
-    """Write the datasets of ``source`` and the order extract as CSV, and return the extract as read back.
+def export_extracts(source: Warehouse, target: str) -> DataFrame:
+    """Write each of the :data:`EXTRACTS` as CSV to ``<target>/<name>``, and return the order extract as read back.
 
-    The new files replace the previous export only once each table has been read back with the right number
-    of rows. ``target.folders(name)`` tells a dashboard where they are.
+    The files are drafted beside those folders, and take their place only once every table has been read back with
+    the right number of rows. The export that they replace is moved below ``<target>/_replaced``.
     """
+    spark, run = source.spark, uuid.uuid4().hex
     tables = {name: source.read(name) for name in datasets.DATASETS}
     # The extract must have as many rows as there are orders.
     expected = _row_counts({**tables, ORDER_EXTRACT: tables[datasets.ORDERS]})
-    tables = {ORDER_EXTRACT: order_extract(tables[datasets.ORDERS], tables[datasets.SEGMENTS]), **tables}
+    tables[ORDER_EXTRACT] = order_extract(tables[datasets.ORDERS], tables[datasets.SEGMENTS])
+    current, drafts = Folder(spark, target), Folder(spark, f"{target}/_drafts/{run}")
 
-    with target.transaction():
-        writes = [partial(target.replace, name, rows, LOSSLESS_CSV) for name, rows in tables.items()]
-        written = dict(zip(tables, run_together(target.spark, writes)))
-        found = _row_counts(written)
+    def write(name: str) -> None:
+        tables[name].write.options(**WRITE_OPTIONS).csv(f"{drafts}/{name}")
+
+    def read(folder: Folder, name: str) -> DataFrame:
+        return spark.read.options(**READ_OPTIONS).schema(tables[name].schema).csv(f"{folder}/{name}")
+
+    try:
+        run_together(spark, [partial(write, name) for name in EXTRACTS])
+        found = _row_counts({name: read(drafts, name) for name in EXTRACTS})
         if found != expected:
             raise RuntimeError(f"The export was not published: expected the rows {expected}, read back {found}")
-    return written[ORDER_EXTRACT]
+        _swap(drafts, current, Folder(spark, f"{target}/_replaced/{run}"))
+    finally:
+        drafts.remove()
+    return read(current, ORDER_EXTRACT)
+
+
+def _swap(drafts: Folder, current: Folder, replaced: Folder) -> None:
+    """Put the drafts in place of the current extracts. If a move fails, those before it are undone."""
+    with ExitStack() as undo:
+        for name in EXTRACTS:
+            for origin, destination in ((current, replaced), (drafts, current)):
+                if origin.holds(name):
+                    origin.move(name, destination)
+                    undo.callback(destination.move, name, origin)
+        undo.pop_all()
 
 
 def _row_counts(tables: dict[str, DataFrame]) -> dict[str, int]:

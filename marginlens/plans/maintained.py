@@ -7,21 +7,16 @@ Each function stores the table of its own name.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginlens.customers import features, segments
+from marginlens.customers import features
 from marginlens.operators.joins import look_up, restrict
 from marginlens.operators.staging import materialize
 from marginlens.plans.increments import accumulate
 from marginlens.plans.order_store import OrderChanges, OrderStore
 from marginlens.sales import metrics, reports
 
-# The table of ``customer_key`` and ``customer_segment`` that :func:`segment_sales` labels orders with.
-FIXED_SEGMENTS = "fixed_segments"
-
 
 def monthly_sales_trend(store: OrderStore, changes: OrderChanges) -> None:
     """Rewrite the months that lost or gained an order. A store laid out by month reads only those."""
@@ -42,7 +37,7 @@ def customer_features(store: OrderStore, changes: OrderChanges) -> None:
     """Recompute the touched customers from their orders, and move everyone's recency to the new latest date."""
     table, warehouse = "customer_features", store.warehouse
     if table not in warehouse:
-        warehouse.replace(table, features.feature_table(store.orders()))
+        warehouse.replace(table, features.features_of_stored(store.orders()))
         return
     touched = materialize(changes.touched("customer_key"))
     fresh = materialize(features.without_recency(features.profiles(restrict(store.orders(), touched))))
@@ -50,57 +45,20 @@ def customer_features(store: OrderStore, changes: OrderChanges) -> None:
     warehouse.replace(table, features.with_recency(others.union(fresh)).select(*features.FEATURE_COLUMNS))
 
 
-def customer_labels(store: OrderStore, changes: OrderChanges) -> None:
-    """Running totals and the labels that depend on no other customer."""
-
-    def label(orders: DataFrame) -> DataFrame:
-        return segments.with_own_labels(features.with_ratios(features.totals(orders))).select(
-            "customer_key",
-            "total_orders",
-            "total_spending",
-            "total_profit",
-            "avg_discount_pct",
-            "last_order_date",
-            "repeat_status",
-            *segments.OWN_LABELS,
-        )
-
-    table = "customer_labels"
-    if table not in store.warehouse:
-        store.warehouse.replace(table, label(store.orders()))
-        return
-    touched = materialize(changes.touched("customer_key"))
-    _rewrite(store, table, touched, label(restrict(store.orders(), touched)))
-
-
 def daily_sales(store: OrderStore, changes: OrderChanges) -> None:
     """Orders, revenue, discount and profit by day and region."""
-    table, key = "daily_sales", ["order_date", "region"]
-    deltas = metrics.with_ratios(_signed_tally(_moved(store, changes, table), key)).select(
-        *key, "total_orders", "net_revenue_after_discount", "total_discount_amount", "total_profit"
-    )
-    accumulate(store.warehouse, table, key, deltas, count="total_orders")
+    deltas = metrics.signed_daily_sales(_moved(store, changes, "daily_sales"))
+    accumulate(store.warehouse, "daily_sales", metrics.DAY, deltas, count="total_orders")
 
 
 def discount_levels(store: OrderStore, changes: OrderChanges) -> None:
-    """The report by discount level. Shares move with every order, so its few rows are rewritten each time."""
-    totals = "discount_level_totals"
-    per_customer = _signed_tally(_moved(store, changes, totals), ["discount_pct", "customer_key"])
-    _count_customers(store, totals, ["discount_pct"], per_customer)
-    store.warehouse.replace("discount_levels", reports.level_report(store.warehouse.read(totals)))
-
-
-def segment_sales(store: OrderStore, changes: OrderChanges) -> None:
-    """Orders and customers by discount level and :data:`FIXED_SEGMENTS`; unknown customers have a null segment."""
-    table = "segment_sales"
-    per_customer = materialize(
-        _signed_tally(_moved(store, changes, table), ["discount_pct", "customer_key"]).select(
-            "discount_pct", "customer_key", "total_orders", "net_revenue_after_discount", "total_profit"
-        )
-    )
-    known = restrict(store.warehouse.read(FIXED_SEGMENTS), per_customer.select("customer_key"))
-    labelled = per_customer.join(known, "customer_key", "left")
-    _count_customers(store, table, ["customer_segment", "discount_pct"], labelled)
+    """The report by discount level. A side table tells when a customer enters or leaves a level."""
+    warehouse, totals, cell = store.warehouse, "discount_level_totals", ["discount_pct", "customer_key"]
+    per_customer = metrics.signed_tally(_moved(store, changes, totals), cell)
+    moves = accumulate(warehouse, f"{totals}_customers", cell, per_customer, "total_orders")
+    deltas = moves.groupBy("discount_pct").agg(*metrics.tally_sums(), F.sum("presence").alias("total_customers"))
+    accumulate(warehouse, totals, ["discount_pct"], deltas, "total_orders")
+    warehouse.replace("discount_levels", reports.level_report(warehouse.read(totals)))
 
 
 def _rewrite(store: OrderStore, table: str, touched: DataFrame, fresh: DataFrame) -> None:
@@ -114,19 +72,3 @@ def _moved(store: OrderStore, changes: OrderChanges, table: str) -> DataFrame:
     if table not in store.warehouse:
         return store.orders().withColumn("sign", F.lit(1))
     return changes.added().withColumn("sign", F.lit(1)).union(changes.removed().withColumn("sign", F.lit(-1)))
-
-
-def _signed_tally(moved: DataFrame, keys: Sequence[str]) -> DataFrame:
-    sign = F.col("sign")
-    signed = {"total_orders": sign, **{name: F.col(column) * sign for name, column in metrics.SUMMED.items()}}
-    return moved.withColumns(signed).groupBy(*keys).agg(*metrics.tally_sums())
-
-
-def _count_customers(store: OrderStore, table: str, keys: Sequence[str], per_customer: DataFrame) -> None:
-    """Add deltas per customer to ``table``. A side table tells when a customer enters or leaves a group."""
-    moves = accumulate(store.warehouse, f"{table}_customers", [*keys, "customer_key"], per_customer, "total_orders")
-    amounts = [F.sum(name).alias(name) for name in metrics.SUMMED if name in moves.columns]
-    deltas = moves.groupBy(*keys).agg(
-        F.sum("total_orders").alias("total_orders"), F.sum("presence").alias("total_customers"), *amounts
-    )
-    accumulate(store.warehouse, table, keys, deltas, "total_orders")

@@ -17,7 +17,7 @@ from marginlens.operators.concurrency import run_together
 from marginlens.operators.joins import fits_broadcast, restrict
 from marginlens.operators.ranking import first_per_group
 from marginlens.operators.staging import materialize
-from marginlens.orders.cleaning import ORDER_COLUMNS, derive_orders, is_valid, kept_records, precedence
+from marginlens.orders.cleaning import ORDER_COLUMNS, derive_orders, kept_records, precedence, usable_corrections
 from marginlens.sources.schemas import TEXT_COLUMNS
 from marginlens.sources.warehouse import PARQUET, Layout, Warehouse
 
@@ -75,8 +75,7 @@ class OrderStore:
 
     def correct(self, corrections: DataFrame) -> OrderChanges:
         """Apply the latest usable ``replace`` or ``cancel`` of each order, unless a later one is in force."""
-        kind = F.col("change_type")
-        usable = corrections.where(((kind == "cancel") & F.isnotnull("order_id")) | ((kind == "replace") & is_valid()))
+        usable = usable_corrections(corrections)
         latest = first_per_group(usable, ["order_id"], [F.desc("changed_at"), F.desc("change_id")])
         moment = F.struct("changed_at", "change_id")
         with self.warehouse.transaction():
@@ -89,7 +88,7 @@ class OrderStore:
                 )
             latest = materialize(latest)
             self.warehouse.merge(CORRECTIONS, ["order_id"], latest.select("order_id", "changed_at", "change_id"))
-            return self._apply(self._beside_stored(latest), cancelled=kind == "cancel")
+            return self._apply(self._beside_stored(latest), cancelled=F.col("change_type") == "cancel")
 
     def _beside_stored(self, records: DataFrame) -> DataFrame:
         """Add the stored order as ``before``, and the precedence of the record that it came from as ``held``."""

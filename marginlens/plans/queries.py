@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginlens.customers.segments import segment_customers
 from marginlens.functions.rules import first_match
 from marginlens.operators.joins import look_up
 from marginlens.orders.lookup import BY_MONTH
-from marginlens.orders.queries import raw_orders
-from marginlens.plans import datasets, export, maintained
+from marginlens.orders.queries import raw_orders, read_orders
+from marginlens.plans import consolidation, datasets, export, maintained, vouchers
 from marginlens.plans.order_store import OrderStore
+from marginlens.sources.csv_lines import parse_lines
 from marginlens.sources.schemas import RECORD_COLUMNS
 from marginlens.sources.tables import read_table
 from marginlens.sources.warehouse import Warehouse
@@ -25,7 +27,20 @@ def export_dashboard_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all datasets and the segment-labelled orders as CSV, and return those orders as read back."""
     source = Warehouse.for_job(spark, "datasets")
     datasets.build(source, raw_orders(spark, data_dir))
-    return export.export_extracts(source, Warehouse.for_job(spark, "extracts"))
+    return export.export_extracts(source, Warehouse.for_job(spark, "extracts").root)
+
+
+def consolidate_order_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combine records, CSV exports, feed and corrections, rebuild all datasets, and reconcile each month."""
+    tables = ("order_records", "order_csv_lines", "order_feed", "order_corrections")
+    records, lines, feed, corrections = (read_table(spark, data_dir, table) for table in tables)
+    return consolidation.consolidate(Warehouse.for_job(spark, "close"), records, parse_lines(lines), feed, corrections)
+
+
+def discount_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the orders, revenue and profit that each level of the voucher test really added in each segment."""
+    offers, segments = read_table(spark, data_dir, "discount_offers"), segment_customers(read_orders(spark, data_dir))
+    return vouchers.evaluate(Warehouse.for_job(spark, "voucher-test"), offers, segments)
 
 
 def merge_feed_into_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from marginlens.customers import sql as customers
-from marginlens.functions.sql import money, over, total
+from marginlens.functions.sql import count_if, money, over, ratio, total
 from marginlens.orders import sql as orders
 from marginlens.orders.sql import CLEAN_ORDERS, IS_VALID, ORDERS, RAW_ORDERS, RECORD
 from marginlens.sales import sql as sales
@@ -70,3 +70,43 @@ UNION ALL
 SELECT o.*, change_id
 FROM ({over(CLEAN_ORDERS, "FROM in_force WHERE change_type = 'replace'")}) o JOIN in_force USING (order_id)
 """
+
+_ALL_RECORDS = f"{_RECORDS_AND_FEED} UNION ALL SELECT {RECORD} FROM ({orders.PARSED_LINES}) WHERE reason IS NULL"
+
+
+def _sum_in(state: str, amount: str = "net_sales") -> str:
+    return total(f"if(state = '{state}', {amount}, 0)")
+
+
+MONTHLY_RECONCILIATION = f"""
+SELECT order_month_year, {count_if("state = 'previous'")} AS previous_orders, {_sum_in("previous")} AS previous_revenue,
+       {_sum_in("delivered")} - {_sum_in("previous")} AS delivery_change,
+       {_sum_in("final")} - {_sum_in("delivered")} AS correction_change,
+       {count_if("state = 'final'")} AS total_orders,
+       count(DISTINCT if(state = 'final', customer_key, NULL)) AS total_customers,
+       {_sum_in("final")} AS net_revenue_after_discount, {_sum_in("final", "profit")} AS total_profit
+FROM (
+    SELECT 'previous' AS state, * FROM {ORDERS}
+    UNION ALL BY NAME SELECT 'delivered' AS state, * FROM ({over(CLEAN_ORDERS, _ALL_RECORDS)})
+    UNION ALL BY NAME SELECT 'final' AS state, * FROM ({over(CORRECTED_ORDERS, _ALL_RECORDS)})
+) GROUP BY order_month_year
+"""
+
+
+def _added(figure: str) -> str:
+    return ratio(f"{money(f'l.{figure}')} * c.total_offers - {money(f'c.{figure}')} * l.total_offers", "c.total_offers")
+
+
+VOUCHER_EFFECTS = f"""
+WITH levels AS (
+    SELECT customer_segment, discount AS discount_pct, count(*) AS total_offers,
+           count(DISTINCT customer_key) AS total_customers, {count_if("sales > 0")} AS redeemed_offers,
+           {total("discount_amount")} AS total_discount_amount, {total("profit")} AS total_profit, sum(sales) AS revenue
+    FROM discount_offers JOIN ({customers.SEGMENTS}) ON customer_key = md5(lower(trim(customer_name, ' ')))
+    WHERE sales IS NOT NULL AND discount_amount IS NOT NULL AND profit IS NOT NULL
+    GROUP BY 1, 2
+)
+SELECT l.* EXCLUDE (revenue), {_added("redeemed_offers")} AS added_orders, {_added("revenue")} AS added_revenue,
+       {_added("total_profit")} AS added_profit
+FROM levels l LEFT JOIN levels c ON c.customer_segment = l.customer_segment AND c.discount_pct = 0
+"""

@@ -23,6 +23,7 @@ SUMMED = {
 }
 ADDITIVE = ("total_orders", *SUMMED)
 
+DAY = ("order_date", "region")
 VOLUME = ("total_orders", "total_customers", "total_quantity")
 AMOUNTS = ("gross_revenue_before_discount", "total_discount_amount", "net_revenue_after_discount", "total_profit")
 RETURNS = ("net_revenue_after_discount", "total_profit", "profit_margin_pct")
@@ -44,6 +45,19 @@ def tally(orders: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
     return orders.groupBy(*keys).agg(*order_sums(), customers, *extra)
 
 
+def signed_tally(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sums per group of orders with a ``sign``, which is -1 for an order that is taken back."""
+    sign = F.col("sign")
+    signed = {"total_orders": sign, **{name: F.col(column) * sign for name, column in SUMMED.items()}}
+    return changes.withColumns(signed).groupBy(*keys).agg(*tally_sums())
+
+
+def signed_daily_sales(changes: DataFrame) -> DataFrame:
+    """Orders, revenue, discount and profit of signed orders by :data:`DAY`."""
+    shown = ("total_orders", "net_revenue_after_discount", "total_discount_amount", "total_profit")
+    return with_ratios(signed_tally(changes, DAY)).select(*DAY, *shown)
+
+
 def with_ratios(tallies: DataFrame) -> DataFrame:
     """Add the discount given, the margin and per-order means. Every order weighs the same in the mean discount."""
     return tallies.withColumns(

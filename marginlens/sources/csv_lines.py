@@ -45,7 +45,11 @@ HOLDS_DATA = "line_no <> 1 AND line IS DISTINCT FROM ''"
 
 @dataclass(frozen=True)
 class CsvFolder:
-    """The exports below ``path``. A file is reported by its relative path, or by what ``naming`` makes of that."""
+    """The exports below ``path``. A file is reported by its relative path, or by what ``naming`` makes of that.
+
+    As everywhere in Spark, a file or folder whose name starts with ``_`` or ``.`` is hidden and is not an export.
+    Senders can upload under such a name and rename the file when it is complete.
+    """
 
     spark: SparkSession
     path: str

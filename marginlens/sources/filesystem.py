@@ -1,4 +1,4 @@
-"""Small text files on any file system that Spark can write to."""
+"""Folders and small text files on any file system that Spark can write to."""
 
 from __future__ import annotations
 
@@ -50,6 +50,22 @@ class Folder:
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(f"{self}/{name} was written by another run")
 
+    def holds(self, name: str) -> bool:
+        return self._system.exists(self._child(name))
+
+    def size_of(self, name: str) -> int:
+        """The bytes of all files in a subfolder."""
+        return self._system.getContentSummary(self._child(name)).getLength()
+
+    def create(self) -> None:
+        self._system.mkdirs(self._path)
+
+    def move(self, name: str, target: Folder) -> None:
+        """Rename a file or subfolder into another folder, which must not hold that name yet."""
+        target.create()
+        if target.holds(name) or not self._system.rename(self._child(name), target._child(name)):
+            raise OSError(f"Could not move {self}/{name} to {target}")
+
     def remove(self) -> None:
         """Delete the folder with all it holds. Only for a folder that the caller has just made itself."""
         self._system.delete(self._path, True)

@@ -56,3 +56,14 @@ SAVED_FILTER = (
     .add("category", T.StringType())
     .add("discount", T.DecimalType(5, 2))
 )
+
+DISCOUNT_OFFER = (
+    T.StructType()
+    .add("offer_id", T.LongType())
+    .add("wave", T.IntegerType())
+    .add("customer_name", T.StringType())
+    .add("discount", T.DecimalType(5, 2))
+    .add("sales", T.DecimalType(16, 2))
+    .add("discount_amount", T.DecimalType(16, 2))
+    .add("profit", T.DecimalType(16, 2))
+)

@@ -12,6 +12,7 @@ INPUT_SCHEMAS = {
     "order_feed": schemas.FEED_MESSAGE,
     "order_corrections": schemas.CORRECTION,
     "saved_filters": schemas.SAVED_FILTER,
+    "discount_offers": schemas.DISCOUNT_OFFER,
 }
 
 # By default the file source passes over files whose modification time is a week behind the newest one.

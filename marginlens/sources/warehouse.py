@@ -9,6 +9,7 @@ catalog is the commit: a job that stops earlier leaves nothing that readers can
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -19,15 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marginlens.operators.joins import look_up
-from marginlens.operators.ranking import first_per_group
 from marginlens.operators.staging import run_folder
 from marginlens.sources.filesystem import Folder
 
 # The folder in which named queries keep their tables from one run to the next.
 HOME_SETTING = "spark.marginlens.home"
 
-# Reading lays the changes over the table's base, so they are folded into it once there are this many.
-CHANGES_BEFORE_COMPACTION = 16
+# Readers open every folder of a table, so the newest ones are folded into one once there are this many of them.
+FOLDED_AT_ONCE = 8
 CHANGE_MARKS = (
     T.StructField("_change", T.IntegerType()),
     T.StructField("_deleted", T.BooleanType()),
@@ -37,30 +37,33 @@ CHANGE_MARKS = (
 
 @dataclass(frozen=True)
 class Layout:
-    """How the files of a table are written and read.
+    """How the Parquet files of a table are written.
 
     ``rebalance`` spends a shuffle on having few files per partition; a partition that outgrows one task is split.
     """
 
-    format: str = "parquet"
     partition_by: Sequence[str] = ()
     rebalance: bool = False
     sort_by: Sequence[str] = ()
     write_options: Mapping[str, str] = field(default_factory=dict)
-    read_options: Mapping[str, str] = field(default_factory=dict)
 
 
 PARQUET = Layout()
 
 
 class Warehouse:
-    """The tables stored under ``root``. Write inside :meth:`transaction`; read at any time."""
+    """The tables stored under ``root``. Write inside :meth:`transaction`; read at any time.
+
+    Streams that write through one object from different threads hold ``turn`` around their transactions.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self.turn = threading.Lock()
         self._folder = Folder(spark, self.root)
         self._pending: dict | None = None
+        self._version = 0
 
     @classmethod
     def for_job(cls, spark: SparkSession, job: str) -> Warehouse:
@@ -78,7 +81,7 @@ class Warehouse:
         try:
             self._pending["version"] += 1
             yield
-            self._folder.publish_text(f"_catalog/{self._pending['version']:012d}.json", json.dumps(self._pending))
+            self._folder.publish_text(_catalog_file(self._pending["version"]), json.dumps(self._pending))
         finally:
             self._pending = None
 
@@ -115,11 +118,11 @@ class Warehouse:
         """The table as it is now. Later commits do not affect the returned DataFrame."""
         table = self._table(name)
         schema = T.StructType.fromJson(table["schema"])
-        base = self._scan(table["base"], schema, Layout(**table["layout"]))
+        base = self._scan(table["base"], schema)
         if not table["changes"]:
             return base
-        changes = self._scan(table["changes"], T.StructType([*schema, *CHANGE_MARKS]), PARQUET)
-        latest = first_per_group(changes, table["key"], [F.desc("_change")]) if len(table["changes"]) > 1 else changes
+        changes = self._scan(table["changes"], T.StructType([*schema, *CHANGE_MARKS]))
+        latest = _latest(changes, table["key"]) if len(table["changes"]) > 1 else changes
         untouched = look_up(base, changes.where("NOT _new").select(*table["key"]), table["key"], "left_anti")
         return untouched.unionByName(latest.where("NOT _deleted").select(*schema.names))
 
@@ -147,7 +150,8 @@ class Warehouse:
             raise ValueError(f"{name} is partitioned or merged by key and cannot be appended to")
         folder = self._write(name, rows, layout)
         table["base"].append(folder)
-        return self._scan([folder], rows.schema, layout)
+        self._fold(name)
+        return self._scan([folder], rows.schema)
 
     def merge(
         self, name: str, key: Sequence[str], rows: DataFrame, deleted: Column | bool = False, new: Column | bool = False
@@ -163,22 +167,46 @@ class Warehouse:
         if not table["base"]:
             self.replace(name, rows.where(~F.lit(deleted)).select(*columns), Layout(**table["layout"]))
             return
-        marks = zip(CHANGE_MARKS, (len(table["changes"]), deleted, new))
+        table["merges"] += 1
+        marks = zip(CHANGE_MARKS, (table["merges"], deleted, new))
         changes = rows.select(*columns, *[F.lit(value).alias(mark.name) for mark, value in marks])
         table["key"] = list(key)
         table["changes"].append(self._write(name, changes, PARQUET))
-        if len(table["changes"]) >= CHANGES_BEFORE_COMPACTION:
-            self.compact(name)
+        self._fold(name)
 
     def compact(self, name: str) -> None:
         """Rewrite a table into one folder."""
         self.replace(name, self.read(name), Layout(**self._table(name)["layout"]))
 
+    def _fold(self, name: str) -> None:
+        """Fold the newest folders into one, as far back as they outweigh the oldest of them.
+
+        A row's folder at least doubles each time that it is rewritten, so small commits never rewrite a large history.
+        """
+        table = self._table(name)
+        base, changes, schema = table["base"], table["changes"], T.StructType.fromJson(table["schema"])
+        sizes = [self._folder.size_of(folder) for folder in base + changes]
+        first = next((n for n in range(len(sizes) - FOLDED_AT_ONCE + 1) if sizes[n] <= sum(sizes[n + 1 :])), None)
+        if first is None:
+            return
+        if not changes:
+            base[first:] = [self._write(name, self._scan(base[first:], schema), Layout(**table["layout"]))]
+        elif first < len(base):
+            self.compact(name)
+        else:
+            newest = self._scan(changes[first - len(base) :], T.StructType([*schema, *CHANGE_MARKS]))
+            changes[first - len(base) :] = [self._write(name, _latest(newest, table["key"]), PARQUET)]
+
     def _catalog(self) -> dict:
         if self._pending is not None:
             return self._pending
-        latest = self._folder.last_name("_catalog/*.json")
-        return json.loads(self._folder.read_text(latest)) if latest else {"version": 0, "tables": {}, "batches": {}}
+        # The catalogs are listed only if the latest one is not the one seen last, or the one after that.
+        nearby = [self._folder.holds(_catalog_file(self._version + ahead)) for ahead in range(3)]
+        known = nearby[0] and not nearby[2]
+        latest = _catalog_file(self._version + nearby[1]) if known else self._folder.last_name("_catalog/*.json")
+        catalog = json.loads(self._folder.read_text(latest)) if latest else {"version": 0, "tables": {}, "batches": {}}
+        self._version = catalog["version"]
+        return catalog
 
     def _open_catalog(self) -> dict:
         if self._pending is None:
@@ -200,14 +228,23 @@ class Warehouse:
             rows = rows.hint("rebalance", *[F.col(column) for column in layout.partition_by])
         if layout.sort_by:
             rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
-        writer = rows.write.format(layout.format).options(**layout.write_options)
-        writer.partitionBy(*layout.partition_by).save(f"{self.root}/{folder}")
+        rows.write.options(**layout.write_options).partitionBy(*layout.partition_by).parquet(f"{self.root}/{folder}")
         return folder
 
-    def _scan(self, folders: Sequence[str], schema: T.StructType, layout: Layout) -> DataFrame:
-        reader = self.spark.read.format(layout.format).options(**layout.read_options).schema(schema)
-        return reader.load(self._paths(folders)).select(*schema.names)
+    def _scan(self, folders: Sequence[str], schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*self._paths(folders)).select(*schema.names)
+
+
+def _catalog_file(version: int) -> str:
+    return f"_catalog/{version:012d}.json"
+
+
+def _latest(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The last change of each key. It stays marked as new only if no change to the key has met an earlier row."""
+    last = changes.groupBy(*key).agg(F.max_by(F.struct("*"), "_change").withField("_new", F.min("_new")).alias("last"))
+    return last.select("last.*")
 
 
 def _empty_table(schema: T.StructType, layout: Layout) -> dict:
-    return {"schema": schema.toNullable().jsonValue(), "layout": asdict(layout), "key": [], "base": [], "changes": []}
+    described = {"schema": schema.toNullable().jsonValue(), "layout": asdict(layout)}
+    return {**described, "key": [], "base": [], "changes": [], "merges": 0}

@@ -1,13 +1,17 @@
-"""A stream whose micro-batches are committed to a warehouse exactly once."""
+"""Streams whose micro-batches are committed to a warehouse exactly once, alone or one after another."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from marginlens.sources.filesystem import Folder
+from marginlens.sources.tables import EVERY_FILE
 from marginlens.sources.warehouse import Warehouse
 
 # State never expires, so it belongs on disk, and a batch should upload only what it changed.
@@ -25,50 +29,121 @@ class StreamJob:
 
     All its writes and the number of the batch go into one commit, so a batch that Spark replays after a stop
     is applied either in full or not again. The stream's checkpoint lies inside the warehouse: the two only
-    make sense together. A ``stateful`` stream is an aggregation, of which ``write`` gets the updated rows.
+    make sense together. In the ``output_mode`` "update", ``write`` gets the rows of an aggregation that changed.
     """
 
     name: str
     warehouse: Warehouse
     stream: DataFrame
     write: Callable[[DataFrame], object]
-    stateful: bool = False
+    output_mode: str = "append"
 
     def follow(self, interval: str = "1 minute") -> StreamingQuery:
         """Start processing what arrives, once per ``interval``, until the returned query is stopped."""
-        return self._start(processingTime=interval)
+        return _start(self, self._writer().trigger(processingTime=interval))
 
     def catch_up(self) -> Warehouse:
         """Process everything that has arrived since the last run, then stop."""
-        self._start(availableNow=True).awaitTermination()
+        _start(self, self._writer().trigger(availableNow=True)).awaitTermination()
         if self.warehouse.last_batch(self.name) is None:
             # Nothing has ever arrived, but readers expect the tables.
             with self.warehouse.transaction():
                 self.write(self.warehouse.spark.createDataFrame([], self.stream.schema))
         return self.warehouse
 
-    def _start(self, **trigger: str | bool) -> StreamingQuery:
-        writer = (
-            self.stream.writeStream.foreachBatch(self._commit)
-            .outputMode("update" if self.stateful else "append")
-            .option("checkpointLocation", f"{self.warehouse.root}/_streams/{self.name}")
-            .trigger(**trigger)
-        )
-        settings = self.stream.sparkSession.conf
-        # The query copies the settings as it starts, so the caller's session can be left as it was.
-        lent = [name for name in STATE_STORE_DEFAULTS if self.stateful and settings.get(name, None) is None]
-        for name in lent:
-            settings.set(name, STATE_STORE_DEFAULTS[name])
-        try:
-            return writer.start()
-        finally:
-            for name in lent:
-                settings.unset(name)
+    def _writer(self) -> DataStreamWriter:
+        return self.stream.writeStream.foreachBatch(self._commit).outputMode(self.output_mode)
 
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
-        with self.warehouse.transaction():
+        with self.warehouse.turn, self.warehouse.transaction():
             if self.warehouse.claim_batch(self.name, batch_id):
                 self.write(batch)
-            elif self.stateful:
+            else:
                 # Spark's own state advances only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
+
+
+@dataclass(frozen=True)
+class StreamLog:
+    """Appends ``stream`` exactly once to Parquet files, which further streams can :meth:`read`.
+
+    This is how one stateful step feeds several others, which a single streaming query cannot do.
+    """
+
+    name: str
+    warehouse: Warehouse
+    stream: DataFrame
+
+    def follow(self, interval: str = "1 minute") -> StreamingQuery:
+        return _start(self, self._writer().trigger(processingTime=interval))
+
+    def catch_up(self) -> Warehouse:
+        _start(self, self._writer().trigger(availableNow=True)).awaitTermination()
+        return self.warehouse
+
+    def read(self) -> DataFrame:
+        Folder(self.warehouse.spark, self._path()).create()
+        return self.warehouse.spark.readStream.schema(self.stream.schema).options(**EVERY_FILE).parquet(self._path())
+
+    def _writer(self) -> DataStreamWriter:
+        return self.stream.writeStream.format("parquet").option("path", self._path())
+
+    def _path(self) -> str:
+        return f"{self.warehouse.root}/_streams/{self.name}-log"
+
+
+@dataclass(frozen=True)
+class JobChain:
+    """Streams over one warehouse that run together. Each may read the logs of those before it."""
+
+    jobs: Sequence[StreamJob | StreamLog]
+
+    def follow(self, interval: str = "1 minute") -> RunningChain:
+        with ExitStack() as started:
+            queries = []
+            for job in self.jobs:
+                queries.append(job.follow(interval))
+                started.callback(queries[-1].stop)
+            started.pop_all()
+        return RunningChain(queries)
+
+    def catch_up(self) -> Warehouse:
+        for job in self.jobs:
+            job.catch_up()
+        return self.jobs[-1].warehouse
+
+
+@dataclass(frozen=True)
+class RunningChain:
+    """The queries of a :class:`JobChain`, controlled like a single ``StreamingQuery``."""
+
+    queries: Sequence[StreamingQuery]
+
+    def processAllAvailable(self) -> None:
+        for query in self.queries:
+            query.processAllAvailable()
+
+    def awaitTermination(self) -> None:
+        """Wait until any query ends, stop the others, and raise its error if it had one."""
+        while all(query.isActive for query in self.queries):
+            time.sleep(1)
+        self.stop()
+        for query in self.queries:
+            query.awaitTermination()
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
+
+
+def _start(job: StreamJob | StreamLog, writer: DataStreamWriter) -> StreamingQuery:
+    settings = job.stream.sparkSession.conf
+    # The query copies the settings as it starts, so the caller's session can be left as it was.
+    lent = [name for name in STATE_STORE_DEFAULTS if settings.get(name, None) is None]
+    for name in lent:
+        settings.set(name, STATE_STORE_DEFAULTS[name])
+    try:
+        return writer.option("checkpointLocation", f"{job.warehouse.root}/_streams/{job.name}").start()
+    finally:
+        for name in lent:
+            settings.unset(name)

@@ -1,17 +1,19 @@
 """Watching the feed itself: its quality hour by hour, and the orders that the back office soon corrects.
 
-Redeliveries are merged before the shuffle and then checked against the stored messages. Stateful operators
-would send every copy of a hot message, or every message of a hot order, to one task.
+Redeliveries are merged before any shuffle, so the copies of a hot message never meet in one task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginlens.functions.calendar import MICROS_PER_HOUR, MICROS_PER_SECOND, floor_div, utc_hour
 from marginlens.functions.money import PERCENT, money, percent
-from marginlens.operators.joins import look_up
 from marginlens.orders.cleaning import SALES_TOLERANCE, expected_sales, is_valid, valid_records
 from marginlens.plans.increments import accumulate, append_unseen
 from marginlens.sources.warehouse import Warehouse
@@ -21,8 +23,8 @@ HOURLY_QUALITY = "hourly_quality"
 CHECKED_MESSAGES = "checked_messages"
 
 CORRECTED_ORDERS = "corrected_orders"
-VALID_MESSAGES = "valid_messages"
-CHANGES = "order_changes"
+# The messages that one order gets within one period are spread over this many keys.
+MESSAGE_SALTS = 8
 
 
 def quality_monitor(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
@@ -58,40 +60,29 @@ def hourly_quality(warehouse: Warehouse) -> DataFrame:
 def corrected_orders(warehouse: Warehouse, feed: DataFrame, corrections: DataFrame, hours: int = 168) -> StreamJob:
     """Append each valid message once with every replacement or cancellation of its order in the next ``hours``.
 
-    Either side may come first, by any length of time: new messages meet all changes, and new changes meet the
-    earlier messages.
+    Both sides wait in the state of a stream-to-stream join, so either may come first, by any length of time, and a
+    batch looks up only its own keys. Those are order and period: a hot order's messages meet only nearby changes.
     """
-    messages = valid_records(feed).select("message_id", "order_id", "received_at", "sales")
-    changes = corrections.where(F.col("change_type").isin("replace", "cancel") & F.col("order_id").isNotNull()).select(
-        "change_id", "order_id", "changed_at", "change_type", F.col("sales").alias("new_sales")
-    )
-
-    def write(batch: DataFrame) -> None:
-        earlier = warehouse.read(VALID_MESSAGES) if VALID_MESSAGES in warehouse else None
-        new_messages, new_changes = (
-            append_unseen(warehouse, table, key, batch.where(F.isnotnull(key)).select(*side.columns).distinct())
-            for table, key, side in ((VALID_MESSAGES, "message_id", messages), (CHANGES, "change_id", changes))
-        )
-        pairs = _pairs(new_messages, warehouse.read(CHANGES), hours)
-        if earlier is not None:
-            pairs = pairs.union(_pairs(earlier, new_changes, hours))
-        warehouse.append(CORRECTED_ORDERS, pairs)
-
-    return StreamJob("corrected-orders", warehouse, messages.unionByName(changes, allowMissingColumns=True), write)
-
-
-def _pairs(messages: DataFrame, changes: DataFrame, hours: int) -> DataFrame:
-    """Join on order and period, so that the messages of a hot order meet only the changes near them in time."""
     reach = hours * MICROS_PER_HOUR
 
     def period(moment: str) -> Column:
         return floor_div(F.unix_micros(moment), reach)
 
+    messages = _once(valid_records(feed).select("message_id", "order_id", "received_at", "sales"), "message_id")
+    messages = messages.withColumns({"period": period("received_at"), "salt": F.pmod("message_id", MESSAGE_SALTS)})
+    changes = corrections.where(F.col("change_type").isin("replace", "cancel") & F.col("order_id").isNotNull()).select(
+        "change_id", "order_id", "changed_at", "change_type", F.col("sales").alias("new_sales")
+    )
+    changes = (
+        _once(changes, "change_id")
+        .withColumn("period", F.explode(F.array(period("changed_at"), period("changed_at") - 1)))
+        .withColumn("salt", F.explode(F.lit(list(range(MESSAGE_SALTS))).cast("array<long>")))
+    )
+
     delay = F.unix_micros("changed_at") - F.unix_micros("received_at")
     remaining = F.when(F.col("change_type") == "cancel", F.lit(0)).otherwise(F.col("new_sales"))
-    reaching_back = changes.withColumn("period", F.explode(F.array(period("changed_at"), period("changed_at") - 1)))
-    return (
-        look_up(messages.withColumn("period", period("received_at")), reaching_back, ["order_id", "period"])
+    pairs = (
+        messages.join(changes, ["order_id", "period", "salt"])
         .where(delay.between(0, reach))
         .select(
             "message_id",
@@ -102,3 +93,14 @@ def _pairs(messages: DataFrame, changes: DataFrame, hours: int) -> DataFrame:
             money(remaining - F.col("sales")).alias("sales_change"),
         )
     )
+    return StreamJob("corrected-orders", warehouse, pairs, partial(warehouse.append, CORRECTED_ORDERS))
+
+
+def _once(stream: DataFrame, key: str) -> DataFrame:
+    """The first delivery of each ``key``."""
+
+    def distinct_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_in_task, stream.schema).dropDuplicates([key])

@@ -1,4 +1,8 @@
-"""Clean orders and reports on them, kept live from the order feed."""
+"""Clean orders and reports on them, kept live from the order feed.
+
+A micro-batch costs what it brings. Whatever must be remembered lies in Spark's state store, and the stored tables
+are only written to, by key.
+"""
 
 from __future__ import annotations
 
@@ -8,61 +12,119 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marginlens.customers import features
+from marginlens.customers.segments import OWN_LABELS, with_own_labels
 from marginlens.functions.calendar import utc_date
+from marginlens.functions.money import PERCENT
 from marginlens.orders.cleaning import derive_orders, precedence, valid_records
-from marginlens.plans import maintained
-from marginlens.plans.increments import append_unseen
-from marginlens.plans.order_store import OrderStore, Report
+from marginlens.plans.increments import accumulate
+from marginlens.sales import metrics
+from marginlens.sales.reports import level_report
+from marginlens.sources.tables import EVERY_FILE
 from marginlens.sources.warehouse import Warehouse
-from marginlens.streaming.job import StreamJob
+from marginlens.streaming.job import JobChain, StreamJob, StreamLog
+from marginlens.streaming.state import customer_sums, order_changes
 
 LIVE_ORDERS = "clean_orders"
 LATE_MESSAGES = "late_messages"
+FIXED_SEGMENTS = "fixed_segments"
 
+# Makes the job that keeps one report, from the stream of signed orders.
+LiveReport = Callable[[Warehouse, DataFrame], StreamJob]
 
-def clean_orders(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
-    """Keep :data:`LIVE_ORDERS` equal to the clean orders of all messages so far.
 
-    The best record of each order lives in Spark's state store, so a batch costs only what it brings: it is
-    pre-aggregated, looked up by key, and written without reading the stored table.
-    """
+def clean_orders(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
+    """Keep :data:`LIVE_ORDERS` equal to the clean orders of all messages so far."""
     best = (
         valid_records(feed)
         .groupBy("order_id")
         .agg(F.min(precedence()).alias("record"), F.min("received_at").alias("first_received_at"))
     )
     orders = derive_orders(best.select("order_id", "record.*", "first_received_at"), "first_received_at")
-    upsert = partial(warehouse.merge, LIVE_ORDERS, ["order_id"])
-    return StreamJob("clean-orders", warehouse, orders, upsert, stateful=True)
+    return StreamJob("clean-orders", warehouse, orders, partial(warehouse.merge, LIVE_ORDERS, ["order_id"]), "update")
+
+
+def live_reports(warehouse: Warehouse, feed: DataFrame, reports: Sequence[LiveReport]) -> JobChain:
+    """Keep any reports live, all from one log of the orders that the feed adds and displaces."""
+    log = StreamLog("order-changes", warehouse, order_changes(feed))
+    return JobChain([log, *(report(warehouse, log.read()) for report in reports)])
 
 
-def live_reports(warehouse: Warehouse, feed: DataFrame, reports: Sequence[Report]) -> StreamJob:
-    """Keep any :mod:`~marginlens.plans.maintained` reports live.
+def discount_levels(warehouse: Warehouse, changes: DataFrame) -> StreamJob:
+    """The report by discount level. Shares move with every order, so its few rows are rewritten each time."""
 
-    A report has to take back what a displaced order had added. A streaming aggregation does not tell what it
-    replaced, so the stored orders serve as the state here.
+    def write(cells: DataFrame) -> None:
+        accumulate(warehouse, "discount_level_totals", ["discount_pct"], _level_deltas(cells), "total_orders")
+        warehouse.replace("discount_levels", level_report(warehouse.read("discount_level_totals")))
+
+    return StreamJob("discount-levels", warehouse, _customer_levels(changes), write)
+
+
+def customer_labels(warehouse: Warehouse, changes: DataFrame) -> StreamJob:
+    """Running totals and the labels that depend on no other customer.
+
+    The totals are kept by day, so that the last order date can fall back when an order is taken away.
     """
-    return StreamJob("live-reports", warehouse, feed, OrderStore(warehouse, reports).merge)
+    summed = [name for name in features.SCORED_TOTALS if name != "last_order_date"]
+    shown = ("total_spending", "total_profit", "avg_discount_pct", "last_order_date", "repeat_status", *OWN_LABELS)
+
+    def write(cells: DataFrame) -> None:
+        days = cells.withColumn("last_order_date", F.date_from_unix_date("cell"))
+        current = days.withColumns({name: F.when(F.col("sign") > 0, F.col(name)) for name in features.SCORED_TOTALS})
+        totals = current.groupBy("customer_key").agg(*features.combined_totals())
+        labelled = with_own_labels(features.with_ratios(totals)).select("customer_key", "total_orders", *shown)
+        warehouse.merge("customer_labels", ["customer_key"], labelled, deleted=F.isnull("total_orders"))
 
+    amounts = {name: F.expr(features.TOTALS[name][1]) for name in summed}
+    return StreamJob("customer-labels", warehouse, customer_sums(changes, F.unix_date("order_date"), amounts), write)
 
-def segment_sales(warehouse: Warehouse, feed: DataFrame, segments: Callable[[], DataFrame]) -> StreamJob:
-    """Keep sales by segment and discount level live. The first run stores the ``segments``, which then stay fixed."""
-    if maintained.FIXED_SEGMENTS not in warehouse:
+
+def segment_sales(warehouse: Warehouse, feed: DataFrame, segments: Callable[[], DataFrame]) -> JobChain:
+    """Keep sales by segment and discount level live; unknown customers have a null segment.
+
+    The first run stores the ``segments``, which then stay fixed, and reads them once into the customers' state.
+    """
+    if FIXED_SEGMENTS not in warehouse:
         with warehouse.transaction():
-            warehouse.replace(maintained.FIXED_SEGMENTS, segments().select("customer_key", "customer_segment"))
-    return live_reports(warehouse, feed, [maintained.segment_sales])
+            warehouse.replace(FIXED_SEGMENTS, segments().select("customer_key", "customer_segment"))
+    reader = warehouse.spark.readStream.schema(warehouse.read(FIXED_SEGMENTS).schema).options(**EVERY_FILE)
+    fixed, key = reader.parquet(*warehouse.folders(FIXED_SEGMENTS)), ["customer_segment", "discount_pct"]
+    shown = (*key, "total_orders", "total_customers", "net_revenue_after_discount", "total_profit")
+
+    def write(cells: DataFrame) -> None:
+        deltas = _level_deltas(cells, "customer_segment").select(*shown)
+        accumulate(warehouse, "segment_sales", key, deltas, "total_orders")
+
+    def report(warehouse: Warehouse, changes: DataFrame) -> StreamJob:
+        return StreamJob("segment-sales", warehouse, _customer_levels(changes, fixed), write)
 
+    return live_reports(warehouse, feed, [report])
 
-def daily_sales(warehouse: Warehouse, feed: DataFrame, grace_days: int = 7) -> StreamJob:
+
+def daily_sales(warehouse: Warehouse, feed: DataFrame, grace_days: int = 7) -> JobChain:
     """Keep daily sales by region live, setting aside messages received over ``grace_days`` after their order date.
 
     Lateness is a property of the message, so it does not depend on the order of delivery as a watermark would.
     """
-    store = OrderStore(warehouse, [maintained.daily_sales])
-    late = F.coalesce(F.datediff(utc_date("received_at"), "order_date") > grace_days, F.lit(False))
 
-    def write(batch: DataFrame) -> None:
-        append_unseen(warehouse, LATE_MESSAGES, "message_id", batch.where(late).distinct())
-        store.merge(batch.where(~late))
+    def report(warehouse: Warehouse, changes: DataFrame) -> StreamJob:
+        upsert = partial(warehouse.merge, "daily_sales", metrics.DAY, deleted=F.col("total_orders") == 0)
+        return StreamJob("daily-sales", warehouse, metrics.signed_daily_sales(changes), upsert, "update")
+
+    is_late = F.coalesce(F.datediff(utc_date("received_at"), "order_date") > grace_days, F.lit(False))
+    # Unlike dropping duplicates, counting them merges redeliveries before the shuffle.
+    late = feed.where(is_late).groupBy(*feed.columns).count().drop("count")
+    set_aside = StreamJob("late", warehouse, late, partial(warehouse.merge, LATE_MESSAGES, ["message_id"]), "update")
+    return JobChain([*live_reports(warehouse, feed.where(~is_late), [report]).jobs, set_aside])
+
+
+def _customer_levels(changes: DataFrame, segments: DataFrame | None = None) -> DataFrame:
+    amounts = {"total_orders": F.lit(1), **{name: F.col(column) for name, column in metrics.SUMMED.items()}}
+    cells = customer_sums(changes, (F.col("discount_pct") * 100).cast("int"), amounts, segments)
+    return cells.withColumn("discount_pct", (F.col("cell") / 100).cast(PERCENT))
+
 
-    return StreamJob("daily-sales", warehouse, feed, write)
+def _level_deltas(cells: DataFrame, *labels: str) -> DataFrame:
+    """What a batch adds to each level. A customer has one cell per level, so the signs count the customers."""
+    signed = cells.withColumns({name: F.col(name) * F.col("sign") for name in metrics.ADDITIVE})
+    return signed.groupBy(*labels, "discount_pct").agg(*metrics.tally_sums(), F.sum("sign").alias("total_customers"))

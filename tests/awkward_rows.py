@@ -116,6 +116,10 @@ FILTERS = [
     {"filter_id": -7, "customer_name": "Ann Lee", "date_from": "2024-03-02", "date_to": "2024-03-01"},
 ]
 
+_OFFER = {"wave": 1, "customer_name": " ANN LEE", "discount": "5", "sales": "9", "discount_amount": "1", "profit": "2"}
+_ODDITIES = [{}, {}, {"discount": "7.5"}, {"sales": "-1"}, {"sales": None}, {"customer_name": None}]
+OFFERS = [{**_OFFER, "offer_id": -number, **fields} for number, fields in enumerate(_ODDITIES, start=1)]
+
 AWKWARD_ROWS = {
     "order_records": RECORDS,
     "order_feed": MESSAGES,
@@ -125,4 +129,5 @@ AWKWARD_ROWS = {
         for number, line in enumerate([CSV_HEADER, "", *LINES], start=1)
     ],
     "saved_filters": FILTERS,
+    "discount_offers": OFFERS,
 }

@@ -1,6 +1,6 @@
 """Commits are whole or absent, and tables kept up to date equal tables rebuilt from everything."""
 
-from pathlib import Path
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,15 +9,18 @@ from marginlens.customers import features
 from marginlens.operators.joins import BROADCAST_SETTING
 from marginlens.orders.cleaning import clean
 from marginlens.orders.lookup import BY_MONTH
-from marginlens.orders.queries import clean_orders
-from marginlens.plans import datasets, export, maintained
+from marginlens.orders.queries import STORED_ORDERS_SETTING, clean_orders
+from marginlens.plans import consolidation, datasets, export, ingest, maintained, vouchers
 from marginlens.plans.order_store import OrderStore
 from marginlens.sales import reports
+from marginlens.sales.queries import overall_summary
 from marginlens.sources import warehouse as warehouse_module
-from marginlens.sources.schemas import CORRECTION
+from marginlens.sources.csv_lines import parse_lines
+from marginlens.sources.filesystem import Folder
+from marginlens.sources.schemas import CORRECTION, CSV_LINE, DISCOUNT_OFFER
 from marginlens.sources.warehouse import Warehouse
 from marginlens.streaming.queries import stream_daily_sales
-from tests.builders import correction, frame, record
+from tests.builders import correction, csv_line, frame, record
 from tests.comparison import assert_same_rows, plan_of
 
 
@@ -79,7 +82,7 @@ def test_a_large_delivery_of_mostly_new_orders_leaves_the_stored_ones_unshuffled
 
 
 def test_merges_update_insert_and_delete_through_compaction(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "CHANGES_BEFORE_COMPACTION", 3)
+    monkeypatch.setattr(warehouse_module, "FOLDED_AT_ONCE", 4)
     expected = {}
     for delivery in ({"a": 1, None: 2}, {None: 3, "b": 4}, {"a": 0, "b": 5}, {"a": 6, None: 0}):
         rows = spark.createDataFrame(list(delivery.items()), "key string, value int")
@@ -90,6 +93,87 @@ def test_merges_update_insert_and_delete_through_compaction(spark, warehouse, mo
     assert len(warehouse.folders("values")) == 1
 
 
+def test_small_changes_are_folded_without_touching_a_large_base(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "FOLDED_AT_ONCE", 2)
+    history = spark.range(20_000).selectExpr("id AS key", "xxhash64(id) AS value")
+    with warehouse.transaction():
+        warehouse.replace("merged", history)
+        warehouse.append("appended", history)
+    bases = {name: warehouse.folders(name)[0] for name in warehouse.names()}
+    # Key 1 is deleted and comes back as new, which must not bring back its first row.
+    for key, value, new in ((1, 0, False), (1, 7, True), (-2, 8, True), (3, 0, False)):
+        row = spark.range(1).selectExpr(f"{key}L AS key", f"{value}L AS value")
+        with warehouse.transaction():
+            warehouse.merge("merged", ["key"], row, deleted=F.col("value") == 0, new=new)
+            warehouse.append("appended", row)
+    assert sorted(warehouse.read("merged").where("key IN (1, -2, 3)").collect()) == [(-2, 8), (1, 7)]
+    assert [warehouse.read(name).count() for name in ("merged", "appended")] == [20_000, 20_004]
+    assert all(warehouse.folders(name)[0] == base and len(warehouse.folders(name)) < 5 for name, base in bases.items())
+
+
+def test_queries_start_from_stored_orders_on_request(spark, warehouse, configure):
+    datasets.build(warehouse, frame(spark, [record(1), record(2)]), [datasets.ORDERS])
+    configure({STORED_ORDERS_SETTING: warehouse.root})
+    summary = overall_summary(spark, "no raw table is read")
+    assert "Window" not in plan_of(summary)
+    assert summary.first().cleaned_orders == 2
+
+
+def test_an_export_replaces_the_last_one_unless_it_fails(spark, warehouse, monkeypatch, tmp_path):
+    def exported_rows() -> list[int]:
+        names = (export.ORDER_EXTRACT, datasets.ORDERS, datasets.SEGMENTS)
+        reader = spark.read.options(header=True, recursiveFileLookup=True)
+        return [reader.csv(f"{tmp_path}/out/{name}").count() for name in names]
+
+    def build(orders: int) -> None:
+        datasets.build(warehouse, frame(spark, [record(n, customer_name=f"c{n}") for n in range(orders)]))
+
+    def move_all_but_one_draft(origin: Folder, name: str, target: Folder, move=Folder.move) -> None:
+        (stop if name == datasets.SEGMENTS and "_drafts" in str(origin) else move)(origin, name, target)
+
+    build(3)
+    export.export_extracts(warehouse, f"{tmp_path}/out")
+    build(2)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Folder, "move", move_all_but_one_draft)
+        export.export_extracts(warehouse, f"{tmp_path}/out")
+    assert exported_rows() == [3, 3, 3]
+    export.export_extracts(warehouse, f"{tmp_path}/out")
+    assert exported_rows() == [2, 2, 2]
+
+
+def test_the_close_reconciles_each_month_and_can_be_repeated(spark, warehouse):
+    records = frame(spark, [record(1), record(2), record(3)])
+    texts = ["header", csv_line(1, order_date="2024-02-01", sales=40), "broken"]
+    lines = frame(spark, [{"file_name": "f", "line_no": n, "line": text} for n, text in enumerate(texts, 1)], CSV_LINE)
+    feed = frame(spark, [record(4, sales=7, customer_name="Bo")] * 2)
+    inserted = correction(2, "2025-01-01", "replace", 9, order_date="2024-04-01")
+    changes = frame(spark, [correction(1, "2025-01-01", "cancel", 2), inserted], CORRECTION)
+    for _ in range(2):
+        months = consolidation.consolidate(warehouse, records, parse_lines(lines), feed, changes)
+        assert months.collect() == [
+            ("2024-02", 0, 0, 40, 0, 1, 1, 40, 15),
+            ("2024-03", 3, 300, -93, -100, 2, 2, 107, 30),
+            ("2024-04", 0, 0, 0, 100, 1, 1, 100, 15),
+        ]
+    assert set(warehouse.names()) > set(datasets.DATASETS)
+    assert warehouse.read(ingest.REJECTED).collect() == [("f", 3, "broken", "shape")]
+
+
+def test_vouchers_are_held_against_their_controls_or_set_aside(spark, warehouse):
+    sent = [("ann", 0, 10), ("ANN ", 0, 0), ("Ann", 0, 0), ("Ann", 5, 20), ("Bo", 5, 9), ("Cy", 5, 1), ("Ann", 5, None)]
+    rows = [dict(zip(DISCOUNT_OFFER.names, (n, 1, *offer, 1, offer[2]))) for n, offer in enumerate(sent)]
+    names = spark.createDataFrame([("ann",), ("bo",)], "customer_segment string")
+    segments = names.withColumn("customer_key", F.md5("customer_segment"))
+    assert vouchers.evaluate(warehouse, frame(spark, rows, DISCOUNT_OFFER), segments).collect() == [
+        ("ann", 0, 3, 1, 1, 3, 10, 0, 0, 0),
+        ("ann", 5, 1, 1, 1, 1, 20, Decimal("0.67"), Decimal("16.67"), Decimal("16.67")),
+        ("bo", 5, 1, 1, 1, 1, 9, None, None, None),
+    ]
+    reasons = warehouse.read(vouchers.UNUSABLE).select("offer_id", "reason")
+    assert dict(reasons.collect()) == {5: "unknown customer", 6: "missing sales"}
+
+
 def test_a_stopped_build_publishes_nothing_and_the_next_one_everything(spark, warehouse, monkeypatch, tmp_path):
     records = frame(spark, [record(number, customer_name=f"c{number % 3}") for number in range(5)])
     with monkeypatch.context() as patch, pytest.raises(Stopped):
@@ -101,10 +185,8 @@ def test_a_stopped_build_publishes_nothing_and_the_next_one_everything(spark, wa
     assert len(inventory) == 14
     assert {(row.net_total, row.profit_total) for row in inventory} == {(500, 75), (None, None)}
 
-    target = Warehouse(spark, str(tmp_path / "extracts"))
-    assert [export.export_extracts(warehouse, target).count() for _ in range(2)] == [5, 5]
-    (folder,) = target.folders("sales_formula_check")
-    (written,) = Path(folder).glob("*.csv")
+    assert [export.export_extracts(warehouse, f"{tmp_path}/extracts").count() for _ in range(2)] == [5, 5]
+    (written,) = (tmp_path / "extracts" / "sales_formula_check").glob("*.csv")
     assert written.read_text() == "total_rows,mismatch_rows,avg_difference\n5,0,0.00\n"
 
 

@@ -1,19 +1,23 @@
 """What a stream stores depends neither on the order of arrival, nor on batches, redeliveries or restarts."""
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from marginlens.customers.segments import segment_customers
 from marginlens.orders.queries import read_orders
-from marginlens.plans import maintained
 from marginlens.sources.filesystem import Folder
-from marginlens.sources.schemas import FEED_MESSAGE
+from marginlens.sources.schemas import CORRECTION, FEED_MESSAGE
 from marginlens.sources.tables import stream_table
+from marginlens.sources.warehouse import Warehouse
 from marginlens.streaming import monitors, orders, sql
-from tests.builders import arrow_table, message
+from marginlens.streaming.job import JobChain
+from tests.builders import arrow_table, correction, message
 from tests.comparison import assert_matches_sql
 
 DELIVERIES = 3
@@ -80,7 +84,7 @@ def test_clean_orders(warehouse, inbox, run_with_stops):
 
 
 def test_discount_levels_and_customer_labels(warehouse, inbox, run_with_stops):
-    reports = [maintained.discount_levels, maintained.customer_labels]
+    reports = [orders.discount_levels, orders.customer_labels]
     run_with_stops(orders.live_reports(warehouse, inbox.stream(), reports))
     assert_matches_sql(warehouse.read("discount_levels"), sql.LIVE_LEVELS, inbox.path)
     assert_matches_sql(warehouse.read("customer_labels"), sql.CUSTOMER_LABELS, inbox.path)
@@ -110,7 +114,7 @@ def test_corrected_orders(warehouse, inbox, run_with_stops):
 
 def test_a_running_stream_takes_back_a_displaced_order(warehouse, inbox):
     arrivals = [message(1, "2025-01-01", 7, discount="20"), message(2, "2025-06-01", 7, order_date="2023-01-01")]
-    running = orders.live_reports(warehouse, inbox.stream(), [maintained.discount_levels]).follow("100 milliseconds")
+    running = orders.live_reports(warehouse, inbox.stream(), [orders.discount_levels]).follow("100 milliseconds")
     try:
         for number, level in enumerate((20, 0)):
             inbox.put("order_feed", number, arrow_table([arrivals[number]], FEED_MESSAGE))
@@ -118,3 +122,63 @@ def test_a_running_stream_takes_back_a_displaced_order(warehouse, inbox):
             assert warehouse.read("discount_levels").select("discount_pct", "total_customers").collect() == [(level, 1)]
     finally:
         running.stop()
+
+
+@pytest.fixture
+def rows_handled(spark, monkeypatch):
+    """Counts the rows that the running streams took in, changed in their state, and read from or wrote to tables."""
+    stored_rows, paths, write = [], Warehouse._paths, Warehouse._write
+
+    def counted_paths(warehouse, folders):
+        stored_rows.extend(ds.dataset(path).count_rows() for path in paths(warehouse, folders))
+        return paths(warehouse, folders)
+
+    def counted_write(warehouse, *arguments):
+        counted_paths(warehouse, [folder := write(warehouse, *arguments)])
+        return folder
+
+    def so_far() -> int:
+        batches = [progress for query in spark.streams.active for progress in query.recentProgress]
+        in_state = sum(operator.numRowsUpdated for batch in batches for operator in batch.stateOperators)
+        return sum(stored_rows) + sum(batch.numInputRows for batch in batches) + in_state
+
+    monkeypatch.setattr(Warehouse, "_paths", counted_paths)
+    monkeypatch.setattr(Warehouse, "_write", counted_write)
+    return so_far
+
+
+def test_a_small_batch_costs_the_same_after_ten_times_the_history(spark, small_dir, tmp_path, rows_handled, configure):
+    configure({"spark.sql.shuffle.partitions": 1})
+    segments = segment_customers(read_orders(spark, small_dir))
+
+    def cost_per_batch(history: int, batches: int) -> float:
+        inbox, ids = Inbox(spark, small_dir, tmp_path / str(history)), count()
+        homes = (Warehouse(spark, f"{inbox.path}/job{number}") for number in count())
+        jobs = [
+            orders.clean_orders(next(homes), inbox.stream()),
+            orders.live_reports(next(homes), inbox.stream(), [orders.discount_levels, orders.customer_labels]),
+            orders.daily_sales(next(homes), inbox.stream()),
+            orders.segment_sales(next(homes), inbox.stream(), lambda: segments),
+            monitors.corrected_orders(next(homes), inbox.stream(), inbox.stream("order_corrections")),
+        ]
+
+        def send(size: int) -> None:
+            new = [next(ids) for _ in range(size)]
+            sent = [message(n, "2024-03-02", n, customer_name=f"c{n}" if n % 3 else "Guest") for n in new]
+            cancelled = [correction(n, "2024-03-03", "cancel", n) for n in new]
+            inbox.put("order_feed", new[0], arrow_table(sent, FEED_MESSAGE))
+            inbox.put("order_corrections", new[0], arrow_table(cancelled, CORRECTION))
+            running.processAllAvailable()
+
+        running = JobChain(jobs).follow("200 milliseconds")
+        try:
+            send(history)
+            before = rows_handled()
+            for _ in range(batches):
+                send(6)
+            return (rows_handled() - before) / batches
+        finally:
+            running.stop()
+
+    # Over many batches each new row is also folded once or twice, but no row of the history is.
+    assert cost_per_batch(history=4_000, batches=17) <= 1.6 * cost_per_batch(history=400, batches=1)
