@@ -9,10 +9,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from marginlens.llm.arrays import even_ranges, offsets_of
+from marginlens.llm.arrays import list_array, offsets_of
 
 CACHE_BYTES = 48 * 2**20
-BYTES_PER_CALL = 2**16
+# New words go to the library this many at a time, with a rare word after each to mark its end.
+WORDS_PER_CALL = 128
+WORD_END = "~"
 # A tokenizer that gives these words the same ids together and apart is taken to work word by word.
 PROBE = " One word,\tit's  42 !\r\n\x0b\x0ćé . . new york "
 
@@ -28,8 +30,9 @@ class WordCachingTokenizer:
         self._tokenizer.no_padding()
         self._words = pa.array([], pa.string())
         self._word_ids = pa.array([], pa.list_(pa.uint32()))
-        together, apart = (self._ask(pa.array(texts)).flatten() for texts in ([PROBE], PROBE.split()))
-        self._by_word = together.equals(apart)
+        self._word_end = self._ask(WORD_END)
+        apart = [token for word in PROBE.split() for token in self._ask(word)]
+        self._by_word = self._ask(PROBE) == apart and len(self._word_end) == 1
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that divide them. No special tokens are added."""
@@ -39,7 +42,8 @@ class WordCachingTokenizer:
             parts = self._look_up(words.dictionary).take(words.indices)
             firsts = offsets_of(split.value_lengths().to_numpy())
         else:
-            parts, firsts = self._ask(texts), np.arange(len(texts) + 1)
+            parts = pa.array((self._ask(text.as_py()) for text in texts), self._word_ids.type)
+            firsts = np.arange(len(texts) + 1)
         return parts.flatten().to_numpy(), parts.offsets.to_numpy()[firsts].astype(np.int64)
 
     def _look_up(self, words: pa.Array) -> pa.Array:
@@ -53,12 +57,17 @@ class WordCachingTokenizer:
         new_words = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new_words))
         self._words = pa.concat_arrays([self._words, new_words])
-        self._word_ids = pa.concat_arrays([self._word_ids, self._ask(new_words)])
+        calls = (new_words.slice(start, WORDS_PER_CALL) for start in range(0, len(new_words), WORDS_PER_CALL))
+        self._word_ids = pa.concat_arrays([self._word_ids, *(self._ask_words(call.to_pylist()) for call in calls)])
         return self._word_ids.take(places)
 
-    def _ask(self, texts: pa.Array) -> pa.Array:
-        parts = [self._word_ids[:0]]
-        for start, end in even_ranges(pc.binary_length(texts).to_numpy(), BYTES_PER_CALL):
-            encoded = self._tokenizer.encode_batch_fast(texts[start:end].to_pylist(), add_special_tokens=False)
-            parts.append(pa.array([one.ids for one in encoded], self._word_ids.type))
-        return pa.concat_arrays(parts)
+    def _ask_words(self, words: list[str]) -> pa.Array:
+        """One call for all words, or one for each if the mark's id also turns up within a word."""
+        ids = np.array(self._ask(f" {WORD_END} ".join([*words, ""])), np.uint32)
+        is_end = ids == self._word_end
+        if is_end.sum() != len(words):
+            return pa.array(map(self._ask, words), self._word_ids.type)
+        return list_array(ids[~is_end], np.diff(np.flatnonzero(is_end), prepend=-1) - 1)
+
+    def _ask(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids

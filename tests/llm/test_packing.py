@@ -100,7 +100,7 @@ def test_the_query_mirrors_the_corpus_in_every_window(spark, small_dir, ids_of):
             assert windows[number][source] == pytest.approx(4096 * tokens / corpus.total(), abs=len(corpus))
 
 
-FRAGMENTS = [*"aIJΣé1.,!'<|> \n\x0b\x1c\x85\xa0̸́̇̌", "'s", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
+FRAGMENTS = [*"aIJΣé1.,~'<|> \n\x0b\x1c\x85\xa0̸́̇̌", "'s", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @settings(deadline=None, max_examples=300)
