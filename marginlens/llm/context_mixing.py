@@ -1,6 +1,6 @@
 """A bitwise language model by online logistic context mixing (Mahoney, 2005).
 
-Each predictor looks up the odds of the next bit under one hashed context: the last 1, 2, 3 or 5 bytes, or the word so
+Each predictor looks up the odds of the next bit under one hashed context: the last 1, 3 or 5 bytes, or the word so
 far. A mixer adds up their log odds with weights, which a gate picks by the half of the byte and the depth in the word.
 The predictors count the whole training corpus. The weights start afresh for every text and follow the gradient of its
 code length as it is read, so a score depends on that text and the corpus alone, and not on the partitioning.
@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame
 from marginlens.llm.arrays import eight_byte_windows, flat_bytes, list_array, lower_words, slices
 from marginlens.llm.documents import raw_text
 
-ORDERS = (1, 2, 3, 5)
+ORDERS = (1, 3, 5)
 # The number of slots, as a power of two, for each order and for the word. A slot counts the 16 values of half a byte.
-SLOT_BITS = (14, 16, 17, 18, 19)
+SLOT_BITS = (14, 17, 18, 19)
 FIRST_SLOTS = np.cumsum([0, *(2**bits for bits in SLOT_BITS)]).tolist()
 SHARD_CELLS = 2**15
 # Second halves are counted in the 16 slots after their context's, so the tables run a little past their last slot.
@@ -32,7 +32,7 @@ SHARDS = FIRST_SLOTS[-1] * 16 // SHARD_CELLS + 1
 PRIOR_COUNT = 0.4
 # Log odds are stored in one byte each, as multiples of this.
 ODDS_UNIT = 1 / 12
-FIRST_WEIGHTS = (0.1, 0.1, 0.2, 0.2, 0.5)
+FIRST_WEIGHTS = (0.1, 0.3, 0.2, 0.4)
 GATES = 3
 # The weights move by LEARNING_RATE / (bytes read + SETTLED_BYTES) times the gradient.
 LEARNING_RATE = 1.5
@@ -45,16 +45,24 @@ LEAD_IN, END_MARK = " " * 8, "\n"
 
 
 def train(docs: DataFrame) -> np.ndarray:
-    """The predictors, from all texts: for each cell the log odds of its four bits, in one number. About 60 MB.
+    """From all texts, the log odds of a zero at the 15 forks on the way to each slot's values. About 14 MB.
 
-    Each task counts in tables of that fixed size, whose shards are added up in parallel.
+    Each task counts in tables of a fixed size, whose shards are added up in parallel.
     """
     texts = docs.select(raw_text().alias("text"))
     counted = texts.mapInArrow(_count_cells, "shard int, cells array<short>, counts array<long>")
-    predictors = np.zeros((SHARDS, SHARD_CELLS), np.uint32)
+    forks = np.zeros((SHARDS, SHARD_CELLS // 16 * 15), np.int8)
     for shard, odds in counted.groupBy("shard").applyInArrow(_log_odds, "shard int, odds binary").collect():
-        predictors[shard] = np.frombuffer(odds, np.uint32)
-    return predictors.ravel()
+        forks[shard] = np.frombuffer(odds, np.int8)
+    return forks.reshape(-1, 15)
+
+
+def as_predictors(forks: np.ndarray) -> np.ndarray:
+    """What :func:`train` returns, laid out for one look-up per cell: the odds in favour of each of its four bits."""
+    values, depths = np.arange(16)[:, None], np.arange(4)
+    odds = forks.take((2**depths - 1 + (values >> 4 - depths)).ravel(), axis=1)
+    odds *= np.where(values >> 3 - depths & 1, -1, 1).astype(np.int8).ravel()
+    return odds.view(np.uint32).ravel()
 
 
 def spell_out(words: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -69,16 +77,16 @@ def code_lengths(predictors: np.ndarray, data: np.ndarray, starts: np.ndarray, e
     order = np.argsort(starts - ends)
     starts, ends = starts[order], ends[order]
     weights = np.tile(np.array(FIRST_WEIGHTS, np.float32), (2, len(order), GATES, 1))
-    histories, nats, read = eight_byte_windows(data), np.zeros(len(order)), 0
+    data, nats, read = np.pad(data, (0, LONGEST_STRETCH)), np.zeros(len(order)), 0
     while unfinished := np.count_nonzero(ends - starts > read):
         stretch = min(max(read // 4, SHORTEST_STRETCH), LONGEST_STRETCH)
         rate = LEARNING_RATE / (read + stretch + SETTLED_BYTES)
+        stretches = np.lib.stride_tricks.sliding_window_view(eight_byte_windows(data), stretch + 1)
         for first in range(0, unfinished, BYTES_IN_CACHE // stretch):
             texts = slice(first, min(first + BYTES_IN_CACHE // stretch, unfinished))
-            positions = starts[texts, None] + np.arange(read, read + stretch)
-            inside = positions < ends[texts, None]
-            positions = np.minimum(positions, len(data) - 1)
-            cost, slope = _mix(predictors, weights[:, texts], histories[positions - 8], data[positions], inside)
+            histories = stretches[starts[texts] + read - 8]
+            inside = np.arange(read, read + stretch) < (ends[texts] - starts[texts])[:, None]
+            cost, slope = _mix(predictors, weights[:, texts], histories[:, :-1].copy(), histories[:, 1:] >> 56, inside)
             nats[order[texts]] += cost
             weights[:, texts] += rate * slope
         read += stretch
@@ -100,7 +108,7 @@ def _mix(
     chosen = (gate[:, None] == np.arange(GATES, dtype=np.uint8)[:, None]).astype(np.float32)
 
     against = np.einsum("htgb,tgb->htb", (weights * -ODDS_UNIT) @ odds, chosen)
-    surprise = 1 + np.exp(np.clip(against, -30, 30))
+    surprise = 1 + np.exp(against.clip(-30, 30, out=against), out=against)
     errors = (1 - 1 / surprise)[:, :, None] * chosen
     cost = (np.log(surprise[0] * surprise[1]) * (gate < GATES)).sum(axis=1)
     return cost, errors @ odds.swapaxes(2, 3) * ODDS_UNIT
@@ -118,12 +126,14 @@ def _word_so_far(histories: np.ndarray) -> np.ndarray:
 
 def _cells(histories: np.ndarray, word: np.ndarray, actual: np.ndarray) -> Iterator[np.ndarray]:
     """For each predictor, the cells of the first and of the second halves of the ``actual`` bytes."""
-    actual = actual.astype(np.int64)
     halves = np.stack([actual >> 4, 16 + actual])
     contexts = [*(histories >> 64 - 8 * order for order in ORDERS), word ^ word >> 32]
     for context, bits, first in zip(contexts, SLOT_BITS, FIRST_SLOTS):
-        slots = (context * 0x9E3779B97F4A7C15 >> 64 - bits).view(np.int64)
-        yield (slots + first << 4) + halves
+        context *= 0x9E3779B97F4A7C15
+        context >>= 64 - bits
+        context += first
+        context <<= 4
+        yield (context + halves).view(np.int64)
 
 
 def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,10 +142,12 @@ def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data, starts, _ = spell_out(*lower_words(batch["text"]))
         modelled = np.ones(len(data), bool)
         modelled[starts[:, None] - np.arange(1, len(LEAD_IN) + 1)] = False
-        for first in range(0, len(data), BYTES_IN_CACHE):
-            positions = first + np.flatnonzero(modelled[first : first + BYTES_IN_CACHE])
-            histories = eight_byte_windows(data)[positions - 8]
-            for cells in _cells(histories, _word_so_far(histories), data[positions]):
+        windows = eight_byte_windows(data)
+        for first in range(8, len(data), BYTES_IN_CACHE):
+            around = windows[first - 8 : first - 7 + BYTES_IN_CACHE].copy()
+            counted = modelled[first : first + BYTES_IN_CACHE]
+            histories, actual = around[:-1][counted], around[1:][counted] >> 56
+            for cells in _cells(histories, _word_so_far(histories), actual):
                 np.add.at(counts, cells.ravel(), 1)
     used = np.flatnonzero(counts)
     sizes = np.bincount(used // SHARD_CELLS, minlength=SHARDS)
@@ -148,14 +160,14 @@ def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _log_odds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up one shard, and weigh each bit of each cell against the other value that the bit could have had."""
+    """Add up one shard, and weigh the two branches of every fork against each other."""
     counts = np.zeros(SHARD_CELLS)
     for batch in batches:
         shard = batch["shard"][:1]
         counts += np.bincount(batch["cells"].flatten().to_numpy(), batch["counts"].flatten().to_numpy(), SHARD_CELLS)
     odds = []
     for values_per_branch in (8, 4, 2, 1):
-        branches = np.log(counts.reshape(-1, 2, values_per_branch).sum(axis=2) + PRIOR_COUNT)
-        odds.append(np.repeat((branches - branches[:, ::-1]).ravel(), values_per_branch))
-    stored = np.clip(np.round(np.stack(odds, axis=1) / ODDS_UNIT), -127, 127).astype(np.int8)
+        branches = np.log(counts.reshape(SHARD_CELLS // 16, -1, 2, values_per_branch).sum(axis=3) + PRIOR_COUNT)
+        odds.append(branches[..., 0] - branches[..., 1])
+    stored = np.clip(np.round(np.hstack(odds) / ODDS_UNIT), -127, 127).astype(np.int8)
     yield pa.record_batch({"shard": shard, "odds": [stored.tobytes()]})

@@ -45,8 +45,10 @@ def score(docs: DataFrame, training: DataFrame, frequent_words: int = FREQUENT_W
     model = docs.sparkSession.sparkContext.broadcast((context_mixing.train(training), frequent))
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forks, counts = model.value
+        predictors = context_mixing.as_predictors(forks)
         for batch in slices(batches, "text", SCORED_BYTES):
-            yield _score(batch, *model.value)
+            yield _score(batch, predictors, counts)
 
     schema = "doc_id long, bits double, n_bytes long, n_tokens long, known long, logs double, rare array<binary>"
     scored = docs.select(doc_id(), raw_text().alias("text")).mapInArrow(score_batches, schema)

@@ -35,7 +35,7 @@ def assert_baseline(scored, rows, training):
 
 @pytest.fixture(scope="module")
 def predictors(spark):
-    return mixing.train(documents(spark, [(seed, prose(seed, 100, 300)) for seed in range(50)]))
+    return mixing.as_predictors(mixing.train(documents(spark, [(seed, prose(seed, 100, 300)) for seed in range(50)])))
 
 
 def bit_by_bit(predictors, text):
@@ -46,9 +46,10 @@ def bit_by_bit(predictors, text):
         stretch = min(max(read // 4, mixing.SHORTEST_STRETCH), mixing.LONGEST_STRETCH)
         slopes = defaultdict(float)
         for place in range(8 + read, min(8 + read + stretch, len(data))):
-            word = data[place - 8 : place].split(b" ")[-1]
-            history, padded_word = (np.frombuffer(part, "<u8") for part in (data[place - 8 : place], word.rjust(8, b"\0")))
-            cells = np.hstack(list(mixing._cells(history, padded_word, np.array([data[place]]))))
+            before = data[place - 8 : place]
+            word = before.split(b" ")[-1]
+            history, padded_word = (np.frombuffer(part, "<u8") for part in (before, word.rjust(8, b"\0")))
+            cells = np.hstack(list(mixing._cells(history, padded_word, np.array([data[place]], np.uint64))))
             for bit in range(8):
                 odds = predictors[cells[bit // 4]].view(np.int8)[bit % 4 :: 4] * mixing.ODDS_UNIT
                 gate = bit // 4, (len(word) > 0) + (len(word) > 3)
