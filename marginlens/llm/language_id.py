@@ -97,8 +97,9 @@ def fit(
     usable = labelled.select(F.col("lang").cast("string").alias("lang"), valid_text().alias("text"))
     usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     usable = usable.withColumn("draw", F.xxhash64("text"))
-    drawn = _least_draws(usable.select("lang", "draw").distinct(), ["lang"], examples_per_class)
-    limits = drawn.groupBy("lang").agg(F.max("draw").alias("last_draw")).take(MOST_MACHINES + 2)
+    # Hashes are even, so the number of a language's texts tells below which hash more than enough of them lie.
+    share = (1.5 * examples_per_class + 50) / F.approx_count_distinct("draw")
+    limits = usable.groupBy("lang").agg(((share - 0.5) * 2.0**64).alias("last_draw")).take(MOST_MACHINES + 2)
 
     family_of = {language: family for family, languages in families.items() for language in languages}
     members = defaultdict(list)
@@ -117,7 +118,7 @@ def fit(
             for name, sign in zip(pair, (1, -1))
             for language in (members[name] if contest == FAMILY_CONTEST else [name])
         ]
-        last_draws = F.broadcast(spark.createDataFrame(limits, "lang string, last_draw long"))
+        last_draws = F.broadcast(spark.createDataFrame(limits, "lang string, last_draw double"))
         sample = usable.join(last_draws, "lang").where("draw <= last_draw").dropDuplicates(["lang", "draw"])
         examples = sample.join(F.broadcast(spark.createDataFrame(sides, "machine int, lang string, sign int")), "lang")
         examples = _least_draws(examples, ["machine", "sign"], examples_per_class)
