@@ -1,9 +1,11 @@
 """A bitwise language model by online logistic context mixing (Mahoney, 2005).
 
 Each predictor looks up the odds of the next bit under one hashed context: the last 1, 3 or 5 bytes, or the word so
-far. A mixer adds up their log odds with weights, which a gate picks by the half of the byte and the depth in the word.
-The predictors count the whole training corpus. The weights start afresh for every text and follow the gradient of its
-code length as it is read, so a score depends on that text and the corpus alone, and not on the partitioning.
+far. A mixer adds up their log odds with weights, which a gate picks by the half of the byte and by whether a word
+begins. An adaptive map, linear between a few knots, then refines the sum where it tends to be too sure or too shy.
+
+The predictors count the whole training corpus. Mixer and map start afresh for every text and follow the gradient of
+its code length as it is read, so a score depends on that text and the corpus alone, and not on the partitioning.
 
 A text is modelled as its lower-cased words, one space between them, and an end mark.
 """
@@ -33,11 +35,13 @@ PRIOR_COUNT = 0.4
 # Log odds are stored in one byte each, as multiples of this.
 ODDS_UNIT = 1 / 12
 FIRST_WEIGHTS = (0.1, 0.3, 0.2, 0.4)
-GATES = 3
-# The weights move by LEARNING_RATE / (bytes read + SETTLED_BYTES) times the gradient.
-LEARNING_RATE = 1.5
+GATES = 2
+# The log odds at which the refining map may bend.
+KNOTS = (1.0, 3.0)
+# Weights and bends move by LEARNING_RATE / (bytes read + SETTLED_BYTES) times the gradient.
+LEARNING_RATE = 2.0
 SETTLED_BYTES = 512
-# They are refined after every stretch of a text; the stretches grow with the position, between these lengths.
+# They learn after every stretch of a text; the stretches grow with the position, between these lengths.
 SHORTEST_STRETCH, LONGEST_STRETCH = 32, 512
 BYTES_IN_CACHE = 2**13
 
@@ -77,6 +81,7 @@ def code_lengths(predictors: np.ndarray, data: np.ndarray, starts: np.ndarray, e
     order = np.argsort(starts - ends)
     starts, ends = starts[order], ends[order]
     weights = np.tile(np.array(FIRST_WEIGHTS, np.float32), (2, len(order), GATES, 1))
+    bends = np.zeros((2, len(order), 1, len(KNOTS)), np.float32)
     data, nats, read = np.pad(data, (0, LONGEST_STRETCH)), np.zeros(len(order)), 0
     while unfinished := np.count_nonzero(ends - starts > read):
         stretch = min(max(read // 4, SHORTEST_STRETCH), LONGEST_STRETCH)
@@ -86,32 +91,40 @@ def code_lengths(predictors: np.ndarray, data: np.ndarray, starts: np.ndarray, e
             texts = slice(first, min(first + BYTES_IN_CACHE // stretch, unfinished))
             histories = stretches[starts[texts] + read - 8]
             inside = np.arange(read, read + stretch) < (ends[texts] - starts[texts])[:, None]
-            cost, slope = _mix(predictors, weights[:, texts], histories[:, :-1].copy(), histories[:, 1:] >> 56, inside)
-            nats[order[texts]] += cost
-            weights[:, texts] += rate * slope
+            odds, gates = _look_up(predictors, histories[:, :-1].copy(), histories[:, 1:] >> 56, inside)
+            nats[order[texts]] += _mix(odds, gates, weights[:, texts], bends[:, texts], rate)
         read += stretch
     return nats / math.log(2)
 
 
-def _mix(
-    predictors: np.ndarray, weights: np.ndarray, histories: np.ndarray, actual: np.ndarray, inside: np.ndarray
+def _look_up(
+    predictors: np.ndarray, histories: np.ndarray, actual: np.ndarray, inside: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The cost in nats of one stretch of each text, and the direction in which the weights would have lowered it.
-
-    The axes are half byte, text, predictor or gate, and bit. Odds are those in favour of the bit that occurred.
-    """
+    """Each predictor's odds in favour of the bits that occurred, and 1 for the gate of each bit that is in its text."""
     word = _word_so_far(histories)
-    stored = np.stack([predictors.take(cells) for cells in _cells(histories, word, actual)], axis=2)
-    odds = stored.view(np.int8).astype(np.float32)
-    depth = np.where(inside, (word != 0).view(np.uint8) + (word << 24 != 0), GATES).astype(np.uint32)
-    gate = (depth * 0x01010101).view(np.uint8)
-    chosen = (gate[:, None] == np.arange(GATES, dtype=np.uint8)[:, None]).astype(np.float32)
+    stored = np.empty((len(SLOT_BITS), 2, *actual.shape), np.uint32)
+    for cells, found in zip(_cells(histories, word, actual), stored):
+        predictors.take(cells, out=found, mode="clip")
+    gates = np.stack([inside & (word == 0), inside & (word != 0)], axis=1) * np.uint32(0x01010101)
+    return np.moveaxis(stored.view(np.int8).astype(np.float32), 0, 2), gates.view(np.uint8).astype(np.float32)
+
 
-    against = np.einsum("htgb,tgb->htb", (weights * -ODDS_UNIT) @ odds, chosen)
+def _mix(odds: np.ndarray, gates: np.ndarray, weights: np.ndarray, bends: np.ndarray, rate: float) -> np.ndarray:
+    """The cost in nats of one stretch of each text. Afterwards ``weights`` and ``bends`` learn from it, in place.
+
+    The axes are half byte, text, predictor or gate or knot, and bit.
+    """
+    mixed = np.einsum("htgb,tgb->htb", (weights * ODDS_UNIT) @ odds, gates)
+    ramps = np.empty((*bends.shape[:2], len(KNOTS), mixed.shape[2]), np.float32)
+    for number, knot in enumerate(KNOTS):
+        mixed.clip(-knot, knot, out=ramps[:, :, number])
+    against = (-bends @ ramps)[:, :, 0] - mixed
     surprise = 1 + np.exp(against.clip(-30, 30, out=against), out=against)
-    errors = (1 - 1 / surprise)[:, :, None] * chosen
-    cost = (np.log(surprise[0] * surprise[1]) * (gate < GATES)).sum(axis=1)
-    return cost, errors @ odds.swapaxes(2, 3) * ODDS_UNIT
+
+    errors = np.divide(against, surprise, out=against)[:, :, None]
+    weights += (errors * gates) @ odds.swapaxes(2, 3) * (rate * ODDS_UNIT)
+    bends += errors @ ramps.swapaxes(2, 3) * rate
+    return np.einsum("tb,tgb->t", np.log(surprise[0] * surprise[1]), gates)
 
 
 def _word_so_far(histories: np.ndarray) -> np.ndarray:

@@ -42,6 +42,7 @@ def bit_by_bit(predictors, text):
     """The code length by a plain loop, which takes only the stored odds from the model."""
     data = (mixing.LEAD_IN + " ".join(words_of(text)) + mixing.END_MARK).encode()
     weights, bits, read = defaultdict(lambda: np.array(mixing.FIRST_WEIGHTS)), 0.0, 0
+    weights |= {half: np.zeros(len(mixing.KNOTS)) for half in (0, 1)}
     while 8 + read < len(data):
         stretch = min(max(read // 4, mixing.SHORTEST_STRETCH), mixing.LONGEST_STRETCH)
         slopes = defaultdict(float)
@@ -52,10 +53,13 @@ def bit_by_bit(predictors, text):
             cells = np.hstack(list(mixing._cells(history, padded_word, np.array([data[place]], np.uint64))))
             for bit in range(8):
                 odds = predictors[cells[bit // 4]].view(np.int8)[bit % 4 :: 4] * mixing.ODDS_UNIT
-                gate = bit // 4, (len(word) > 0) + (len(word) > 3)
-                chance = 1 / (1 + math.exp(-weights[gate] @ odds))
+                gate = bit // 4, bool(word)
+                mixed = weights[gate] @ odds
+                ramps = np.array([max(-knot, min(mixed, knot)) for knot in mixing.KNOTS])
+                chance = 1 / (1 + math.exp(min(30, -mixed - weights[bit // 4] @ ramps)))
                 bits -= math.log2(chance)
                 slopes[gate] += (1 - chance) * odds
+                slopes[bit // 4] += (1 - chance) * ramps
         read += stretch
         for gate, slope in slopes.items():
             weights[gate] += mixing.LEARNING_RATE / (read + mixing.SETTLED_BYTES) * slope
