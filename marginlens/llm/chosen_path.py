@@ -26,17 +26,26 @@ from marginlens.operators.staging import Scratch
 
 # Sets descend so many levels within a task before the sizes of their nodes are counted.
 LEVELS_PER_STEP = 3
+LEAST_STEPS = 3
 # The share of the allowed misses that may come from comparing tokens instead of whole sets.
 TOKEN_MISSES = 0.01
 
 
 class Forest(NamedTuple):
-    """The shape of the search. ``recall`` holds for a pair right at the threshold that must reach the last level."""
+    """The shape of the search. ``recall`` holds for a pair right at the threshold that must reach the last level.
+
+    Without a number of ``steps``, the trees grow as deep as the number of sets requires.
+    """
 
     threshold: float
     recall: float = 0.9999
     leaf_size: int = 64
-    steps: int = 3
+    steps: int | None = None
+
+    def for_sets(self, sets: int) -> Forest:
+        """Deep enough that all sets would end in leaves even if each token were shared by half of a node."""
+        levels = math.log2(max(sets / self.leaf_size, 1))
+        return self._replace(steps=self.steps or max(LEAST_STEPS, math.ceil(levels / LEVELS_PER_STEP)))
 
     def least_agreement(self) -> int:
         """How many tokens two sets must share to be worth an exact comparison."""
@@ -74,8 +83,9 @@ def find_candidates(sets: DataFrame, forest: Forest, scratch: Scratch) -> Candid
 
     Only node and member numbers are shuffled to count the nodes, and the members of a large node are never gathered.
     """
-    if not (0 < forest.threshold <= 1 and 0 < forest.recall < 1 and forest.steps > 0):
-        raise ValueError(f"The threshold must lie in (0, 1], the recall in (0, 1), and a step is needed: {forest}")
+    if not (0 < forest.threshold <= 1 and 0 < forest.recall < 1):
+        raise ValueError(f"The threshold must lie in (0, 1] and the recall in (0, 1): {forest}")
+    forest = forest.for_sets(sets.count())
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -3,7 +3,8 @@
 Candidates that overlap form a *family*. Most families fit one block, where each text arrives once and all sets are
 compared. A larger family is dealt over several blocks that each get its most central set, the pivot, which connects
 a large group of near copies in linear time. Whatever candidates are not yet connected after that are compared in a
-second pass, in blocks again, so no link between them is lost.
+second pass, in blocks again, so no link between them is lost. Its work grows with the product of a crowd and those
+of its sets that are close to the pivot without being connected to it.
 """
 
 from __future__ import annotations

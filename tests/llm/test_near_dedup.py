@@ -60,10 +60,10 @@ def test_no_documents(spark):
 
 
 def test_pairs_at_the_threshold_share_a_deepest_node_as_often_as_promised():
-    forest, pairs = Forest(0.8, recall=0.95), 600
+    forest, pairs = Forest(0.8, recall=0.95).for_sets(10**6), 600
     texts = [" ".join(prose(seed, 100, 10**9).split()[:size]) for seed in range(pairs) for size in (100, 80)]
     tokens = [row.tobytes() for row in shingles.minwise_tokens(shingles.shingle_sets(pa.array(texts), 1))]
-    nodes = np.random.default_rng(1).integers(0, 2**63, (pairs, forest.trees())).repeat(2, axis=0).tolist()
+    nodes = np.random.default_rng(1).integers(-(2**63), 2**63, (pairs, forest.trees())).repeat(2, axis=0).tolist()
     for _ in range(forest.steps):
         batch = pa.record_batch({"member": range(len(texts)), "tokens": tokens, "nodes": nodes})
         nodes = [[] for _ in texts]
