@@ -41,6 +41,8 @@ HINGE_COST = 1.0
 EPOCHS = 20
 # A text on a machine's margin gets a confidence of 0.98.
 CONFIDENCE_SLOPE = 4.0
+# A text that resembles no learned language scores about 0.25, and one that mixes two of them about 0.5.
+LEAST_SCORE = 0.35
 BYTES_AT_ONCE = 2**18
 
 # Turns ASCII other than letters into spaces.
@@ -63,7 +65,7 @@ class LanguageModel:
         """
         return docs.select(doc_id(), self._prediction(docs).alias("found")).select("doc_id", "found.*")
 
-    def keep_identified(self, docs: DataFrame, least_score: float = 0.0) -> DataFrame:
+    def keep_identified(self, docs: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
         """The rows, with all their columns, whose language is identified with more than ``least_score``.
 
         A model that has learned nothing cannot judge languages, and rejects only the texts without letters.

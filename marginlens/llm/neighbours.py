@@ -23,6 +23,7 @@ SUBSTRINGS = 16
 RECALL = 0.98
 # The rotation is learned from as many rows as hold this many numbers, and the radius from this many queries.
 SAMPLED_VALUES = 2**19
+LEAST_SAMPLED_ROWS = 32
 SAMPLED_QUERIES = 128
 SHARD_ROWS = 2**14
 BLOCK_QUERIES = 2**12
@@ -42,7 +43,7 @@ def nearest_neighbours(
     """
     index = _index(_usable(embeddings, is_query), substrings)
     rows, query_count = index.agg(F.count("*"), F.count_if("is_query")).first()
-    queries = index.where("is_query")
+    queries = stage(index.where("is_query"))
     radius = _measure_radius(index, queries, k, recall)
 
     def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
@@ -59,7 +60,7 @@ def nearest_neighbours(
 
     shards, blocks = math.ceil(rows / SHARD_ROWS) or 1, math.ceil(query_count / BLOCK_QUERIES) or 1
     indexed = _deal(index, "shard", shards, "block", blocks).groupBy("shard", "block")
-    asked = _deal(stage(queries), "block", blocks, "shard", shards).groupBy("shard", "block")
+    asked = _deal(queries, "block", blocks, "shard", shards).groupBy("shard", "block")
     ranked = _ranked(indexed.cogroup(asked).applyInArrow(search_shard, MATCHES), k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
@@ -78,7 +79,8 @@ def _index(rows: DataFrame, substrings: int) -> DataFrame:
     """The rows with their ``code``."""
     if (first := rows.select(F.size("vector")).first()) is None:
         return rows.withColumn("code", F.lit(b""))
-    rotation = learn_rotation(_vectors(_sample(rows, math.ceil(SAMPLED_VALUES / first[0]))), substrings)
+    sample = _sample(rows, max(SAMPLED_VALUES // first[0], LEAST_SAMPLED_ROWS))
+    rotation = learn_rotation(_vectors(sample), substrings)
 
     @F.arrow_udf("binary")
     def code(vectors: pa.Array) -> pa.Array:
@@ -89,9 +91,9 @@ def _index(rows: DataFrame, substrings: int) -> DataFrame:
 
 
 def _sample(rows: DataFrame, size: int) -> pa.Table:
-    """At most ``size`` rows, chosen by a hash of their id."""
-    chosen = rows.select("vec_id").orderBy(F.xxhash64("vec_id"), "vec_id").limit(size)
-    return rows.join(F.broadcast(chosen), "vec_id").toArrow().sort_by("vec_id")
+    """At most ``size`` rows, chosen by a hash of their id. Only about twice as many are sorted."""
+    draw = F.pmod(F.xxhash64("vec_id"), F.lit(rows.count() or 1))
+    return rows.where(draw < 2 * size).orderBy(draw, "vec_id").limit(size).toArrow()
 
 
 def _measure_radius(index: DataFrame, queries: DataFrame, k: int, recall: float) -> int:

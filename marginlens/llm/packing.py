@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marginlens.llm.arrays import binary_array, expand, flat_bytes, offsets_of, slices
+from marginlens.llm.arrays import binary_array, expand, flat_bytes, offsets_of, opens_run, slices
 from marginlens.llm.documents import doc_id, valid_text
 from marginlens.llm.token_ids import WordCachingTokenizer
 from marginlens.llm.vocabularies import per_worker
@@ -158,6 +158,9 @@ def _cut(batch: pa.RecordBatch, schedule: Schedule, window: int, id_type: np.dty
     heads = np.maximum(places[owners], served_before)
     begins = schedule.turn_start(queues, cycles) + heads - served_before
     ends = begins + np.minimum((places + sizes)[owners], schedule.served(queues, cycles + 1)) - heads
+    # Once the other queues are idle, turns follow each other directly and stay one piece.
+    apart = opens_run(owners) | (begins != np.roll(ends, 1))
+    owners, heads, begins, ends = owners[apart], heads[apart], begins[apart], ends[np.roll(apart, -1)]
 
     parts, later = expand((ends - 1) // window - begins // window + 1)
     sequences = begins[parts] // window + later

@@ -1,4 +1,4 @@
-"""DuckDB statements for the corpus queries whose result SQL can state. They compare all pairs, so only tests run them."""
+"""DuckDB statements for the corpus queries whose result SQL can state. The tests compare with them."""
 
 EXACT_DUPLICATES = """
 SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
@@ -14,9 +14,9 @@ WITH RECURSIVE worded AS (
     ) AS words
     FROM documents
 ), sets AS (
-    SELECT doc_id, list_distinct(
-        [array_to_string(words[place + 1:place + 3], ' ') FOR place IN range(greatest(len(words) - 2, sign(len(words))))]
-    ) AS shingles
+    SELECT doc_id, list_distinct([
+        array_to_string(words[place + 1:place + 3], ' ') FOR place IN range(greatest(len(words) - 2, sign(len(words))))
+    ]) AS shingles
     FROM worded
 ), held AS (
     SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets

@@ -19,6 +19,8 @@ from marginlens.operators.staging import stage
 
 ALLOW, BLOCK = "allow", "block"
 
+# Query parameters that only tell where a visitor came from.
+TRACKING_PARAMETER = r"(?<=[?&])(?:utm_\w+|fbclid|gclid|msclkid)=[^&]*&?"
 # Markup inside of these is not a link.
 HIDDEN_MARKUP = r"(?is)<!--.*?(?:-->|\z)|<(script|style|textarea)\b.*?(?:</\1|\z)"
 
@@ -35,8 +37,8 @@ def judge(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None
     A row of ``rules`` (see :func:`rule_table`) fits its host and all subdomains if the URL's path starts with its
     own. The longest fitting rule decides; on a tie, allow. A page that no rule fits is allowed, unless its class has
     a blocked address, which ``blocked_alias`` names, and no explicitly allowed one. Classes follow canonical links
-    and refresh tags in ``html``, and the ``url`` and ``location`` of ``redirects``. They ignore schemes and fragments,
-    and include addresses that are not among the pages.
+    and refresh tags in ``html``, the ``url`` and ``location`` of ``redirects``, and the usual redirect that drops
+    ``www.`` and tracking parameters. They ignore schemes and fragments, and include addresses that are not pages.
 
     A URL that is null or lacks ``://`` has an empty host and path and no aliases. Null HTML has no links. A rule
     without a host or a known verdict fits nothing, and a null path fits any. Every row is judged, whatever its id and
@@ -50,7 +52,7 @@ def judge(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None
         links = links.unionByName(redirects.select(*_parts(F.col("url")), F.trim("location").alias("reference")))
 
     ruled = _with_rule(read.select("row", "page_id", "host", "path", _address().alias("address")), rules)
-    judged = look_up(ruled, _blocked_aliases(links, rules), ["address"], "left")
+    judged = look_up(ruled, _blocked_aliases(_edges(read, links), rules), ["address"], "left")
     blocked_alias = F.when(F.isnull("rule"), F.col("blocked_alias"))
     verdict = F.coalesce("verdict", F.when(blocked_alias.isNull(), ALLOW).otherwise(BLOCK))
     return judged.select(
@@ -58,11 +60,20 @@ def judge(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None
     )
 
 
-def _blocked_aliases(links: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each ``address`` of a class that has a block and no allow, with the least blocked address of that class."""
+def _edges(pages: DataFrame, links: DataFrame) -> DataFrame:
+    """Addresses ``a`` and ``b`` that stand for the same page."""
     resolved = links.where("host <> ''").select(_address().alias("a"), _resolve(F.col("reference")).alias("target"))
     targets = resolved.select("a", *_parts(F.col("target"))).withColumn("path", _without_dots(F.col("path")))
-    joined = connected_components(targets.where("host <> ''").select("a", _address().alias("b")))
+    declared = targets.where("host <> ''").select("a", _address().alias("b"))
+
+    known = declared.select(F.explode(F.array("a", "b")).alias("a")).union(pages.where("host <> ''").select(_address()))
+    bare = F.regexp_replace(F.regexp_replace("a", TRACKING_PARAMETER, ""), r"^www\.|[?&]\z", "")
+    return declared.union(known.select("a", bare))
+
+
+def _blocked_aliases(edges: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each ``address`` of a class that has a block and no allow, with the least blocked address of that class."""
+    joined = connected_components(edges)
     members = joined.select(F.explode(F.array("node", "root")).alias("address"), "root").distinct()
 
     ruled = _with_rule(members.select("*", *_parts(F.concat(F.lit("://"), "address"))), rules)
@@ -144,7 +155,8 @@ def _without_dots(path: Column) -> Column:
 
     def follow(segments: Column, segment: Column) -> Column:
         parent = F.slice(segments, 1, F.greatest(F.size(segments) - 1, F.lit(1)))
-        return F.when(segment == "..", parent).when(segment == ".", segments).otherwise(F.array_append(segments, segment))
+        child = F.array_append(segments, segment)
+        return F.when(segment == "..", parent).when(segment == ".", segments).otherwise(child)
 
     segments = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
     followed = F.array_join(F.aggregate(segments, F.array().cast("array<string>"), follow), "/")

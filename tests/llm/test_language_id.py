@@ -43,10 +43,17 @@ def test_odd_rows_get_the_same_answers_in_any_partitioning(spark):
         (doc_id, "und", 0.0) for doc_id in (-7, -6, -5, None, 1)
     )
     assert all(row.lang_pred in SYLLABLES and 0 < row.score <= 1 for row in found if row.lang_pred != "und")
-    kept = models[0].keep_identified(docs)
+    kept = models[0].keep_identified(docs, least_score=0)
     assert (kept.dtypes, kept.count()) == (docs.dtypes, len(found) - 5)
 
 
+def test_a_text_in_no_learned_language_is_rejected(spark, medium_dir):
+    given = spark.read.parquet(f"{medium_dir}/documents.parquet").select("doc_id", "text", "lang")
+    strangers = documents(spark, [(-1, "这是一段没有学过的文字"), (-2, "Αυτή η γλώσσα δεν διδάχθηκε")])
+    kept = language_id.fit(given).keep_identified(given.unionByName(strangers.select(*given.columns)))
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(row.doc_id for row in given.collect())
+
+
 def test_one_label_or_none(spark):
     docs = documents(spark, [(1, "words", "en"), (2, "...", "en")])
     assert unordered(language_id.fit(docs).identify(docs).collect()) == [(1, "en", 1.0), (2, "und", 0.0)]

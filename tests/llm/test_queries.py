@@ -24,7 +24,7 @@ def test_queries_match_their_statements(spark, medium_dir, query, statement):
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     # The password is made up for the test.
-    texts = ["12345 !!!", prose(1, 90), prose(1, 90), prose(2, 300), edited(prose(2, 300), 1, 2), "a password=madeup123"]
+    texts = ["12345 !!!", *[prose(1, 90)] * 2, prose(2, 300), edited(prose(2, 300), 1, 2), "a password=madeup123"]
     docs = documents(spark, [*[(n, text, "en", "web") for n, text in enumerate(texts)], (6, "ça va", "fr"), *ODD_ROWS])
     columns, seen = docs.dtypes, {}
     for name, apply in corpus_pipeline.STAGES:

@@ -22,7 +22,8 @@ def plain_matches(text):
     return sorted(found, key=lambda one: one[1])
 
 
-FRAGMENTS = ["Token", "api_key", "ſecret", "pwd", "AKIA", "ABCD1234", HEX[:16], "😀", "${a}", "<a>", "</a>", *"a=:+ \"'\\\n"]
+FRAGMENTS = ["Token", "api_key", "ſecret", "pwd", "AKIA", "ABCD1234", HEX[:16]]
+FRAGMENTS += ["😀", "${a}", "<a>", "</a>", *"a=:+ \"'\\\n"]
 
 
 @settings(deadline=None, max_examples=1_000)

@@ -44,6 +44,8 @@ def test_blocks_reach_aliases_unless_something_is_explicitly_allowed(spark, as_i
         "https://a.net/b/two": (refresh, "block", blocked),
         "http://a.net/b/one": ("<link href=two rel='alternate canonical'>", "block", blocked),
         "http://a.net/b/one?page=2": ("x" * 300_000 + canonical("/b/one"), "block", blocked),
+        "http://www.a.net/b/one?utm_source=feed&page=2&gclid=7": (None, "block", blocked),
+        "http://a.net/b/one?page=3": (None, "allow", None),
         "http://short.net": (None, "block", blocked),
         "http://a.net/quoted": (f"<!-- {canonical('/b/one')} --><script>'{canonical('/b/one')}'", "allow", None),
         "http://a.net/mail": (canonical("mailto:c/three"), "allow", None),
@@ -60,7 +62,8 @@ def test_blocks_reach_aliases_unless_something_is_explicitly_allowed(spark, as_i
 
 
 def test_allow_wins_a_tie_and_odd_rules(spark):
-    rules = [("block", "a.net", "/"), ("allow", "A.net", "/"), ("block", "b.net", None), ("block", None, "/"), (None,) * 3]
+    rules = [("block", "a.net", "/"), ("allow", "A.net", "/"), ("block", "b.net", None)]
+    rules += [("block", None, "/"), (None, None, None)]
     pages = [(1, "http://a.net/", ""), (2, "http://b.net", ""), (3, None, "")]
     found = judged(spark, pages, rules).select("page_id", "rule", "verdict").collect()
     assert unordered(found) == [(1, "a.net/", "allow"), (2, "b.net", "block"), (3, None, "allow")]
