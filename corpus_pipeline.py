@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marginlens.llm import exact_dedup, language_id, near_dedup, packing, secret_scan
 from marginlens.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER
 from marginlens.llm.vocabularies import tokenizer_file
-from marginlens.operators.staging import stage
+from marginlens.operators.staging import Scratch, stage
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,6 +52,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` table of the folder ``sf_dir``."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    *cleaning, (_, last) = STAGES
+    with Scratch(spark, "corpus") as scratch:
+        for _, apply in cleaning:
+            docs = scratch.stage(apply(spark, docs, sf_dir))
+        return stage(last(spark, docs, sf_dir))
