@@ -9,14 +9,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from marginlens.llm.arrays import list_array, offsets_of
+from marginlens.llm.arrays import binary_array, flat_bytes, list_array, offsets_of
 
 CACHE_BYTES = 48 * 2**20
 # New words go to the library this many at a time, with a rare word after each to mark its end.
 WORDS_PER_CALL = 128
 WORD_END = "~"
-# A tokenizer that gives these words the same ids together and apart is taken to work word by word.
-PROBE = " One word,\tit's  42 !\r\n\x0b\x0ćé . . new york "
+# These are cached apart from a word that they follow.
+PUNCTUATION = "!#$%&*,.:;?"
+# A tokenizer that gives this text the same ids whole and in parts is taken to work part by part.
+PROBE = f" One word,\tit's  42 !\r\n\x0b\x0c\u0301é . . new york. {' '.join(f'Ab{mark}' for mark in PUNCTUATION)}!! "
 
 
 class WordCachingTokenizer:
@@ -31,20 +33,23 @@ class WordCachingTokenizer:
         self._words = pa.array([], pa.string())
         self._word_ids = pa.array([], pa.list_(pa.uint32()))
         self._word_end = self._ask(WORD_END)
-        apart = [token for word in PROBE.split() for token in self._ask(word)]
-        self._by_word = self._ask(PROBE) == apart and len(self._word_end) == 1
+        self._by_word = len(self._word_end) == 1 and self._by_parts(pa.array([PROBE]))[0].tolist() == self._ask(PROBE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that divide them. No special tokens are added."""
         if self._by_word:
-            split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-            words = split.flatten().dictionary_encode()
-            parts = self._look_up(words.dictionary).take(words.indices)
-            firsts = offsets_of(split.value_lengths().to_numpy())
-        else:
-            parts = pa.array((self._ask(text.as_py()) for text in texts), self._word_ids.type)
-            firsts = np.arange(len(texts) + 1)
-        return parts.flatten().to_numpy(), parts.offsets.to_numpy()[firsts].astype(np.int64)
+            return self._by_parts(texts)
+        ids = pa.array((self._ask(text.as_py()) for text in texts), self._word_ids.type)
+        return ids.flatten().to_numpy(), ids.offsets.to_numpy().astype(np.int64)
+
+    def _by_parts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        parts = _stems_and_marks(words.dictionary).dictionary_encode()
+        part_ids = self._look_up(parts.dictionary).take(parts.indices)
+        ids = list_array(part_ids.flatten(), np.diff(part_ids.offsets.to_numpy()[::2])).take(words.indices)
+        firsts = offsets_of(split.value_lengths().to_numpy())
+        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[firsts].astype(np.int64)
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words. A full cache keeps its older half, where the frequent words are."""
@@ -71,3 +76,12 @@ class WordCachingTokenizer:
 
     def _ask(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _stems_and_marks(words: pa.Array) -> pa.Array:
+    """Two strings for each word: up to a letter from a to z, and the punctuation after that, if the word ends so."""
+    data, offsets = flat_bytes(words)
+    stems = pc.ascii_rtrim(words, PUNCTUATION)
+    divisible = pc.ascii_is_alpha(pc.utf8_slice_codeunits(stems, -1))
+    cuts = offsets[:-1] + pc.if_else(divisible, pc.binary_length(stems), pc.binary_length(words)).to_numpy()
+    return binary_array(data, np.append(np.column_stack([offsets[:-1], cuts]), len(data))).view(pa.string())
