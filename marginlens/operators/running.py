@@ -33,8 +33,11 @@ def running_totals(
     """
     rows = stage(rows)
     key = F.struct(_numbered(F.lit(0), *group_by).alias("group"), _numbered(*order_by).alias("order"))
+    key = key.cast(rows.select(key).schema.toNullable()[0].dataType)
     cuts, slices = _cut_points(rows, key)
-    sliced = rows.withColumn("_key", key).withColumn("_slice", _cuts_reached(cuts, slices - 1, F.col("_key")))
+    # Generators keep the optimizer from copying the key into each step of the search, and the search into filters.
+    keyed = rows.withColumn("_key", F.explode(F.array(key)))
+    sliced = keyed.withColumn("_slice", F.explode(F.array(_cuts_reached(cuts, slices - 1, F.col("_key")))))
 
     in_slice = Window.partitionBy("_slice", *group_by).orderBy(*order_by)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
