@@ -1,3 +1,3 @@
 """Discount, margin and customer-segment analytics for retail orders, on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -41,8 +41,13 @@ def stage(rows: DataFrame) -> DataFrame:
 
     Loops that join a result with itself need this form. A checkpoint inherits Spark's estimate of its size, each such
     join squares the estimate, and after some twenty of them planning stalls on the arithmetic.
+
+    The table lies in a new folder, which is removed when the application ends.
     """
-    return _through_table(rows, run_folder(rows.sparkSession, "staged"))
+    folder = Folder(rows.sparkSession, run_folder(rows.sparkSession, "staged"))
+    staged = _through_table(rows, str(folder))
+    folder.remove_at_exit()
+    return staged
 
 
 class Scratch:

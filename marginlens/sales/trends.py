@@ -56,13 +56,10 @@ def profit_bridge(orders: DataFrame) -> DataFrame:
     is the cost of the goods. Where a category starts or stops selling, the whole change is one of volume, so the
     changes of each year after the first add up to the change in total profit.
     """
-    years = materialize(
-        orders.groupBy("category", "order_year").agg(
-            total("gross_sales").alias("gross"), total("discount_amount").alias("given"), total("profit").alias("profit")
-        )
-    )
+    amounts = {"gross": "gross_sales", "given": "discount_amount", "profit": "profit"}
+    sums = [total(column).alias(amount) for amount, column in amounts.items()]
+    years = materialize(orders.groupBy("category", "order_year").agg(*sums))
     first, last = years.agg(F.min("order_year"), F.max("order_year")).first()
-    amounts = ("gross", "given", "profit")
     earlier = years.selectExpr("category", "order_year + 1 AS order_year", *[f"{a} AS earlier_{a}" for a in amounts])
     paired = (
         years.unionByName(earlier, allowMissingColumns=True)

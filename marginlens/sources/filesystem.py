@@ -70,6 +70,10 @@ class Folder:
         """Delete the folder with all it holds. Only for a folder that the caller has just made itself."""
         self._system.delete(self._path, True)
 
+    def remove_at_exit(self) -> None:
+        """Like :meth:`remove`, once the application ends."""
+        self._system.deleteOnExit(self._path)
+
     def _child(self, name: str):
         return self._path_type(self._path, name)
 

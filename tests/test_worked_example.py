@@ -97,7 +97,11 @@ EXPECTED = {
     ),
     sales.payment_mode_analysis: (
         f"payment_mode {VOLUME} {RETURNS} avg_discount_pct",
-        [("Card", 4, 3, 4, 540, 135, 25, 7.5), ("Cash", 3, 2, 5, 540, 48, 8.89, 16.67), (None, 1, 1, 3, 0, -12, None, 100)],
+        [
+            ("Card", 4, 3, 4, 540, 135, 25, 7.5),
+            ("Cash", 3, 2, 5, 540, 48, 8.89, 16.67),
+            (None, 1, 1, 3, 0, -12, None, 100),
+        ],
     ),
     sales.region_performance: (
         f"region city {VOLUME} {RETURNS} avg_discount_pct total_discount_amount",
