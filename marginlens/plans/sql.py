@@ -102,7 +102,8 @@ WITH levels AS (
     SELECT customer_segment, discount AS discount_pct, count(*) AS total_offers,
            count(DISTINCT customer_key) AS total_customers, {count_if("sales > 0")} AS redeemed_offers,
            {total("discount_amount")} AS total_discount_amount, {total("profit")} AS total_profit, sum(sales) AS revenue
-    FROM discount_offers JOIN ({customers.SEGMENTS}) ON customer_key = md5(lower(trim(customer_name, ' ')))
+    FROM discount_offers JOIN (SELECT customer_key, customer_segment FROM ({customers.SEGMENTS}))
+    ON customer_key = md5(lower(trim(customer_name, ' ')))
     WHERE sales IS NOT NULL AND discount_amount IS NOT NULL AND profit IS NOT NULL
     GROUP BY 1, 2
 )

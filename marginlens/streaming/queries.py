@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marginlens.customers.segments import segment_customers
 from marginlens.orders.queries import read_orders
-from marginlens.plans import maintained
 from marginlens.sources.tables import stream_table
 from marginlens.sources.warehouse import Warehouse
 from marginlens.streaming import monitors, orders
@@ -23,7 +22,7 @@ def stream_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_discount_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report by discount level, kept live while orders arrive."""
     warehouse = Warehouse.for_job(spark, "live-levels")
-    job = orders.live_reports(warehouse, _feed(spark, data_dir), [maintained.discount_levels])
+    job = orders.live_reports(warehouse, _feed(spark, data_dir), [orders.discount_levels])
     return job.catch_up().read("discount_levels").orderBy("discount_pct")
 
 
@@ -36,7 +35,7 @@ def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_customer_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's running totals, repeat status, discount behaviour and profitability, kept live."""
     warehouse = Warehouse.for_job(spark, "live-customers")
-    job = orders.live_reports(warehouse, _feed(spark, data_dir), [maintained.customer_labels])
+    job = orders.live_reports(warehouse, _feed(spark, data_dir), [orders.customer_labels])
     return job.catch_up().read("customer_labels")
 
 
