@@ -1,9 +1,13 @@
 """Candidates for a set similarity join, by chosen paths (Christiani, Pagh and Sivertsen, 2018).
 
-All sets start in the root of a tree. A node chooses some minwise tokens, ``1 / threshold`` on average, and each of its
-sets goes to the children for its values of them. Two sets at the threshold thus expect to share one child of every
-node that they share, while less similar ones soon part. Small nodes are compared exhaustively, and independent trees
+Two sets *resemble* each other if they share as many minwise tokens as a pair at the threshold is all but sure to.
+All sets start in the root of a tree. A node chooses some tokens, and each of its sets goes to the children for its
+values of them. It chooses so many that sets which resemble each other expect to share a child of every node that they
+share, while others soon part. Small nodes are compared exhaustively, large ones branch again, and independent trees
 are added until the wanted recall is reached.
+
+Near copies never part: their paths multiply with every level. So where most of a large node resembles its centre,
+those sets stop branching. They are handed on as a *crowd*, along with all sets of the node that could resemble them.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginlens.llm.arrays import expand, flat_bytes, least_connected, list_array, scramble, whole_groups
@@ -26,37 +30,33 @@ from marginlens.operators.staging import Scratch
 
 # Sets descend so many levels within a task before the sizes of their nodes are counted.
 LEVELS_PER_STEP = 3
-LEAST_STEPS = 3
 # The share of the allowed misses that may come from comparing tokens instead of whole sets.
 TOKEN_MISSES = 0.01
+# The chance that a common path goes on for ever is taken as that of so many levels.
+ENDLESS = 1_000
 
 
 class Forest(NamedTuple):
-    """The shape of the search. ``recall`` holds for a pair right at the threshold that must reach the last level.
-
-    Without a number of ``steps``, the trees grow as deep as the number of sets requires.
-    """
+    """The shape of the search. ``recall`` holds for a pair right at the threshold, however deep it has to go."""
 
     threshold: float
     recall: float = 0.9999
     leaf_size: int = 64
-    steps: int | None = None
-
-    def for_sets(self, sets: int) -> Forest:
-        """Deep enough that all sets would end in leaves even if each token were shared by half of a node."""
-        levels = math.log2(max(sets / self.leaf_size, 1))
-        return self._replace(steps=self.steps or max(LEAST_STEPS, math.ceil(levels / LEVELS_PER_STEP)))
 
     def least_agreement(self) -> int:
-        """How many tokens two sets must share to be worth an exact comparison."""
+        """How many tokens two sets must share to resemble each other."""
         return int(np.searchsorted(np.cumsum(self._agreements()), TOKEN_MISSES * (1 - self.recall)))
 
+    def branching(self) -> float:
+        """The mean number of tokens that a node chooses."""
+        return TOKENS / self.least_agreement()
+
     def trees(self) -> int:
         """The fewest trees in which a pair's common paths die out rarely enough."""
-        chance_of_one_more, children = math.modf(1 / self.threshold)
+        chance_of_one_more, children = math.modf(self.branching())
         agreeing = np.arange(TOKENS + 1)
         survives = (agreeing >= self.least_agreement()).astype(float)
-        for _ in range(self.steps * LEVELS_PER_STEP):
+        for _ in range(ENDLESS):
             child_fails = 1 - survives * agreeing / TOKENS
             survives = 1 - child_fails**children * (1 - chance_of_one_more * (1 - child_fails))
         return next(trees for trees in count(1) if self._agreements() @ (1 - survives) ** trees <= 1 - self.recall)
@@ -70,8 +70,7 @@ class Forest(NamedTuple):
 class Candidates(NamedTuple):
     """``groups`` has the ``members`` that resemble each other in a small node, and never more than a leaf holds.
 
-    ``crowded`` has a row per ``node`` and ``member`` for the nodes that are still large at the last level. Their sets
-    agree in every token on a long path, as a large group of near copies does.
+    ``crowded`` has a row for each ``member`` of each crowd, with the ``centre`` of its node.
     """
 
     groups: DataFrame
@@ -83,13 +82,12 @@ def find_candidates(sets: DataFrame, forest: Forest, scratch: Scratch) -> Candid
 
     Only node and member numbers are shuffled to count the nodes, and the members of a large node are never gathered.
     """
-    if not (0 < forest.threshold <= 1 and 0 < forest.recall < 1):
-        raise ValueError(f"The threshold must lie in (0, 1] and the recall in (0, 1): {forest}")
-    forest = forest.for_sets(sets.count())
+    if not (0.5 <= forest.threshold <= 1 and 0 < forest.recall < 1):
+        raise ValueError(f"The threshold must lie in [0.5, 1] and the recall in (0, 1): {forest}")
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _descend(batch, forest.threshold)
+            yield _descend(batch, forest.branching())
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "leaf"):
@@ -97,35 +95,58 @@ def find_candidates(sets: DataFrame, forest: Forest, scratch: Scratch) -> Candid
 
     roots = np.random.default_rng(0).integers(-(2**63), 2**63, forest.trees()).tolist()
     active = sets.select("member", "tokens", F.lit(roots).cast("array<long>").alias("nodes"))
-    in_leaves = []
-    for _ in range(forest.steps):
+    in_leaves, crowded = [], [sets.select("member", F.col("member").alias("centre")).limit(0)]
+    while True:
         reached = scratch.stage(active.mapInArrow(descend, "node long, member long"))
         large = scratch.stage(reached.groupBy("node").count().where(F.col("count") > forest.leaf_size))
         if large.isEmpty():
             in_leaves.append(reached)
-            crowded = reached.limit(0)
             break
         sized = look_up(reached, large, ["node"], "left")
         in_leaves.append(sized.where("count IS NULL").drop("count"))
-        crowded = scratch.stage(sized.where("count IS NOT NULL").drop("count"))
-        paths = crowded.groupBy("member").agg(F.collect_list("node").alias("nodes"))
-        active = paths.join(sets.select("member", "tokens"), "member")
+        seats = sized.where("count IS NOT NULL").drop("count").join(active.drop("nodes"), "member")
+        inside = _find_crowds(seats, forest.least_agreement(), scratch)
+        crowded.append(inside.where("crowded").select("member", "centre"))
+        branching = inside.where("branches").groupBy("member", "tokens")
+        active = scratch.stage(branching.agg(F.collect_list("node").alias("nodes")))
 
     leaves = reduce(DataFrame.unionByName, in_leaves).repartition("node").groupBy("node")
     leaves = leaves.agg(F.sort_array(F.collect_set("member")).alias("members")).where("size(members) > 1")
     seats = leaves.select("members").distinct().select(F.xxhash64("members").alias("leaf"), F.explode("members"))
     seats = seats.toDF("leaf", "member").join(sets.select("member", "tokens"), "member")
     groups = seats.repartition("leaf").sortWithinPartitions("leaf", "member").mapInArrow(compare, "members array<long>")
-    return Candidates(scratch.stage(groups.distinct()), crowded)
+    return Candidates(scratch.stage(groups.distinct()), reduce(DataFrame.unionByName, crowded))
+
+
+def _find_crowds(seats: DataFrame, least_agreement: int, scratch: Scratch) -> DataFrame:
+    """Tell for the members of large nodes whether they are ``crowded`` there, and whether their path ``branches`` on.
+
+    A node's ``centre`` is its set that lies in most large nodes. By the triangle inequality, two sets that resemble
+    each other are either both in the crowd or both go on.
+    """
+
+    @F.arrow_udf("long")
+    def agreement(tokens: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array((_tokens(tokens) == _tokens(others)).sum(axis=1))
+
+    seats = scratch.stage(seats.withColumn("nodes", F.count("*").over(Window.partitionBy("member"))))
+    centres = scratch.stage(seats.groupBy("node").agg(F.max(F.struct("nodes", "member", "tokens")).alias("central")))
+    beside_centre = [F.col("central.member").alias("centre"), agreement("tokens", "central.tokens").alias("shared")]
+    compared = scratch.stage(look_up(seats, centres, ["node"]).select("node", "member", "tokens", *beside_centre))
+
+    resembles, within_reach = (F.col("shared") >= least for least in (least_agreement, 2 * least_agreement - TOKENS))
+    nodes = scratch.stage(compared.groupBy("node").agg((2 * F.count_if(resembles) >= F.count("*")).alias("cohesive")))
+    fates = {"crowded": F.col("cohesive") & within_reach, "branches": ~(F.col("cohesive") & resembles)}
+    return scratch.stage(look_up(compared, nodes, ["node"]).withColumns(fates))
 
 
-def _descend(batch: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
+def _descend(batch: pa.RecordBatch, branching: float) -> pa.RecordBatch:
     """Follow each set from its nodes. A node is the hash of its path, which also makes all of its choices."""
-    tokens = _tokens(batch)
+    tokens = _tokens(batch["tokens"])
     nodes = batch["nodes"].flatten().to_numpy().view(np.uint64)
     owners, _ = expand(batch["nodes"].value_lengths().to_numpy())
     for _ in range(LEVELS_PER_STEP):
-        parents, branches = expand((1 / threshold + (nodes >> 32) / 2**32).astype(int))
+        parents, branches = expand((branching + (nodes >> 32) / 2**32).astype(int))
         choices, owners = scramble(nodes[parents] + branches.astype(np.uint64)), owners[parents]
         nodes = scramble(choices + tokens[owners, choices % TOKENS])
     return pa.record_batch({"node": nodes.view(np.int64), "member": batch["member"].take(owners)})
@@ -133,7 +154,7 @@ def _descend(batch: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
 
 def _similar_groups(batch: pa.RecordBatch, least_agreement: int) -> pa.RecordBatch:
     """Compare the tokens of every two sets in each leaf, and list the sets that the similar pairs connect."""
-    tokens, leaves = _tokens(batch), batch["leaf"].to_numpy()
+    tokens, leaves = _tokens(batch["tokens"]), batch["leaf"].to_numpy()
     firsts, pairs = np.arange(batch.num_rows), []
     for gap in count(1):
         firsts = firsts[firsts + gap < batch.num_rows]
@@ -149,5 +170,5 @@ def _similar_groups(batch: pa.RecordBatch, least_agreement: int) -> pa.RecordBat
     return pa.record_batch({"members": list_array(members, sizes[sizes > 1])})
 
 
-def _tokens(batch: pa.RecordBatch) -> np.ndarray:
-    return flat_bytes(batch["tokens"])[0].view(np.uint16).reshape(-1, TOKENS)
+def _tokens(packed: pa.Array) -> np.ndarray:
+    return flat_bytes(packed)[0].view(np.uint16).reshape(-1, TOKENS)

@@ -59,8 +59,7 @@ def confirm(
 
 def _families(candidates: Candidates, scratch: Scratch) -> DataFrame:
     """Each candidate ``member``, its ``family``, and in how many ``crowded_nodes`` it lies."""
-    firsts = scratch.stage(candidates.crowded.groupBy("node").agg(F.min("member").alias("a")))
-    in_crowds = look_up(candidates.crowded, firsts, ["node"]).select("a", F.col("member").alias("b"))
+    in_crowds = candidates.crowded.selectExpr("centre AS a", "member AS b")
     in_groups = candidates.groups.select(F.col("members")[0].alias("a"), F.explode("members").alias("b"))
     joined = connected_components(in_groups.unionByName(in_crowds))
     members = joined.select(F.explode(F.array("node", "root")).alias("member"), F.col("root").alias("family"))

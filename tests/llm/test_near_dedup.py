@@ -52,22 +52,22 @@ def test_families_larger_than_a_block_lose_no_link(spark, as_if_large, monkeypat
     outlying = [edited(edited(base, 500 + seed // 2, 9), 600 + seed, 1) for seed in range(20)]
     chain = [" ".join(words[start : start + 200]) for start in range(0, 700, 14)]
     texts = [*crowd, *outlying, *chain, *[crowd[0]] * 80]
-    assert_matches_brute_force(spark, list(enumerate(texts)), 5, Forest(0.8, leaf_size=8, steps=2))
+    assert_matches_brute_force(spark, list(enumerate(texts)), 5, Forest(0.8, leaf_size=8))
 
 
 def test_no_documents(spark):
     assert near_dedup.near_duplicates(documents(spark, [])).count() == 0
 
 
-def test_pairs_at_the_threshold_share_a_deepest_node_as_often_as_promised():
-    forest, pairs = Forest(0.8, recall=0.95).for_sets(10**6), 600
+def test_pairs_at_the_threshold_share_a_deep_node_as_often_as_promised():
+    forest, pairs = Forest(0.8, recall=0.95), 600
     texts = [" ".join(prose(seed, 100, 10**9).split()[:size]) for seed in range(pairs) for size in (100, 80)]
     tokens = [row.tobytes() for row in shingles.minwise_tokens(shingles.shingle_sets(pa.array(texts), 1))]
     nodes = np.random.default_rng(1).integers(-(2**63), 2**63, (pairs, forest.trees())).repeat(2, axis=0).tolist()
-    for _ in range(forest.steps):
+    for _ in range(4):
         batch = pa.record_batch({"member": range(len(texts)), "tokens": tokens, "nodes": nodes})
         nodes = [[] for _ in texts]
-        for reached in chosen_path._descend(batch, forest.threshold).to_pylist():
+        for reached in chosen_path._descend(batch, forest.branching()).to_pylist():
             nodes[reached["member"]].append(reached["node"])
     assert sum(bool(set(one) & set(other)) for one, other in zip(nodes[::2], nodes[1::2])) / pairs >= 0.92
 
