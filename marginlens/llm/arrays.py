@@ -12,10 +12,27 @@ SLICE_BYTES = 2 * 2**20
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that each part holds about ``size`` bytes of ``column`` and at least one row."""
+    """Cut batches between rows, so that each part holds about ``size`` bytes of ``column`` and at least one row.
+
+    Python workers outlive their tasks, so what the work on a part has freed goes back to the system at once.
+    """
     for batch in batches:
         for start, end in even_ranges(pc.binary_length(batch[column]).fill_null(0).to_numpy(), size):
             yield batch.slice(start, end - start)
+            pa.default_memory_pool().release_unused()
+            pa.system_memory_pool().release_unused()
+
+
+def gathered(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Join :func:`slices` until they hold ``size`` bytes, for work that gains from seeing many rows at once."""
+    parts: list[pa.RecordBatch] = []
+    for part in slices(batches, column):
+        parts.append(part)
+        if sum(part.nbytes for part in parts) >= size:
+            whole, parts = pa.concat_batches(parts), []
+            yield whole
+    if parts:
+        yield pa.concat_batches(parts)
 
 
 def even_ranges(weights: np.ndarray, size: int) -> Iterator[tuple[int, int]]:

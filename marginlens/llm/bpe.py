@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
 from marginlens.llm.arrays import list_array, runs, slices
-from marginlens.llm.documents import doc_id, valid_text
+from marginlens.llm.documents import doc_id, in_small_batches, valid_text
 from marginlens.llm.vocabularies import per_worker
 
 # The pieces within which byte-level tokenizers merge.
@@ -56,7 +56,7 @@ def encode(docs: DataFrame, tokenizer_path: str, with_decoded: bool = False) ->
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, **decoded})
 
     schema = "doc_id long, ids array<int>" + (", decoded string" if with_decoded else "")
-    return docs.select(doc_id(), valid_text().alias("text")).mapInArrow(encode_batches, schema)
+    return in_small_batches(docs).select(doc_id(), valid_text().alias("text")).mapInArrow(encode_batches, schema)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -73,7 +73,7 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
                 yield pa.record_batch({"doc_id": part["doc_id"], "text": shared_codec().decode(part["ids"])})
 
     ids = F.coalesce(F.col("ids").cast("array<int>"), F.array()).alias("ids")
-    return encoded.select(doc_id(), ids).mapInArrow(decode_batches, "doc_id long, text string")
+    return in_small_batches(encoded).select(doc_id(), ids).mapInArrow(decode_batches, "doc_id long, text string")
 
 
 class Memo(dict):

@@ -16,6 +16,21 @@ from marginlens.operators.staging import stage
 # Finds a document again in a later scan, even if its id is null or is shared with another text.
 DOCUMENT_KEY = ["doc_id", "text_hash"]
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A little under two slices, so that a batch leaves no small remainder.
+TEXT_BATCH = "3900k"
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """Have the session hand rows to Python a few megabytes at a time, unless :data:`BATCH_SETTING` is set.
+
+    Spark's default is made for short rows. With whole texts it costs each core some hundred megabytes outside the
+    heap. Results are computed later, so the setting stays in force.
+    """
+    if docs.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(BATCH_SETTING, TEXT_BATCH)
+    return docs
+
 
 def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from marginlens.llm.arrays import binary_array, expand, flat_bytes, list_array, offsets_of, slices
-from marginlens.llm.documents import DOCUMENT_KEY, document_key, keep_decided, raw_text
+from marginlens.llm.arrays import binary_array, expand, flat_bytes, gathered, list_array, offsets_of
+from marginlens.llm.documents import DOCUMENT_KEY, document_key, in_small_batches, keep_decided, raw_text
 from marginlens.operators.joins import look_up
 from marginlens.operators.staging import Scratch, stage
 
@@ -79,7 +79,7 @@ def identities(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
 
     def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         address = TaskContext.get().partitionId() * ADDRESSES_PER_TASK
-        for batch in slices(batches, "text", BATCH_BYTES):
+        for batch in gathered(batches, "text", BATCH_BYTES):
             data, offsets = flat_bytes(batch["text"])
             yield from _cut(address, pa.table(batch.select(CARRIED)), data, offsets, block_bytes).to_batches()
             address += len(data) // block_bytes + batch.num_rows
@@ -87,7 +87,7 @@ def identities(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     text = raw_text().cast("binary")
     texts = docs.select(*document_key(), F.sha2(text, 256).alias("text_sha256"), text.alias("text"))
     with Scratch(docs.sparkSession, "block-names") as scratch:
-        levels = [scratch.stage(texts.mapInArrow(cut_texts, from_arrow_schema(LEVEL)))]
+        levels = [scratch.stage(in_small_batches(texts).mapInArrow(cut_texts, from_arrow_schema(LEVEL)))]
         while not levels[-1].where("address IS NOT NULL").isEmpty():
             levels.append(scratch.stage(_next_level(levels[-1])))
         named = [

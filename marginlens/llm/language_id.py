@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginlens.llm.documents import doc_id, valid_text
+from marginlens.llm.documents import doc_id, in_small_batches, valid_text
 
 UNDETERMINED = "und"
 # ISO 639-1 codes by language family. All other labels form one more family.
@@ -63,7 +63,8 @@ class LanguageModel:
         Ties go to the first label. Null and repeated ids pass through, an empty table gives no rows, and other
         columns are ignored.
         """
-        return docs.select(doc_id(), self._prediction(docs).alias("found")).select("doc_id", "found.*")
+        found = in_small_batches(docs).select(doc_id(), self._prediction(docs).alias("found"))
+        return found.select("doc_id", "found.*")
 
     def keep_identified(self, docs: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
         """The rows, with all their columns, whose language is identified with more than ``least_score``.
@@ -72,7 +73,7 @@ class LanguageModel:
         """
         if not self.contests:
             return docs.where(valid_text().rlike(r"\p{L}"))
-        return docs.where(self._prediction(docs)["score"] > least_score)
+        return in_small_batches(docs).where(self._prediction(docs)["score"] > least_score)
 
     def _prediction(self, docs: DataFrame) -> Column:
         contests = docs.sparkSession.sparkContext.broadcast(self.contests)
@@ -101,11 +102,11 @@ def fit(
     usable = usable.withColumn("draw", F.xxhash64("text"))
     # Hashes are even, so the number of a language's texts tells below which hash more than enough of them lie.
     share = (1.5 * examples_per_class + 50) / F.approx_count_distinct("draw")
-    limits = usable.groupBy("lang").agg(((share - 0.5) * 2.0**64).alias("last_draw")).take(MOST_MACHINES + 2)
+    limits = usable.groupBy("lang").agg(((share - 0.5) * 2.0**64).alias("last_draw")).limit(MOST_MACHINES + 2).toArrow()
 
     family_of = {language: family for family, languages in families.items() for language in languages}
     members = defaultdict(list)
-    for language in sorted(row.lang for row in limits):
+    for language in sorted(limits["lang"].to_pylist()):
         members[family_of.get(language, "other")].append(language)
     classes = {FAMILY_CONTEST: sorted(members), **members} if members else {}
     duels = [(contest, pair) for contest, names in classes.items() for pair in combinations(names, 2)]
@@ -115,16 +116,16 @@ def fit(
     weights = np.zeros((len(duels), 2**FEATURE_BITS), np.float32)
     if duels:
         sides = [
-            (machine, language, sign)
+            {"machine": machine, "lang": language, "sign": sign}
             for machine, (contest, pair) in enumerate(duels)
             for name, sign in zip(pair, (1, -1))
             for language in (members[name] if contest == FAMILY_CONTEST else [name])
         ]
-        last_draws = F.broadcast(spark.createDataFrame(limits, "lang string, last_draw double"))
+        last_draws = F.broadcast(spark.createDataFrame(limits))
         sample = usable.join(last_draws, "lang").where("draw <= last_draw").dropDuplicates(["lang", "draw"])
-        examples = sample.join(F.broadcast(spark.createDataFrame(sides, "machine int, lang string, sign int")), "lang")
+        examples = sample.join(F.broadcast(spark.createDataFrame(pa.Table.from_pylist(sides))), "lang")
         examples = _least_draws(examples, ["machine", "sign"], examples_per_class)
-        fitted = examples.groupBy("machine").applyInArrow(_fit_machine, "machine int, weights binary")
+        fitted = examples.groupBy("machine").applyInArrow(_fit_machine, "machine long, weights binary")
         for machine, row in fitted.collect():
             weights[machine] = np.frombuffer(row, np.float32)
     owners = np.array([contest for contest, _ in duels], str)

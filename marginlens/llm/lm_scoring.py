@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginlens.llm import context_mixing
-from marginlens.llm.arrays import list_array, lower_words, slices
-from marginlens.llm.documents import doc_id, raw_text
+from marginlens.llm.arrays import gathered, list_array, lower_words
+from marginlens.llm.documents import doc_id, in_small_batches, raw_text
 from marginlens.operators.staging import stage
 
 SMOOTHING = 0.1
@@ -37,7 +37,8 @@ def score(docs: DataFrame, training: DataFrame, frequent_words: int = FREQUENT_W
     through. Without training texts every byte costs eight bits and the baseline is 0. An empty table gives no rows,
     and other columns are ignored.
     """
-    counted = training.select(raw_text().alias("text")).mapInArrow(_count_words, "word binary, count long")
+    texts = in_small_batches(training).select(raw_text().alias("text"))
+    counted = texts.mapInArrow(_count_words, "word binary, count long")
     vocabulary = stage(counted.groupBy("word").agg(F.sum("count").alias("count")))
     distinct_words, all_words = vocabulary.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
     ends = training.count()
@@ -47,7 +48,7 @@ def score(docs: DataFrame, training: DataFrame, frequent_words: int = FREQUENT_W
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forks, counts = model.value
         predictors = context_mixing.as_predictors(forks)
-        for batch in slices(batches, "text", SCORED_BYTES):
+        for batch in gathered(batches, "text", SCORED_BYTES):
             yield _score(batch, predictors, counts)
 
     schema = "doc_id long, bits double, n_bytes long, n_tokens long, known long, logs double, rare array<binary>"
@@ -73,7 +74,7 @@ def score(docs: DataFrame, training: DataFrame, frequent_words: int = FREQUENT_W
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text", COUNTED_BYTES):
+    for batch in gathered(batches, "text", COUNTED_BYTES):
         words, counts = pc.value_counts(lower_words(batch["text"])[0].cast(pa.binary())).flatten()
         yield pa.record_batch({"word": words, "count": counts})
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from marginlens.llm.arrays import binary_array, slices
 from marginlens.llm.chosen_path import Forest, find_candidates
 from marginlens.llm.confirmation import confirm
-from marginlens.llm.documents import DOCUMENT_KEY, document_key, keep_decided, raw_text
+from marginlens.llm.documents import DOCUMENT_KEY, document_key, in_small_batches, keep_decided, raw_text
 from marginlens.llm.shingles import TOKENS, minwise_tokens, shingle_sets
 from marginlens.operators.components import connected_components
 from marginlens.operators.joins import look_up
@@ -40,7 +40,7 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, forest: Forest
     text. A null or wordless text is linked with nothing. An empty table gives no rows; other columns are ignored.
     """
     with Scratch(docs.sparkSession, "near-duplicates") as scratch:
-        sketched = scratch.stage(_sketch(docs, width))
+        sketched = scratch.stage(_sketch(in_small_batches(docs), width))
         equal = sketched.where("n_shingles > 0").groupBy("digest").agg(F.min("row").alias("member"), F.count("*"))
         repeated = scratch.stage(equal.toDF("digest", "member", "rows").where("rows > 1").drop("rows"))
         merged = look_up(sketched, repeated, ["digest"], "left").withColumn("member", F.coalesce("member", "row"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marginlens.llm.arrays import binary_array, expand, flat_bytes, offsets_of, opens_run, slices
-from marginlens.llm.documents import doc_id, valid_text
+from marginlens.llm.documents import doc_id, in_small_batches, valid_text
 from marginlens.llm.token_ids import WordCachingTokenizer
 from marginlens.llm.vocabularies import per_worker
 from marginlens.operators.running import running_totals
@@ -33,7 +33,7 @@ WINDOW = 4_096
 LEAST_TURN = 16
 # Quanta and deficits are whole multiples of one part in this many of a token.
 TOKEN_COST = 2**16
-TOKENIZED_BYTES = 8 * 2**20
+TOKENIZED_BYTES = 4 * 2**20
 
 PIECES = (
     "doc_id long, source string, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -82,7 +82,7 @@ def pack(
     and a long text spans many windows. An empty table gives no pieces. Other columns are ignored.
     """
     id_type = np.min_scalar_type(max(end_id, *Tokenizer.from_file(tokenizer_path).get_vocab().values()))
-    tokenized = stage(_tokenize(docs, tokenizer_path, end_id, id_type))
+    tokenized = stage(_tokenize(in_small_batches(docs), tokenizer_path, end_id, id_type))
     schedule, queue = _plan(tokenized, window, proportions or {}, least_turn)
 
     lengths = tokenized.select("row", "doc_id", "content", "doc_tokens", queue.alias("queue"))

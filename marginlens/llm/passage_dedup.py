@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginlens.llm import prefix_free
-from marginlens.llm.arrays import expand, flat_bytes, list_array, opens_run, slices, whole_groups
-from marginlens.llm.documents import DOCUMENT_KEY, document_key, raw_text
+from marginlens.llm.arrays import expand, flat_bytes, gathered, list_array, opens_run, slices, whole_groups
+from marginlens.llm.documents import DOCUMENT_KEY, document_key, in_small_batches, raw_text
 from marginlens.operators.joins import join_labels
 from marginlens.operators.staging import stage
 
@@ -47,7 +47,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, bucket_contexts: int =
     """
     if window < 2:
         raise ValueError("The window must have at least two bytes")
-    texts = docs.select(*document_key(), raw_text().cast("binary").alias("text"))
+    texts = in_small_batches(docs).select(*document_key(), raw_text().cast("binary").alias("text"))
     contexts = _distinct_contexts(texts, window, bucket_contexts).where("contested OR NOT repeated")
     run = F.struct("start", "width")
     by_document = contexts.repartition(*DOCUMENT_KEY).groupBy(*DOCUMENT_KEY)
@@ -82,7 +82,7 @@ def _distinct_contexts(texts: DataFrame, window: int, bucket_contexts: int) -> D
     """
 
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", PARSED_BYTES):
+        for batch in gathered(batches, "text", PARSED_BYTES):
             yield _parse(batch, window)
 
     schema = f"{RUNS}, bucket long, context long, copies long"

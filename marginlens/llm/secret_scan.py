@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginlens.llm.documents import doc_id, valid_text
+from marginlens.llm.documents import doc_id, in_small_batches, valid_text
 
 # For each kind that shows without context: its pattern, the group that holds the secret, and that group's least length.
 PATTERNS = {
@@ -90,7 +90,7 @@ def scan(docs: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
         kind = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64()})
         return pa.array([find_secrets(text, least_score) if text else [] for text in _suspects(texts)], pa.list_(kind))
 
-    return docs.select(doc_id(), findings(valid_text()).alias("findings"))
+    return in_small_batches(docs).select(doc_id(), findings(valid_text()).alias("findings"))
 
 
 def redact(docs: DataFrame, least_score: float = LEAST_SCORE, mask: str = MASK) -> DataFrame:
@@ -105,7 +105,7 @@ def redact(docs: DataFrame, least_score: float = LEAST_SCORE, mask: str = MASK)
         changed = [text and _mask(text, find_secrets(text, least_score), mask) for text in _suspects(texts)]
         return pa.array(changed, pa.string())
 
-    rows = docs.select(F.struct("*").alias("row"), masked(valid_text()).alias("masked"))
+    rows = in_small_batches(docs).select(F.struct("*").alias("row"), masked(valid_text()).alias("masked"))
     row = F.col("row").withField("text", F.coalesce("masked", "row.text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.coalesce(F.length("masked"), "row.n_chars"))

@@ -35,3 +35,9 @@ def test_a_slice_passes_its_size_only_by_its_last_row():
 def test_links_connect_a_shuffled_chain():
     chain = np.random.default_rng(0).permutation(np.arange(1, 500))
     assert arrays.least_connected(501, chain[:-1], chain[1:]).tolist() == [0, *[1] * 499, 500]
+
+
+def test_small_batches_are_gathered_in_their_order():
+    batches = [pa.record_batch({"text": [letter * 96]}) for letter in "abcde"]
+    parts = ["".join(text[0] for text in part["text"].to_pylist()) for part in arrays.gathered(batches, "text", 200)]
+    assert parts == ["ab", "cd", "e"]
