@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ HOME_SETTING = "spark.marginlens.home"
 
 # Readers open every folder of a table, so the newest ones are folded into one once there are this many of them.
 FOLDED_AT_ONCE = 8
+# An appended folder of this size reads as well as a larger one, and is left alone.
+SETTLED_BYTES = 2**30
 CHANGE_MARKS = (
     T.StructField("_change", T.IntegerType()),
     T.StructField("_deleted", T.BooleanType()),
@@ -185,10 +188,12 @@ class Warehouse:
         """
         table = self._table(name)
         base, changes, schema = table["base"], table["changes"], T.StructType.fromJson(table["schema"])
-        sizes = [self._folder.size_of(folder) for folder in base + changes]
-        first = next((n for n in range(len(sizes) - FOLDED_AT_ONCE + 1) if sizes[n] <= sum(sizes[n + 1 :])), None)
-        if first is None:
+        newest_first = map(self._folder.size_of, reversed(base + changes))
+        sizes = list(takewhile(lambda size: changes or size < SETTLED_BYTES, newest_first))
+        foldable = [n for n in range(FOLDED_AT_ONCE, len(sizes) + 1) if sizes[n - 1] <= sum(sizes[: n - 1])]
+        if not foldable:
             return
+        first = len(base + changes) - max(foldable)
         if not changes:
             base[first:] = [self._write(name, self._scan(base[first:], schema), Layout(**table["layout"]))]
         elif first < len(base):
