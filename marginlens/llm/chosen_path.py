@@ -6,8 +6,8 @@ values of them. It chooses so many that sets which resemble each other expect to
 share, while others soon part. Small nodes are compared exhaustively, large ones branch again, and independent trees
 are added until the wanted recall is reached.
 
-Near copies never part: their paths multiply with every level. So where most of a large node resembles its centre,
-those sets stop branching. They are handed on as a *crowd*, along with all sets of the node that could resemble them.
+Near copies never part: their paths multiply with every level. So where most sets in the large nodes of one centre
+resemble it, they stop branching. They are handed on as a *crowd*, along with all sets there that could resemble them.
 """
 
 from __future__ import annotations
@@ -70,7 +70,7 @@ class Forest(NamedTuple):
 class Candidates(NamedTuple):
     """``groups`` has the ``members`` that resemble each other in a small node, and never more than a leaf holds.
 
-    ``crowded`` has a row for each ``member`` of each crowd, with the ``centre`` of its node.
+    ``crowded`` has a row for each ``member`` of the crowd around each ``centre``, and in how many ``nodes`` they met.
     """
 
     groups: DataFrame
@@ -95,7 +95,7 @@ def find_candidates(sets: DataFrame, forest: Forest, scratch: Scratch) -> Candid
 
     roots = np.random.default_rng(0).integers(-(2**63), 2**63, forest.trees()).tolist()
     active = sets.select("member", "tokens", F.lit(roots).cast("array<long>").alias("nodes"))
-    in_leaves, crowded = [], [sets.select("member", F.col("member").alias("centre")).limit(0)]
+    in_leaves, crowded = [], [sets.selectExpr("member", "member AS centre", "0 AS nodes").limit(0)]
     while True:
         reached = scratch.stage(active.mapInArrow(descend, "node long, member long"))
         large = scratch.stage(reached.groupBy("node").count().where(F.col("count") > forest.leaf_size))
@@ -104,11 +104,11 @@ def find_candidates(sets: DataFrame, forest: Forest, scratch: Scratch) -> Candid
             break
         sized = look_up(reached, large, ["node"], "left")
         in_leaves.append(sized.where("count IS NULL").drop("count"))
-        seats = sized.where("count IS NOT NULL").drop("count").join(active.drop("nodes"), "member")
-        inside = _find_crowds(seats, forest.least_agreement(), scratch)
-        crowded.append(inside.where("crowded").select("member", "centre"))
+        compared = _beside_centres(sized.where("count IS NOT NULL").drop("count"), active.drop("nodes"), scratch)
+        inside = _find_crowds(compared, forest.least_agreement(), scratch)
+        crowded.append(inside.where("crowded").select("member", "centre", F.size("nodes").alias("nodes")))
         branching = inside.where("branches").groupBy("member", "tokens")
-        active = scratch.stage(branching.agg(F.collect_list("node").alias("nodes")))
+        active = scratch.stage(branching.agg(F.flatten(F.collect_list("nodes")).alias("nodes")))
 
     leaves = reduce(DataFrame.unionByName, in_leaves).repartition("node").groupBy("node")
     leaves = leaves.agg(F.sort_array(F.collect_set("member")).alias("members")).where("size(members) > 1")
@@ -118,26 +118,34 @@ def find_candidates(sets: DataFrame, forest: Forest, scratch: Scratch) -> Candid
     return Candidates(scratch.stage(groups.distinct()), reduce(DataFrame.unionByName, crowded))
 
 
-def _find_crowds(seats: DataFrame, least_agreement: int, scratch: Scratch) -> DataFrame:
-    """Tell for the members of large nodes whether they are ``crowded`` there, and whether their path ``branches`` on.
+def _beside_centres(inside: DataFrame, tokens: DataFrame, scratch: Scratch) -> DataFrame:
+    """A row per member and ``centre``, with the large ``nodes`` in which they meet and the tokens that are ``shared``.
 
-    A node's ``centre`` is its set that lies in most large nodes. By the triangle inequality, two sets that resemble
-    each other are either both in the crowd or both go on.
+    A node's centre is its set that lies in most large nodes, so the many paths of a near copy lead to few centres.
     """
 
     @F.arrow_udf("long")
-    def agreement(tokens: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array((_tokens(tokens) == _tokens(others)).sum(axis=1))
+    def agreement(own: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array((_tokens(own) == _tokens(others)).sum(axis=1))
 
-    seats = scratch.stage(seats.withColumn("nodes", F.count("*").over(Window.partitionBy("member"))))
-    centres = scratch.stage(seats.groupBy("node").agg(F.max(F.struct("nodes", "member", "tokens")).alias("central")))
-    beside_centre = [F.col("central.member").alias("centre"), agreement("tokens", "central.tokens").alias("shared")]
-    compared = scratch.stage(look_up(seats, centres, ["node"]).select("node", "member", "tokens", *beside_centre))
+    inside = scratch.stage(inside.withColumn("paths", F.count("*").over(Window.partitionBy("member"))))
+    centres = scratch.stage(inside.groupBy("node").agg(F.max(F.struct("paths", "member"))["member"].alias("centre")))
+    central = scratch.stage(tokens.toDF("centre", "central").join(centres, "centre", "left_semi"))
+    met = look_up(inside, centres, ["node"]).groupBy("member", "centre").agg(F.collect_list("node").alias("nodes"))
+    paired = look_up(scratch.stage(met.join(tokens, "member")), central, ["centre"])
+    return scratch.stage(paired.withColumn("shared", agreement("tokens", "central")).drop("central"))
 
+
+def _find_crowds(compared: DataFrame, least_agreement: int, scratch: Scratch) -> DataFrame:
+    """Add whether a member is ``crowded`` around a centre, and whether it still ``branches`` in their nodes.
+
+    By the triangle inequality, two sets of a node that resemble each other are both in the crowd, or both go on.
+    """
     resembles, within_reach = (F.col("shared") >= least for least in (least_agreement, 2 * least_agreement - TOKENS))
-    nodes = scratch.stage(compared.groupBy("node").agg((2 * F.count_if(resembles) >= F.count("*")).alias("cohesive")))
+    majority = F.sum(F.when(resembles, 1).otherwise(-1) * F.size("nodes")) >= 0
+    centres = scratch.stage(compared.groupBy("centre").agg(majority.alias("cohesive")))
     fates = {"crowded": F.col("cohesive") & within_reach, "branches": ~(F.col("cohesive") & resembles)}
-    return scratch.stage(look_up(compared, nodes, ["node"]).withColumns(fates))
+    return look_up(compared, centres, ["centre"]).withColumns(fates)
 
 
 def _descend(batch: pa.RecordBatch, branching: float) -> pa.RecordBatch:

@@ -63,7 +63,7 @@ def _families(candidates: Candidates, scratch: Scratch) -> DataFrame:
     in_groups = candidates.groups.select(F.col("members")[0].alias("a"), F.explode("members").alias("b"))
     joined = connected_components(in_groups.unionByName(in_crowds))
     members = joined.select(F.explode(F.array("node", "root")).alias("member"), F.col("root").alias("family"))
-    crowding = candidates.crowded.groupBy("member").agg(F.count("*").alias("crowded_nodes"))
+    crowding = candidates.crowded.groupBy("member").agg(F.sum("nodes").alias("crowded_nodes"))
     return members.distinct().join(crowding, "member", "left").fillna(0, ["crowded_nodes"])
 
 
