@@ -99,8 +99,8 @@ def corrected_orders(warehouse: Warehouse, feed: DataFrame, corrections: DataFra
 def _once(stream: DataFrame, key: str) -> DataFrame:
     """The first delivery of each ``key``."""
 
-    def distinct_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def distinct_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-    return stream.mapInArrow(distinct_in_task, stream.schema).dropDuplicates([key])
+    return stream.mapInArrow(distinct_in_batch, stream.schema).dropDuplicates([key])

@@ -2,7 +2,7 @@
 
 A late message can displace an order's record, and every report must then take back what the old record had added.
 Both steps here keep their state by key in Spark's state store, so a batch touches only the keys that it brings, and
-both reduce their input within each task first, so a hot order or customer sends one row per task to its key.
+both reduce each Arrow batch before the shuffle, so a hot order or customer sends few rows to its key.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ def order_changes(feed: DataFrame) -> DataFrame:
             if rival != held and rank(rival) < rank(held):
                 winners[order_id] = rival
 
-    def best_of_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def best_in_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             enter(winners := {}, batch)
             yield pd.DataFrame({"order_id": winners.keys(), "record": winners.values()})
@@ -59,7 +59,7 @@ def order_changes(feed: DataFrame) -> DataFrame:
     changes = (
         valid_records(feed)
         .select("order_id", F.to_json(record, {"ignoreNullFields": "false"}).alias("record"))
-        .mapInPandas(best_of_task, "order_id long, record string")
+        .mapInPandas(best_in_batch, "order_id long, record string")
         .withColumn("block", F.shiftright("order_id", BLOCK_BITS))
         .groupBy("block")
         .applyInPandasWithState(
@@ -90,7 +90,7 @@ def customer_sums(
     if segments is not None:
         deltas = deltas.unionByName(segments, allowMissingColumns=True)
 
-    def sums_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sums_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sums = pa.table(batch).group_by(keys, use_threads=False).aggregate([(name, "sum") for name in names])
             yield from sums.rename_columns([*keys, *names]).to_batches()
@@ -111,7 +111,7 @@ def customer_sums(
             yield pd.DataFrame(versions, columns=["customer_key", "customer_segment", "sign", "cells"])
 
     updated = (
-        deltas.mapInArrow(sums_of_task, deltas.schema.toNullable())
+        deltas.mapInArrow(sums_in_batch, deltas.schema.toNullable())
         .groupBy("customer_key")
         .applyInPandasWithState(
             update,
