@@ -87,6 +87,8 @@ def _distinct_contexts(texts: DataFrame, window: int, bucket_contexts: int) -> D
 
     schema = f"{RUNS}, bucket long, context long, copies long"
     sample = texts.sample(min(1.0, SAMPLED_PHRASES / bucket_contexts), seed=0).mapInArrow(parse_batches, schema)
+    # Documents are sampled whole, so each counts once, however often it repeats a trigger.
+    sample = sample.select("bucket", "text_hash").distinct()
     sizes = sample.groupBy("bucket").count().where(F.col("count") > min(SAMPLED_PHRASES, bucket_contexts))
     is_hot = F.col("bucket").isin([row.bucket for row in sizes.orderBy(F.desc("count")).take(HOT_BUCKETS)])
 
