@@ -12,15 +12,17 @@ SLICE_BYTES = 2 * 2**20
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that each part holds about ``size`` bytes of ``column`` and at least one row.
-
-    Python workers outlive their tasks, so what the work on a part has freed goes back to the system at once.
-    """
+    """Cut batches between rows, so that each part holds about ``size`` bytes of ``column`` and at least one row."""
     for batch in batches:
         for start, end in even_ranges(pc.binary_length(batch[column]).fill_null(0).to_numpy(), size):
             yield batch.slice(start, end - start)
-            pa.default_memory_pool().release_unused()
-            pa.system_memory_pool().release_unused()
+            release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system, because a Python worker outlives its task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def gathered(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
@@ -63,6 +65,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         if last_group or (waiting and waiting[-1][key][-1] != batch[key][0]):
             yield pa.concat_batches([*waiting, batch.slice(0, last_group)])
             waiting = []
+            release_memory()
         waiting.append(batch.slice(last_group))
     if waiting:
         yield pa.concat_batches(waiting)

@@ -29,7 +29,7 @@ BUCKET_CONTEXTS = 100_000
 # Buckets that a sample shows to be so large are spread from the first shuffle on. That changes only the plan.
 HOT_BUCKETS = 10_000
 SAMPLED_PHRASES = 50
-PARSED_BYTES = 16 * 2**20
+PARSED_BYTES = 8 * 2**20
 
 RUNS = "doc_id long, text_hash long, start int, width int"
 
