@@ -3,8 +3,9 @@
 Candidates that overlap form a *family*. Most families fit one block, where each text arrives once and all sets are
 compared. A larger family is dealt over several blocks that each get its most central set, the pivot, which connects
 a large group of near copies in linear time. Whatever candidates are not yet connected after that are compared in a
-second pass, in blocks again, so no link between them is lost. Its work grows with the product of a crowd and those
-of its sets that are close to the pivot without being connected to it.
+second pass, in blocks again, so no link between them is lost. There, a crowd's *loose* sets, which are close to the
+pivot without being connected to it, meet the whole crowd. Where they fill more than a block, those that share only a
+template with the crowd are first set apart, and meet just their possible partners.
 """
 
 from __future__ import annotations
@@ -22,8 +23,9 @@ from marginlens.llm.arrays import SLICE_BYTES, even_ranges, least_connected, ope
 from marginlens.llm.chosen_path import Candidates
 from marginlens.llm.documents import DOCUMENT_KEY, document_key, raw_text
 from marginlens.llm.shingles import intersection_sizes, shingle_sets
+from marginlens.llm.templates import set_apart
 from marginlens.operators.components import connected_components
-from marginlens.operators.joins import look_up
+from marginlens.operators.joins import look_up, restrict
 from marginlens.operators.staging import Scratch
 
 # A block holds about this many shingles, and about this many sets, at most.
@@ -52,8 +54,14 @@ def confirm(
 
     divided = look_up(members, large, ["family"]).join(links, "member", "left")
     divided = scratch.stage(divided.withColumn("leader", F.coalesce("leader", "member")))
-    seats = _open_groups(candidates.groups, divided).unionByName(_open_crowds(divided, scratch))
-    seated = seats.join(texts, "member").withColumn("leads", F.lit(False))
+    seats = _open_groups(candidates.groups, divided)
+    crowd = divided.where("crowded_nodes > 0").withColumn("loose", F.col("leader") != F.col("pivot"))
+    scattered = crowd.groupBy("family").agg(_blocks(F.col("loose")).alias("parts")).where("parts > 1")
+    if not (scattered := scratch.stage(scattered.select("family"))).isEmpty():
+        beside_pivot = _in_blocks(restrict(seated.where("crowded_nodes > 0"), scattered))
+        apart = set_apart(restrict(crowd, scattered), beside_pivot, width, threshold, scratch)
+        crowd, seats = crowd.join(apart.members, "member", "left_anti"), seats.unionByName(apart.seats)
+    seated = seats.unionByName(_open_crowds(crowd, scratch)).join(texts, "member").withColumn("leads", F.lit(False))
     return links.unionByName(_compare(seated, width, threshold))
 
 
@@ -76,10 +84,9 @@ def _open_groups(groups: DataFrame, divided: DataFrame) -> DataFrame:
     return blocks.where("open").select("block", F.explode("members").alias("member"))
 
 
-def _open_crowds(divided: DataFrame, scratch: Scratch) -> DataFrame:
-    """Blocks in which each crowded set that is not connected to its pivot meets all crowded sets of its family."""
-    crowd = divided.where("crowded_nodes > 0")
-    loose = F.col("leader") != F.col("pivot")
+def _open_crowds(crowd: DataFrame, scratch: Scratch) -> DataFrame:
+    """Blocks in which each ``loose`` set meets all crowded sets of its family."""
+    loose = F.col("loose")
     parts = crowd.groupBy("family").agg(_blocks(loose).alias("loose_parts"), _blocks(~loose).alias("joined_parts"))
     crowd = look_up(crowd, scratch.stage(parts.where("loose_parts > 0")), ["family"])
     loose_parts, joined_parts = F.col("loose_parts"), F.col("joined_parts")
@@ -119,8 +126,11 @@ def _compare(seated: DataFrame, width: int, threshold: Fraction) -> DataFrame:
             led = np.flatnonzero(leaders < np.arange(batch.num_rows))
             yield pa.record_batch({"member": batch["member"].take(led), "leader": batch["member"].take(leaders[led])})
 
-    in_order = seated.repartition("block").sortWithinPartitions("block", F.desc("leads"), "member")
-    return in_order.select("block", "member", "text").mapInArrow(link_blocks, "member long, leader long")
+    return _in_blocks(seated).select("block", "member", "text").mapInArrow(link_blocks, "member long, leader long")
+
+
+def _in_blocks(seated: DataFrame) -> DataFrame:
+    return seated.repartition("block").sortWithinPartitions("block", F.desc("leads"), "member")
 
 
 def _leaders(sets: list[np.ndarray], threshold: Fraction) -> np.ndarray:

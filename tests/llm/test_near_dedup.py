@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from marginlens.llm import chosen_path, confirmation, near_dedup, shingles
+from marginlens.llm import chosen_path, confirmation, near_dedup, shingles, templates
 from marginlens.llm.chosen_path import Forest
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose, unordered, words_of
 
@@ -55,6 +55,38 @@ def test_families_larger_than_a_block_lose_no_link(spark, as_if_large, monkeypat
     assert_matches_brute_force(spark, list(enumerate(texts)), 5, Forest(0.8, leaf_size=8))
 
 
+def test_pages_of_one_template_are_not_all_compared_with_each_other(spark, monkeypatch):
+    monkeypatch.setattr(confirmation, "BLOCK_SETS", 16)
+    compared, compare = [], confirmation._compare
+
+    def counted(seated, *arguments):
+        compared.append(seated.count())
+        return compare(seated, *arguments)
+
+    monkeypatch.setattr(confirmation, "_compare", counted)
+    # Any two pages have a similarity of about 0.8, and a tenth of them have a near copy.
+    pages = [f"{prose(5, 300)} {prose(seed, 32 + seed % 9)}" for seed in range(100, 400)]
+    texts = [*pages, *[edited(page, seed, 2) for seed, page in enumerate(pages[:30])]]
+    assert_matches_brute_force(spark, list(enumerate(texts)), 3, Forest(0.85, leaf_size=8))
+    assert len(compared) == 2 and sum(compared) < 2 * len(texts)
+
+
+def test_sets_apart_keep_links_right_at_the_threshold(spark, monkeypatch):
+    monkeypatch.setattr(confirmation, "BLOCK_SETS", 8)
+    monkeypatch.setattr(templates, "RARE_HOLDERS", 3)
+
+    def page(*parts):
+        return " ".join(f"{name}x{place}" for name, words in [("template", 76), *parts] for place in range(words))
+
+    # Four shared words beside ten own ones give exactly 0.8. They are rare in a pair, and usual among five pages.
+    pairs = [page((f"pair{n // 2}", 4 - n // 2 % 2), (f"own{n}", 10 + n // 2 % 2)) for n in range(60)]
+    fives = [page((f"five{n // 5}", 4), (f"own{n}", 10)) for n in range(60, 75)]
+    # One page has more partners than a block seats, and the short pages are linked by the template alone.
+    hub = [page(*[(f"ray{n}", 4) for n in range(5)]), *[page((f"ray{n}", 4), (f"tip{n}", 4)) for n in range(5)]]
+    for texts in ([*pairs, *fives], [*pairs, *hub, page(("short", 11)), page(("longer", 12))]):
+        assert_matches_brute_force(spark, list(enumerate(texts)), 1, Forest(0.8, leaf_size=8))
+
+
 def test_no_documents(spark):
     assert near_dedup.near_duplicates(documents(spark, [])).count() == 0
 
