@@ -1,4 +1,4 @@
-"""Two ways of adding a delivery to a stored table. Both write only what the delivery touches."""
+"""Adding a delivery to stored sums, writing only the keys that it touches."""
 
 from __future__ import annotations
 
@@ -12,19 +12,6 @@ from marginlens.operators.staging import materialize
 from marginlens.sources.warehouse import Warehouse
 
 
-def append_unseen(warehouse: Warehouse, table: str, key: str, rows: DataFrame) -> DataFrame:
-    """Append those of ``rows``, one per ``key``, whose key the table does not hold yet, and return them.
-
-    The range of the new keys reaches the file scan. Where keys rise with time, only recent files are read.
-    """
-    if table in warehouse:
-        rows = materialize(rows)
-        in_range = F.col(key).between(*rows.agg(F.min(key), F.max(key)).first())
-        seen = restrict(warehouse.read(table).select(key).where(in_range), rows.select(key))
-        rows = rows.join(seen, key, "left_anti").select(*rows.columns)
-    return warehouse.append(table, rows)
-
-
 def accumulate(
     warehouse: Warehouse, table: str, key: Sequence[str], deltas: DataFrame, count: str | None = None
 ) -> DataFrame:

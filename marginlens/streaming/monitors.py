@@ -15,20 +15,21 @@ from pyspark.sql import functions as F
 from marginlens.functions.calendar import MICROS_PER_HOUR, MICROS_PER_SECOND, floor_div, utc_hour
 from marginlens.functions.money import PERCENT, money, percent
 from marginlens.orders.cleaning import SALES_TOLERANCE, expected_sales, is_valid, valid_records
-from marginlens.plans.increments import accumulate, append_unseen
+from marginlens.plans.increments import accumulate
 from marginlens.sources.warehouse import Warehouse
 from marginlens.streaming.job import StreamJob
 
 HOURLY_QUALITY = "hourly_quality"
-CHECKED_MESSAGES = "checked_messages"
-
 CORRECTED_ORDERS = "corrected_orders"
 # The messages that one order gets within one period are spread over this many keys.
 MESSAGE_SALTS = 8
 
 
 def quality_monitor(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
-    """Count deliveries, messages, invalid ones and those that miss the price formula, by UTC hour of receipt."""
+    """Count deliveries, messages, invalid ones and those that miss the price formula, by UTC hour of receipt.
+
+    The ids of the messages seen so far lie in the state store, so a redelivery costs one look-up however late it is.
+    """
     gap = F.abs(F.col("sales") - expected_sales(F.col("quantity") * F.col("unit_price"), "discount"))
     checked = feed.select(
         "message_id",
@@ -36,12 +37,11 @@ def quality_monitor(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
         (~is_valid()).alias("invalid"),
         (is_valid() & (gap > SALES_TOLERANCE)).alias("mismatch"),
     )
+    # A row without a message id stands for a delivery.
+    rows = checked.select("hour_start").unionByName(_once(checked, "message_id"), allowMissingColumns=True)
 
     def write(batch: DataFrame) -> None:
-        new = append_unseen(warehouse, CHECKED_MESSAGES, "message_id", batch.distinct())
-        # A row without a message id stands for a delivery.
-        rows = batch.select("hour_start").unionByName(new, allowMissingColumns=True)
-        counts = rows.groupBy("hour_start").agg(
+        counts = batch.groupBy("hour_start").agg(
             F.count_if(F.isnull("message_id")).alias("deliveries"),
             F.count("message_id").alias("messages"),
             F.count_if("invalid").alias("invalid_messages"),
@@ -49,7 +49,7 @@ def quality_monitor(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
         )
         accumulate(warehouse, HOURLY_QUALITY, ["hour_start"], counts)
 
-    return StreamJob("quality-monitor", warehouse, checked, write)
+    return StreamJob("quality-monitor", warehouse, rows, write)
 
 
 def hourly_quality(warehouse: Warehouse) -> DataFrame:

@@ -147,6 +147,22 @@ def rows_handled(spark, monkeypatch):
     return so_far
 
 
+def test_a_late_redelivery_does_not_reread_the_earlier_messages(warehouse, inbox, rows_handled):
+    def send(number: int, ids) -> None:
+        inbox.put("order_feed", number, arrow_table([message(n, "2024-03-02", n) for n in ids], FEED_MESSAGE))
+        running.processAllAvailable()
+
+    running = monitors.quality_monitor(warehouse, inbox.stream()).follow("100 milliseconds")
+    try:
+        send(0, range(2_000))
+        before = rows_handled()
+        send(1, [0, 2_000])
+        assert rows_handled() - before < 20
+    finally:
+        running.stop()
+    assert monitors.hourly_quality(warehouse).select("deliveries", "messages").collect() == [(2_002, 2_001)]
+
+
 def test_a_small_batch_costs_the_same_after_ten_times_the_history(spark, small_dir, tmp_path, rows_handled, configure):
     configure({"spark.sql.shuffle.partitions": 1})
     segments = segment_customers(read_orders(spark, small_dir))
