@@ -13,17 +13,20 @@ from marginlens.functions.money import PERCENT, money, or_zero
 from marginlens.models.effects import ITEM
 from marginlens.operators.joins import look_up
 from marginlens.operators.running import running_totals
-from marginlens.operators.staging import materialize
+from marginlens.operators.staging import materialize, stage
 from marginlens.orders.cleaning import latest_order_date
 
 LEVELS = (5, 10, 15, 20)
 HORIZON_DAYS = 180
+YEAR_DAYS = 365
 # An order counts half as much towards a customer's expected demand after this many days.
 HALF_LIFE_DAYS = 180
 # Unless a budget is given, it is this share of the discounts given in the last horizon.
 BUDGET_SHARE = Decimal("0.25")
 # A sub-category's response is halved if it rests on this little spread of discounts, in squared points.
 PRIOR_SPREAD = 2_000.0
+# A band of customers is credited with this many orders that were both expected and placed.
+PRIOR_ORDERS = 20.0
 
 
 def plan_discounts(orders: DataFrame, budget: Decimal | None = None, levels: Sequence[int] = LEVELS) -> DataFrame:
@@ -44,10 +47,18 @@ def discount_options(orders: DataFrame, levels: Sequence[int]) -> DataFrame:
     """Per customer, the ``baseline_profit`` at full price and the ``cost_<level>`` and ``gain_<level>`` of each level.
 
     Each sub-category has a cost share and an exponential response of quantity to discount. A customer is expected
-    to go on buying what they recently bought. ``orders`` needs its ``age`` in days, and is read twice.
+    to go on buying what they recently bought, as far as similar customers did a year before. ``orders`` needs its
+    ``age`` in days, and is read three times.
     """
-    discount, log_quantity = F.col("discount_pct").cast("double"), F.log("quantity")
-    response = F.regr_sxy(log_quantity, discount) / (F.regr_sxx(log_quantity, discount) + PRIOR_SPREAD)
+    discount = F.col("discount_pct").cast("double")
+
+    def slope(value: Column) -> Column:
+        return F.regr_sxy(value, discount) / (F.regr_sxx(value, discount) + PRIOR_SPREAD)
+
+    # Logs keep a bulk order from swaying its sub-category, but follow the typical quantity and not the mean one.
+    # All orders together tell how the two responses differ.
+    typical = slope(F.log("quantity"))
+    response = typical + (orders.agg(slope(F.col("quantity")) / F.avg("quantity") - typical).first()[0] or 0.0)
     costs = F.try_divide(F.sum(F.col("net_sales") - F.col("profit")), F.sum("gross_sales")).cast("double")
     items = materialize(
         orders.groupBy(*ITEM).agg(
@@ -55,9 +66,7 @@ def discount_options(orders: DataFrame, levels: Sequence[int]) -> DataFrame:
         )
     )
 
-    # The weights of a steady customer's orders add up to the number that they place in one horizon.
-    weight = F.pow(0.5, F.col("age") / HALF_LIFE_DAYS) * F.log(F.lit(2.0)) * HORIZON_DAYS / HALF_LIFE_DAYS
-    demand = weight * F.col("gross_sales").cast("double") * F.exp(-F.col("response") * discount)
+    demand = _weight(F.col("age")) * F.col("gross_sales").cast("double") * F.exp(-F.col("response") * discount)
 
     def volume(level: int) -> Column:
         return demand * F.exp(F.col("response") * level)
@@ -65,15 +74,50 @@ def discount_options(orders: DataFrame, levels: Sequence[int]) -> DataFrame:
     def profit(level: int) -> Column:
         return volume(level) * (1 - level / 100 - F.col("cost_share"))
 
-    return (
+    amounts = {
+        "baseline_profit": profit(0),
+        **{f"cost_{level}": volume(level) * level / 100 for level in levels},
+        **{f"gain_{level}": profit(level) - profit(0) for level in levels},
+    }
+    age_a_year_ago = F.col("age") - YEAR_DAYS
+    earlier_age = F.when(age_a_year_ago >= 0, age_a_year_ago)
+    customers = stage(
         look_up(orders, items, ITEM)
         .groupBy("customer_key")
         .agg(
-            money(F.sum(profit(0))).alias("baseline_profit"),
-            *[money(F.sum(volume(level) * level / 100)).alias(f"cost_{level}") for level in levels],
-            *[money(F.sum(profit(level) - profit(0))).alias(f"gain_{level}") for level in levels],
+            *[F.sum(amount).alias(name) for name, amount in amounts.items()],
+            F.count("*").alias("orders"),
+            F.min("age").alias("idle_days"),
+            F.count(earlier_age).alias("earlier_orders"),
+            F.min(earlier_age).alias("earlier_idle_days"),
+            F.sum(_weight(earlier_age)).alias("promised"),
+            F.count_if(age_a_year_ago.between(-HORIZON_DAYS, -1)).alias("placed"),
         )
     )
+    expected = [money(F.col(name) * F.col("persistence")).alias(name) for name in amounts]
+    return _with_persistence(customers).select("customer_key", *expected)
+
+
+def _weight(age: Column) -> Column:
+    """The weights of a steady customer's orders add up to the number that they place in one horizon."""
+    return F.pow(0.5, age / HALF_LIFE_DAYS) * F.log(F.lit(2.0)) * HORIZON_DAYS / HALF_LIFE_DAYS
+
+
+def _with_persistence(customers: DataFrame) -> DataFrame:
+    """Add the share of their rate of orders that customers of their band kept up a year before, or else 1.
+
+    Many customers never return and seasons differ, so past orders alone mislead. The customers of a band have about
+    as many orders, and either all or none of them ordered in the last horizon.
+    """
+
+    def band(orders: str, idle_days: str) -> list[Column]:
+        return [F.floor(F.log2(orders)).alias("size"), (F.col(idle_days) >= HORIZON_DAYS).alias("idle")]
+
+    share = (F.sum("placed") + PRIOR_ORDERS) / (F.sum("promised") + PRIOR_ORDERS)
+    bands = customers.where("earlier_orders > 0").groupBy(*band("earlier_orders", "earlier_idle_days"))
+    shares = materialize(bands.agg(share.alias("persistence")))
+    banded = customers.select("*", *band("orders", "idle_days"))
+    return look_up(banded, shares, ["size", "idle"], "left").fillna(1.0, ["persistence"])
 
 
 def spend_budget(options: DataFrame, budget: Decimal, levels: Sequence[int]) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from marginlens.customers.segments import segment_customers
 from marginlens.models import clusters, discount_plan, effects, forecast, namesakes, queries, recommendations, retention
 from marginlens.models.margins import backtest_margins
+from marginlens.operators.staging import stage
+from marginlens.orders.cleaning import latest_order_date
 from marginlens.orders.queries import read_orders
 from marginlens.sales.sql import CATEGORY_GROWTH
 from tests.builders import orders_of
@@ -241,6 +243,22 @@ def test_a_budget_that_binds_buys_the_most_rewarding_discounts(spark, large_dir)
     assert yields[0] > yields[1] > 0
 
 
+def test_the_expected_profits_of_the_plan_come_true_in_held_out_orders(spark, large_dir):
+    orders = stage(read_orders(spark, large_dir))
+    orders = orders.withColumn("age", F.datediff(latest_order_date(orders), "order_date") - discount_plan.HORIZON_DAYS)
+    options = discount_plan.discount_options(orders.where("age >= 0"), discount_plan.LEVELS)
+    expected = options.drop("customer_key").toPandas().astype(float).sum()
+    later = orders.where("age < 0").join(options, "customer_key", "left_semi")
+    later = later.select("discount_pct", "profit").toPandas().astype(float)
+    per_order = later.groupby("discount_pct").profit.mean()
+
+    # Had every later order of these customers got one level, each would have earned what those at that level did.
+    assert expected.baseline_profit == pytest.approx(len(later) * per_order[0], rel=0.15)
+    for level in discount_plan.LEVELS:
+        gain = len(later) * (per_order[level] - per_order[0])
+        assert expected[f"gain_{level}"] == pytest.approx(gain, abs=0.1 * expected.baseline_profit)
+
+
 def test_discounts_go_to_customers_of_goods_that_respond(spark):
     def sale(name: str, discount: int, quantity: int) -> dict:
         amounts = {"sales": quantity * (100 - discount), "profit": quantity * (50 - discount)}
