@@ -48,7 +48,7 @@ def set_apart(crowd: DataFrame, blocks: DataFrame, width: int, threshold: Fracti
 
     met = held.where("size(holders) > 1").join(apart, "member").withColumn("partner", F.explode("holders"))
     met = met.where("partner <> member").groupBy(*apart.columns, "partner").agg(F.sum("shingles").alias("shared"))
-    met = met.join(sets.select(F.col("member").alias("partner"), F.struct("n_shingles", "usual").alias("its")), "partner")
+    met = met.join(sets.selectExpr("member AS partner", "struct(n_shingles, usual) AS its"), "partner")
     most_shared = F.col("shared") + F.least("usual", "its.usual")
     possible = met.where(F.col("its.n_shingles") <= _largest_partner(most_shared, threshold))
     return Apart(apart.select("member"), _seats(possible))
