@@ -1,7 +1,7 @@
 """A bitwise language model by online logistic context mixing (Mahoney, 2005).
 
-Each predictor looks up the odds of the next bit under one hashed context: the last 1, 3 or 5 bytes, or the word so
-far. A mixer adds up their log odds with weights, which a gate picks by the half of the byte and by whether a word
+Each predictor looks up the odds of the next bit under one context: the last 1, 3 or 5 bytes, or the last 8 of the word
+so far. A mixer adds up their log odds with weights, which a gate picks by the half of the byte and by whether a word
 begins. An adaptive map, linear between a few knots, then refines the sum where it tends to be too sure or too shy.
 
 The predictors count the whole training corpus. Mixer and map start afresh for every text and follow the gradient of
@@ -20,20 +20,26 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from marginlens.llm.arrays import eight_byte_windows, flat_bytes, list_array, lower_words, slices
+from marginlens.llm import context_counts
+from marginlens.llm.arrays import (
+    binary_array,
+    eight_byte_windows,
+    flat_bytes,
+    gathered,
+    list_array,
+    lower_words,
+    offsets_of,
+    opens_run,
+)
+from marginlens.llm.context_counts import ODDS_UNIT, SHARDED_COUNTS, Answered, Predictors
 from marginlens.llm.documents import raw_text
 
 ORDERS = (1, 3, 5)
-# The number of slots, as a power of two, for each order and for the word. A slot counts the 16 values of half a byte.
-SLOT_BITS = (14, 17, 18, 19)
-FIRST_SLOTS = np.cumsum([0, *(2**bits for bits in SLOT_BITS)]).tolist()
-SHARD_CELLS = 2**15
-# Second halves are counted in the 16 slots after their context's, so the tables run a little past their last slot.
-SHARDS = FIRST_SLOTS[-1] * 16 // SHARD_CELLS + 1
-
-PRIOR_COUNT = 0.4
-# Log odds are stored in one byte each, as multiples of this.
-ODDS_UNIT = 1 / 12
+# A gram is a byte together with the longest of these contexts.
+GRAM_BYTES = max(ORDERS) + 1
+COUNTED_BYTES = 6 * 2**20
+COUNTED_WORD_BYTES = 2 * 2**20
+
 FIRST_WEIGHTS = (0.1, 0.3, 0.2, 0.4)
 GATES = 2
 # The log odds at which the refining map may bend.
@@ -48,25 +54,28 @@ BYTES_IN_CACHE = 2**13
 LEAD_IN, END_MARK = " " * 8, "\n"
 
 
-def train(docs: DataFrame) -> np.ndarray:
-    """From all texts, the log odds of a zero at the 15 forks on the way to each slot's values. About 14 MB.
+def train(docs: DataFrame, vocabulary: DataFrame, shards: int, frequent_counts: int) -> tuple[Predictors, DataFrame]:
+    """Count all contexts of all texts: predictors from at most ``frequent_counts`` counts, and a table of the rest.
 
-    Each task counts in tables of a fixed size, whose shards are added up in parallel.
+    ``vocabulary`` has the ``count`` of every ``word`` of the texts, so that each word is read only once.
     """
-    texts = docs.select(raw_text().alias("text"))
-    counted = texts.mapInArrow(_count_cells, "shard int, cells array<short>, counts array<long>")
-    forks = np.zeros((SHARDS, SHARD_CELLS // 16 * 15), np.int8)
-    for shard, odds in counted.groupBy("shard").applyInArrow(_log_odds, "shard int, odds binary").collect():
-        forks[shard] = np.frombuffer(odds, np.int8)
-    return forks.reshape(-1, 15)
 
+    def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return context_counts.in_shards(map(_count_in_texts, gathered(batches, "text", COUNTED_BYTES)), shards)
+
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return context_counts.in_shards(map(_count_in_words, gathered(batches, "word", COUNTED_WORD_BYTES)), shards)
+
+    counted = docs.select(raw_text().alias("text")).mapInArrow(count_texts, SHARDED_COUNTS)
+    counted = counted.unionByName(vocabulary.mapInArrow(count_words, SHARDED_COUNTS))
+    return context_counts.add_up(counted, frequent_counts // shards)
 
-def as_predictors(forks: np.ndarray) -> np.ndarray:
-    """What :func:`train` returns, laid out for one look-up per cell: the odds in favour of each of its four bits."""
-    values, depths = np.arange(16)[:, None], np.arange(4)
-    odds = forks.take((2**depths - 1 + (values >> 4 - depths)).ravel(), axis=1)
-    odds *= np.where(values >> 3 - depths & 1, -1, 1).astype(np.int8).ravel()
-    return odds.view(np.uint32).ravel()
+
+def pairs_in(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The contexts and the bytes after them that :func:`code_lengths` looks up for the texts, each at least once."""
+    spelled = spell_out(*lower_words(texts))
+    pairs = [counted[:2] for counted in _count_orders(_grams(*spelled))]
+    return _joined(*pairs, _word_pairs(pc.unique(_closed_words(*spelled))))
 
 
 def spell_out(words: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -76,37 +85,43 @@ def spell_out(words: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return data, offsets[:-1] + len(LEAD_IN), offsets[1:]
 
 
-def code_lengths(predictors: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def code_lengths(
+    predictors: Predictors | Answered, data: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> np.ndarray:
     """The bits that the model needs for each text. All texts are read side by side, longest first."""
+    grams, words = (pc.dictionary_encode(parts(data, starts, ends)) for parts in (_grams, _closed_words))
+    pairs = [_order_pairs(grams.dictionary.to_numpy(), order) for order in ORDERS]
+    contexts, actual = _joined(*pairs, _word_pairs(words.dictionary))
+    stored, opens_word = predictors.odds(contexts, actual), contexts == 0
+    in_grams, in_words = (np.pad(part, (0, LONGEST_STRETCH)) for part in (grams.indices.to_numpy(), _places(words)))
+    firsts = np.arange(len(ORDERS) + 1)[:, None, None] * len(grams.dictionary)
+
     order = np.argsort(starts - ends)
-    starts, ends = starts[order], ends[order]
+    starts, lengths = offsets_of(ends - starts)[order], (ends - starts)[order]
     weights = np.tile(np.array(FIRST_WEIGHTS, np.float32), (2, len(order), GATES, 1))
     bends = np.zeros((2, len(order), 1, len(KNOTS)), np.float32)
-    data, nats, read = np.pad(data, (0, LONGEST_STRETCH)), np.zeros(len(order)), 0
-    while unfinished := np.count_nonzero(ends - starts > read):
+    nats, read = np.zeros(len(order)), 0
+    while unfinished := np.count_nonzero(lengths > read):
         stretch = min(max(read // 4, SHORTEST_STRETCH), LONGEST_STRETCH)
         rate = LEARNING_RATE / (read + stretch + SETTLED_BYTES)
-        stretches = np.lib.stride_tricks.sliding_window_view(eight_byte_windows(data), stretch + 1)
+        stretches = [np.lib.stride_tricks.sliding_window_view(part, stretch) for part in (in_grams, in_words)]
         for first in range(0, unfinished, BYTES_IN_CACHE // stretch):
             texts = slice(first, min(first + BYTES_IN_CACHE // stretch, unfinished))
-            histories = stretches[starts[texts] + read - 8]
-            inside = np.arange(read, read + stretch) < (ends[texts] - starts[texts])[:, None]
-            odds, gates = _look_up(predictors, histories[:, :-1].copy(), histories[:, 1:] >> 56, inside)
+            gram, word = (part[starts[texts] + read] for part in stretches)
+            inside = np.arange(read, read + stretch) < lengths[texts, None]
+            odds, gates = _look_up(stored, opens_word, firsts + np.stack([*[gram] * len(ORDERS), word]), inside)
             nats[order[texts]] += _mix(odds, gates, weights[:, texts], bends[:, texts], rate)
         read += stretch
     return nats / math.log(2)
 
 
 def _look_up(
-    predictors: np.ndarray, histories: np.ndarray, actual: np.ndarray, inside: np.ndarray
+    stored: np.ndarray, opens_word: np.ndarray, places: np.ndarray, inside: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each predictor's odds in favour of the bits that occurred, and 1 for the gate of each bit that is in its text."""
-    word = _word_so_far(histories)
-    stored = np.empty((len(SLOT_BITS), 2, *actual.shape), np.uint32)
-    for cells, found in zip(_cells(histories, word, actual), stored):
-        predictors.take(cells, out=found, mode="clip")
-    gates = np.stack([inside & (word == 0), inside & (word != 0)], axis=1) * np.uint32(0x01010101)
-    return np.moveaxis(stored.view(np.int8).astype(np.float32), 0, 2), gates.view(np.uint8).astype(np.float32)
+    odds, opens = stored.take(places, axis=1), opens_word[places[-1]]
+    gates = np.stack([inside & opens, inside & ~opens], axis=1) * np.uint32(0x01010101)
+    return np.moveaxis(odds.view(np.int8).astype(np.float32), 1, 2), gates.view(np.uint8).astype(np.float32)
 
 
 def _mix(odds: np.ndarray, gates: np.ndarray, weights: np.ndarray, bends: np.ndarray, rate: float) -> np.ndarray:
@@ -137,50 +152,77 @@ def _word_so_far(histories: np.ndarray) -> np.ndarray:
     return histories & ~((spaces >> 7) * 0xFF)
 
 
-def _cells(histories: np.ndarray, word: np.ndarray, actual: np.ndarray) -> Iterator[np.ndarray]:
-    """For each predictor, the cells of the first and of the second halves of the ``actual`` bytes."""
-    halves = np.stack([actual >> 4, 16 + actual])
-    contexts = [*(histories >> 64 - 8 * order for order in ORDERS), word ^ word >> 32]
-    for context, bits, first in zip(contexts, SLOT_BITS, FIRST_SLOTS):
-        context *= 0x9E3779B97F4A7C15
-        context >>= 64 - bits
-        context += first
-        context <<= 4
-        yield (context + halves).view(np.int64)
-
-
-def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(SHARDS * SHARD_CELLS, np.int64)
-    for batch in slices(batches, "text"):
-        data, starts, _ = spell_out(*lower_words(batch["text"]))
-        modelled = np.ones(len(data), bool)
-        modelled[starts[:, None] - np.arange(1, len(LEAD_IN) + 1)] = False
-        windows = eight_byte_windows(data)
-        for first in range(8, len(data), BYTES_IN_CACHE):
-            around = windows[first - 8 : first - 7 + BYTES_IN_CACHE].copy()
-            counted = modelled[first : first + BYTES_IN_CACHE]
-            histories, actual = around[:-1][counted], around[1:][counted] >> 56
-            for cells in _cells(histories, _word_so_far(histories), actual):
-                np.add.at(counts, cells.ravel(), 1)
-    used = np.flatnonzero(counts)
-    sizes = np.bincount(used // SHARD_CELLS, minlength=SHARDS)
-    shards = {
-        "shard": np.arange(SHARDS, dtype=np.int32),
-        "cells": list_array((used % SHARD_CELLS).astype(np.int16), sizes),
-        "counts": list_array(counts[used], sizes),
-    }
-    yield pa.record_batch(shards).filter(sizes > 0)
-
-
-def _log_odds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up one shard, and weigh the two branches of every fork against each other."""
-    counts = np.zeros(SHARD_CELLS)
-    for batch in batches:
-        shard = batch["shard"][:1]
-        counts += np.bincount(batch["cells"].flatten().to_numpy(), batch["counts"].flatten().to_numpy(), SHARD_CELLS)
-    odds = []
-    for values_per_branch in (8, 4, 2, 1):
-        branches = np.log(counts.reshape(SHARD_CELLS // 16, -1, 2, values_per_branch).sum(axis=3) + PRIOR_COUNT)
-        odds.append(branches[..., 0] - branches[..., 1])
-    stored = np.clip(np.round(np.hstack(odds) / ODDS_UNIT), -127, 127).astype(np.int8)
-    yield pa.record_batch({"shard": shard, "odds": [stored.tobytes()]})
+def _inside(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether each byte up to the last end lies between a start and its end."""
+    return np.repeat(np.tile([False, True], len(starts)), np.diff(np.column_stack([starts, ends]).ravel(), prepend=0))
+
+
+def _grams(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The gram that ends at each byte of the texts."""
+    grams = eight_byte_windows(data[: ends[-1]])[_inside(starts, ends)[7:]]
+    grams >>= 64 - 8 * GRAM_BYTES
+    return grams
+
+
+def _closed_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes of the texts as words, each with the space or end mark that closes it."""
+    letters = data[: ends[-1]][_inside(starts, ends)]
+    cuts = np.append(True, letters == ord(" "))
+    cuts[offsets_of(ends - starts)] = True
+    return binary_array(letters, np.flatnonzero(cuts))
+
+
+def _places(words: pa.DictionaryArray) -> np.ndarray:
+    """Where each byte of the words lies among the bytes of the distinct ones."""
+    offsets, numbers = flat_bytes(words.dictionary)[1], words.indices.to_numpy()
+    lengths = np.diff(offsets)[numbers]
+    places = np.repeat((offsets[numbers] - offsets_of(lengths)[:-1]).astype(np.int32), lengths)
+    places += np.arange(len(places), dtype=np.int32)
+    return places
+
+
+def _order_pairs(grams: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each gram's context and last byte. The context is marked with its order and with a space, which no word holds."""
+    before = grams >> 8 * (max(ORDERS) - order) & 256**order - 1
+    return before | (order << 48 | ord(" ") << 56), (grams >> 8 * max(ORDERS)).astype(np.uint8)
+
+
+def _word_pairs(words: pa.Array, closing: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
+    """For every byte of the words, with ``closing`` after each: the word so far, and the byte."""
+    data, offsets = flat_bytes(pc.binary_join_element_wise(LEAD_IN.encode(), words, closing, b""))
+    inside = _inside(offsets[:-1] + len(LEAD_IN), offsets[1:])
+    contexts = eight_byte_windows(data)[:-1][inside[8:]]
+    for part in np.split(contexts, range(BYTES_IN_CACHE, len(contexts), BYTES_IN_CACHE)):
+        part[:] = _word_so_far(part)
+    return contexts, data[inside]
+
+
+def _joined(*parts: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
+    return tuple(map(np.concatenate, zip(*parts)))
+
+
+def _count_orders(grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each order, the distinct pairs of context and byte with their counts. Sorts ``grams`` in place."""
+    grams.sort()
+    places, total = None, len(grams)
+    for order in sorted(ORDERS, reverse=True):
+        firsts = np.flatnonzero(opens_run(grams if places is None else grams >> 8 * (max(ORDERS) - order)))
+        grams, places = grams[firsts], firsts if places is None else places[firsts]
+        yield *_order_pairs(grams, order), np.diff(places, append=total)
+
+
+def _count_in_words(batch: pa.RecordBatch) -> np.ndarray:
+    """The counts of the word predictor, as if a space closed every word."""
+    counts = np.repeat(batch["count"].to_numpy(), pc.binary_length(batch["word"]).to_numpy() + 1)
+    return context_counts.summed(*_word_pairs(batch["word"], b" "), counts)
+
+
+def _count_in_texts(batch: pa.RecordBatch) -> np.ndarray:
+    """The counts of the orders. For the word predictor, each end mark takes the place of the last word's space."""
+    data, starts, ends = spell_out(*lower_words(batch["text"]))
+    last_words = _word_so_far(eight_byte_windows(data)[ends - len(END_MARK) - 8])
+    changes = [
+        (contexts, np.full(len(contexts), ord(byte), np.uint8), np.full(len(contexts), count))
+        for contexts, byte, count in ((last_words, END_MARK, 1), (last_words[ends - starts > len(END_MARK)], " ", -1))
+    ]
+    return context_counts.summed(*_joined(*_count_orders(_grams(data, starts, ends)), *changes))

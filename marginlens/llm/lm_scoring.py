@@ -11,8 +11,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginlens.llm import context_mixing
-from marginlens.llm.arrays import gathered, list_array, lower_words
+from marginlens.llm import context_counts, context_mixing
+from marginlens.llm.arrays import gathered, list_array, lower_words, release_memory
+from marginlens.llm.context_counts import Answered
 from marginlens.llm.documents import doc_id, in_small_batches, raw_text
 from marginlens.operators.staging import stage
 
@@ -20,11 +21,17 @@ SMOOTHING = 0.1
 # The counts of at most so many frequent words, of at most so many bytes each, are broadcast. All others are joined.
 FREQUENT_WORDS = 500_000
 FREQUENT_WORD_BYTES = 64
+# Likewise at most so many counts of a byte after a frequent context. Neither bound changes a score.
+FREQUENT_COUNTS = 1_500_000
+# The table of contexts gets another shard for so many bytes of training text.
+SHARD_BYTES = 4 * 2**20
 COUNTED_BYTES = 16 * 2**20
 SCORED_BYTES = 6 * 2**20
 
 
-def score(docs: DataFrame, training: DataFrame, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
+def score(
+    docs: DataFrame, training: DataFrame, frequent_words: int = FREQUENT_WORDS, frequent_counts: int = FREQUENT_COUNTS
+) -> DataFrame:
     """Score the whole text of every row of ``docs``, having learned from all texts of ``training``.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased, and then one end. Beside ``doc_id``:
@@ -37,22 +44,33 @@ def score(docs: DataFrame, training: DataFrame, frequent_words: int = FREQUENT_W
     through. Without training texts every byte costs eight bits and the baseline is 0. An empty table gives no rows,
     and other columns are ignored.
     """
-    texts = in_small_batches(training).select(raw_text().alias("text"))
-    counted = texts.mapInArrow(_count_words, "word binary, count long")
-    vocabulary = stage(counted.groupBy("word").agg(F.sum("count").alias("count")))
-    distinct_words, all_words = vocabulary.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-    ends = training.count()
-    frequent = _most_frequent(vocabulary, frequent_words)
-    model = docs.sparkSession.sparkContext.broadcast((context_mixing.train(training), frequent))
-
-    def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        forks, counts = model.value
-        predictors = context_mixing.as_predictors(forks)
+    vocabulary = _vocabulary(in_small_batches(training))
+    sums = [F.coalesce(F.sum(F.col("count") * each), F.lit(0)) for each in (1, F.length("word") + 1)]
+    distinct_words, all_words, all_bytes = vocabulary.agg(F.count("*"), *sums).first()
+    ends, shards = training.count(), all_bytes // SHARD_BYTES + 1
+    frequent_contexts, rare_contexts = context_mixing.train(training, vocabulary, shards, frequent_counts)
+    model = docs.sparkSession.sparkContext.broadcast((frequent_contexts, _most_frequent(vocabulary, frequent_words)))
+
+    def as_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in gathered(batches, "text", SCORED_BYTES):
-            yield _score(batch, predictors, counts)
-
+            wanted = context_counts.requests_for(*context_mixing.pairs_in(batch["text"]), model.value[0], shards)
+            requests = list_array(wanted.to_struct_array(), np.array([wanted.num_rows]))
+            yield pa.record_batch({"texts": [_compressed(batch)], "requests": requests})
+
+    def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, word_counts = model.value
+        for batch in batches:
+            for number, block in enumerate(batch["texts"]):
+                predictors = Answered(frequent, batch["answers"].slice(number, 1).flatten(), shards)
+                yield _score(pa.ipc.open_stream(block.as_buffer()).read_next_batch(), predictors, word_counts)
+                release_memory()
+
+    blocks = docs.select(doc_id(), raw_text().alias("text"))
+    blocks = blocks.mapInArrow(as_blocks, "texts binary, requests array<struct<shard: int, pairs: binary>>")
+    blocks = stage(blocks.withColumn("block", F.monotonically_increasing_id()))
+    answers = context_counts.answer(blocks.select("block", F.inline("requests")), rare_contexts)
     schema = "doc_id long, bits double, n_bytes long, n_tokens long, known long, logs double, rare array<binary>"
-    scored = docs.select(doc_id(), raw_text().alias("text")).mapInArrow(score_batches, schema)
+    scored = blocks.drop("requests").join(answers, "block", "left").mapInArrow(score_blocks, schema)
     scored = stage(scored.withColumn("row", F.monotonically_increasing_id()))
     rare = scored.select("row", F.explode("rare").alias("word")).join(vocabulary, "word")
     rare = rare.groupBy("row").agg(
@@ -73,6 +91,11 @@ def score(docs: DataFrame, training: DataFrame, frequent_words: int = FREQUENT_W
     )
 
 
+def _vocabulary(docs: DataFrame) -> DataFrame:
+    counted = docs.select(raw_text().alias("text")).mapInArrow(_count_words, "word binary, count long")
+    return stage(counted.groupBy("word").agg(F.sum("count").alias("count")))
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in gathered(batches, "text", COUNTED_BYTES):
         words, counts = pc.value_counts(lower_words(batch["text"])[0].cast(pa.binary())).flatten()
@@ -87,7 +110,15 @@ def _most_frequent(vocabulary: DataFrame, size: int) -> pa.Table:
     return short.where(F.col("count") >= int(fitting.min(initial=np.iinfo(np.int64).max))).toArrow().combine_chunks()
 
 
-def _score(batch: pa.RecordBatch, predictors: np.ndarray, frequent: pa.Table) -> pa.RecordBatch:
+def _compressed(batch: pa.RecordBatch) -> bytes:
+    """A block of rows as one value, which stays together and small while it waits for its rare contexts."""
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _score(batch: pa.RecordBatch, predictors: Answered, frequent: pa.Table) -> pa.RecordBatch:
     """The code length of each text, what its frequent words add to the baseline, and its other, ``rare`` words."""
     words, lengths = lower_words(batch["text"])
     data, starts, ends = context_mixing.spell_out(words, lengths)

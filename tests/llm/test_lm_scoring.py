@@ -9,12 +9,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from marginlens.llm import context_counts, lm_scoring, queries
 from marginlens.llm import context_mixing as mixing
-from marginlens.llm import lm_scoring, queries
 from marginlens.llm.arrays import lower_words
 from tests.llm.corpus import ODD_ROWS, documents, given_rows, prose, unordered, words_of
 
 END = None
+TRAINING = [(seed, prose(seed, 100, 300)) for seed in range(50)]
 
 
 def baseline(rows, training):
@@ -35,25 +36,49 @@ def assert_baseline(scored, rows, training):
 
 @pytest.fixture(scope="module")
 def predictors(spark):
-    return mixing.as_predictors(mixing.train(documents(spark, [(seed, prose(seed, 100, 300)) for seed in range(50)])))
+    docs = documents(spark, TRAINING)
+    return mixing.train(docs, lm_scoring._vocabulary(docs), 3, lm_scoring.FREQUENT_COUNTS)[0]
 
 
-def bit_by_bit(predictors, text):
-    """The code length by a plain loop, which takes only the stored odds from the model."""
-    data = (mixing.LEAD_IN + " ".join(words_of(text)) + mixing.END_MARK).encode()
+def spelled(text):
+    return (mixing.LEAD_IN + " ".join(words_of(text)) + mixing.END_MARK).encode()
+
+
+def contexts_at(data, place):
+    before = data[place - 8 : place]
+    return [*[(order, before[-order:]) for order in mixing.ORDERS], ("word", before.split(b" ")[-1])]
+
+
+def count_bits(training):
+    """How often a byte began with some bits after each context."""
+    return Counter(
+        (context, f"{data[place]:08b}"[: bit + 1])
+        for data in (spelled(text) for _, text in training)
+        for place in range(8, len(data))
+        for context in contexts_at(data, place)
+        for bit in range(8)
+    )
+
+
+def odds_for(counts, context, byte, bit):
+    taken, other = (counts[context, f"{value:08b}"[: bit + 1]] for value in (byte, byte ^ 128 >> bit))
+    odds = math.log((taken + context_counts.PRIOR_COUNT) / (other + context_counts.PRIOR_COUNT))
+    return max(-127, min(round(odds / mixing.ODDS_UNIT), 127)) * mixing.ODDS_UNIT
+
+
+def bit_by_bit(counts, text):
+    """The code length by a plain loop, which takes nothing from the model but its constants."""
+    data = spelled(text)
     weights, bits, read = defaultdict(lambda: np.array(mixing.FIRST_WEIGHTS)), 0.0, 0
     weights |= {half: np.zeros(len(mixing.KNOTS)) for half in (0, 1)}
     while 8 + read < len(data):
         stretch = min(max(read // 4, mixing.SHORTEST_STRETCH), mixing.LONGEST_STRETCH)
         slopes = defaultdict(float)
         for place in range(8 + read, min(8 + read + stretch, len(data))):
-            before = data[place - 8 : place]
-            word = before.split(b" ")[-1]
-            history, padded_word = (np.frombuffer(part, "<u8") for part in (before, word.rjust(8, b"\0")))
-            cells = np.hstack(list(mixing._cells(history, padded_word, np.array([data[place]], np.uint64))))
+            contexts = contexts_at(data, place)
             for bit in range(8):
-                odds = predictors[cells[bit // 4]].view(np.int8)[bit % 4 :: 4] * mixing.ODDS_UNIT
-                gate = bit // 4, bool(word)
+                odds = np.array([odds_for(counts, context, data[place], bit) for context in contexts])
+                gate = bit // 4, bool(contexts[-1][1])
                 mixed = weights[gate] @ odds
                 ramps = np.array([max(-knot, min(mixed, knot)) for knot in mixing.KNOTS])
                 chance = 1 / (1 + math.exp(min(30, -mixed - weights[bit // 4] @ ramps)))
@@ -69,7 +94,29 @@ def bit_by_bit(predictors, text):
 def test_code_lengths_are_those_of_a_plain_loop(predictors):
     texts = ["", "W1", prose(99, 200, 300), "quite unheard-of Wörter, " * 9]
     found = mixing.code_lengths(predictors, *mixing.spell_out(*lower_words(pa.array(texts))))
-    assert found == pytest.approx([bit_by_bit(predictors, text) for text in texts], rel=1e-4)
+    counts = count_bits(TRAINING)
+    assert found == pytest.approx([bit_by_bit(counts, text) for text in texts], rel=1e-4)
+
+
+@pytest.mark.parametrize("bound", [{}, {"frequent_counts": 900}, {"frequent_counts": 0}], ids=["all", "some", "none"])
+def test_each_context_has_its_own_counts_however_many_are_broadcast(spark, as_if_large, monkeypatch, bound):
+    if bound:
+        monkeypatch.setattr(lm_scoring, "SHARD_BYTES", 2_000)
+    training = [*[(seed, prose(seed, 100)) for seed in range(30)], (30, "überlange Wortungetüme " * 3), (31, None)]
+    rows = [*training[-4:], (32, prose(32, 100)), (33, "quite unheard-of 漢字, überlange Wortungeheuer")]
+    scored = lm_scoring.score(documents(spark, rows), documents(spark, training), **bound).orderBy("doc_id").collect()
+    counts = count_bits(training)
+    expected = [bit_by_bit(counts, text) * -math.log10(2) for _, text in rows]
+    assert [row.score for row in scored] == pytest.approx(expected, rel=1e-5)
+
+
+def test_a_task_that_hands_its_counts_on_early_loses_none(monkeypatch):
+    monkeypatch.setattr(context_counts, "HELD_COUNTS", 1_000)
+    parts = [mixing._count_in_texts(pa.record_batch({"text": [text]})) for _, text in TRAINING[:6]]
+    batches = list(context_counts.in_shards(parts, 5))
+    dealt = context_counts._unpacked(pa.concat_batches(batches)["counts"], context_counts.COUNT)
+    assert len(batches) > 1
+    assert context_counts._merged(dealt).tolist() == context_counts._merged(*parts).tolist()
 
 
 def test_the_chances_of_all_next_bytes_add_up_to_one(predictors):
