@@ -7,6 +7,9 @@ are full, and when a queue runs dry the others fill its place in their proportio
 
 After ``n`` cycles a queue has been granted ``n`` quanta, which fixes both what it has served and its deficit. A task
 can therefore take up the schedule at any cycle, with the very deficits that one serial run would have there.
+
+Sources whose quanta are only a few tokens would be cut to shreds. They pool their quanta in one queue, and take turns
+in it by whole documents: each has a deficit of its own, which grows with its size and pays for its next document.
 """
 
 from __future__ import annotations
@@ -29,11 +32,12 @@ from marginlens.operators.running import running_totals
 from marginlens.operators.staging import stage
 
 WINDOW = 4_096
-# Sources that would get fewer tokens of a window than this share one queue, which bounds the number of queues.
+# Sources that would get fewer tokens of a window than this take turns by whole documents, in one shared queue.
 LEAST_TURN = 16
 # Quanta and deficits are whole multiples of one part in this many of a token.
 TOKEN_COST = 2**16
 TOKENIZED_BYTES = 4 * 2**20
+DOCUMENT_ORDER = ["doc_id", "content", "row"]
 
 PIECES = (
     "doc_id long, source string, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -77,6 +81,8 @@ def pack(
     ``proportions`` gives sources their share of a window. The others divide the rest by their size, so by default
     every window mirrors the corpus. No token is dropped or repeated, and a queue gets at least one token per cycle.
     Documents queue by id, null first, and then by a hash of their content, whatever the input's order or partitions.
+    Unnamed sources with under ``least_turn`` tokens of a window keep their proportions to each other over a run of
+    windows instead, to within one document of each.
 
     A null text is just ``end_id``, null is a source like any other, a repeated row is packed as often as it occurs,
     and a long text spans many windows. An empty table gives no pieces. Other columns are ignored.
@@ -84,10 +90,7 @@ def pack(
     id_type = np.min_scalar_type(max(end_id, *Tokenizer.from_file(tokenizer_path).get_vocab().values()))
     tokenized = stage(_tokenize(in_small_batches(docs), tokenizer_path, end_id, id_type))
     schedule, queue = _plan(tokenized, window, proportions or {}, least_turn)
-
-    lengths = tokenized.select("row", "doc_id", "content", "doc_tokens", queue.alias("queue"))
-    walked = running_totals(lengths, ["queue"], ["doc_id", "content", "row"], ["doc_tokens"])
-    places = walked.select("row", "queue", (F.col("running_doc_tokens") - F.col("doc_tokens")).alias("place"))
+    places = _places(tokenized.select(*DOCUMENT_ORDER, "source", "doc_tokens", queue.alias("queue")), schedule)
 
     def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "ids"):
@@ -148,6 +151,26 @@ def _plan(
     return Schedule(np.array(quanta), np.array(totals)), F.coalesce(*own_queues, F.lit(len(large)))
 
 
+def _places(lengths: DataFrame, schedule: Schedule) -> DataFrame:
+    """For each ``row``, its ``queue`` and the ``place`` of its first token in that.
+
+    In the shared queue a document is due once its source has been granted the part of its tokens that pays for it.
+    Each source may overdraw by its own fraction of a document, or all those with few documents would be due together.
+    """
+    through, tokens = F.col("running_doc_tokens"), F.col("doc_tokens")
+    placed = ["row", "queue", (through - tokens).alias("place")]
+    in_source = running_totals(lengths, ["source"], DOCUMENT_ORDER, ["doc_tokens"])
+    if not schedule.totals[-1]:
+        return in_source.select(*placed)
+
+    is_shared = F.col("queue") == len(schedule.totals) - 1
+    overdraft = F.xxhash64("source") / 2.0**64 + 0.5
+    due = ((through - overdraft * tokens) / F.col("overall_doc_tokens")).alias("due")
+    shared = in_source.where(is_shared).select(*DOCUMENT_ORDER, "doc_tokens", "queue", due)
+    in_turns = running_totals(shared, ["queue"], ["due", *DOCUMENT_ORDER], ["doc_tokens"])
+    return in_source.where(~is_shared).select(*placed).unionByName(in_turns.select(*placed))
+
+
 def _cut(batch: pa.RecordBatch, schedule: Schedule, window: int, id_type: np.dtype) -> pa.RecordBatch:
     """Cut documents where their queue's turn ends, and again where a window ends."""
     queues, places, sizes = (batch[name].to_numpy() for name in ("queue", "place", "doc_tokens"))

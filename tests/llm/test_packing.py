@@ -70,6 +70,21 @@ def test_odd_rows_and_many_small_sources_are_packed_whole_in_any_partitioning(sp
     assert places == list(range(placed.total()))
 
 
+@pytest.mark.parametrize("hot", [0, 700])
+def test_small_sources_keep_their_proportions_when_ids_are_grouped_by_source(spark, as_if_large, path, ids_of, hot):
+    sizes = {None: 6, **{f"site{number}": (1, 3, 6)[number % 3] for number in range(600)}}
+    sources = Counter({"hot": hot, **sizes}).elements()
+    rows = [(number, "a b c", None, source) for number, source in enumerate(sources)]
+    pieces = packing.pack(documents(spark, rows), path, 2, 512).orderBy("sequence_id", "offset").collect()
+    stream, each = [row.source for row in pieces for _ in range(row.length)], len(ids_of("a b c"))
+    assert len(stream) == len(rows) * each
+    for end in range(512, len(stream), 512):
+        served, part = Counter(stream[:end]), end / len(stream)
+        assert served["hot"] / each == pytest.approx(hot * part, abs=1)
+        # One document, and a little for the pace of the shared queue as a whole.
+        assert max(abs(served[source] / each - size * part) for source, size in sizes.items()) < 1.25
+
+
 def test_a_short_window_is_not_padded_at_a_power_of_two(spark, path, ids_of):
     pieces = packing.pack(documents(spark, [(1, "a b c")]), path, 2)
     assert [numbers(row.ids) for row in packing.assemble(pieces).collect()] == [ids_of("a b c")]
