@@ -1,8 +1,8 @@
 """Stateful steps that tell what a micro-batch replaced, which a streaming aggregation does not.
 
 A late message can displace an order's record, and every report must then take back what the old record had added.
-Both steps here keep their state by key in Spark's state store, so a batch touches only the keys that it brings, and
-both reduce each Arrow batch before the shuffle, so a hot order or customer sends few rows to its key.
+Both steps here keep their state in Spark's state store, so a batch touches only the entries of the keys that it brings,
+and both reduce each Arrow batch before the shuffle, so a hot order or customer sends few rows to its entry.
 """
 
 from __future__ import annotations
@@ -20,6 +20,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from marginlens.functions.money import MONEY, money
 from marginlens.orders.cleaning import derive_orders, precedence, valid_records
 
+# Visiting an entry of the state costs as much as hundreds of rows, so keys are hashed to at most this many entries.
+# A checkpoint can be continued only with the number that it began with.
+STATE_ENTRIES = 2**16
 # Orders whose ids agree but for this many low bits share an entry of the state, because they tend to arrive together.
 BLOCK_BITS = 5
 # Sums are kept as whole hundredths.
@@ -95,28 +98,36 @@ def customer_sums(
             sums = pa.table(batch).group_by(keys, use_threads=False).aggregate([(name, "sum") for name in names])
             yield from sums.rename_columns([*keys, *names]).to_batches()
 
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        segment, before = state.get if state.exists else (None, "{}")
-        cells = json.loads(before)
+    def update(entry: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        segment_of, cells_of = map(json.loads, state.get) if state.exists else ({}, {})
+        touched, nothing = {}, [0] * len(names)
         for batch in batches:
-            for _, given_segment, place, *steps in batch.to_numpy():
-                if pd.isna(place):
-                    segment = given_segment
-                else:
-                    cells[place] = [held + int(step) for held, step in zip(cells.get(place, [0] * len(names)), steps)]
-        after = json.dumps({place: sums for place, sums in cells.items() if sums[0]})
-        state.update((segment, after))
-        if after != before:
-            versions = [(*key, segment, -1, before), (*key, segment, 1, after)]
+            for customer, segment, place, *steps, _ in batch.to_numpy().tolist():
+                if not isinstance(place, str):
+                    segment_of[customer] = segment
+                    continue
+                if customer not in touched:
+                    touched[customer] = json.loads(cells_of[customer]) if customer in cells_of else {}
+                cells = touched[customer]
+                cells[place] = [held + int(step) for held, step in zip(cells.get(place, nothing), steps)]
+        versions = []
+        for customer, cells in touched.items():
+            segment, before = segment_of.get(customer), cells_of.get(customer, "{}")
+            after = cells_of[customer] = json.dumps({place: sums for place, sums in cells.items() if sums[0]})
+            if after != before:
+                versions += [(customer, segment, -1, before), (customer, segment, 1, after)]
+        state.update((json.dumps(segment_of), json.dumps(cells_of)))
+        if versions:
             yield pd.DataFrame(versions, columns=["customer_key", "customer_segment", "sign", "cells"])
 
     updated = (
         deltas.mapInArrow(sums_in_batch, deltas.schema.toNullable())
-        .groupBy("customer_key")
+        .withColumn("entry", _entry_of(F.col("customer_key")))
+        .groupBy("entry")
         .applyInPandasWithState(
             update,
             outputStructType="customer_key string, customer_segment string, sign int, cells string",
-            stateStructType="segment string, cells string",
+            stateStructType="segments string, cells string",
             outputMode="append",
             timeoutConf=GroupStateTimeout.NoTimeout,
         )
@@ -125,3 +136,7 @@ def customer_sums(
     kinds = [MONEY if kind.startswith("decimal") else "long" for _, kind in changes.select(*amounts.values()).dtypes]
     sums = [(F.col("sums")[number] / 100).cast(kinds[number]).alias(name) for number, name in enumerate(names)]
     return updated.select("*", cells).select(*keys[:2], "sign", F.col("cell").cast("int").alias("cell"), *sums)
+
+
+def _entry_of(key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(STATE_ENTRIES))
