@@ -63,7 +63,7 @@ def order_changes(feed: DataFrame) -> DataFrame:
         valid_records(feed)
         .select("order_id", F.to_json(record, {"ignoreNullFields": "false"}).alias("record"))
         .mapInPandas(best_in_batch, "order_id long, record string")
-        .withColumn("block", F.shiftright("order_id", BLOCK_BITS))
+        .withColumn("block", _entry_of(F.shiftright("order_id", BLOCK_BITS)))
         .groupBy("block")
         .applyInPandasWithState(
             update,

@@ -49,3 +49,8 @@ def test_stored_segments_share_entries(spark, warehouse, entries_after):
         ("early", 5, 19, 19),
         ("late", 5, 10, 10),
     }
+
+
+def test_scattered_order_ids_share_entries(warehouse, entries_after, tmp_path):
+    assert entries_after(lambda feed: orders.live_reports(warehouse, feed, [orders.discount_levels])) == [ENTRIES] * 2
+    assert_matches_sql(warehouse.read("discount_levels"), sql.LIVE_LEVELS, str(tmp_path))
