@@ -54,3 +54,8 @@ def test_stored_segments_share_entries(spark, warehouse, entries_after):
 def test_scattered_order_ids_share_entries(warehouse, entries_after, tmp_path):
     assert entries_after(lambda feed: orders.live_reports(warehouse, feed, [orders.discount_levels])) == [ENTRIES] * 2
     assert_matches_sql(warehouse.read("discount_levels"), sql.LIVE_LEVELS, str(tmp_path))
+
+
+def test_customers_of_one_entry_keep_their_own_labels(warehouse, entries_after, tmp_path):
+    assert entries_after(lambda feed: orders.live_reports(warehouse, feed, [orders.customer_labels]))[1] == ENTRIES
+    assert_matches_sql(warehouse.read("customer_labels"), sql.CUSTOMER_LABELS, str(tmp_path))
