@@ -49,6 +49,23 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return join_labels(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_to_buckets(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Inner join of stored ``rows`` with a stored ``table`` that has one row per ``key``.
+
+    Rows that are bucketed by the key are neither shuffled nor sorted. Those of hot keys get their part of the table by
+    broadcast, so that they are not left to the one task of their bucket.
+    """
+    hot = has_hot_key(rows, key)
+    usual = rows.where(~hot).join(table.hint("shuffle_hash"), key)
+    return usual.union(rows.where(hot).join(F.broadcast(table.where(hot)), key))
+
+
+def has_hot_key(rows: DataFrame, key: str) -> Column:
+    """Whether a row's ``key`` is among the most frequent ones of the stored ``rows``. Runs a job over them."""
+    key_hash = F.xxhash64(key)
+    return key_hash.isin(_hot_values(rows, key_hash))
+
+
 def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that have one of the stored or materialized ``keys``."""
     return look_up(rows, keys, keys.columns, "left_semi")

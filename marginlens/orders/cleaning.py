@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from marginlens.functions.money import MONEY, points_of
 from marginlens.functions.names import customer_key
 from marginlens.operators.ranking import first_per_group
+from marginlens.operators.sieves import sift_repeated
 from marginlens.sources.schemas import RECORD_COLUMNS
 
 # What a valid record satisfies, by column in table order. A null fails every rule.
@@ -82,6 +83,12 @@ def kept_records(records: DataFrame) -> DataFrame:
     return first_per_group(valid_records(records), ["order_id"], [F.asc_nulls_last(c) for c in PRECEDENCE])
 
 
+def kept_of_stored(records: DataFrame) -> DataFrame:
+    """:func:`kept_records` of records that can be read again. Only those whose id may repeat are shuffled whole."""
+    rivals, alone = sift_repeated(valid_records(records), "order_id")
+    return alone.union(kept_records(rivals))
+
+
 def precedence() -> Column:
     """A valid record as one value that compares by :data:`PRECEDENCE`; its fields include those columns."""
     fields = []

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginlens.functions.money import money, or_zero
+from marginlens.operators.sizing import tasks_for
 from marginlens.operators.staging import Scratch
-from marginlens.orders.cleaning import ORDER_FIELDS, derive_orders, precedence, usable_corrections, valid_records
+from marginlens.orders.cleaning import ORDER_FIELDS, precedence, usable_corrections, valid_records
 from marginlens.plans import datasets
 from marginlens.plans.ingest import REJECTED
 from marginlens.sources import csv_lines
@@ -32,8 +33,8 @@ def consolidate(
     """
     with Scratch(warehouse.spark, "close") as scratch, warehouse.transaction():
         states = scratch.stage(_order_states(records, [csv_lines.loaded_records(parsed_lines), feed], corrections))
-        final = derive_orders(states.where("final IS NOT NULL").select("order_id", "final.*"))
-        datasets.build_from_orders(warehouse, final, [*datasets.DATASETS, datasets.OVERALL])
+        final = states.where("final IS NOT NULL").select("order_id", "final.*")
+        datasets.build_from_kept(warehouse, final, tasks_for(states), [*datasets.DATASETS, datasets.OVERALL])
         warehouse.replace(REJECTED, csv_lines.rejected_lines(parsed_lines))
         warehouse.replace(RECONCILIATION, _reconcile(states, warehouse.read("monthly_sales_trend")))
     datasets.log_checks(warehouse, [datasets.OVERALL, "sales_formula_check"])

@@ -34,8 +34,7 @@ def _analyse(warehouse: Warehouse, exports: csv_lines.CsvFolder, names: Sequence
         run_together(
             warehouse.spark,
             [
-                lambda: datasets.build(warehouse, records, names),
-                lambda: warehouse.replace(RAW, records),
+                lambda: datasets.build(warehouse, warehouse.replace(RAW, records), names),
                 lambda: warehouse.replace(REJECTED, csv_lines.rejected_lines(parsed)),
             ],
         )

@@ -1,7 +1,8 @@
 """The fourteen analysis datasets, built in dependency order from one state of the raw records.
 
 The clean orders, the customer features and the segments are stored before anything reads them, so each is
-computed once however many reports follow.
+computed once however many reports follow. The orders are stored in buckets by customer: nearly every report counts or
+describes customers, and they all share that one shuffle.
 """
 
 from __future__ import annotations
@@ -15,10 +16,12 @@ from pyspark.sql import functions as F
 
 from marginlens.customers import features, segments, summaries
 from marginlens.functions.money import money, total
+from marginlens.functions.names import customer_key
 from marginlens.operators.concurrency import run_together
+from marginlens.operators.sizing import tasks_for
 from marginlens.orders import audits, cleaning
 from marginlens.sales import reports
-from marginlens.sources.warehouse import Warehouse
+from marginlens.sources.warehouse import Layout, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -63,12 +66,12 @@ PROFIT_COLUMNS = ("profit", "total_profit")
 
 
 def build(warehouse: Warehouse, records: DataFrame, names: Iterable[str] = DATASETS) -> None:
-    """Replace the named datasets, and those they rest on, in one commit. The records are read once."""
-    build_from_orders(warehouse, cleaning.clean(records), names)
+    """Replace the named datasets, and those they rest on, in one commit. ``records`` should be stored."""
+    build_from_kept(warehouse, cleaning.kept_of_stored(records), tasks_for(records), names)
 
 
-def build_from_orders(warehouse: Warehouse, clean_orders: DataFrame, names: Iterable[str] = DATASETS) -> None:
-    """:func:`build` for orders that are clean already."""
+def build_from_kept(warehouse: Warehouse, kept: DataFrame, buckets: int, names: Iterable[str] = DATASETS) -> None:
+    """:func:`build` from one valid record per order, with the orders in so many ``buckets``."""
     wanted = set(names)
     unknown = wanted - {*DATASETS, OVERALL}
     if unknown:
@@ -85,7 +88,7 @@ def build_from_orders(warehouse: Warehouse, clean_orders: DataFrame, names: Iter
         run_together(warehouse.spark, steps_for(SEGMENT_REPORTS, orders, customers))
 
     with warehouse.transaction():
-        orders = warehouse.replace(ORDERS, clean_orders)
+        orders = _store_by_customer(warehouse, kept, buckets)
         steps = steps_for({**ORDER_REPORTS, OVERALL: reports.overall}, orders)
         if wanted & {FEATURES, SEGMENTS, *SEGMENT_REPORTS}:
             steps.insert(0, partial(customer_datasets, orders))
@@ -129,6 +132,14 @@ def inventory(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, map(describe, DATASETS))
 
 
+def _store_by_customer(warehouse: Warehouse, kept: DataFrame, buckets: int) -> DataFrame:
+    """Records are gathered by bucket before they gain their derived columns. Several tasks write a large bucket."""
+    bucket = F.pmod(F.hash(customer_key("customer_name")), F.lit(buckets))
+    gathered = kept.withColumn("bucket", bucket).hint("rebalance", F.col("bucket"))
+    warehouse.replace(ORDERS, cleaning.derive_orders(gathered), Layout(bucket_by="customer_key", buckets=buckets))
+    return warehouse.read_bucketed(ORDERS)
+
+
 def _total_of_any(rows: DataFrame, candidates: Sequence[str]) -> Column:
     present = [column for column in candidates if column in rows.columns]
     return total(present[0]) if present else money(F.lit(None))

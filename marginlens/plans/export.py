@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginlens.operators.concurrency import run_together
-from marginlens.operators.joins import look_up
+from marginlens.operators.joins import join_to_buckets
 from marginlens.orders.cleaning import LABELS
 from marginlens.plans import datasets
 from marginlens.sources.filesystem import Folder
@@ -32,11 +32,16 @@ WRITE_OPTIONS = {
 }
 READ_OPTIONS = {**RFC_4180, "multiLine": "true", "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
 
+# Extracts with more rows than this setting allows are written as .csv.gz, which takes about a quarter of the space.
+PLAIN_ROWS_SETTING = "spark.marginlens.plainCsvRows"
+DEFAULT_PLAIN_ROWS = 500_000
+GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "FOUR"}
+
 
 def order_extract(orders: DataFrame, segments: DataFrame) -> DataFrame:
     """Every order with its customer's repeat status and segment, from stored orders and segments."""
     labels = ("repeat_status", "customer_segment")
-    return look_up(orders, segments.select("customer_key", *labels), ["customer_key"]).select(
+    return join_to_buckets(orders, segments.select("customer_key", *labels), "customer_key").select(
         "order_id",
         "order_date",
         "customer_key",
@@ -55,16 +60,19 @@ def export_extracts(source: Warehouse, target: str) -> DataFrame:
 
     The files are drafted beside those folders, and take their place only once every table has been read back with
     the right number of rows. The export that they replace is moved below ``<target>/_replaced``.
+    Large extracts are compressed; see :data:`PLAIN_ROWS_SETTING`.
     """
     spark, run = source.spark, uuid.uuid4().hex
-    tables = {name: source.read(name) for name in datasets.DATASETS}
+    tables = {name: source.read_bucketed(name) for name in datasets.DATASETS}
     # The extract must have as many rows as there are orders.
     expected = _row_counts({**tables, ORDER_EXTRACT: tables[datasets.ORDERS]})
     tables[ORDER_EXTRACT] = order_extract(tables[datasets.ORDERS], tables[datasets.SEGMENTS])
     current, drafts = Folder(spark, target), Folder(spark, f"{target}/_drafts/{run}")
+    plain_rows = int(spark.conf.get(PLAIN_ROWS_SETTING, str(DEFAULT_PLAIN_ROWS)))
 
     def write(name: str) -> None:
-        tables[name].write.options(**WRITE_OPTIONS).csv(f"{drafts}/{name}")
+        packing = GZIP_OPTIONS if expected.get(name, 0) > plain_rows else {}
+        tables[name].write.options(**WRITE_OPTIONS, **packing).csv(f"{drafts}/{name}")
 
     def read(folder: Folder, name: str) -> DataFrame:
         return spark.read.options(**READ_OPTIONS).schema(tables[name].schema).csv(f"{folder}/{name}")

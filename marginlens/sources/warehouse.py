@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from marginlens.operators.joins import look_up
 from marginlens.operators.staging import run_folder
+from marginlens.sources.buckets import read_buckets, write_buckets
 from marginlens.sources.filesystem import Folder
 
 # The folder in which named queries keep their tables from one run to the next.
@@ -43,12 +44,15 @@ class Layout:
     """How the Parquet files of a table are written.
 
     ``rebalance`` spends a shuffle on having few files per partition; a partition that outgrows one task is split.
+    ``bucket_by`` deals an unpartitioned table into so many ``buckets``, for :meth:`Warehouse.read_bucketed`.
     """
 
     partition_by: Sequence[str] = ()
     rebalance: bool = False
     sort_by: Sequence[str] = ()
     write_options: Mapping[str, str] = field(default_factory=dict)
+    bucket_by: str | None = None
+    buckets: int = 1
 
 
 PARQUET = Layout()
@@ -129,6 +133,15 @@ class Warehouse:
         untouched = look_up(base, changes.where("NOT _new").select(*table["key"]), table["key"], "left_anti")
         return untouched.unionByName(latest.where("NOT _deleted").select(*schema.names))
 
+    def read_bucketed(self, name: str) -> DataFrame:
+        """Like :meth:`read`. Where the table is one folder of buckets, work by their key takes no shuffle."""
+        table = self._table(name)
+        layout = Layout(**table["layout"])
+        if not layout.bucket_by or len(table["base"] + table["changes"]) != 1:
+            return self.read(name)
+        schema, path = T.StructType.fromJson(table["schema"]), f"{self._folder}/{table['base'][0]}"
+        return read_buckets(self.spark, schema, path, layout.bucket_by, layout.buckets)
+
     def register_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""
         for name in self.names():
@@ -233,7 +246,11 @@ class Warehouse:
             rows = rows.hint("rebalance", *[F.col(column) for column in layout.partition_by])
         if layout.sort_by:
             rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
-        rows.write.options(**layout.write_options).partitionBy(*layout.partition_by).parquet(f"{self.root}/{folder}")
+        writer = rows.write.option("compression", "zstd").options(**layout.write_options)
+        if layout.bucket_by:
+            write_buckets(self.spark, writer, f"{self._folder}/{folder}", layout.bucket_by, layout.buckets)
+        else:
+            writer.partitionBy(*layout.partition_by).parquet(f"{self.root}/{folder}")
         return folder
 
     def _scan(self, folders: Sequence[str], schema: T.StructType) -> DataFrame:
