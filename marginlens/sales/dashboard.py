@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from marginlens.functions.money import or_zero, percent, total
 from marginlens.functions.names import customer_key
 from marginlens.operators.joins import look_up
+from marginlens.operators.sizing import tasks_for
+from marginlens.operators.staging import stage
 from marginlens.orders.lookup import within_dates
 
 DRILL_DOWNS = ("region", "category", "discount_pct", "order_month_year")
@@ -24,6 +26,7 @@ def cube(orders: DataFrame, dimensions: Sequence[str] = DRILL_DOWNS) -> DataFram
 
     A distinct count under ``DataFrame.cube`` would shuffle every customer once per subset. Here a customer is
     credited to just one of their cells in each group. That makes customers additive, so only totals are cubed.
+    A task holds its cells once for every sort, so they are staged and counted, and the tasks grow in number with them.
     """
     # In the order of ``grouping_id``, which sets a bit for each dimension that is left out.
     subsets = [
@@ -32,9 +35,10 @@ def cube(orders: DataFrame, dimensions: Sequence[str] = DRILL_DOWNS) -> DataFram
     ]
     firsts = _first_cells(dimensions)
     credits = {f"customers_{number}": firsts[frozenset(subset)].cast("int") for number, subset in enumerate(subsets)}
+    sums = (F.count("*").alias("orders"), F.sum("net_sales").alias("net_sales"), F.sum("profit").alias("profit"))
+    own_cells = stage(orders.groupBy("customer_key", *dimensions).agg(*sums))
     cells = (
-        orders.groupBy("customer_key", *dimensions)
-        .agg(F.count("*").alias("orders"), F.sum("net_sales").alias("net_sales"), F.sum("profit").alias("profit"))
+        own_cells.repartition(tasks_for(own_cells), "customer_key")
         .withColumns(credits)
         .groupBy(*dimensions)
         .agg(*[F.sum(name).alias(name) for name in ("orders", "net_sales", "profit", *credits)])

@@ -68,3 +68,10 @@ def test_an_export_shuffles_no_stored_orders_and_packs_large_extracts(
     assert files and all(gzip.decompress(file.read_bytes()).startswith(b"order_id,") for file in files)
     assert list((tmp_path / "out" / datasets.SEGMENTS).glob("*.csv"))
     assert spark.sql("SHOW TABLES LIKE 'marginlens_*'").isEmpty()
+
+
+def test_the_cube_sorts_in_more_tasks_as_its_cells_grow(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 5)
+    for customers in (30, 60):
+        cube = dashboard.cube(orders_of(spark, [{"customer_name": f"c{n}"} for n in range(customers)]))
+        assert re.search(rf"hashpartitioning\(customer_key#\d+, {customers // 5}\), REPARTITION_BY_NUM", plan_of(cube))
