@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginlens.functions.money import money, or_zero
+from marginlens.operators.sieves import sift_repeated
 from marginlens.operators.sizing import tasks_for
 from marginlens.operators.staging import Scratch
 from marginlens.orders.cleaning import ORDER_FIELDS, precedence, usable_corrections, valid_records
 from marginlens.plans import datasets
 from marginlens.plans.ingest import REJECTED
 from marginlens.sources import csv_lines
+from marginlens.sources.schemas import RECORD_COLUMNS
 from marginlens.sources.warehouse import Warehouse
 
 RECONCILIATION = "monthly_reconciliation"
@@ -32,8 +34,9 @@ def consolidate(
     the formula check of the final orders are logged.
     """
     with Scratch(warehouse.spark, "close") as scratch, warehouse.transaction():
-        states = scratch.stage(_order_states(records, [csv_lines.loaded_records(parsed_lines), feed], corrections))
-        final = states.where("final IS NOT NULL").select("order_id", "final.*")
+        loaded = scratch.stage(csv_lines.loaded_records(parsed_lines))
+        states = scratch.stage(_order_states(records, [loaded, feed], corrections))
+        final = states.where("final IS NOT NULL").select("order_id", "final.*").select(*RECORD_COLUMNS)
         datasets.build_from_kept(warehouse, final, tasks_for(states), [*datasets.DATASETS, datasets.OVERALL])
         warehouse.replace(REJECTED, csv_lines.rejected_lines(parsed_lines))
         warehouse.replace(RECONCILIATION, _reconcile(states, warehouse.read("monthly_sales_trend")))
@@ -42,7 +45,10 @@ def consolidate(
 
 
 def _order_states(records: DataFrame, deliveries: list[DataFrame], corrections: DataFrame) -> DataFrame:
-    """The three states of each order, null where it does not exist, from one pre-aggregated shuffle of all sources."""
+    """The three states of each order, null where it does not exist.
+
+    Most orders occur once in all the sources together. Only the others are shuffled, pre-aggregated.
+    """
 
     def competing(source: DataFrame, is_previous: bool) -> DataFrame:
         return valid_records(source).select("order_id", precedence().alias("record"), F.lit(is_previous).alias("raw"))
@@ -50,21 +56,20 @@ def _order_states(records: DataFrame, deliveries: list[DataFrame], corrections:
     def booked(record: Column) -> Column:
         return F.struct(record["order_date"].alias("order_date"), record["sales"].alias("sales"))
 
+    def states(previous: Column, delivered: Column, change: Column) -> list[Column]:
+        final = F.when(change.isNull(), delivered).otherwise(change["record"])
+        return [booked(previous).alias("previous"), booked(delivered).alias("delivered"), final.alias("final")]
+
     replacement = F.when(F.col("change_type") == "replace", precedence()).alias("record")
     changes = usable_corrections(corrections).select(
         "order_id", F.struct("changed_at", "change_id", replacement).alias("change")
     )
     sources = [competing(records, True), *(competing(delivery, False) for delivery in deliveries), changes]
-    delivered, change = F.min("record"), F.max("change")
-    return (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sources)
-        .groupBy("order_id")
-        .agg(
-            booked(F.min(F.when(F.col("raw"), F.col("record")))).alias("previous"),
-            booked(delivered).alias("delivered"),
-            F.when(change.isNull(), delivered).otherwise(change["record"]).alias("final"),
-        )
-    )
+    entries = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sources)
+    rivals, alone = sift_repeated(entries, "order_id")
+    raw_record, record, change = F.when(F.col("raw"), F.col("record")), F.col("record"), F.col("change")
+    settled = rivals.groupBy("order_id").agg(*states(F.min(raw_record), F.min(record), F.max(change)))
+    return alone.select("order_id", *states(raw_record, record, change)).union(settled)
 
 
 def _reconcile(states: DataFrame, trend: DataFrame) -> DataFrame:

@@ -75,3 +75,18 @@ def test_the_cube_sorts_in_more_tasks_as_its_cells_grow(spark, monkeypatch):
     for customers in (30, 60):
         cube = dashboard.cube(orders_of(spark, [{"customer_name": f"c{n}"} for n in range(customers)]))
         assert re.search(rf"hashpartitioning\(customer_key#\d+, {customers // 5}\), REPARTITION_BY_NUM", plan_of(cube))
+
+
+def test_the_close_shuffles_only_contested_orders(spark, warehouse, monkeypatch):
+    shuffled, through_table = [], staging._through_table
+
+    def count(rows, folder):
+        shuffled.append(rows_shuffled_with(rows, "product_name"))
+        return through_table(rows, folder)
+
+    monkeypatch.setattr(staging, "_through_table", count)
+    feed, lines = frame(spark, [record(1, quantity=2), record(900)]), parse_lines(frame(spark, [], CSV_LINE))
+    changes = frame(spark, [correction(n, "2025-01-01", "cancel", n) for n in (2, 901)], CORRECTION)
+    months = consolidation.consolidate(warehouse, frame(spark, RECORDS), lines, feed, changes)
+    assert [row[:6] for row in months.collect()] == [("2024-03", 200, 20_000, 100, -100, 200)]
+    assert sum(shuffled) == 4
