@@ -3,10 +3,15 @@ guest account with a third of all orders costs its task only one row per combina
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marginlens.functions.money import PERCENT, money, percent, ratio
+from marginlens.functions.names import customer_key
+from marginlens.operators.joins import has_hot_key
+from marginlens.operators.sizing import tasks_for
 from marginlens.operators.staging import stage
 
 FEATURE_COLUMNS = (
@@ -62,6 +67,9 @@ SCORED_TOTALS = (
 )
 SCORED_INPUTS = ("customer_key", "order_date", "discount_pct", "net_sales", "profit")
 
+# The labels behind a customer's variety and favourites.
+PROFILE_LABELS = ("category", "sub_category", "payment_mode")
+
 
 def order_totals(names: tuple[str, ...] = SCORED_TOTALS) -> list[Column]:
     """Aggregates over clean orders for the named :data:`TOTALS`."""
@@ -114,6 +122,24 @@ def profiles(orders: DataFrame) -> DataFrame:
     A null label can be a favourite, but does not add to variety. Ties go to the least label, null last;
     for categories, higher sales come before that.
     """
+    cells = orders.groupBy("customer_key", "customer_name", *PROFILE_LABELS).agg(*order_totals(tuple(TOTALS)))
+    return _profiles_of_cells(cells)
+
+
+def profiles_of_stored(orders: DataFrame) -> DataFrame:
+    """:func:`profiles` in one shuffle, for orders that can be read again.
+
+    Only the busiest customers' orders are added up beforehand. The key is not shuffled, since the name gives it.
+    """
+    busy, key = has_hot_key(orders, "customer_key"), customer_key("customer_name")
+    cell = ("customer_name", *PROFILE_LABELS)
+    single = orders.where(~busy).selectExpr(*cell, *[f"{source} AS {name}" for name, (_, source) in TOTALS.items()])
+    cells = single.unionByName(orders.where(busy).groupBy(*cell).agg(*order_totals(tuple(TOTALS))))
+    return _profiles_of_cells(cells.repartition(tasks_for(orders), key).withColumn("customer_key", key))
+
+
+def _profiles_of_cells(cells: DataFrame) -> DataFrame:
+    """Each cell has the :data:`TOTALS` of some orders with one name and the same :data:`PROFILE_LABELS`."""
 
     def by_label(label: str) -> WindowSpec:
         return Window.partitionBy("customer_key").orderBy(F.asc_nulls_last(label))
@@ -123,19 +149,16 @@ def profiles(orders: DataFrame) -> DataFrame:
         descending = [(-F.sum(name).over(same_label)).alias(f"minus_{name}") for name in sums]
         return F.struct(*descending, F.isnull(label).alias("missing"), F.col(label).alias("label"))
 
-    labels = ("category", "sub_category", "payment_mode")
-    numbers = {f"{label}_count": F.when(F.isnotnull(label), F.dense_rank().over(by_label(label))) for label in labels}
+    numbers = {
+        f"{label}_count": F.when(F.isnotnull(label), F.dense_rank().over(by_label(label))) for label in PROFILE_LABELS
+    }
     standings = {
         "by_category": standing("category", "total_orders", "total_spending"),
         "by_mode": standing("payment_mode", "total_orders"),
     }
-    cells = (
-        orders.groupBy("customer_key", "customer_name", *labels)
-        .agg(*order_totals(tuple(TOTALS)))
-        .withColumns(numbers | standings)
-    )
+    ranked = cells.withColumns(numbers | standings)
     category, mode = F.min("by_category"), F.min("by_mode")
-    customers = cells.groupBy("customer_key").agg(
+    customers = ranked.groupBy("customer_key").agg(
         F.min("customer_name").alias("customer_name"),
         *combined_totals(tuple(TOTALS)),
         money(F.sum("gross_revenue_before_discount") - F.sum("total_spending")).alias("total_discount_amount"),
@@ -154,9 +177,9 @@ def feature_table(orders: DataFrame) -> DataFrame:
     return with_recency(stage(without_recency(profiles(orders)))).select(*FEATURE_COLUMNS)
 
 
-def features_of_stored(orders: DataFrame) -> DataFrame:
+def features_of_stored(orders: DataFrame, profile: Callable[[DataFrame], DataFrame] = profiles) -> DataFrame:
     """The same rows without staging them: stored orders give their latest date from one column."""
-    return with_recency(profiles(orders), orders.agg(F.max("order_date")).scalar()).select(*FEATURE_COLUMNS)
+    return with_recency(profile(orders), orders.agg(F.max("order_date")).scalar()).select(*FEATURE_COLUMNS)
 
 
 def without_recency(customers: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginlens.customers import features
-from marginlens.operators.joins import look_up, restrict
-from marginlens.operators.staging import materialize
+from marginlens.operators.sieves import sift
+from marginlens.operators.staging import stage
 from marginlens.plans.increments import accumulate
 from marginlens.plans.order_store import OrderChanges, OrderStore
 from marginlens.sales import metrics, reports
@@ -34,14 +34,19 @@ def monthly_sales_trend(store: OrderStore, changes: OrderChanges) -> None:
 
 
 def customer_features(store: OrderStore, changes: OrderChanges) -> None:
-    """Recompute the touched customers from their orders, and move everyone's recency to the new latest date."""
+    """Recompute the touched customers from their orders, and move everyone's recency to the new latest date.
+
+    Orders and stored customers pass the same sieve. The few untouched customers that it lets through are recomputed
+    too, from all their orders, and the others are not shuffled.
+    """
     table, warehouse = "customer_features", store.warehouse
     if table not in warehouse:
-        warehouse.replace(table, features.features_of_stored(store.orders()))
+        warehouse.replace(table, features.features_of_stored(store.orders(), features.profiles_of_stored))
         return
-    touched = materialize(changes.touched("customer_key"))
-    fresh = materialize(features.without_recency(features.profiles(restrict(store.orders(), touched))))
-    others = features.without_recency(look_up(warehouse.read(table), touched, ["customer_key"], "left_anti"))
+    touched = stage(changes.touched("customer_key"))
+    their_orders, _ = sift(store.orders(), touched)
+    _, others = sift(features.without_recency(warehouse.read(table)), touched)
+    fresh = stage(features.without_recency(features.profiles_of_stored(their_orders)))
     warehouse.replace(table, features.with_recency(others.union(fresh)).select(*features.FEATURE_COLUMNS))
 
 

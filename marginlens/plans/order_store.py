@@ -17,7 +17,14 @@ from marginlens.operators.concurrency import run_together
 from marginlens.operators.joins import fits_broadcast, restrict
 from marginlens.operators.ranking import first_per_group
 from marginlens.operators.staging import materialize
-from marginlens.orders.cleaning import ORDER_COLUMNS, derive_orders, kept_records, precedence, usable_corrections
+from marginlens.orders.cleaning import (
+    ORDER_COLUMNS,
+    derive_orders,
+    kept_of_stored,
+    kept_records,
+    precedence,
+    usable_corrections,
+)
 from marginlens.sources.schemas import TEXT_COLUMNS
 from marginlens.sources.warehouse import PARQUET, Layout, Warehouse
 
@@ -63,10 +70,11 @@ class OrderStore:
 
     def merge(self, records: DataFrame) -> OrderChanges:
         """Take in raw records, as if they had been in the raw table all along. Corrected orders stay as they are."""
-        arrivals = kept_records(records).withColumn("change_id", F.lit(None).cast("long"))
+        uncorrected = {"change_id": F.lit(None).cast("long")}
         with self.warehouse.transaction():
             if ORDERS not in self.warehouse:
-                return self._start_with(arrivals)
+                return self._start_with(kept_of_stored(records).withColumns(uncorrected))
+            arrivals = kept_records(records).withColumns(uncorrected)
             if CORRECTIONS in self.warehouse:
                 arrivals = arrivals.join(self.warehouse.read(CORRECTIONS), "order_id", "left_anti")
             contests = self._beside_stored(materialize(arrivals))

@@ -90,3 +90,17 @@ def test_the_close_shuffles_only_contested_orders(spark, warehouse, monkeypatch)
     months = consolidation.consolidate(warehouse, frame(spark, RECORDS), lines, feed, changes)
     assert [row[:6] for row in months.collect()] == [("2024-03", 200, 20_000, 100, -100, 200)]
     assert sum(shuffled) == 4
+
+
+def test_a_refresh_shuffles_each_order_once_at_most(spark, warehouse, written, as_if_large, monkeypatch):
+    # So small a filter also lets through customers whom the delivery did not touch.
+    monkeypatch.setattr(sieves, "FILTER_WORDS", 1)
+    store = OrderStore(warehouse, [maintained.customer_features])
+    store.merge(frame(spark, RECORDS))
+    assert rows_shuffled_with(written["customer_features"], "customer_key") == 0
+    assert rows_shuffled_with(written["customer_features"], "payment_mode") < len(RECORDS)
+
+    late = [record(n, customer_name=f"new{n}", order_date="2023-01-01") for n in range(190, 210)]
+    store.merge(frame(spark, late))
+    assert rows_shuffled_with(written["customer_features"], "favorite_category") == 0
+    assert_same_rows(warehouse.read("customer_features"), features.feature_table(clean(frame(spark, RECORDS + late))))
