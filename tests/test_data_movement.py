@@ -104,3 +104,10 @@ def test_a_refresh_shuffles_each_order_once_at_most(spark, warehouse, written, a
     store.merge(frame(spark, late))
     assert rows_shuffled_with(written["customer_features"], "favorite_category") == 0
     assert_same_rows(warehouse.read("customer_features"), features.feature_table(clean(frame(spark, RECORDS + late))))
+
+
+def test_a_build_shuffles_only_repeated_records_twice(spark, warehouse, written):
+    records = frame(spark, [*RECORDS, record(1, order_date="2023-01-01")])
+    datasets.build(warehouse, records, [datasets.ORDERS])
+    assert rows_shuffled_with(written[datasets.ORDERS], "product_name") <= len(RECORDS) + 2
+    assert_same_rows(warehouse.read_bucketed(datasets.ORDERS), clean(records))
