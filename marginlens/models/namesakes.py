@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from marginlens.functions.names import folded
 from marginlens.operators.components import connected_components
 from marginlens.operators.joins import look_up, restrict
+from marginlens.operators.sizing import tasks_for
 from marginlens.operators.staging import materialize
 
 # Each habit, and the number of orders after which a person's own record outweighs that of everyone.
@@ -31,6 +32,8 @@ PARALLEL_ORDER = -1.5
 
 # A city meets the name's busiest city for every combination of these traits that it has.
 TRAITS = ("region", *(f"usual_{habit}" for habit in HABITS))
+# With the profiles of all the cities that it meets, a city takes about as much memory as this many orders.
+PLACE_WEIGHT = 8
 
 
 def split_names(orders: DataFrame) -> DataFrame:
@@ -110,7 +113,7 @@ def _people_of_places(places: DataFrame) -> DataFrame:
     ]
     likeliest = F.max_by("home.place", F.struct("odds", -F.col("home.place")))
     links = (
-        places.repartition("customer_key")
+        places.repartition(tasks_for(places, PLACE_WEIGHT), "customer_key")
         .withColumn("homes", F.array(*busiest_alike))
         .withColumn("home", F.explode("homes"))
         .withColumn("odds", _log_odds_of_same_person())

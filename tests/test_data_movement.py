@@ -111,3 +111,16 @@ def test_a_build_shuffles_only_repeated_records_twice(spark, warehouse, written)
     datasets.build(warehouse, records, [datasets.ORDERS])
     assert rows_shuffled_with(written[datasets.ORDERS], "product_name") <= len(RECORDS) + 2
     assert_same_rows(warehouse.read_bucketed(datasets.ORDERS), clean(records))
+
+
+def test_cities_are_compared_in_more_tasks_as_they_grow(spark, monkeypatch):
+    plans, components = [], namesakes.connected_components
+
+    def note(links):
+        plans.append(plan_of(links))
+        return components(links)
+
+    monkeypatch.setattr(namesakes, "connected_components", note)
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 2 * namesakes.PLACE_WEIGHT)
+    assert namesakes.split_names(orders_of(spark, [{"city": f"town {n}"} for n in range(14)])).count() == 14
+    assert re.search(r"hashpartitioning\(customer_key#\d+, 7\), REPARTITION_BY_NUM", plans[0])
