@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marginlens.customers.segments import segment_customers
 from marginlens.functions.rules import first_match
 from marginlens.operators.joins import look_up
+from marginlens.operators.sieves import sift
 from marginlens.orders.lookup import BY_MONTH
 from marginlens.orders.queries import raw_orders, read_orders
 from marginlens.plans import consolidation, datasets, export, maintained, vouchers
@@ -49,7 +50,9 @@ def merge_feed_into_clean_orders(spark: SparkSession, data_dir: str) -> DataFram
     store.merge(raw_orders(spark, data_dir))
     changes = store.merge(_feed_records(spark, data_dir))
     actions = changes.rows.select("order_id", _action(F.col("before"), F.col("after")).alias("merge_action"))
-    return look_up(store.orders(), actions, ["order_id"], "left").fillna({"merge_action": "unchanged"})
+    touched, others = sift(store.orders(), actions.select("order_id"))
+    told = touched.join(actions, "order_id", "left").unionByName(others, allowMissingColumns=True)
+    return told.fillna({"merge_action": "unchanged"})
 
 
 def apply_order_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

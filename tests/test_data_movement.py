@@ -124,3 +124,13 @@ def test_cities_are_compared_in_more_tasks_as_they_grow(spark, monkeypatch):
     monkeypatch.setattr(sizing, "ROWS_PER_TASK", 2 * namesakes.PLACE_WEIGHT)
     assert namesakes.split_names(orders_of(spark, [{"city": f"town {n}"} for n in range(14)])).count() == 14
     assert re.search(r"hashpartitioning\(customer_key#\d+, 7\), REPARTITION_BY_NUM", plans[0])
+
+
+def test_a_merge_labels_its_orders_without_shuffling_the_unchanged(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, joins.BROADCAST_SETTING: 500})
+    feed = [message(n, "2025-01-01", n, order_date="2023-01-01") for n in range(198, 228)]
+    pq.write_table(arrow_table(RECORDS), tmp_path / "order_records.parquet")
+    pq.write_table(arrow_table(feed, FEED_MESSAGE), tmp_path / "order_feed.parquet")
+    merged = queries.merge_feed_into_clean_orders(spark, str(tmp_path))
+    assert rows_shuffled_with(merged, "product_name") == len(feed)
+    assert_matches_sql(merged, sql.MERGED_ORDERS, str(tmp_path))
