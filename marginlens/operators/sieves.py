@@ -6,6 +6,8 @@ It never misses a key. As it fills up it lets more other rows through, which cos
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,19 +17,26 @@ FILTER_WORDS = 2**21
 
 
 def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split stored ``rows`` into those that may have one of the ``keys``, and those that do not. Null matches null."""
+    """Split stored ``rows`` into those that may have one of the ``keys``, and those that do not. Null matches null.
+
+    The filter is staged, so that either part can be read many times.
+    """
+    return _split(rows, keys, stage)
+
+
+def sift_repeated(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split stored ``rows`` into those that may share their ``key``, and those that do not. Only keys are shuffled."""
+    return _split(rows, rows.groupBy(key).count().where("count > 1").select(key), lambda words: words)
+
+
+def _split(rows: DataFrame, keys: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
     hashed = F.xxhash64(*keys.columns)
     word = F.pmod(hashed, F.lit(FILTER_WORDS))
     one = F.lit(1).cast("long")
     bits = [F.call_function("shiftleft", one, F.shiftright(hashed, n).bitwiseAND(63).cast("int")) for n in (46, 52, 58)]
     mask = bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2])
 
-    words = stage(keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    words = keep(keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
     tested = rows.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
     passes = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
     return tested.where(passes).select(*rows.columns), tested.where(~passes).select(*rows.columns)
-
-
-def sift_repeated(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Split stored ``rows`` into those that may share their ``key``, and those that do not. Only keys are shuffled."""
-    return sift(rows, rows.groupBy(key).count().where("count > 1").select(key))
