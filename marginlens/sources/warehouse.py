@@ -71,6 +71,7 @@ class Warehouse:
         self._folder = Folder(spark, self.root)
         self._pending: dict | None = None
         self._version = 0
+        self._folder_rows: dict[str, dict[str, int]] = {}
 
     @classmethod
     def for_job(cls, spark: SparkSession, job: str) -> Warehouse:
@@ -195,15 +196,21 @@ class Warehouse:
         self.replace(name, self.read(name), Layout(**self._table(name)["layout"]))
 
     def _fold(self, name: str) -> None:
-        """Fold the newest folders into one, as far back as they outweigh the oldest of them.
+        """Fold the newest folders into one, as far back as none of them outweighs all the others.
 
         A row's folder at least doubles each time that it is rewritten, so small commits never rewrite a large history.
+        Folders weigh what their footers say they hold in rows: the bytes of a small one are mostly overhead.
         """
         table = self._table(name)
         base, changes, schema = table["base"], table["changes"], T.StructType.fromJson(table["schema"])
-        newest_first = map(self._folder.size_of, reversed(base + changes))
-        sizes = list(takewhile(lambda size: changes or size < SETTLED_BYTES, newest_first))
-        foldable = [n for n in range(FOLDED_AT_ONCE, len(sizes) + 1) if sizes[n - 1] <= sum(sizes[: n - 1])]
+        newest_first = reversed(base + changes)
+        unsettled = list(takewhile(lambda each: changes or self._folder.size_of(each) < SETTLED_BYTES, newest_first))
+        if len(unsettled) < FOLDED_AT_ONCE:
+            return
+        known, reader = self._folder_rows.get(name, {}), self.spark.read.schema(schema)
+        sizes = [known[each] if each in known else reader.parquet(f"{self.root}/{each}").count() for each in unsettled]
+        self._folder_rows[name] = dict(zip(unsettled, sizes))
+        foldable = [n for n in range(FOLDED_AT_ONCE, len(sizes) + 1) if 2 * max(sizes[:n]) <= sum(sizes[:n])]
         if not foldable:
             return
         first = len(base + changes) - max(foldable)

@@ -221,3 +221,15 @@ def test_corrections_hold_whatever_arrives_after_them(spark, warehouse):
     orders = store.orders("change_id").select("order_id", "net_sales", "change_id")
     assert sorted(orders.collect()) == [(2, 7, 4), (3, 100, None)]
     assert warehouse.read("daily_sales").agg(F.sum("net_revenue_after_discount")).first()[0] == 107
+
+
+def test_a_history_that_compresses_well_is_not_folded_into_tiny_changes(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "FOLDED_AT_ONCE", 4)
+    with warehouse.transaction():
+        warehouse.append("ones", spark.range(0).selectExpr("1 AS one"))
+        warehouse.append("ones", spark.range(5_000, numPartitions=1).selectExpr("1 AS one"))
+        _, history = warehouse.folders("ones")
+        for _ in range(3):
+            warehouse.append("ones", spark.range(1).selectExpr("1 AS one"))
+    assert history in warehouse.folders("ones")
+    assert warehouse.read("ones").count() == 5_003
