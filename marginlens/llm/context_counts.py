@@ -7,19 +7,24 @@ ones are meant for a broadcast. The others stay in Spark, and each block of text
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginlens.llm.arrays import binary_array, flat_bytes, offsets_of, opens_run, runs, scramble, slices
+from marginlens.llm.arrays import offsets_of, opens_run, runs, scramble, slices
 from marginlens.operators.staging import stage
 
 PAIR = np.dtype([("context", "<u8"), ("byte", "u1")])
 COUNT = np.dtype([*PAIR.descr, ("count", "<i8")])
+ODDS = np.dtype("<u8")
 SHARDED_COUNTS = "shard int, counts binary"
+# A packed value begins with the number of its records, in so many bytes.
+SIZE_BYTES = 4
 # A task hands its counts on once it holds this many.
 HELD_COUNTS = 2**21
 ROWS_IN_CACHE = 2**13
@@ -44,29 +49,31 @@ class Predictors(NamedTuple):
     forks: np.ndarray
 
     def look_up(self, contexts: np.ndarray, actual: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The :meth:`odds`, and the places of the contexts that are not held."""
-        odds, missing = np.zeros((2, len(contexts)), np.uint32), np.ones(len(contexts), bool)
-        for found, places in self.find(contexts):
+        """The :meth:`odds`, and the places of the contexts that are not held, sorted by context."""
+        odds, (hits, missing) = np.zeros((2, len(contexts)), np.uint32), self.find(contexts)
+        for found, places in hits:
             trees, seen, high, low = self.first[places], self.seen[places], *np.divmod(actual[found], 16)
-            odds[0][found], missing[found] = _along_paths(self.forks, trees, high), False
+            odds[0][found] = _along_paths(self.forks, trees, high)
             known = np.flatnonzero(seen >> high & 1)
             odds[1][found[known]] = _along_paths(self.forks, (trees + _second_tree(seen, high))[known], low[known])
-        return odds, np.flatnonzero(missing)
+        return odds, missing
 
     def odds(self, contexts: np.ndarray, actual: np.ndarray) -> np.ndarray:
         """For both halves of each ``actual`` byte, the odds in favour of its four bits, together in one number."""
         return self.look_up(contexts, actual)[0]
 
-    def find(self, contexts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Which of ``contexts`` are held, and where, a few at a time."""
-        order = np.argsort(contexts)
+    def find(self, contexts: np.ndarray) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+        """Which of ``contexts`` are held, and where, a few at a time; and which are not, sorted by context."""
+        order, hits, missing = np.argsort(contexts), [], np.ones(len(contexts), bool)
         for start in range(0, len(order) if len(self.contexts) else 0, ROWS_IN_CACHE):
             part = order[start : start + ROWS_IN_CACHE]
             wanted = contexts[part]
             low, high = np.searchsorted(self.contexts, wanted[[0, -1]])
             places = low + np.searchsorted(self.contexts[low:high], wanted)
             held = self.contexts.take(places, mode="clip") == wanted
-            yield part[held], places[held]
+            hits.append((part[held], places[held]))
+            missing[start : start + ROWS_IN_CACHE] = ~held
+        return hits, order[missing]
 
 
 class Answered(NamedTuple):
@@ -79,11 +86,11 @@ class Answered(NamedTuple):
     def odds(self, contexts: np.ndarray, actual: np.ndarray) -> np.ndarray:
         """As :meth:`Predictors.odds`, for the very pairs that :func:`requests_for` was given, in any order."""
         odds, missing = self.frequent.look_up(contexts, actual)
-        order, opens = _in_order(contexts[missing], actual[missing])
+        order, opens = _by_byte(contexts[missing], actual[missing])
         as_requested = np.argsort(_shard_of(contexts[missing[order[opens]]], self.shards), kind="stable")
-        answers = np.empty((len(as_requested), 2), np.uint32)
-        answers[as_requested] = _unpacked(self.answers, np.uint32).reshape(answers.shape)
-        odds[:, missing[order]] = answers[np.cumsum(opens) - 1].T
+        answers = np.empty(len(as_requested), ODDS)
+        answers[as_requested] = _unpacked(self.answers, ODDS)
+        odds[:, missing[order]] = answers[np.cumsum(opens) - 1].view(np.uint32).reshape(-1, 2).T
         return odds
 
 
@@ -118,7 +125,7 @@ def add_up(counted: DataFrame, frequent_per_shard: int) -> tuple[Predictors, Dat
         owners = np.cumsum(opens_run(counts["context"])) - 1
         busiest = np.argsort(-np.bincount(owners, counts["count"]), kind="stable")
         fits = np.isin(owners, busiest[np.cumsum(np.bincount(owners)[busiest]) <= frequent_per_shard])
-        yield pa.record_batch({"shard": shard, "frequent": [counts[fits].tobytes()], "rare": [counts[~fits].tobytes()]})
+        yield pa.record_batch({"shard": shard, "frequent": _packed([counts[fits]]), "rare": _packed([counts[~fits]])})
 
     table = stage(counted.groupBy("shard").applyInArrow(add_shard, "shard int, frequent binary, rare binary"))
     return as_predictors(table.select("frequent").toArrow()["frequent"].combine_chunks()), table.drop("frequent")
@@ -126,11 +133,9 @@ def add_up(counted: DataFrame, frequent_per_shard: int) -> tuple[Predictors, Dat
 
 def requests_for(contexts: np.ndarray, actual: np.ndarray, frequent: Predictors, shards: int) -> pa.RecordBatch:
     """For each ``shard``, the distinct ``pairs`` of a context that is not frequent and a byte, sorted."""
-    missing = np.ones(len(contexts), bool)
-    for found, _ in frequent.find(contexts):
-        missing[found] = False
+    missing = frequent.find(contexts)[1]
     contexts, actual = contexts[missing], actual[missing]
-    order, opens = _in_order(contexts, actual)
+    order, opens = _by_byte(contexts, actual)
     pairs = np.empty(np.count_nonzero(opens), PAIR)
     pairs["context"], pairs["byte"] = contexts[order[opens]], actual[order[opens]]
     return _dealt(pairs, "pairs", shards)
@@ -167,9 +172,15 @@ def as_predictors(packed: pa.Array) -> Predictors:
 def _in_order(contexts: np.ndarray, following: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order that sorts by context and byte, and whether each pair in that order is the first of its kind."""
     order = np.argsort(contexts)
-    pairs = np.cumsum(opens_run(contexts[order])) << 8 | following[order]
-    by_byte = np.argsort(pairs, kind="stable")
-    return order[by_byte], opens_run(pairs[by_byte])
+    by_byte, opens = _by_byte(contexts[order], following[order])
+    return order[by_byte], opens
+
+
+def _by_byte(contexts: np.ndarray, following: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`_in_order` for ``contexts`` that are sorted already."""
+    pairs = np.cumsum(opens_run(contexts)) << 8 | following
+    order = np.argsort(pairs, kind="stable")
+    return order, opens_run(pairs[order])
 
 
 def _second_tree(seen: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -196,8 +207,32 @@ def _merged(*parts: np.ndarray) -> np.ndarray:
     return summed(*(np.concatenate([part[name] for part in parts]) for name in COUNT.names))
 
 
+def _packed(parts: Iterable[np.ndarray]) -> pa.Array:
+    """Each array of records as one compressed value.
+
+    All first bytes come first, then all second ones and so on, which gives sorted contexts and small counts long runs.
+    """
+    codec, values = pa.Codec("zstd"), []
+    for part in parts:
+        planes = part.view(np.uint8).reshape(-1, part.itemsize).T.copy()
+        values.append(len(part).to_bytes(SIZE_BYTES, "little") + codec.compress(planes.ravel(), asbytes=True))
+    return pa.array(values, pa.binary())
+
+
 def _unpacked(packed: pa.Array, kind: np.dtype) -> np.ndarray:
-    return flat_bytes(packed)[0].view(kind) if len(packed) else np.empty(0, kind)
+    """The records of all :func:`_packed` values, end to end."""
+    codec, bounds = pa.Codec("zstd"), _bounds(packed)
+    records = np.empty((bounds[-1], kind.itemsize), np.uint8)
+    for value, (start, end) in zip(packed.to_pylist(), pairwise(bounds)):
+        planes = codec.decompress(value[SIZE_BYTES:], (end - start) * kind.itemsize, asbytes=True)
+        records[start:end] = np.frombuffer(planes, np.uint8).reshape(kind.itemsize, -1).T
+    return records.ravel().view(kind)
+
+
+def _bounds(packed: pa.Array) -> list[int]:
+    """Where the records of each packed value start, and where the last ones end."""
+    sizes = b"".join(pc.binary_slice(packed, 0, SIZE_BYTES).to_pylist())
+    return offsets_of(np.frombuffer(sizes, f"<u{SIZE_BYTES}")).tolist()
 
 
 def _shard_of(contexts: np.ndarray, shards: int) -> np.ndarray:
@@ -205,11 +240,12 @@ def _shard_of(contexts: np.ndarray, shards: int) -> np.ndarray:
 
 
 def _dealt(values: np.ndarray, name: str, shards: int) -> pa.RecordBatch:
-    """The ``values`` of each shard's contexts, end to end."""
+    """The ``values`` of each shard's contexts, packed."""
     owners = _shard_of(values["context"], shards)
     sizes = np.bincount(owners, minlength=shards)
-    packed = binary_array(values.take(np.argsort(owners, kind="stable")), offsets_of(sizes))
-    return pa.record_batch({"shard": np.arange(shards, dtype=np.int32), name: packed}).filter(sizes > 0)
+    used, by_shard = np.flatnonzero(sizes), values.take(np.argsort(owners, kind="stable"))
+    packed = _packed(by_shard[start:end] for start, end in pairwise(offsets_of(sizes[used])))
+    return pa.record_batch({"shard": used.astype(np.int32), name: packed})
 
 
 def _answer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,7 +259,7 @@ def _answer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 counts = rows["rare"].drop_null()
                 held, predictors, rows = shards[start], as_predictors(counts), rows.slice(len(counts))
             if rows.num_rows:
-                data, offsets = flat_bytes(rows["pairs"])
-                odds = predictors.odds(*(data.view(PAIR)[name].copy() for name in PAIR.names))
-                packed = binary_array(odds.T.ravel(), offsets // PAIR.itemsize * 2)
+                pairs = _unpacked(rows["pairs"], PAIR)
+                odds = predictors.odds(*(pairs[name].copy() for name in PAIR.names)).T.ravel().view(ODDS)
+                packed = _packed(odds[first:last] for first, last in pairwise(_bounds(rows["pairs"])))
                 yield pa.record_batch({"block": rows["block"], "shard": rows["shard"], "odds": packed})

@@ -90,11 +90,8 @@ def code_lengths(
 ) -> np.ndarray:
     """The bits that the model needs for each text. All texts are read side by side, longest first."""
     grams, words = (pc.dictionary_encode(parts(data, starts, ends)) for parts in (_grams, _closed_words))
-    pairs = [_order_pairs(grams.dictionary.to_numpy(), order) for order in ORDERS]
-    contexts, actual = _joined(*pairs, _word_pairs(words.dictionary))
-    stored, opens_word = predictors.odds(contexts, actual), contexts == 0
+    by_gram, by_word, opens_word = _odds_tables(predictors, grams.dictionary.to_numpy(), words.dictionary)
     in_grams, in_words = (np.pad(part, (0, LONGEST_STRETCH)) for part in (grams.indices.to_numpy(), _places(words)))
-    firsts = np.arange(len(ORDERS) + 1)[:, None, None] * len(grams.dictionary)
 
     order = np.argsort(starts - ends)
     starts, lengths = offsets_of(ends - starts)[order], (ends - starts)[order]
@@ -109,19 +106,39 @@ def code_lengths(
             texts = slice(first, min(first + BYTES_IN_CACHE // stretch, unfinished))
             gram, word = (part[starts[texts] + read] for part in stretches)
             inside = np.arange(read, read + stretch) < lengths[texts, None]
-            odds, gates = _look_up(stored, opens_word, firsts + np.stack([*[gram] * len(ORDERS), word]), inside)
+            odds, gates = _inputs(by_gram.take(gram, axis=0), by_word.take(word, axis=0), opens_word.take(word), inside)
             nats[order[texts]] += _mix(odds, gates, weights[:, texts], bends[:, texts], rate)
         read += stretch
     return nats / math.log(2)
 
 
-def _look_up(
-    stored: np.ndarray, opens_word: np.ndarray, places: np.ndarray, inside: np.ndarray
+def _odds_tables(
+    predictors: Predictors | Answered, grams: np.ndarray, words: pa.Array
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A row of odds for each distinct gram, one for each byte of the distinct words, and which bytes open a word.
+
+    Many grams share their shorter contexts, which are looked up once. A gram's row leaves room for the word's odds.
+    """
+    *shorter, longest = ORDERS
+    endings = [pc.dictionary_encode(grams & 256**GRAM_BYTES - 256 ** (longest - order)) for order in shorter]
+    distinct = [*(ending.dictionary.to_numpy() for ending in endings), grams]
+    contexts, actual = _joined(*map(_order_pairs, distinct, ORDERS), _word_pairs(words))
+    bounds = np.cumsum([len(part) for part in distinct])
+    *of_orders, of_words = np.split(predictors.odds(contexts, actual), bounds, axis=1)
+    spread = [odds.take(ending.indices.to_numpy(), axis=1).T for odds, ending in zip(of_orders, endings)]
+    by_gram = np.empty((len(grams), 2, len(FIRST_WEIGHTS)), np.uint32)
+    np.stack([*spread, of_orders[-1].T], axis=2, out=by_gram[:, :, :-1])
+    return by_gram, of_words.T.copy(), contexts[bounds[-1] :] == 0
+
+
+def _inputs(
+    of_grams: np.ndarray, of_words: np.ndarray, opens: np.ndarray, inside: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each predictor's odds in favour of the bits that occurred, and 1 for the gate of each bit that is in its text."""
-    odds, opens = stored.take(places, axis=1), opens_word[places[-1]]
+    odds = of_grams.transpose(2, 3, 0, 1).copy()
+    odds[:, -1] = of_words.transpose(2, 0, 1)
     gates = np.stack([inside & opens, inside & ~opens], axis=1) * np.uint32(0x01010101)
-    return np.moveaxis(odds.view(np.int8).astype(np.float32), 1, 2), gates.view(np.uint8).astype(np.float32)
+    return odds.view(np.int8).astype(np.float32).swapaxes(1, 2), gates.view(np.uint8).astype(np.float32)
 
 
 def _mix(odds: np.ndarray, gates: np.ndarray, weights: np.ndarray, bends: np.ndarray, rate: float) -> np.ndarray:

@@ -51,26 +51,26 @@ def score(
     frequent_contexts, rare_contexts = context_mixing.train(training, vocabulary, shards, frequent_counts)
     model = docs.sparkSession.sparkContext.broadcast((frequent_contexts, _most_frequent(vocabulary, frequent_words)))
 
-    def as_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in gathered(batches, "text", SCORED_BYTES):
-            wanted = context_counts.requests_for(*context_mixing.pairs_in(batch["text"]), model.value[0], shards)
-            requests = list_array(wanted.to_struct_array(), np.array([wanted.num_rows]))
-            yield pa.record_batch({"texts": [_compressed(batch)], "requests": requests})
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, block in zip(batch["block"], batch["texts"]):
+                pairs = context_mixing.pairs_in(_restored(block)["text"])
+                wanted = context_counts.requests_for(*pairs, model.value[0], shards)
+                yield wanted.append_column("block", pa.repeat(number, wanted.num_rows))
 
     def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, word_counts = model.value
         for batch in batches:
             for number, block in enumerate(batch["texts"]):
                 predictors = Answered(frequent, batch["answers"].slice(number, 1).flatten(), shards)
-                yield _score(pa.ipc.open_stream(block.as_buffer()).read_next_batch(), predictors, word_counts)
+                yield _score(_restored(block), predictors, word_counts)
                 release_memory()
 
-    blocks = docs.select(doc_id(), raw_text().alias("text"))
-    blocks = blocks.mapInArrow(as_blocks, "texts binary, requests array<struct<shard: int, pairs: binary>>")
+    blocks = docs.select(doc_id(), raw_text().alias("text")).mapInArrow(_as_blocks, "texts binary")
     blocks = stage(blocks.withColumn("block", F.monotonically_increasing_id()))
-    answers = context_counts.answer(blocks.select("block", F.inline("requests")), rare_contexts)
+    answers = context_counts.answer(blocks.mapInArrow(ask, "shard int, pairs binary, block long"), rare_contexts)
     schema = "doc_id long, bits double, n_bytes long, n_tokens long, known long, logs double, rare array<binary>"
-    scored = blocks.drop("requests").join(answers, "block", "left").mapInArrow(score_blocks, schema)
+    scored = blocks.join(answers, "block", "left").mapInArrow(score_blocks, schema)
     scored = stage(scored.withColumn("row", F.monotonically_increasing_id()))
     rare = scored.select("row", F.explode("rare").alias("word")).join(vocabulary, "word")
     rare = rare.groupBy("row").agg(
@@ -110,6 +110,11 @@ def _most_frequent(vocabulary: DataFrame, size: int) -> pa.Table:
     return short.where(F.col("count") >= int(fitting.min(initial=np.iinfo(np.int64).max))).toArrow().combine_chunks()
 
 
+def _as_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in gathered(batches, "text", SCORED_BYTES):
+        yield pa.record_batch({"texts": [_compressed(batch)]})
+
+
 def _compressed(batch: pa.RecordBatch) -> bytes:
     """A block of rows as one value, which stays together and small while it waits for its rare contexts."""
     sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
@@ -118,6 +123,10 @@ def _compressed(batch: pa.RecordBatch) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
+def _restored(block: pa.Scalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(block.as_buffer()).read_next_batch()
+
+
 def _score(batch: pa.RecordBatch, predictors: Answered, frequent: pa.Table) -> pa.RecordBatch:
     """The code length of each text, what its frequent words add to the baseline, and its other, ``rare`` words."""
     words, lengths = lower_words(batch["text"])

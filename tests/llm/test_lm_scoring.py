@@ -119,6 +119,27 @@ def test_a_task_that_hands_its_counts_on_early_loses_none(monkeypatch):
     assert context_counts._merged(dealt).tolist() == context_counts._merged(*parts).tolist()
 
 
+def test_counts_requests_and_answers_travel_compressed():
+    batch = pa.record_batch({"text": [prose(seed, 500) for seed in range(40)]})
+    counts, nothing = mixing._count_in_texts(batch), context_counts.as_predictors(pa.array([], pa.binary()))
+    counts = counts[counts["count"] > 0]
+    (dealt,) = context_counts.in_shards([counts], 1)
+    asked = context_counts.requests_for(counts["context"], counts["byte"], nothing, 1)
+    rows = {"rare": [dealt["counts"][0].as_py(), None], "pairs": [None, asked["pairs"][0].as_py()]}
+    (answered,) = context_counts._answer_batches([pa.record_batch({"shard": [0, 0], "block": [None, 7], **rows})])
+    for packed, record_bytes in ((dealt["counts"], 17), (asked["pairs"], 9), (answered["odds"], 8)):
+        assert packed.nbytes < 0.6 * record_bytes * len(counts)
+    joined, whole = context_counts.Answered(nothing, answered["odds"], 1), context_counts.as_predictors(dealt["counts"])
+    assert np.array_equal(*(each.odds(counts["context"], counts["byte"]) for each in (joined, whole)))
+
+
+def test_texts_are_staged_without_their_requests(spark, monkeypatch):
+    staged, stage = [], lm_scoring.stage
+    monkeypatch.setattr(lm_scoring, "stage", lambda rows: staged.append(rows.columns) or stage(rows))
+    lm_scoring.score(documents(spark, TRAINING[:2]), documents(spark, TRAINING[:2]), frequent_counts=0)
+    assert [columns for columns in staged if "texts" in columns] == [["texts", "block"]]
+
+
 def test_the_chances_of_all_next_bytes_add_up_to_one(predictors):
     prefix = (mixing.LEAD_IN + prose(7, 20, 300)).encode()
     data = np.frombuffer(b"".join(prefix + bytes([byte]) for byte in range(256)), np.uint8)
