@@ -102,8 +102,8 @@ def customer_sums(
         segment_of, cells_of = map(json.loads, state.get) if state.exists else ({}, {})
         touched, nothing = {}, [0] * len(names)
         for batch in batches:
-            for customer, segment, place, *steps, _ in batch.to_numpy().tolist():
-                if not isinstance(place, str):
+            for customer, segment, place, *steps in json.loads(f"[{','.join(batch['delta'].tolist())}]"):
+                if place is None:
                     segment_of[customer] = segment
                     continue
                 if customer not in touched:
@@ -115,14 +115,16 @@ def customer_sums(
             segment, before = segment_of.get(customer), cells_of.get(customer, "{}")
             after = cells_of[customer] = json.dumps({place: sums for place, sums in cells.items() if sums[0]})
             if after != before:
-                versions += [(customer, segment, -1, before), (customer, segment, 1, after)]
+                versions += [(customer, segment, *each) for each in ((-1, before), (1, after)) if each[1] != "{}"]
         state.update((json.dumps(segment_of), json.dumps(cells_of)))
         if versions:
             yield pd.DataFrame(versions, columns=["customer_key", "customer_segment", "sign", "cells"])
 
+    # Spark converts every column to pandas anew for each entry, so the fields travel together in one.
+    delta = F.to_json(F.array(*[F.col(name).cast("string") for name in (*keys, *names)]))
     updated = (
         deltas.mapInArrow(sums_in_batch, deltas.schema.toNullable())
-        .withColumn("entry", _entry_of(F.col("customer_key")))
+        .select(_entry_of(F.col("customer_key")).alias("entry"), delta.alias("delta"))
         .groupBy("entry")
         .applyInPandasWithState(
             update,

@@ -1,5 +1,7 @@
 """The streams visit a bounded number of state entries, and keys that share an entry stay apart."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -59,3 +61,12 @@ def test_scattered_order_ids_share_entries(warehouse, entries_after, tmp_path):
 def test_customers_of_one_entry_keep_their_own_labels(warehouse, entries_after, tmp_path):
     assert entries_after(lambda feed: orders.live_reports(warehouse, feed, [orders.customer_labels]))[1] == ENTRIES
     assert_matches_sql(warehouse.read("customer_labels"), sql.CUSTOMER_LABELS, str(tmp_path))
+
+
+@pytest.mark.parametrize("report", [orders.customer_labels, orders.discount_levels])
+def test_an_entry_of_customers_gets_all_its_amounts_in_one_column(spark, warehouse, tmp_path, report):
+    pq.write_table(arrow_table([message(1, "2025-01-01", 1)], FEED_MESSAGE), tmp_path / "order_feed.parquet")
+    job = orders.live_reports(warehouse, stream_table(spark, str(tmp_path), "order_feed"), [report]).jobs[-1]
+    plan = job.stream._jdf.queryExecution().analyzed().toString()
+    (columns,) = re.findall(r"FlatMapGroupsInPandasWithState update\((.*?)\)", plan)
+    assert re.findall(r"(\w+)#", columns) == ["entry", "delta"]
