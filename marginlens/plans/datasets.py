@@ -1,8 +1,8 @@
 """The fourteen analysis datasets, built in dependency order from one state of the raw records.
 
-The clean orders, the customer features and the segments are stored before anything reads them, so each is
-computed once however many reports follow. The orders are stored in buckets by customer: nearly every report counts or
-describes customers, and they all share that one shuffle.
+The clean orders and the customer features are stored before anything reads them, and the customers are ranked once,
+however many reports follow. Orders and features are stored in the same buckets by customer: nearly every report counts,
+describes or looks up customers, and they all share that one shuffle.
 """
 
 from __future__ import annotations
@@ -44,13 +44,16 @@ ORDER_REPORTS = {
     "region_performance": reports.by_city,
 }
 
-# Built from the clean orders and the segments.
-SEGMENT_REPORTS = {
-    "repeat_customer_summary": lambda orders, customers: summaries.by_repeat_status(customers),
-    "customer_segment_summary": lambda orders, customers: summaries.by_segment(customers),
-    "discount_by_customer_segment": summaries.levels_by_segment,
+# Built from the segments.
+CUSTOMER_REPORTS = {
+    "repeat_customer_summary": summaries.by_repeat_status,
+    "customer_segment_summary": summaries.by_segment,
 }
 
+# Built from the clean orders, joined with their customers' segments.
+JOINED_REPORTS = {"discount_by_customer_segment": summaries.levels_by_segment}
+
+SEGMENT_REPORTS = (*CUSTOMER_REPORTS, *JOINED_REPORTS)
 DATASETS = (ORDERS, *ORDER_REPORTS, FEATURES, SEGMENTS, *SEGMENT_REPORTS)
 
 # Small tables that a person reads after a build to see that it is sound, and their order.
@@ -76,6 +79,7 @@ def build_from_kept(warehouse: Warehouse, kept: DataFrame, buckets: int, names:
     unknown = wanted - {*DATASETS, OVERALL}
     if unknown:
         raise ValueError(f"Unknown datasets: {sorted(unknown)}")
+    by_customer = Layout(bucket_by="customer_key", buckets=buckets)
 
     def store(name: str, make: Builder, *inputs: DataFrame) -> DataFrame:
         return warehouse.replace(name, make(*inputs))
@@ -84,11 +88,15 @@ def build_from_kept(warehouse: Warehouse, kept: DataFrame, buckets: int, names:
         return [partial(store, name, make, *inputs) for name, make in builders.items() if name in wanted]
 
     def customer_datasets(orders: DataFrame) -> None:
-        customers = store(SEGMENTS, segments.segment_table, store(FEATURES, features.features_of_stored, orders))
-        run_together(warehouse.spark, steps_for(SEGMENT_REPORTS, orders, customers))
+        warehouse.replace(FEATURES, features.features_of_stored(orders), by_customer)
+        labelled = segments.segment_table(warehouse.read_bucketed(FEATURES))
+        stored = warehouse.replace(SEGMENTS, labelled)
+        # Unlike their stored copy, the labelled features still lie in the buckets of their orders.
+        steps = steps_for(JOINED_REPORTS, orders, labelled) + steps_for(CUSTOMER_REPORTS, stored)
+        run_together(warehouse.spark, steps)
 
     with warehouse.transaction():
-        orders = _store_by_customer(warehouse, kept, buckets)
+        orders = _store_by_customer(warehouse, kept, by_customer)
         steps = steps_for({**ORDER_REPORTS, OVERALL: reports.overall}, orders)
         if wanted & {FEATURES, SEGMENTS, *SEGMENT_REPORTS}:
             steps.insert(0, partial(customer_datasets, orders))
@@ -132,11 +140,11 @@ def inventory(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, map(describe, DATASETS))
 
 
-def _store_by_customer(warehouse: Warehouse, kept: DataFrame, buckets: int) -> DataFrame:
+def _store_by_customer(warehouse: Warehouse, kept: DataFrame, layout: Layout) -> DataFrame:
     """Records are gathered by bucket before they gain their derived columns. Several tasks write a large bucket."""
-    bucket = F.pmod(F.hash(customer_key("customer_name")), F.lit(buckets))
+    bucket = F.pmod(F.hash(customer_key("customer_name")), F.lit(layout.buckets))
     gathered = kept.withColumn("bucket", bucket).hint("rebalance", F.col("bucket"))
-    warehouse.replace(ORDERS, cleaning.derive_orders(gathered), Layout(bucket_by="customer_key", buckets=buckets))
+    warehouse.replace(ORDERS, cleaning.derive_orders(gathered), layout)
     return warehouse.read_bucketed(ORDERS)
 
 

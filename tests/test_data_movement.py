@@ -6,7 +6,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from marginlens.customers import features
+from marginlens.customers import features, summaries
 from marginlens.models import namesakes
 from marginlens.operators import joins, sieves, sizing, staging
 from marginlens.orders.cleaning import clean
@@ -113,6 +113,14 @@ def test_a_build_shuffles_only_repeated_records_twice(spark, warehouse, written)
     assert_same_rows(warehouse.read_bucketed(datasets.ORDERS), clean(records))
 
 
+def test_a_build_joins_orders_with_segments_without_moving_customers(spark, warehouse, written, as_if_large):
+    name, records = "discount_by_customer_segment", frame(spark, RECORDS)
+    datasets.build(warehouse, records, [name])
+    assert rows_shuffled_with(written[name], "customer_key") == 0
+    assert "BroadcastExchange" not in plan_of(written[name])
+    assert_same_rows(warehouse.read(name), summaries.levels_by_segment(clean(records)))
+
+
 def test_cities_are_compared_in_more_tasks_as_they_grow(spark, monkeypatch):
     plans, components = [], namesakes.connected_components
 
