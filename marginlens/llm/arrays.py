@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 2 * 2**20
+VALUES_IN_CACHE = 2**15
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -113,6 +114,28 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of unsigned 64-bit ``values``, in no order, and the place of each value among them.
+
+    Arrow's dictionary takes about a hundred bytes for each distinct value. So the values first claim slots of a plain
+    table, and only those whose slot went to another are left to it.
+    """
+    bits = max(len(values).bit_length() - 2, 1)
+    table, places = np.zeros(2**bits, np.uint64), np.empty(len(values), np.int32)
+    parts = [slice(start, start + VALUES_IN_CACHE) for start in range(0, len(values), VALUES_IN_CACHE)]
+    for part in parts:
+        slots = (values[part] * 0x9E3779B97F4A7C15 >> 64 - bits).view(np.int64)
+        table[slots], places[part] = values[part], slots
+    claimed, left = table != 0, values == 0
+    held, numbers = table[claimed], np.cumsum(claimed, dtype=np.int32)
+    for part in parts:
+        left[part] |= table.take(places[part]) != values[part]
+        places[part] = numbers.take(places[part]) - 1
+    others = pc.dictionary_encode(values[left])
+    places[left] = others.indices.to_numpy() + len(held)
+    return np.concatenate([held, others.dictionary.to_numpy()]), places
+
+
 def lower_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts, with A-Z lower-cased, and how many each text has. Only ASCII white space divides."""
     split = pc.ascii_split_whitespace(pc.ascii_lower(pc.ascii_trim_whitespace(texts)))

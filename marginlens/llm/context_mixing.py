@@ -28,8 +28,10 @@ from marginlens.llm.arrays import (
     gathered,
     list_array,
     lower_words,
+    numbered,
     offsets_of,
     opens_run,
+    release_memory,
 )
 from marginlens.llm.context_counts import ODDS_UNIT, SHARDED_COUNTS, Answered, Predictors
 from marginlens.llm.documents import raw_text
@@ -89,9 +91,13 @@ def code_lengths(
     predictors: Predictors | Answered, data: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> np.ndarray:
     """The bits that the model needs for each text. All texts are read side by side, longest first."""
-    grams, words = (pc.dictionary_encode(parts(data, starts, ends)) for parts in (_grams, _closed_words))
-    by_gram, by_word, opens_word = _odds_tables(predictors, grams.dictionary.to_numpy(), words.dictionary)
-    in_grams, in_words = (np.pad(part, (0, LONGEST_STRETCH)) for part in (grams.indices.to_numpy(), _places(words)))
+    grams, in_grams = numbered(_grams(data, starts, ends))
+    in_grams = np.pad(in_grams, (0, LONGEST_STRETCH))
+    words = pc.dictionary_encode(_closed_words(data, starts, ends))
+    # Arrow and NumPy cannot reuse each other's freed memory.
+    release_memory()
+    by_gram, by_word, opens_word = _odds_tables(predictors, grams, words.dictionary)
+    in_words = _places(words, LONGEST_STRETCH)
 
     order = np.argsort(starts - ends)
     starts, lengths = offsets_of(ends - starts)[order], (ends - starts)[order]
@@ -125,9 +131,10 @@ def _odds_tables(
     contexts, actual = _joined(*map(_order_pairs, distinct, ORDERS), _word_pairs(words))
     bounds = np.cumsum([len(part) for part in distinct])
     *of_orders, of_words = np.split(predictors.odds(contexts, actual), bounds, axis=1)
-    spread = [odds.take(ending.indices.to_numpy(), axis=1).T for odds, ending in zip(of_orders, endings)]
     by_gram = np.empty((len(grams), 2, len(FIRST_WEIGHTS)), np.uint32)
-    np.stack([*spread, of_orders[-1].T], axis=2, out=by_gram[:, :, :-1])
+    for number, ending in enumerate(endings):
+        by_gram[:, :, number] = of_orders[number].take(ending.indices.to_numpy(), axis=1).T
+    by_gram[:, :, len(endings)] = of_orders[-1].T
     return by_gram, of_words.T.copy(), contexts[bounds[-1] :] == 0
 
 
@@ -189,12 +196,17 @@ def _closed_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.
     return binary_array(letters, np.flatnonzero(cuts))
 
 
-def _places(words: pa.DictionaryArray) -> np.ndarray:
-    """Where each byte of the words lies among the bytes of the distinct ones."""
-    offsets, numbers = flat_bytes(words.dictionary)[1], words.indices.to_numpy()
-    lengths = np.diff(offsets)[numbers]
-    places = np.repeat((offsets[numbers] - offsets_of(lengths)[:-1]).astype(np.int32), lengths)
-    places += np.arange(len(places), dtype=np.int32)
+def _places(words: pa.DictionaryArray, padding: int) -> np.ndarray:
+    """Where each byte of the non-empty words lies among the bytes of the distinct ones, and then ``padding`` zeros."""
+    offsets, numbers = flat_bytes(words.dictionary)[1].astype(np.int32), words.indices.to_numpy()
+    firsts, lasts = offsets[numbers], offsets[1:][numbers] - 1
+    bounds = offsets_of(lasts - firsts + 1)
+    places = np.zeros(bounds[-1] + padding, np.int32)
+    steps = places[: bounds[-1]]
+    steps[:] = 1
+    firsts[1:] -= lasts[:-1]
+    steps[bounds[:-1]] = firsts
+    np.cumsum(steps, dtype=np.int32, out=steps)
     return places
 
 

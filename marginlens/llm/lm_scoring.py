@@ -130,21 +130,23 @@ def _restored(block: pa.Scalar) -> pa.RecordBatch:
 def _score(batch: pa.RecordBatch, predictors: Answered, frequent: pa.Table) -> pa.RecordBatch:
     """The code length of each text, what its frequent words add to the baseline, and its other, ``rare`` words."""
     words, lengths = lower_words(batch["text"])
+    baseline = _baseline(words.cast(pa.binary()), lengths, frequent)
     data, starts, ends = context_mixing.spell_out(words, lengths)
-    words = words.cast(pa.binary())
+    del words
+    release_memory()
+    bits = context_mixing.code_lengths(predictors, data, starts, ends)
+    return pa.record_batch({"doc_id": batch["doc_id"], "bits": bits, "n_bytes": ends - starts, **baseline})
+
+
+def _baseline(words: pa.Array, lengths: np.ndarray, frequent: pa.Table) -> dict[str, np.ndarray | pa.Array]:
     places = pc.index_in(words, value_set=frequent["word"].combine_chunks())
     is_frequent = places.is_valid().to_numpy(zero_copy_only=False)
-    owners = np.repeat(np.arange(batch.num_rows), lengths)[is_frequent]
+    owners = np.repeat(np.arange(len(lengths)), lengths)[is_frequent]
     logs = np.log10(frequent["count"].to_numpy()[places.drop_null().to_numpy()] / SMOOTHING + 1)
-    known = np.bincount(owners, minlength=batch.num_rows)
-    return pa.record_batch(
-        {
-            "doc_id": batch["doc_id"],
-            "bits": context_mixing.code_lengths(predictors, data, starts, ends),
-            "n_bytes": ends - starts,
-            "n_tokens": lengths.astype(np.int64) + 1,
-            "known": known,
-            "logs": np.bincount(owners, logs, batch.num_rows).astype(float),
-            "rare": list_array(words.filter(~is_frequent), lengths - known),
-        }
-    )
+    known = np.bincount(owners, minlength=len(lengths))
+    return {
+        "n_tokens": lengths.astype(np.int64) + 1,
+        "known": known,
+        "logs": np.bincount(owners, logs, len(lengths)).astype(float),
+        "rare": list_array(words.filter(~is_frequent), lengths - known),
+    }

@@ -41,3 +41,12 @@ def test_small_batches_are_gathered_in_their_order():
     batches = [pa.record_batch({"text": [letter * 96]}) for letter in "abcde"]
     parts = ["".join(text[0] for text in part["text"].to_pylist()) for part in arrays.gathered(batches, "text", 200)]
     assert parts == ["ab", "cd", "e"]
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 5) | st.integers(0, 2**64 - 1), max_size=40), st.sampled_from([1, 3_000]))
+def test_equal_values_and_no_others_share_a_number(values, repeats):
+    given_values = np.repeat(np.array(values, np.uint64), repeats)
+    distinct, places = arrays.numbered(given_values)
+    assert sorted(distinct.tolist()) == sorted(set(values))
+    assert np.array_equal(distinct[places], given_values)

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from marginlens.llm import context_counts, lm_scoring, queries
@@ -140,6 +141,14 @@ def test_texts_are_staged_without_their_requests(spark, monkeypatch):
     assert [columns for columns in staged if "texts" in columns] == [["texts", "block"]]
 
 
+def test_most_grams_stay_out_of_the_memory_hungry_dictionary(predictors, monkeypatch):
+    encoded, encode = [], pc.dictionary_encode
+    monkeypatch.setattr(pc, "dictionary_encode", lambda values: encoded.append(len(values)) or encode(values))
+    data, starts, ends = mixing.spell_out(*lower_words(pa.array([prose(seed, 500, 50) for seed in range(40)])))
+    mixing.code_lengths(predictors, data, starts, ends)
+    assert max(encoded) < len(data) / 2
+
+
 def test_the_chances_of_all_next_bytes_add_up_to_one(predictors):
     prefix = (mixing.LEAD_IN + prose(7, 20, 300)).encode()
     data = np.frombuffer(b"".join(prefix + bytes([byte]) for byte in range(256)), np.uint8)
