@@ -10,6 +10,9 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 2 * 2**20
 VALUES_IN_CACHE = 2**15
+# The last byte of a word's key holds its length. For each length, the bits of the key that hold the word's own bytes.
+KEY_BYTES = 16
+KEY_MASKS = (np.pad(np.tri(KEY_BYTES + 1, KEY_BYTES - 1, -1, np.uint8), ((0, 0), (0, 1))) * 255).view("<u8")
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -26,6 +29,12 @@ def release_memory() -> None:
     pa.system_memory_pool().release_unused()
 
 
+def releasing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass a task's results on, and :func:`release_memory` once the work that made them has let go of its own."""
+    yield from batches
+    release_memory()
+
+
 def gathered(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
     """Join :func:`slices` until they hold ``size`` bytes, for work that gains from seeing many rows at once."""
     parts: list[pa.RecordBatch] = []
@@ -43,6 +52,11 @@ def even_ranges(weights: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     return runs(offsets_of(weights)[:-1] // size)
 
 
+def cached_parts(size: int) -> Iterator[slice]:
+    """Consecutive parts of so many values, each small enough to stay in the processor's cache over several steps."""
+    return (slice(start, start + VALUES_IN_CACHE) for start in range(0, size, VALUES_IN_CACHE))
+
+
 def runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
     """The start and end of each run of equal values."""
     starts = np.flatnonzero(opens_run(values)).tolist()
@@ -115,25 +129,74 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ones of unsigned 64-bit ``values``, in no order, and the place of each value among them.
+    """The distinct ones of unsigned 64-bit ``values``, in no order, and the place of each value among them."""
+    return numbered_parts((values[part] for part in cached_parts(len(values))), len(values))
 
-    Arrow's dictionary takes about a hundred bytes for each distinct value. So the values first claim slots of a plain
-    table, and only those whose slot went to another are left to it.
+
+def numbered_parts(parts: Iterable[np.ndarray], total: int) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`numbered`, for ``total`` values that come in parts and are never held all at once.
+
+    Sorting is slow, and Arrow's dictionary takes about a hundred bytes for each distinct value. So the values claim
+    slots of a plain table, and only those whose slot went to another are sorted. Slots and places go to the first
+    comers, which keeps frequent values out of the sort and close together in the processor's cache.
+    """
+    bits = max(total.bit_length() - 1, 1)
+    table, held, places = np.full(2**bits, -1, np.int32), np.empty(2**bits, np.uint64), np.empty(total, np.int32)
+    left, left_values, size, read = [np.empty(0, np.int64)], [held[:0]], 0, 0
+    for values in parts:
+        slots = (values * 0x9E3779B97F4A7C15 >> 64 - bits).view(np.int64)
+        found = table.take(slots)
+        claims = np.flatnonzero(found < 0)
+        claimed = slots.take(claims)
+        table[claimed] = claims
+        granted = claims.compress(table.take(claimed) == claims)
+        start, size = size, size + len(granted)
+        table[slots.take(granted)], held[start:size] = np.arange(start, size), values.take(granted)
+        found[claims] = table.take(claimed)
+        refused = np.flatnonzero(held.take(found) != values)
+        left.append(refused + read)
+        left_values.append(values.take(refused))
+        places[read : read + len(values)] = found
+        read += len(values)
+    others, numbers = np.unique(np.concatenate(left_values), return_inverse=True)
+    places[np.concatenate(left)] = numbers + size
+    return np.concatenate([held[:size], others]), places
+
+
+def word_keys(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Two numbers for each non-null string, which hold its first 15 bytes and its length up to 16, and their hash."""
+    data, offsets = flat_bytes(words)
+    windows = np.ndarray(len(data) + 1, f"V{KEY_BYTES}", np.pad(data, (0, KEY_BYTES)), strides=(1,))
+    keys, hashes = np.empty((len(words), 2), np.uint64), np.empty(len(words), np.uint64)
+    for part in cached_parts(len(words)):
+        starts = offsets[:-1][part]
+        lengths = np.minimum(offsets[1:][part] - starts, KEY_BYTES)
+        np.bitwise_and(windows[starts].view("<u8").reshape(-1, 2), KEY_MASKS.take(lengths, axis=0), out=keys[part])
+        keys[part, 1] |= lengths.view(np.uint64) << 56
+        hashes[part] = scramble(keys[part, 0]) + keys[part, 1]
+    return keys, hashes
+
+
+def numbered_words(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """As :func:`numbered`, for non-null strings, whose distinct ones come as bytes.
+
+    Words are numbered by their hashes, and then compared with the word that stands for each number. Those that differ
+    from it are left to Arrow's dictionary.
     """
-    bits = max(len(values).bit_length() - 2, 1)
-    table, places = np.zeros(2**bits, np.uint64), np.empty(len(values), np.int32)
-    parts = [slice(start, start + VALUES_IN_CACHE) for start in range(0, len(values), VALUES_IN_CACHE)]
-    for part in parts:
-        slots = (values[part] * 0x9E3779B97F4A7C15 >> 64 - bits).view(np.int64)
-        table[slots], places[part] = values[part], slots
-    claimed, left = table != 0, values == 0
-    held, numbers = table[claimed], np.cumsum(claimed, dtype=np.int32)
-    for part in parts:
-        left[part] |= table.take(places[part]) != values[part]
-        places[part] = numbers.take(places[part]) - 1
-    others = pc.dictionary_encode(values[left])
-    places[left] = others.indices.to_numpy() + len(held)
-    return np.concatenate([held, others.dictionary.to_numpy()]), places
+    words = words.cast(pa.binary())
+    keys, hashes = word_keys(words)
+    hashes, places = numbered(hashes)
+    chosen, differs = np.empty(len(hashes), np.int32), np.empty(keys.shape, bool)
+    chosen[places] = np.arange(len(words), dtype=np.int32)
+    distinct, expected = words.take(chosen), keys.take(chosen, axis=0)
+    for part in cached_parts(len(words)):
+        np.not_equal(expected.take(places[part], axis=0), keys[part], out=differs[part])
+    long = np.flatnonzero(pc.binary_length(words).to_numpy() >= KEY_BYTES)
+    differs[long, 0] = pc.not_equal(words.take(long), distinct.take(places[long])).to_numpy(zero_copy_only=False)
+    left = np.flatnonzero(differs.view(np.uint16) != 0)
+    others = pc.dictionary_encode(words.take(left))
+    places[left] = others.indices.to_numpy() + len(distinct)
+    return pa.concat_arrays([distinct, others.dictionary]), places
 
 
 def lower_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

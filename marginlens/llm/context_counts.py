@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginlens.llm.arrays import offsets_of, opens_run, runs, scramble, slices
+from marginlens.llm.arrays import cached_parts, offsets_of, opens_run, runs, scramble, slices
 from marginlens.operators.staging import stage
 
 PAIR = np.dtype([("context", "<u8"), ("byte", "u1")])
@@ -32,48 +32,60 @@ ROWS_IN_CACHE = 2**13
 PRIOR_COUNT = 0.4
 # Log odds are stored in one byte each, as multiples of this.
 ODDS_UNIT = 1 / 12
-# A tree of 15 forks leads to the 16 values of half a byte: the four on the way to each, and -1 where it takes a one.
-PATHS = np.array([[2**depth - 1 + (value >> 4 - depth) for depth in range(4)] for value in range(16)])
+# A tree of 15 forks leads to the 16 values of half a byte: the four on the way to each two neighbouring values, and for
+# each value -1 where it takes a one.
+PATHS = np.array([[2**depth - 1 + (value >> 4 - depth) for depth in range(4)] for value in range(0, 16, 2)])
 SIGNS = np.array([[-1 if value >> 3 - depth & 1 else 1 for depth in range(4)] for value in range(16)], np.int8)
 
 
 class Predictors(NamedTuple):
-    """Sorted ``contexts``, and the log odds of a zero at the ``forks`` of their trees.
+    """Contexts, scrambled into sorted ``keys``, and the log odds of a zero along the ``paths`` of their trees.
 
     A context's ``first`` tree is for the first half of a byte. One more follows for each such half it has ``seen``.
+    For every value of their leading bits, ``starts`` tells where the keys begin. A last entry stands for all contexts
+    that are not held. It points to tree 0, whose odds are even.
     """
 
-    contexts: np.ndarray
+    keys: np.ndarray
+    starts: np.ndarray
     first: np.ndarray
     seen: np.ndarray
-    forks: np.ndarray
+    paths: np.ndarray
 
     def look_up(self, contexts: np.ndarray, actual: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The :meth:`odds`, and the places of the contexts that are not held, sorted by context."""
-        odds, (hits, missing) = np.zeros((2, len(contexts)), np.uint32), self.find(contexts)
-        for found, places in hits:
-            trees, seen, high, low = self.first[places], self.seen[places], *np.divmod(actual[found], 16)
-            odds[0][found] = _along_paths(self.forks, trees, high)
-            known = np.flatnonzero(seen >> high & 1)
-            odds[1][found[known]] = _along_paths(self.forks, (trees + _second_tree(seen, high))[known], low[known])
-        return odds, missing
+        """The :meth:`odds`, and which of the contexts are :meth:`missing`."""
+        odds, missing = np.empty((len(contexts), 2), np.uint32), np.empty(len(contexts), bool)
+        for part in cached_parts(len(contexts)):
+            places, high, low = self._find(contexts[part]), actual[part] >> 4, actual[part] & 15
+            trees, seen = self.first.take(places), self.seen.take(places)
+            odds[part, 0] = _along_paths(self.paths, trees, high)
+            odds[part, 1] = _along_paths(self.paths, (trees + _second_tree(seen, high)) * (seen >> high & 1), low)
+            missing[part] = trees == 0
+        return odds.view(ODDS).ravel(), np.flatnonzero(missing)
 
     def odds(self, contexts: np.ndarray, actual: np.ndarray) -> np.ndarray:
-        """For both halves of each ``actual`` byte, the odds in favour of its four bits, together in one number."""
+        """For each ``actual`` byte, the odds in favour of its eight bits, together in one number."""
         return self.look_up(contexts, actual)[0]
 
-    def find(self, contexts: np.ndarray) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
-        """Which of ``contexts`` are held, and where, a few at a time; and which are not, sorted by context."""
-        order, hits, missing = np.argsort(contexts), [], np.ones(len(contexts), bool)
-        for start in range(0, len(order) if len(self.contexts) else 0, ROWS_IN_CACHE):
-            part = order[start : start + ROWS_IN_CACHE]
-            wanted = contexts[part]
-            low, high = np.searchsorted(self.contexts, wanted[[0, -1]])
-            places = low + np.searchsorted(self.contexts[low:high], wanted)
-            held = self.contexts.take(places, mode="clip") == wanted
-            hits.append((part[held], places[held]))
-            missing[start : start + ROWS_IN_CACHE] = ~held
-        return hits, order[missing]
+    def missing(self, contexts: np.ndarray) -> np.ndarray:
+        """The places of those ``contexts`` that are not held."""
+        missing = np.empty(len(contexts), bool)
+        for part in cached_parts(len(contexts)):
+            missing[part] = self._find(contexts[part]) == len(self.keys) - 1
+        return np.flatnonzero(missing)
+
+    def _find(self, contexts: np.ndarray) -> np.ndarray:
+        """The entry of each context. Few keys share their leading bits, so most are reached in one step."""
+        wanted = scramble(contexts)
+        places = self.starts.take(_leading_bits(wanted, len(self.starts))).astype(np.int64)
+        found = self.keys.take(places)
+        behind = np.flatnonzero(found < wanted)
+        while len(behind):
+            places[behind] += 1
+            found[behind] = self.keys.take(places.take(behind))
+            behind = behind.compress(found.take(behind) < wanted.take(behind))
+        places[np.flatnonzero(found != wanted)] = len(self.keys) - 1
+        return places
 
 
 class Answered(NamedTuple):
@@ -86,20 +98,21 @@ class Answered(NamedTuple):
     def odds(self, contexts: np.ndarray, actual: np.ndarray) -> np.ndarray:
         """As :meth:`Predictors.odds`, for the very pairs that :func:`requests_for` was given, in any order."""
         odds, missing = self.frequent.look_up(contexts, actual)
-        order, opens = _by_byte(contexts[missing], actual[missing])
-        as_requested = np.argsort(_shard_of(contexts[missing[order[opens]]], self.shards), kind="stable")
+        order, opens = _in_order(contexts[missing], actual[missing])
+        missing = missing[order]
+        as_requested = np.argsort(_shard_of(contexts[missing.compress(opens)], self.shards), kind="stable")
         answers = np.empty(len(as_requested), ODDS)
         answers[as_requested] = _unpacked(self.answers, ODDS)
-        odds[:, missing[order]] = answers[np.cumsum(opens) - 1].view(np.uint32).reshape(-1, 2).T
+        odds[missing] = answers[np.cumsum(opens) - 1]
         return odds
 
 
-def summed(contexts: np.ndarray, following: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """One :data:`COUNT` for each context and byte, sorted by both."""
-    order, opens = _in_order(contexts, following)
+def summed(contexts: np.ndarray, following: np.ndarray, counts: np.ndarray, in_runs: bool = False) -> np.ndarray:
+    """One :data:`COUNT` for each context and byte, sorted by both, which is faster if they come ``in_runs``."""
+    order, opens = _in_order(contexts, following, in_runs)
     starts = np.flatnonzero(opens)
-    sums = np.empty(len(starts), COUNT)
-    sums["context"], sums["byte"] = contexts[order[starts]], following[order[starts]]
+    sums, distinct = np.empty(len(starts), COUNT), order[starts]
+    sums["context"], sums["byte"] = contexts[distinct], following[distinct]
     sums["count"] = np.add.reduceat(counts[order], starts)
     return sums
 
@@ -133,11 +146,12 @@ def add_up(counted: DataFrame, frequent_per_shard: int) -> tuple[Predictors, Dat
 
 def requests_for(contexts: np.ndarray, actual: np.ndarray, frequent: Predictors, shards: int) -> pa.RecordBatch:
     """For each ``shard``, the distinct ``pairs`` of a context that is not frequent and a byte, sorted."""
-    missing = frequent.find(contexts)[1]
+    missing = frequent.missing(contexts)
     contexts, actual = contexts[missing], actual[missing]
-    order, opens = _by_byte(contexts, actual)
-    pairs = np.empty(np.count_nonzero(opens), PAIR)
-    pairs["context"], pairs["byte"] = contexts[order[opens]], actual[order[opens]]
+    order, opens = _in_order(contexts, actual)
+    distinct = order.compress(opens)
+    pairs = np.empty(len(distinct), PAIR)
+    pairs["context"], pairs["byte"] = contexts[distinct], actual[distinct]
     return _dealt(pairs, "pairs", shards)
 
 
@@ -156,8 +170,8 @@ def as_predictors(packed: pa.Array) -> Predictors:
     opens = opens_run(counts["context"])
     starts, owners = np.flatnonzero(opens), np.cumsum(opens) - 1
     seen = np.bitwise_or.reduceat(np.uint16(1) << (counts["byte"] >> 4), starts)
-    first, bounds = offsets_of(np.bitwise_count(seen) + 1), np.append(starts, len(counts))
-    forks = np.empty((first[-1], 15), np.int8)
+    first, bounds = offsets_of(np.bitwise_count(seen) + 1) + 1, np.append(starts, len(counts))
+    paths = np.zeros((first[-1], PATHS.size), np.int8)
     for start in range(0, len(starts), ROWS_IN_CACHE):
         end = min(start + ROWS_IN_CACHE, len(starts))
         part, own = counts[bounds[start] : bounds[end]], owners[bounds[start] : bounds[end]]
@@ -165,22 +179,29 @@ def as_predictors(packed: pa.Array) -> Predictors:
         trees, size = first[own] - first[start], first[end] - first[start]
         cells = np.concatenate([high * size + trees, low * size + trees + _second_tree(seen[own], high)])
         leaves = np.bincount(cells, np.tile(part["count"], 2), 16 * size)
-        forks[first[start] : first[end]] = _log_odds(leaves.reshape(16, size)).T
-    return Predictors(counts["context"][starts], first, seen, forks.ravel())
+        paths[first[start] : first[end]] = _log_odds(leaves.reshape(16, size))[PATHS.ravel()].T
+    return _indexed(counts["context"][starts], first, seen, paths.view(np.uint32).ravel())
 
 
-def _in_order(contexts: np.ndarray, following: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts by context and byte, and whether each pair in that order is the first of its kind."""
-    order = np.argsort(contexts)
-    by_byte, opens = _by_byte(contexts[order], following[order])
-    return order[by_byte], opens
+def _indexed(contexts: np.ndarray, first: np.ndarray, seen: np.ndarray, paths: np.ndarray) -> Predictors:
+    keys, slots = scramble(contexts), 2 ** (len(contexts).bit_length() + 1)
+    order = np.argsort(keys)
+    starts = offsets_of(np.bincount(_leading_bits(keys, slots), minlength=slots))[:-1].astype(np.int32)
+    keys = np.append(keys[order], np.uint64(2**64 - 1))
+    return Predictors(keys, starts, np.pad(first[order], (0, 1)), np.pad(seen[order], (0, 1)), paths)
+
 
+def _leading_bits(keys: np.ndarray, slots: int) -> np.ndarray:
+    """As many bits of each key as number the ``slots``, a power of two."""
+    return (keys >> 65 - slots.bit_length()).view(np.int64)
 
-def _by_byte(contexts: np.ndarray, following: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """:func:`_in_order` for ``contexts`` that are sorted already."""
-    pairs = np.cumsum(opens_run(contexts)) << 8 | following
-    order = np.argsort(pairs, kind="stable")
-    return order, opens_run(pairs[order])
+
+def _in_order(contexts: np.ndarray, following: np.ndarray, in_runs: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts by context and byte, and whether each pair in that order is the first of its kind."""
+    order = np.argsort(contexts, stable=in_runs)
+    pairs = np.cumsum(opens_run(contexts[order])) << 8 | following[order]
+    by_byte = np.argsort(pairs, kind="stable")
+    return order[by_byte], opens_run(pairs[by_byte])
 
 
 def _second_tree(seen: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -188,9 +209,9 @@ def _second_tree(seen: np.ndarray, high: np.ndarray) -> np.ndarray:
     return np.bitwise_count(seen & (np.uint16(1) << high) - 1) + 1
 
 
-def _along_paths(forks: np.ndarray, trees: np.ndarray, values: np.ndarray) -> np.ndarray:
-    odds = forks.take(trees[:, None] * 15 + PATHS.take(values, axis=0)) * SIGNS.take(values, axis=0)
-    return odds.view(np.uint32).ravel()
+def _along_paths(paths: np.ndarray, trees: np.ndarray, values: np.ndarray) -> np.ndarray:
+    odds = paths.take(trees * len(PATHS) + (values >> 1)).view(np.int8)
+    return (odds * SIGNS.take(values, axis=0).ravel()).view(np.uint32)
 
 
 def _log_odds(counts: np.ndarray) -> np.ndarray:
@@ -204,7 +225,7 @@ def _log_odds(counts: np.ndarray) -> np.ndarray:
 
 
 def _merged(*parts: np.ndarray) -> np.ndarray:
-    return summed(*(np.concatenate([part[name] for part in parts]) for name in COUNT.names))
+    return summed(*(np.concatenate([part[name] for part in parts]) for name in COUNT.names), in_runs=True)
 
 
 def _packed(parts: Iterable[np.ndarray]) -> pa.Array:
@@ -260,6 +281,6 @@ def _answer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 held, predictors, rows = shards[start], as_predictors(counts), rows.slice(len(counts))
             if rows.num_rows:
                 pairs = _unpacked(rows["pairs"], PAIR)
-                odds = predictors.odds(*(pairs[name].copy() for name in PAIR.names)).T.ravel().view(ODDS)
+                odds = predictors.odds(*(pairs[name].copy() for name in PAIR.names))
                 packed = _packed(odds[first:last] for first, last in pairwise(_bounds(rows["pairs"])))
                 yield pa.record_batch({"block": rows["block"], "shard": rows["shard"], "odds": packed})

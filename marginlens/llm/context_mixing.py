@@ -23,15 +23,18 @@ from pyspark.sql import DataFrame
 from marginlens.llm import context_counts
 from marginlens.llm.arrays import (
     binary_array,
+    cached_parts,
     eight_byte_windows,
     flat_bytes,
     gathered,
     list_array,
-    lower_words,
     numbered,
+    numbered_parts,
+    numbered_words,
     offsets_of,
     opens_run,
     release_memory,
+    releasing,
 )
 from marginlens.llm.context_counts import ODDS_UNIT, SHARDED_COUNTS, Answered, Predictors
 from marginlens.llm.documents import raw_text
@@ -55,6 +58,9 @@ BYTES_IN_CACHE = 2**13
 
 LEAD_IN, END_MARK = " " * 8, "\n"
 
+# The distinct words of some texts, and the number of each word of the texts among them.
+Words = tuple[pa.Array, np.ndarray]
+
 
 def train(docs: DataFrame, vocabulary: DataFrame, shards: int, frequent_counts: int) -> tuple[Predictors, DataFrame]:
     """Count all contexts of all texts: predictors from at most ``frequent_counts`` counts, and a table of the rest.
@@ -63,41 +69,68 @@ def train(docs: DataFrame, vocabulary: DataFrame, shards: int, frequent_counts:
     """
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return context_counts.in_shards(map(_count_in_texts, gathered(batches, "text", COUNTED_BYTES)), shards)
+        parts = map(_count_in_texts, gathered(batches, "text", COUNTED_BYTES))
+        return releasing(context_counts.in_shards(parts, shards))
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return context_counts.in_shards(map(_count_in_words, gathered(batches, "word", COUNTED_WORD_BYTES)), shards)
+        parts = map(_count_in_words, gathered(batches, "word", COUNTED_WORD_BYTES))
+        return releasing(context_counts.in_shards(parts, shards))
 
     counted = docs.select(raw_text().alias("text")).mapInArrow(count_texts, SHARDED_COUNTS)
     counted = counted.unionByName(vocabulary.mapInArrow(count_words, SHARDED_COUNTS))
     return context_counts.add_up(counted, frequent_counts // shards)
 
 
-def pairs_in(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def pairs_in(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The contexts and the bytes after them that :func:`code_lengths` looks up for the texts, each at least once."""
-    spelled = spell_out(*lower_words(texts))
-    pairs = [counted[:2] for counted in _count_orders(_grams(*spelled))]
-    return _joined(*pairs, _word_pairs(pc.unique(_closed_words(*spelled))))
+    pairs = [counted[:2] for counted in _count_orders(_grams(data, starts, ends))]
+    return _joined(*pairs, _word_pairs(words[0]))
 
 
 def spell_out(words: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The bytes that the model reads for texts of so many words each, and where each text starts and ends."""
-    texts = pc.binary_join(list_array(words, counts), " ")
-    data, offsets = flat_bytes(pc.binary_join_element_wise(LEAD_IN, texts, END_MARK, ""))
-    return data, offsets[:-1] + len(LEAD_IN), offsets[1:]
+    return _framed(pc.binary_join(list_array(words.cast(pa.binary()), counts), b" "))
+
+
+def spell_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As :func:`spell_out` for the lower-cased words of non-null texts, without taking the texts apart."""
+    data, offsets = flat_bytes(pc.ascii_lower(pc.ascii_trim_whitespace(texts)))
+    breaks = np.flatnonzero((data >= ord("\t")) & (data <= ord("\r")))
+    data = data.copy()
+    data[breaks] = ord(" ")
+    kept = data != ord(" ")
+    kept[1:] |= kept[:-1]
+    return _framed(binary_array(data[kept], offsets - np.searchsorted(np.flatnonzero(~kept), offsets)))
+
+
+def closed_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Words:
+    """The bytes of the texts as numbered words, each with the space or end mark that closes it."""
+    letters = data[: ends[-1]][_inside(starts, ends)]
+    cuts = np.append(True, letters == ord(" "))
+    cuts[offsets_of(ends - starts)] = True
+    return numbered_words(binary_array(letters, np.flatnonzero(cuts)))
 
 
 def code_lengths(
-    predictors: Predictors | Answered, data: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    predictors: Predictors | Answered,
+    data: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
+    words: Words | None = None,
 ) -> np.ndarray:
-    """The bits that the model needs for each text. All texts are read side by side, longest first."""
-    grams, in_grams = numbered(_grams(data, starts, ends))
+    """The bits that the model needs for each text. All texts are read side by side, longest first.
+
+    A caller that has the :func:`closed_words` of the texts may pass them as ``words``.
+    """
+    words, numbers = words or closed_words(data, starts, ends)
+    grams, in_grams = numbered_parts(_gram_parts(data, starts, ends), int((ends - starts).sum()))
     in_grams = np.pad(in_grams, (0, LONGEST_STRETCH))
-    words = pc.dictionary_encode(_closed_words(data, starts, ends))
     # Arrow and NumPy cannot reuse each other's freed memory.
     release_memory()
-    by_gram, by_word, opens_word = _odds_tables(predictors, grams, words.dictionary)
-    in_words = _places(words, LONGEST_STRETCH)
+    by_gram, by_word, opens_word = _odds_tables(predictors, grams, words)
+    del grams
+    release_memory()
+    in_words = _places(words, numbers, LONGEST_STRETCH)
 
     order = np.argsort(starts - ends)
     starts, lengths = offsets_of(ends - starts)[order], (ends - starts)[order]
@@ -112,38 +145,54 @@ def code_lengths(
             texts = slice(first, min(first + BYTES_IN_CACHE // stretch, unfinished))
             gram, word = (part[starts[texts] + read] for part in stretches)
             inside = np.arange(read, read + stretch) < lengths[texts, None]
-            odds, gates = _inputs(by_gram.take(gram, axis=0), by_word.take(word, axis=0), opens_word.take(word), inside)
+            odds, gates = _inputs(by_gram.take(gram, axis=0), by_word.take(word), opens_word.take(word), inside)
             nats[order[texts]] += _mix(odds, gates, weights[:, texts], bends[:, texts], rate)
         read += stretch
     return nats / math.log(2)
 
 
+def _pairs_of(grams: np.ndarray, words: pa.Array) -> tuple[tuple[np.ndarray, ...], list[np.ndarray]]:
+    """The contexts and bytes of distinct words, then of distinct grams, and where each gram's shorter ones lie.
+
+    Many grams share their shorter contexts, which are listed once.
+    """
+    parts, rows = [_word_pairs(words), _order_pairs(grams, max(ORDERS))], []
+    places = np.arange(len(grams), dtype=np.int32)
+    for order in reversed(ORDERS[:-1]):
+        grams, numbers = numbered(grams & 256**GRAM_BYTES - 256 ** (max(ORDERS) - order))
+        places = numbers.take(places)
+        rows.insert(0, places + sum(len(contexts) for contexts, _ in parts))
+        parts.append(_order_pairs(grams, order))
+    return _joined(*parts), rows
+
+
 def _odds_tables(
     predictors: Predictors | Answered, grams: np.ndarray, words: pa.Array
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A row of odds for each distinct gram, one for each byte of the distinct words, and which bytes open a word.
 
-    Many grams share their shorter contexts, which are looked up once. A gram's row leaves room for the word's odds.
+    A gram's row leaves room for the word's odds.
     """
-    *shorter, longest = ORDERS
-    endings = [pc.dictionary_encode(grams & 256**GRAM_BYTES - 256 ** (longest - order)) for order in shorter]
-    distinct = [*(ending.dictionary.to_numpy() for ending in endings), grams]
-    contexts, actual = _joined(*map(_order_pairs, distinct, ORDERS), _word_pairs(words))
-    bounds = np.cumsum([len(part) for part in distinct])
-    *of_orders, of_words = np.split(predictors.odds(contexts, actual), bounds, axis=1)
-    by_gram = np.empty((len(grams), 2, len(FIRST_WEIGHTS)), np.uint32)
-    for number, ending in enumerate(endings):
-        by_gram[:, :, number] = of_orders[number].take(ending.indices.to_numpy(), axis=1).T
-    by_gram[:, :, len(endings)] = of_orders[-1].T
-    return by_gram, of_words.T.copy(), contexts[bounds[-1] :] == 0
+    (contexts, actual), shorter = _pairs_of(grams, words)
+    release_memory()
+    odds, word_bytes = predictors.odds(contexts, actual), len(flat_bytes(words)[0])
+    opens_word = contexts[:word_bytes] == 0
+    del contexts, actual
+    release_memory()
+    by_gram, of_longest = np.empty((len(grams), len(FIRST_WEIGHTS)), odds.dtype), odds[word_bytes:][: len(grams)]
+    for part in cached_parts(len(grams)):
+        for number, rows in enumerate(shorter):
+            by_gram[part, number] = odds.take(rows[part])
+        by_gram[part, len(shorter)] = of_longest[part]
+    return by_gram, odds[:word_bytes].copy(), opens_word
 
 
 def _inputs(
     of_grams: np.ndarray, of_words: np.ndarray, opens: np.ndarray, inside: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each predictor's odds in favour of the bits that occurred, and 1 for the gate of each bit that is in its text."""
-    odds = of_grams.transpose(2, 3, 0, 1).copy()
-    odds[:, -1] = of_words.transpose(2, 0, 1)
+    of_grams[:, :, -1] = of_words
+    odds = of_grams[..., None].view(np.uint32).transpose(3, 2, 0, 1).copy()
     gates = np.stack([inside & opens, inside & ~opens], axis=1) * np.uint32(0x01010101)
     return odds.view(np.int8).astype(np.float32).swapaxes(1, 2), gates.view(np.uint8).astype(np.float32)
 
@@ -166,6 +215,11 @@ def _mix(odds: np.ndarray, gates: np.ndarray, weights: np.ndarray, bends: np.nda
     return np.einsum("tb,tgb->t", np.log(surprise[0] * surprise[1]), gates)
 
 
+def _framed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    data, offsets = flat_bytes(pc.binary_join_element_wise(LEAD_IN.encode(), texts, END_MARK.encode(), b""))
+    return data, offsets[:-1] + len(LEAD_IN), offsets[1:]
+
+
 def _word_so_far(histories: np.ndarray) -> np.ndarray:
     """The bytes after the last space. The latest byte is the highest of a history."""
     each_byte = 0x0101010101010101
@@ -181,32 +235,31 @@ def _inside(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.repeat(np.tile([False, True], len(starts)), np.diff(np.column_stack([starts, ends]).ravel(), prepend=0))
 
 
+def _gram_parts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
+    """The gram that ends at each byte of the texts, a few at a time."""
+    windows, inside = eight_byte_windows(data[: ends[-1]]), _inside(starts, ends)[7:]
+    for part in cached_parts(len(windows)):
+        yield windows[part][inside[part]] >> 64 - 8 * GRAM_BYTES
+
+
 def _grams(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The gram that ends at each byte of the texts."""
+    """All :func:`_gram_parts` at once."""
     grams = eight_byte_windows(data[: ends[-1]])[_inside(starts, ends)[7:]]
     grams >>= 64 - 8 * GRAM_BYTES
     return grams
 
 
-def _closed_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """The bytes of the texts as words, each with the space or end mark that closes it."""
-    letters = data[: ends[-1]][_inside(starts, ends)]
-    cuts = np.append(True, letters == ord(" "))
-    cuts[offsets_of(ends - starts)] = True
-    return binary_array(letters, np.flatnonzero(cuts))
-
-
-def _places(words: pa.DictionaryArray, padding: int) -> np.ndarray:
+def _places(words: pa.Array, numbers: np.ndarray, padding: int) -> np.ndarray:
     """Where each byte of the non-empty words lies among the bytes of the distinct ones, and then ``padding`` zeros."""
-    offsets, numbers = flat_bytes(words.dictionary)[1].astype(np.int32), words.indices.to_numpy()
-    firsts, lasts = offsets[numbers], offsets[1:][numbers] - 1
-    bounds = offsets_of(lasts - firsts + 1)
-    places = np.zeros(bounds[-1] + padding, np.int32)
-    steps = places[: bounds[-1]]
-    steps[:] = 1
-    firsts[1:] -= lasts[:-1]
-    steps[bounds[:-1]] = firsts
-    np.cumsum(steps, dtype=np.int32, out=steps)
+    offsets = flat_bytes(words)[1].astype(np.int32)
+    sizes, end = np.diff(offsets), 0
+    places = np.zeros(sizes[numbers].sum() + padding, np.int32)
+    for part in cached_parts(len(numbers)):
+        lengths = sizes.take(numbers[part])
+        bounds = offsets_of(lengths).astype(np.int32)
+        start, end = end, end + int(bounds[-1])
+        shifts = np.repeat(offsets.take(numbers[part]) - bounds[:-1], lengths)
+        np.add(shifts, np.arange(end - start, dtype=np.int32), out=places[start:end])
     return places
 
 
@@ -243,12 +296,18 @@ def _count_orders(grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, n
 def _count_in_words(batch: pa.RecordBatch) -> np.ndarray:
     """The counts of the word predictor, as if a space closed every word."""
     counts = np.repeat(batch["count"].to_numpy(), pc.binary_length(batch["word"]).to_numpy() + 1)
-    return context_counts.summed(*_word_pairs(batch["word"], b" "), counts)
+    contexts, following = _word_pairs(batch["word"], b" ")
+    # Many words begin alike, and sorting is slow on so many equal contexts, so equal pairs are added up first.
+    contexts, numbers = numbered(contexts)
+    pairs, numbers = numbered(numbers.astype(np.uint64) << 8 | following)
+    sums = np.zeros(len(pairs), np.int64)
+    np.add.at(sums, numbers, counts)
+    return context_counts.summed(contexts[pairs >> 8], pairs.astype(np.uint8), sums)
 
 
 def _count_in_texts(batch: pa.RecordBatch) -> np.ndarray:
     """The counts of the orders. For the word predictor, each end mark takes the place of the last word's space."""
-    data, starts, ends = spell_out(*lower_words(batch["text"]))
+    data, starts, ends = spell_texts(batch["text"])
     last_words = _word_so_far(eight_byte_windows(data)[ends - len(END_MARK) - 8])
     changes = [
         (contexts, np.full(len(contexts), ord(byte), np.uint8), np.full(len(contexts), count))

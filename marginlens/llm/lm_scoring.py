@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginlens.llm import context_counts, context_mixing
-from marginlens.llm.arrays import gathered, list_array, lower_words, release_memory
-from marginlens.llm.context_counts import Answered
+from marginlens.llm.arrays import flat_bytes, gathered, list_array, lower_words, release_memory, releasing, word_keys
+from marginlens.llm.context_counts import Answered, Predictors
 from marginlens.llm.documents import doc_id, in_small_batches, raw_text
 from marginlens.operators.staging import stage
 
@@ -54,8 +54,8 @@ def score(
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, block in zip(batch["block"], batch["texts"]):
-                pairs = context_mixing.pairs_in(_restored(block)["text"])
-                wanted = context_counts.requests_for(*pairs, model.value[0], shards)
+                wanted = _requests(_restored(block), model.value[0], shards)
+                release_memory()
                 yield wanted.append_column("block", pa.repeat(number, wanted.num_rows))
 
     def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,7 +66,8 @@ def score(
                 yield _score(_restored(block), predictors, word_counts)
                 release_memory()
 
-    blocks = docs.select(doc_id(), raw_text().alias("text")).mapInArrow(_as_blocks, "texts binary")
+    blocks = docs.select(doc_id(), raw_text().alias("text"))
+    blocks = blocks.mapInArrow(lambda batches: releasing(_as_blocks(batches)), "texts binary")
     blocks = stage(blocks.withColumn("block", F.monotonically_increasing_id()))
     answers = context_counts.answer(blocks.mapInArrow(ask, "shard int, pairs binary, block long"), rare_contexts)
     schema = "doc_id long, bits double, n_bytes long, n_tokens long, known long, logs double, rare array<binary>"
@@ -92,7 +93,8 @@ def score(
 
 
 def _vocabulary(docs: DataFrame) -> DataFrame:
-    counted = docs.select(raw_text().alias("text")).mapInArrow(_count_words, "word binary, count long")
+    texts = docs.select(raw_text().alias("text"))
+    counted = texts.mapInArrow(lambda batches: releasing(_count_words(batches)), "word binary, count long")
     return stage(counted.groupBy("word").agg(F.sum("count").alias("count")))
 
 
@@ -107,12 +109,32 @@ def _most_frequent(vocabulary: DataFrame, size: int) -> pa.Table:
     short = vocabulary.where(F.length("word") <= FREQUENT_WORD_BYTES)
     histogram = short.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).limit(size).toArrow()
     fitting = histogram["count"].to_numpy()[np.cumsum(histogram["words"].to_numpy()) <= size]
-    return short.where(F.col("count") >= int(fitting.min(initial=np.iinfo(np.int64).max))).toArrow().combine_chunks()
+    return _by_hash(short.where(F.col("count") >= int(fitting.min(initial=np.iinfo(np.int64).max))).toArrow())
+
+
+def _by_hash(counted: pa.Table) -> pa.Table:
+    """Words and counts sorted by their ``hash``, so that no block of texts has to index them anew."""
+    hashed = counted.append_column("hash", pa.array(word_keys(counted["word"].combine_chunks())[1]))
+    return hashed.sort_by([("hash", "ascending"), ("count", "descending"), ("word", "ascending")]).combine_chunks()
 
 
 def _as_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts wait as numbered words, so that neither asking for their odds nor scoring them has to split them again."""
     for batch in gathered(batches, "text", SCORED_BYTES):
-        yield pa.record_batch({"texts": [_compressed(batch)]})
+        data, starts, ends = context_mixing.spell_texts(batch["text"])
+        closed, numbers = context_mixing.closed_words(data, starts, ends)
+        word_ends = np.cumsum(np.diff(flat_bytes(closed)[1]).take(numbers))
+        lengths = np.diff(np.searchsorted(word_ends, np.cumsum(ends - starts), "right"), prepend=0)
+        words = list_array(pa.DictionaryArray.from_arrays(numbers, closed), lengths)
+        yield pa.record_batch({"texts": [_compressed(pa.record_batch({"doc_id": batch["doc_id"], "words": words}))]})
+
+
+def _spelled(texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, context_mixing.Words]:
+    """The bytes of a block's texts, where each starts and ends, and their closed words."""
+    closed, numbers = texts.values.dictionary, texts.values.indices.to_numpy()
+    spelled = context_mixing.spell_out(pc.binary_slice(closed, 0, -1).take(numbers), texts.value_lengths().to_numpy())
+    release_memory()
+    return *spelled, (closed, numbers)
 
 
 def _compressed(batch: pa.RecordBatch) -> bytes:
@@ -127,26 +149,41 @@ def _restored(block: pa.Scalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(block.as_buffer()).read_next_batch()
 
 
+def _requests(batch: pa.RecordBatch, frequent: Predictors, shards: int) -> pa.RecordBatch:
+    """What a block asks of each shard of the rare contexts."""
+    return context_counts.requests_for(*context_mixing.pairs_in(*_spelled(batch["words"])), frequent, shards)
+
+
 def _score(batch: pa.RecordBatch, predictors: Answered, frequent: pa.Table) -> pa.RecordBatch:
     """The code length of each text, what its frequent words add to the baseline, and its other, ``rare`` words."""
-    words, lengths = lower_words(batch["text"])
-    baseline = _baseline(words.cast(pa.binary()), lengths, frequent)
-    data, starts, ends = context_mixing.spell_out(words, lengths)
-    del words
+    data, starts, ends, words = _spelled(batch["words"])
+    bits = context_mixing.code_lengths(predictors, data, starts, ends, words)
     release_memory()
-    bits = context_mixing.code_lengths(predictors, data, starts, ends)
+    baseline = _baseline(batch["words"], frequent)
     return pa.record_batch({"doc_id": batch["doc_id"], "bits": bits, "n_bytes": ends - starts, **baseline})
 
 
-def _baseline(words: pa.Array, lengths: np.ndarray, frequent: pa.Table) -> dict[str, np.ndarray | pa.Array]:
-    places = pc.index_in(words, value_set=frequent["word"].combine_chunks())
-    is_frequent = places.is_valid().to_numpy(zero_copy_only=False)
-    owners = np.repeat(np.arange(len(lengths)), lengths)[is_frequent]
-    logs = np.log10(frequent["count"].to_numpy()[places.drop_null().to_numpy()] / SMOOTHING + 1)
-    known = np.bincount(owners, minlength=len(lengths))
+def _baseline(texts: pa.ListArray, frequent: pa.Table) -> dict[str, np.ndarray | pa.Array]:
+    """Each distinct word is looked up once. A text without words holds just its end mark, which is no word."""
+    words, numbers = pc.binary_slice(texts.values.dictionary, 0, -1), texts.values.indices.to_numpy()
+    is_word, lengths = (pc.binary_length(words).to_numpy() > 0).take(numbers), texts.value_lengths().to_numpy()
+    numbers, lengths = numbers[is_word], lengths * is_word[texts.offsets.to_numpy()[:-1]]
+    counts = _counts_of(words, frequent)
+    owners, rare = np.repeat(np.arange(len(lengths)), lengths), np.flatnonzero((counts == 0).take(numbers))
+    n_rare = np.bincount(owners[rare], minlength=len(lengths))
     return {
         "n_tokens": lengths.astype(np.int64) + 1,
-        "known": known,
-        "logs": np.bincount(owners, logs, len(lengths)).astype(float),
-        "rare": list_array(words.filter(~is_frequent), lengths - known),
+        "known": lengths - n_rare,
+        "logs": np.bincount(owners, np.log10(counts / SMOOTHING + 1).take(numbers), len(lengths)).astype(float),
+        "rare": list_array(words.take(numbers[rare]), n_rare),
     }
+
+
+def _counts_of(words: pa.Array, frequent: pa.Table) -> np.ndarray:
+    """The count of each word, or 0 to leave it to the join: it is not frequent, or another such word has its hash."""
+    counts, hashes = np.zeros(len(words), np.int64), word_keys(words)[1]
+    if frequent.num_rows:
+        order = np.argsort(hashes)
+        found = frequent.take(np.searchsorted(frequent["hash"].to_numpy()[:-1], hashes[order]))
+        counts[order] = found["count"].to_numpy() * pc.equal(found["word"], words.take(order)).to_numpy()
+    return counts

@@ -50,3 +50,19 @@ def test_equal_values_and_no_others_share_a_number(values, repeats):
     distinct, places = arrays.numbered(given_values)
     assert sorted(distinct.tolist()) == sorted(set(values))
     assert np.array_equal(distinct[places], given_values)
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.sampled_from([0, 7, 14, 15, 40]), st.text("aé\0", max_size=3)), max_size=40))
+def test_equal_words_and_no_others_share_a_number(parts):
+    words = [("a" * stem + ending).encode() for stem, ending in parts]
+    distinct, places = arrays.numbered_words(pa.array([b"skipped", *words])[1:])
+    assert sorted(distinct.to_pylist()) == sorted(set(words))
+    assert distinct.take(places).to_pylist() == words
+
+
+def test_short_words_with_one_hash_stay_apart(monkeypatch):
+    monkeypatch.setattr(arrays, "scramble", np.zeros_like)
+    words = [b"ab", b"cd", b"ab", b"ef", b"cd"]
+    distinct, places = arrays.numbered_words(pa.array(words))
+    assert (len(distinct), distinct.take(places).to_pylist()) == (3, words)

@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from marginlens.llm import context_counts, lm_scoring, queries
 from marginlens.llm import context_mixing as mixing
@@ -149,6 +151,34 @@ def test_most_grams_stay_out_of_the_memory_hungry_dictionary(predictors, monkeyp
     assert max(encoded) < len(data) / 2
 
 
+def test_held_contexts_are_found_without_sorting_them(predictors, monkeypatch):
+    texts, ordered, argsort = [text for _, text in TRAINING], [], np.argsort
+    monkeypatch.setattr(np, "argsort", lambda values, **how: ordered.append(len(values)) or argsort(values, **how))
+    mixing.code_lengths(predictors, *mixing.spell_out(*lower_words(pa.array(texts))))
+    assert max(ordered) == len(texts)
+
+
+def test_a_waiting_block_holds_each_of_its_words_once():
+    batch = pa.record_batch({"doc_id": [1, 2, 3], "text": ["To be\tor  not to BE ", " \n", "to be"]})
+    (blocks,) = lm_scoring._as_blocks([batch])
+    texts = lm_scoring._restored(blocks["texts"][0])["words"]
+    assert texts.to_pylist() == [[b"to ", b"be ", b"or ", b"not ", b"to ", b"be\n"], [b"\n"], [b"to ", b"be\n"]]
+    assert len(texts.values.dictionary) == 6
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("aZÉ \0\x08\t\n\x0b\x0c\r\x0e\x1c\x85\xa0", max_size=12), min_size=1, max_size=6))
+def test_whole_texts_are_spelled_as_their_words_are(texts):
+    data, starts, ends = mixing.spell_texts(pa.array(["skipped", *texts])[1:])
+    assert [data[start - 8 : end].tobytes() for start, end in zip(starts, ends)] == [spelled(text) for text in texts]
+
+
+def test_frequent_words_with_one_hash_keep_their_own_counts(spark):
+    training = [(1, "internationalised " * 3 + "internationalisation")]
+    rows = [(2, "internationalised"), (3, "internationalisation"), (4, "internationalising"), (5, "")]
+    assert_baseline(lm_scoring.score(documents(spark, rows), documents(spark, training)).collect(), rows, training)
+
+
 def test_the_chances_of_all_next_bytes_add_up_to_one(predictors):
     prefix = (mixing.LEAD_IN + prose(7, 20, 300)).encode()
     data = np.frombuffer(b"".join(prefix + bytes([byte]) for byte in range(256)), np.uint8)
