@@ -47,6 +47,23 @@ def gathered(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Itera
         yield pa.concat_batches(parts)
 
 
+def gathered_within(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """As :func:`gathered`, for work that takes many times its input: only a single slice may exceed ``size``."""
+    parts: list[pa.RecordBatch] = []
+    for part in slices(batches, column):
+        if parts and sum(each.nbytes for each in parts) + part.nbytes > size:
+            yield _drained(parts)
+        parts.append(part)
+    if parts:
+        yield _drained(parts)
+
+
+def _drained(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    whole = pa.concat_batches(parts)
+    parts.clear()
+    return whole
+
+
 def even_ranges(weights: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     """Consecutive ranges of items, none of which weighs more than ``size`` without its last item."""
     return runs(offsets_of(weights)[:-1] // size)
@@ -116,6 +133,16 @@ def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
+def byte_planes(values: np.ndarray) -> np.ndarray:
+    """All first bytes of the values, then all second ones and so on, which gives sorted or small ones long runs."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.ravel()
+
+
+def from_planes(planes: np.ndarray, kind: type | np.dtype) -> np.ndarray:
+    """The values that have these :func:`byte_planes`."""
+    return np.stack(planes.reshape(np.dtype(kind).itemsize, -1), axis=1).ravel().view(kind)
+
+
 def eight_byte_windows(data: np.ndarray) -> np.ndarray:
     """A view of the eight bytes from every position on, as a little-endian number."""
     return np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=(1,))
@@ -134,14 +161,14 @@ def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def numbered_parts(parts: Iterable[np.ndarray], total: int) -> tuple[np.ndarray, np.ndarray]:
-    """As :func:`numbered`, for ``total`` values that come in parts and are never held all at once.
+    """As :func:`numbered`, for values that come in parts and are never held all at once. Zeros pad to ``total`` places.
 
     Sorting is slow, and Arrow's dictionary takes about a hundred bytes for each distinct value. So the values claim
     slots of a plain table, and only those whose slot went to another are sorted. Slots and places go to the first
     comers, which keeps frequent values out of the sort and close together in the processor's cache.
     """
     bits = max(total.bit_length() - 1, 1)
-    table, held, places = np.full(2**bits, -1, np.int32), np.empty(2**bits, np.uint64), np.empty(total, np.int32)
+    table, held, places = np.full(2**bits, -1, np.int32), np.empty(2**bits, np.uint64), np.zeros(total, np.int32)
     left, left_values, size, read = [np.empty(0, np.int64)], [held[:0]], 0, 0
     for values in parts:
         slots = (values * 0x9E3779B97F4A7C15 >> 64 - bits).view(np.int64)
@@ -158,6 +185,7 @@ def numbered_parts(parts: Iterable[np.ndarray], total: int) -> tuple[np.ndarray,
         left_values.append(values.take(refused))
         places[read : read + len(values)] = found
         read += len(values)
+    del table
     others, numbers = np.unique(np.concatenate(left_values), return_inverse=True)
     places[np.concatenate(left)] = numbers + size
     return np.concatenate([held[:size], others]), places

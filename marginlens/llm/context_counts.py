@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginlens.llm.arrays import cached_parts, offsets_of, opens_run, runs, scramble, slices
-from marginlens.operators.staging import stage
+from marginlens.llm.arrays import byte_planes, cached_parts, offsets_of, opens_run, runs, scramble, slices
+from marginlens.operators.staging import marked_packed, stage
 
 PAIR = np.dtype([("context", "<u8"), ("byte", "u1")])
 COUNT = np.dtype([*PAIR.descr, ("count", "<i8")])
@@ -27,6 +27,8 @@ SHARDED_COUNTS = "shard int, counts binary"
 SIZE_BYTES = 4
 # A task hands its counts on once it holds this many.
 HELD_COUNTS = 2**21
+# A sort takes several times the memory of its records, so about this many are sorted at a time.
+SORTED_AT_ONCE = 2**16
 ROWS_IN_CACHE = 2**13
 
 PRIOR_COUNT = 0.4
@@ -98,12 +100,14 @@ class Answered(NamedTuple):
     def odds(self, contexts: np.ndarray, actual: np.ndarray) -> np.ndarray:
         """As :meth:`Predictors.odds`, for the very pairs that :func:`requests_for` was given, in any order."""
         odds, missing = self.frequent.look_up(contexts, actual)
-        order, opens = _in_order(contexts[missing], actual[missing])
-        missing = missing[order]
-        as_requested = np.argsort(_shard_of(contexts[missing.compress(opens)], self.shards), kind="stable")
-        answers = np.empty(len(as_requested), ODDS)
-        answers[as_requested] = _unpacked(self.answers, ODDS)
-        odds[missing] = answers[np.cumsum(opens) - 1]
+        unread = _unpacked(self.answers, ODDS)
+        for places, opens in _by_shard_range(contexts, actual, missing, self.shards):
+            as_requested = np.argsort(_shard_of(contexts[places.compress(opens)], self.shards), kind="stable")
+            answers = np.empty(len(as_requested), ODDS)
+            answers[as_requested], unread = np.split(unread, [len(answers)])
+            odds[places] = answers[np.cumsum(opens) - 1]
+        if len(unread):
+            raise ValueError("The answers are for other pairs than these.")
         return odds
 
 
@@ -117,14 +121,26 @@ def summed(contexts: np.ndarray, following: np.ndarray, counts: np.ndarray, in_r
     return sums
 
 
+def merged_by_range(*parts: np.ndarray) -> np.ndarray:
+    """Add up results of :func:`summed`, one range of contexts after the other."""
+    cuts = np.sort(np.concatenate([part["context"][SORTED_AT_ONCE::SORTED_AT_ONCE] for part in parts]))
+    sums, size = np.empty(sum(map(len, parts)), COUNT), 0
+    for pieces in zip(*(np.split(part, np.searchsorted(part["context"], cuts)) for part in parts)):
+        merged = _merged(*pieces)
+        sums[size : size + len(merged)] = merged
+        size += len(merged)
+    return sums[:size]
+
+
 def in_shards(parts: Iterable[np.ndarray], shards: int) -> Iterator[pa.RecordBatch]:
     """Add up a task's counts, and deal them out by context as rows of :data:`SHARDED_COUNTS`."""
     held = np.empty(0, COUNT)
     for part in parts:
+        held = merged_by_range(held, part) if len(held) else part
+        del part
         if len(held) >= HELD_COUNTS:
             yield _dealt(held, "counts", shards)
             held = np.empty(0, COUNT)
-        held = _merged(held, part) if len(held) else part
     yield _dealt(held, "counts", shards)
 
 
@@ -140,16 +156,15 @@ def add_up(counted: DataFrame, frequent_per_shard: int) -> tuple[Predictors, Dat
         fits = np.isin(owners, busiest[np.cumsum(np.bincount(owners)[busiest]) <= frequent_per_shard])
         yield pa.record_batch({"shard": shard, "frequent": _packed([counts[fits]]), "rare": _packed([counts[~fits]])})
 
-    table = stage(counted.groupBy("shard").applyInArrow(add_shard, "shard int, frequent binary, rare binary"))
+    table = counted.groupBy("shard").applyInArrow(add_shard, "shard int, frequent binary, rare binary")
+    table = stage(marked_packed(table, "rare"))
     return as_predictors(table.select("frequent").toArrow()["frequent"].combine_chunks()), table.drop("frequent")
 
 
 def requests_for(contexts: np.ndarray, actual: np.ndarray, frequent: Predictors, shards: int) -> pa.RecordBatch:
     """For each ``shard``, the distinct ``pairs`` of a context that is not frequent and a byte, sorted."""
-    missing = frequent.missing(contexts)
-    contexts, actual = contexts[missing], actual[missing]
-    order, opens = _in_order(contexts, actual)
-    distinct = order.compress(opens)
+    missing = _by_shard_range(contexts, actual, frequent.missing(contexts), shards)
+    distinct = np.concatenate([places.compress(opens) for places, opens in missing])
     pairs = np.empty(len(distinct), PAIR)
     pairs["context"], pairs["byte"] = contexts[distinct], actual[distinct]
     return _dealt(pairs, "pairs", shards)
@@ -204,6 +219,17 @@ def _in_order(contexts: np.ndarray, following: np.ndarray, in_runs: bool = False
     return order[by_byte], opens_run(pairs[by_byte])
 
 
+def _by_shard_range(
+    contexts: np.ndarray, following: np.ndarray, places: np.ndarray, shards: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """As :func:`_in_order` for the pairs at ``places``, one range of shards after the other."""
+    owners, step = _shard_of(contexts[places], shards), max(shards // (len(places) // SORTED_AT_ONCE + 1), 1)
+    for first in range(0, shards, step):
+        own = places.compress((owners >= first) & (owners < first + step))
+        order, opens = _in_order(contexts[own], following[own])
+        yield own[order], opens
+
+
 def _second_tree(seen: np.ndarray, high: np.ndarray) -> np.ndarray:
     """How far the tree that follows the first half ``high`` lies behind its context's first one."""
     return np.bitwise_count(seen & (np.uint16(1) << high) - 1) + 1
@@ -229,14 +255,10 @@ def _merged(*parts: np.ndarray) -> np.ndarray:
 
 
 def _packed(parts: Iterable[np.ndarray]) -> pa.Array:
-    """Each array of records as one compressed value.
-
-    All first bytes come first, then all second ones and so on, which gives sorted contexts and small counts long runs.
-    """
+    """The :func:`byte_planes` of each array of records as one compressed value."""
     codec, values = pa.Codec("zstd"), []
     for part in parts:
-        planes = part.view(np.uint8).reshape(-1, part.itemsize).T.copy()
-        values.append(len(part).to_bytes(SIZE_BYTES, "little") + codec.compress(planes.ravel(), asbytes=True))
+        values.append(len(part).to_bytes(SIZE_BYTES, "little") + codec.compress(byte_planes(part), asbytes=True))
     return pa.array(values, pa.binary())
 
 
@@ -257,15 +279,18 @@ def _bounds(packed: pa.Array) -> list[int]:
 
 
 def _shard_of(contexts: np.ndarray, shards: int) -> np.ndarray:
-    return (scramble(contexts) % shards).astype(np.min_scalar_type(shards))
+    owners = np.empty(len(contexts), np.min_scalar_type(shards))
+    for part in cached_parts(len(contexts)):
+        owners[part] = scramble(contexts[part]) % shards
+    return owners
 
 
 def _dealt(values: np.ndarray, name: str, shards: int) -> pa.RecordBatch:
     """The ``values`` of each shard's contexts, packed."""
     owners = _shard_of(values["context"], shards)
     sizes = np.bincount(owners, minlength=shards)
-    used, by_shard = np.flatnonzero(sizes), values.take(np.argsort(owners, kind="stable"))
-    packed = _packed(by_shard[start:end] for start, end in pairwise(offsets_of(sizes[used])))
+    used, by_shard = np.flatnonzero(sizes), np.argsort(owners, kind="stable")
+    packed = _packed(values.take(by_shard[start:end]) for start, end in pairwise(offsets_of(sizes[used])))
     return pa.record_batch({"shard": used.astype(np.int32), name: packed})
 
 

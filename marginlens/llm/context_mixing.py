@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import chain, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from marginlens.llm.arrays import (
     eight_byte_windows,
     flat_bytes,
     gathered,
+    gathered_within,
     list_array,
     numbered,
     numbered_parts,
@@ -35,6 +37,7 @@ from marginlens.llm.arrays import (
     opens_run,
     release_memory,
     releasing,
+    slices,
 )
 from marginlens.llm.context_counts import ODDS_UNIT, SHARDED_COUNTS, Answered, Predictors
 from marginlens.llm.documents import raw_text
@@ -44,6 +47,8 @@ ORDERS = (1, 3, 5)
 GRAM_BYTES = max(ORDERS) + 1
 COUNTED_BYTES = 6 * 2**20
 COUNTED_WORD_BYTES = 2 * 2**20
+# Each byte of a word takes some eighty while it is counted, so a batch of words is read in slices of this size.
+WORD_SLICE_BYTES = 2**19
 
 FIRST_WEIGHTS = (0.1, 0.3, 0.2, 0.4)
 GATES = 2
@@ -69,7 +74,7 @@ def train(docs: DataFrame, vocabulary: DataFrame, shards: int, frequent_counts:
     """
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = map(_count_in_texts, gathered(batches, "text", COUNTED_BYTES))
+        parts = map(_count_in_texts, gathered_within(batches, "text", COUNTED_BYTES))
         return releasing(context_counts.in_shards(parts, shards))
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,8 +128,7 @@ def code_lengths(
     A caller that has the :func:`closed_words` of the texts may pass them as ``words``.
     """
     words, numbers = words or closed_words(data, starts, ends)
-    grams, in_grams = numbered_parts(_gram_parts(data, starts, ends), int((ends - starts).sum()))
-    in_grams = np.pad(in_grams, (0, LONGEST_STRETCH))
+    grams, in_grams = numbered_parts(_gram_parts(data, starts, ends), int((ends - starts).sum()) + LONGEST_STRETCH)
     # Arrow and NumPy cannot reuse each other's freed memory.
     release_memory()
     by_gram, by_word, opens_word = _odds_tables(predictors, grams, words)
@@ -295,6 +299,10 @@ def _count_orders(grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, n
 
 def _count_in_words(batch: pa.RecordBatch) -> np.ndarray:
     """The counts of the word predictor, as if a space closed every word."""
+    return context_counts.merged_by_range(*map(_count_in_slice, slices([batch], "word", WORD_SLICE_BYTES)))
+
+
+def _count_in_slice(batch: pa.RecordBatch) -> np.ndarray:
     counts = np.repeat(batch["count"].to_numpy(), pc.binary_length(batch["word"]).to_numpy() + 1)
     contexts, following = _word_pairs(batch["word"], b" ")
     # Many words begin alike, and sorting is slow on so many equal contexts, so equal pairs are added up first.
@@ -308,9 +316,12 @@ def _count_in_words(batch: pa.RecordBatch) -> np.ndarray:
 def _count_in_texts(batch: pa.RecordBatch) -> np.ndarray:
     """The counts of the orders. For the word predictor, each end mark takes the place of the last word's space."""
     data, starts, ends = spell_texts(batch["text"])
+    release_memory()
     last_words = _word_so_far(eight_byte_windows(data)[ends - len(END_MARK) - 8])
     changes = [
         (contexts, np.full(len(contexts), ord(byte), np.uint8), np.full(len(contexts), count))
         for contexts, byte, count in ((last_words, END_MARK, 1), (last_words[ends - starts > len(END_MARK)], " ", -1))
     ]
-    return context_counts.summed(*_joined(*_count_orders(_grams(data, starts, ends)), *changes))
+    parts = [*starmap(context_counts.summed, chain(_count_orders(_grams(data, starts, ends)), changes))]
+    release_memory()
+    return context_counts.merged_by_range(*parts)

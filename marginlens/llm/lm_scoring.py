@@ -12,10 +12,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginlens.llm import context_counts, context_mixing
-from marginlens.llm.arrays import flat_bytes, gathered, list_array, lower_words, release_memory, releasing, word_keys
+from marginlens.llm.arrays import (
+    binary_array,
+    byte_planes,
+    flat_bytes,
+    from_planes,
+    gathered_within,
+    list_array,
+    lower_words,
+    offsets_of,
+    release_memory,
+    releasing,
+    slices,
+    word_keys,
+)
 from marginlens.llm.context_counts import Answered, Predictors
 from marginlens.llm.documents import doc_id, in_small_batches, raw_text
-from marginlens.operators.staging import stage
+from marginlens.operators.staging import marked_packed, stage
 
 SMOOTHING = 0.1
 # The counts of at most so many frequent words, of at most so many bytes each, are broadcast. All others are joined.
@@ -49,26 +62,26 @@ def score(
     distinct_words, all_words, all_bytes = vocabulary.agg(F.count("*"), *sums).first()
     ends, shards = training.count(), all_bytes // SHARD_BYTES + 1
     frequent_contexts, rare_contexts = context_mixing.train(training, vocabulary, shards, frequent_counts)
-    model = docs.sparkSession.sparkContext.broadcast((frequent_contexts, _most_frequent(vocabulary, frequent_words)))
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    frequent, word_counts = broadcast(frequent_contexts), broadcast(_most_frequent(vocabulary, frequent_words))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, block in zip(batch["block"], batch["texts"]):
-                wanted = _requests(_restored(block), model.value[0], shards)
+                wanted = _requests(_restored(block), frequent.value, shards)
                 release_memory()
                 yield wanted.append_column("block", pa.repeat(number, wanted.num_rows))
 
     def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, word_counts = model.value
         for batch in batches:
             for number, block in enumerate(batch["texts"]):
-                predictors = Answered(frequent, batch["answers"].slice(number, 1).flatten(), shards)
-                yield _score(_restored(block), predictors, word_counts)
+                predictors = Answered(frequent.value, batch["answers"].slice(number, 1).flatten(), shards)
+                yield _score(_restored(block), predictors, word_counts.value)
                 release_memory()
 
     blocks = docs.select(doc_id(), raw_text().alias("text"))
     blocks = blocks.mapInArrow(lambda batches: releasing(_as_blocks(batches)), "texts binary")
-    blocks = stage(blocks.withColumn("block", F.monotonically_increasing_id()))
+    blocks = stage(marked_packed(blocks, "texts").withColumn("block", F.monotonically_increasing_id()))
     answers = context_counts.answer(blocks.mapInArrow(ask, "shard int, pairs binary, block long"), rare_contexts)
     schema = "doc_id long, bits double, n_bytes long, n_tokens long, known long, logs double, rare array<binary>"
     scored = blocks.join(answers, "block", "left").mapInArrow(score_blocks, schema)
@@ -99,9 +112,20 @@ def _vocabulary(docs: DataFrame) -> DataFrame:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in gathered(batches, "text", COUNTED_BYTES):
-        words, counts = pc.value_counts(lower_words(batch["text"])[0].cast(pa.binary())).flatten()
-        yield pa.record_batch({"word": words, "count": counts})
+    """Splitting copies the texts several times, so they are split a slice at a time and only their words wait."""
+    waiting, read = [], 0
+    for part in slices(batches, "text"):
+        waiting.append(lower_words(part["text"])[0].cast(pa.binary()))
+        read += part.nbytes
+        if read >= COUNTED_BYTES:
+            yield _counted(waiting)
+            waiting, read = [], 0
+    if waiting:
+        yield _counted(waiting)
+
+
+def _counted(words: list[pa.Array]) -> pa.RecordBatch:
+    return pa.record_batch(pc.value_counts(pa.chunked_array(words)).flatten(), names=["word", "count"])
 
 
 def _most_frequent(vocabulary: DataFrame, size: int) -> pa.Table:
@@ -120,13 +144,21 @@ def _by_hash(counted: pa.Table) -> pa.Table:
 
 def _as_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts wait as numbered words, so that neither asking for their odds nor scoring them has to split them again."""
-    for batch in gathered(batches, "text", SCORED_BYTES):
-        data, starts, ends = context_mixing.spell_texts(batch["text"])
-        closed, numbers = context_mixing.closed_words(data, starts, ends)
-        word_ends = np.cumsum(np.diff(flat_bytes(closed)[1]).take(numbers))
-        lengths = np.diff(np.searchsorted(word_ends, np.cumsum(ends - starts), "right"), prepend=0)
-        words = list_array(pa.DictionaryArray.from_arrays(numbers, closed), lengths)
-        yield pa.record_batch({"texts": [_compressed(pa.record_batch({"doc_id": batch["doc_id"], "words": words}))]})
+    for batch in gathered_within(batches, "text", SCORED_BYTES):
+        yield pa.record_batch({"texts": [_compressed(batch["doc_id"], *_as_numbers(batch["text"]))]})
+
+
+def _as_numbers(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct closed words, most frequent first, each word's number among them, and how many each text has."""
+    data, starts, ends = context_mixing.spell_texts(texts)
+    release_memory()
+    closed, numbers = context_mixing.closed_words(data, starts, ends)
+    word_ends = np.cumsum(np.diff(flat_bytes(closed)[1]).take(numbers))
+    lengths = np.diff(np.searchsorted(word_ends, np.cumsum(ends - starts), "right"), prepend=0)
+    order = np.argsort(-np.bincount(numbers, minlength=len(closed)), stable=True)
+    ranks = np.empty(len(closed), np.int32)
+    ranks[order] = np.arange(len(closed))
+    return closed.take(order), ranks.take(numbers), lengths
 
 
 def _spelled(texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, context_mixing.Words]:
@@ -137,8 +169,12 @@ def _spelled(texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, c
     return *spelled, (closed, numbers)
 
 
-def _compressed(batch: pa.RecordBatch) -> bytes:
+def _compressed(ids: pa.Array, closed: pa.Array, numbers: np.ndarray, lengths: np.ndarray) -> bytes:
     """A block of rows as one value, which stays together and small while it waits for its rare contexts."""
+    letters, offsets = flat_bytes(closed)
+    planes = {"sizes": byte_planes(np.diff(offsets).astype(np.int32)), "numbers": byte_planes(numbers)}
+    parts = {"doc_id": ids, "lengths": lengths, "letters": letters, **planes}
+    batch = pa.record_batch({name: list_array(part, np.array([len(part)])) for name, part in parts.items()})
     sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
         writer.write_batch(batch)
@@ -146,7 +182,12 @@ def _compressed(batch: pa.RecordBatch) -> bytes:
 
 
 def _restored(block: pa.Scalar) -> pa.RecordBatch:
-    return pa.ipc.open_stream(block.as_buffer()).read_next_batch()
+    """The ``doc_id`` and the ``words`` of each text of a block."""
+    stored = pa.ipc.open_stream(block.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
+    sizes, numbers = (from_planes(stored[name].values.to_numpy(), np.int32) for name in ("sizes", "numbers"))
+    closed = binary_array(stored["letters"].values.to_numpy(), offsets_of(sizes))
+    words = list_array(pa.DictionaryArray.from_arrays(numbers, closed), stored["lengths"].values.to_numpy())
+    return pa.record_batch({"doc_id": stored["doc_id"].values, "words": words})
 
 
 def _requests(batch: pa.RecordBatch, frequent: Predictors, shards: int) -> pa.RecordBatch:

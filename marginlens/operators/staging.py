@@ -11,6 +11,15 @@ from marginlens.sources.filesystem import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+PACKED_MARK = "marginlens.packed"
+PACKED_OPTIONS = {
+    "compression": "none",
+    "parquet.enable.dictionary": False,
+    "parquet.block.size": 2**20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without naming one."""
@@ -50,6 +59,15 @@ def stage(rows: DataFrame) -> DataFrame:
     return staged
 
 
+def marked_packed(rows: DataFrame, column: str) -> DataFrame:
+    """Tell :func:`stage` that ``column`` holds large, compressed values, to be stored as they are and a few at a time.
+
+    Otherwise Parquet puts a hundred rows into a page whatever their size. Its codecs then take buffers of that size
+    outside the heap, and keep them for as long as the executor lives.
+    """
+    return rows.withMetadata(column, {PACKED_MARK: True})
+
+
 class Scratch:
     """Staged tables that last only for a ``with`` block, in a new folder that is removed at its end."""
 
@@ -67,5 +85,6 @@ class Scratch:
 
 
 def _through_table(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+    options = PACKED_OPTIONS if any(PACKED_MARK in field.metadata for field in rows.schema) else {}
+    rows.write.options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,6 +16,7 @@ from hypothesis import strategies as st
 from marginlens.llm import context_counts, lm_scoring, queries
 from marginlens.llm import context_mixing as mixing
 from marginlens.llm.arrays import lower_words
+from marginlens.operators import staging
 from tests.llm.corpus import ODD_ROWS, documents, given_rows, prose, unordered, words_of
 
 END = None
@@ -143,6 +145,65 @@ def test_texts_are_staged_without_their_requests(spark, monkeypatch):
     assert [columns for columns in staged if "texts" in columns] == [["texts", "block"]]
 
 
+def test_blocks_and_counts_are_staged_without_large_parquet_buffers(spark, monkeypatch):
+    staged, write = [], staging._through_table
+    monkeypatch.setattr(staging, "_through_table", lambda *given: staged.append(write(*given)) or staged[-1])
+    # Made up for the test: texts of random digits, which barely compress.
+    rows = [(seed, random.Random(seed).randbytes(1_500_000).hex(" ", 8)) for seed in range(3)]
+    lm_scoring.score(documents(spark, rows).coalesce(1), documents(spark, TRAINING[:2]), frequent_counts=0)
+    files = [pq.read_metadata(path) for table in staged for path in table.inputFiles()]
+    chunks = [chunk for file in files for group in file.to_dict()["row_groups"] for chunk in group["columns"]]
+    texts, counts = ([chunk for chunk in chunks if chunk["path_in_schema"] == name] for name in ("texts", "rare"))
+    assert [chunk["num_values"] for chunk in texts] == [1, 1, 1]
+    assert counts and {chunk["compression"] for chunk in texts + counts} == {"UNCOMPRESSED"}
+
+
+def test_only_a_single_long_text_makes_a_block_exceed_its_size(monkeypatch):
+    monkeypatch.setattr(lm_scoring, "SCORED_BYTES", 1_000)
+    sizes = [200, 200, 200, 900, 200]
+    batches = [pa.record_batch({"doc_id": [number], "text": ["a " * size]}) for number, size in enumerate(sizes)]
+    blocks = [lm_scoring._restored(block["texts"][0]) for block in lm_scoring._as_blocks(batches)]
+    assert [block["doc_id"].to_pylist() for block in blocks] == [[0, 1], [2], [3], [4]]
+    assert [len(words) for block in blocks for words in block["words"]] == sizes
+
+
+def test_counts_and_requests_are_sorted_a_few_at_a_time(monkeypatch):
+    parts = [mixing._count_in_texts(pa.record_batch({"text": [prose(seed, 2_000)]})) for seed in range(3)]
+    parts = [part[part["count"] > 0] for part in parts]
+    counts, nothing = context_counts._merged(*parts), context_counts.as_predictors(pa.array([], pa.binary()))
+    pairs = [np.tile(counts[name][::-1], 2) for name in context_counts.PAIR.names]
+    expected = context_counts.as_predictors(context_counts._packed([counts])).odds(*pairs)
+
+    sizes, in_order = [], context_counts._in_order
+    monkeypatch.setattr(context_counts, "SORTED_AT_ONCE", 1_000, raising=False)
+    monkeypatch.setattr(context_counts, "_in_order", lambda *given: sizes.append(len(given[0])) or in_order(*given))
+    (dealt,) = context_counts.in_shards(parts, 256)
+    rare = pa.table({"shard": dealt["shard"], "rare": dealt["counts"], "block": [0] * dealt.num_rows})
+    asked = pa.table(context_counts.requests_for(*pairs, nothing, 256))
+    rows = pa.concat_tables([rare, asked], promote_options="default").sort_by("shard").combine_chunks()
+    answers = pa.concat_batches(list(context_counts._answer_batches(rows.to_batches())))["odds"]
+    assert np.array_equal(context_counts.Answered(nothing, answers, 256).odds(*pairs), expected)
+    assert max(sizes) < len(counts) / 5
+
+
+def test_words_are_split_a_slice_at_a_time_and_counted_together(monkeypatch):
+    split, texts = [], [text for _, text in TRAINING]
+    monkeypatch.setattr(lm_scoring, "COUNTED_BYTES", 10_000)
+    monkeypatch.setattr(lm_scoring, "lower_words", lambda part: split.append(len(part)) or lower_words(part))
+    batches, counts = list(lm_scoring._count_words(pa.record_batch({"text": [text]}) for text in texts)), Counter()
+    for row in pa.concat_batches(batches).to_pylist():
+        counts[row["word"].decode()] += row["count"]
+    assert counts == Counter(word for text in texts for word in words_of(text))
+    assert (len(batches), max(split)) == (3, 1)
+
+
+def test_word_contexts_add_up_over_slices(monkeypatch):
+    (words,) = lm_scoring._count_words([pa.record_batch({"text": [text for _, text in TRAINING]})])
+    whole = mixing._count_in_words(words)
+    monkeypatch.setattr(mixing, "WORD_SLICE_BYTES", 100)
+    assert mixing._count_in_words(words).tolist() == whole.tolist()
+
+
 def test_most_grams_stay_out_of_the_memory_hungry_dictionary(predictors, monkeypatch):
     encoded, encode = [], pc.dictionary_encode
     monkeypatch.setattr(pc, "dictionary_encode", lambda values: encoded.append(len(values)) or encode(values))
